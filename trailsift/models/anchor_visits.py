@@ -53,7 +53,8 @@ class AnchorModel:
             }
         )
         examples = materialize(_basket_features(others_only, base_rate))
-        return cls(evidence, base_rate, LogisticModel.fit(examples, _FEATURES, "has_anchor", _PENALTY))
+        combiner = LogisticModel.fit(examples, _FEATURES, "has_anchor", _PENALTY)
+        return cls(evidence, base_rate, combiner)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AnchorModel":

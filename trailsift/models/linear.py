@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import empty_frame
 from trailsift.functions.vectors import linear_score
-from trailsift.operators.ordering import with_positions
+from trailsift.operators.ordering import with_row_numbers
 from trailsift.operators.skew import join_skewed
 from trailsift.storage import files
 from trailsift.storage.scratch import materialize
@@ -61,8 +61,7 @@ def cross_validate(
     is the mean squared error plus ``10^penalty_exp`` times the sum of the squared weights.
     """
     spark = rows.sparkSession
-    groups = rows.select(group, F.lit(0).alias("all")).distinct()
-    numbered = with_positions(groups, ["all"], {"place": [group]})
+    numbered = with_row_numbers(rows.select(group).distinct(), [group], "place")
     dealt = numbered.select(group, (F.col("place") % n_folds).cast("int").alias("fold"))
     folded = materialize(join_skewed(rows, dealt, [group]).select("fold", *features, label))
 

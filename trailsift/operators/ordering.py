@@ -97,6 +97,12 @@ def with_positions(
     return ordinary.withColumns(columns).unionByName(hot)
 
 
+def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's place, from 0, in an order of all rows that leaves no ties."""
+    numbered = with_positions(rows.withColumn("all", F.lit(0)), ["all"], {name: order})
+    return numbered.drop("all", "group_size")
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.ordering import with_positions
+from trailsift.operators.ordering import with_row_numbers
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def new_dictionary_entries(requests: DataFrame, dictionary: DataFrame) -> DataFr
     """
     unknown = materialize(requests.select("url").distinct().join(dictionary, "url", "anti"))
     largest = dictionary.agg(F.max("url_id")).first()[0] or 0
-    numbered = with_positions(unknown.withColumn("all", F.lit(0)), ["all"], {"place": ["url"]})
+    numbered = with_row_numbers(unknown, ["url"], "place")
     exhausted = F.raise_error(f"too few 64-bit IDs are left above {largest} for the new URLs")
     url_id = F.coalesce(F.try_add(F.lit(largest).cast("bigint"), F.col("place") + 1), exhausted)
     return numbered.select("url", url_id.alias("url_id"))

@@ -4,7 +4,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +19,31 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Stage:
-    """One job for one cohort, the dataset that it writes, and what that depends on."""
+class Job:
+    """A course job, the dataset that it writes, and the field of its lines that is the student."""
 
     name: str
-    cohort: int
+    run: Callable[..., object]
     dataset: str
-    job: Callable[..., object]
-    arguments: dict[str, object]
     student_field: int = 0
 
 
+_RANK = Job("submission_rank_features", course.write_rank_features, course.RANKS)
+_PROFILE = Job("student_profiles", course.write_profiles, course.PROFILES)
+_SCORE = Job("exam_scores", course.exam_scores, course.LABELS, student_field=1)
+_COMBINE = Job("training_set", course.write_training_set, course.TRAINING_SET)
+_PREDICT = Job("predict_class_ranking", course.write_class_rankings, course.CLASS_LISTS)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One job for one cohort."""
+
+    job: Job
+    cohort: int
+    arguments: dict[str, object]
+
+
 class CourseChain:
     """From raw records to the training set of one cohort and the class lists of another.
 
@@ -50,45 +63,25 @@ class CourseChain:
     ):
         self._spark = spark
         self._output = OutputFolder(spark, output_dir)
-        path_of, raw = self._output.path_of, {"data_dir": data_dir}
-
-        def to_profiles(cohort: int) -> list[Stage]:
-            from_ranks = {**raw, "rank_dir": path_of(course.RANKS)}
-            ranking_job = course.submission_rank_features
-            return [
-                Stage("submission_rank_features", cohort, course.RANKS, ranking_job, raw),
-                Stage("student_profiles", cohort, course.PROFILES, course.write_profiles, from_ranks),
-            ]
-
-        profiled = {"profile_dir": path_of(course.PROFILES)}
-        labelled = {**profiled, "label_dir": path_of(course.LABELS)}
-        class_dir = DataFolder(spark, data_dir, prediction_cohort).locate("class_files")
-        modelled = {**profiled, "class_dir": class_dir, "weights": list(weights)}
-        training = partial(Stage, cohort=training_cohort)
-        self.stages = [
-            *to_profiles(training_cohort),
-            training(
-                "exam_scores",
-                dataset=course.LABELS,
-                job=course.exam_scores,
-                arguments=raw,
-                student_field=1,
-            ),
-            training(
-                "training_set",
-                dataset=course.TRAINING_SET,
-                job=course.write_training_set,
-                arguments=labelled,
-            ),
-            *(to_profiles(prediction_cohort) if prediction_cohort != training_cohort else []),
-            Stage(
-                "predict_class_ranking",
-                prediction_cohort,
-                course.CLASS_LISTS,
-                course.write_class_rankings,
-                modelled,
-            ),
+        path_of = self._output.path_of
+        raw = {"data_dir": data_dir}
+        ranked = {**raw, "rank_dir": path_of(course.RANKS)}
+        labelled = {"profile_dir": path_of(course.PROFILES), "label_dir": path_of(course.LABELS)}
+        modelled = {
+            "profile_dir": path_of(course.PROFILES),
+            "class_dir": DataFolder(spark, data_dir, prediction_cohort).locate("class_files"),
+            "weights": list(weights),
+        }
+        stages = [
+            Stage(_RANK, training_cohort, raw),
+            Stage(_PROFILE, training_cohort, ranked),
+            Stage(_SCORE, training_cohort, raw),
+            Stage(_COMBINE, training_cohort, labelled),
+            Stage(_RANK, prediction_cohort, raw),
+            Stage(_PROFILE, prediction_cohort, ranked),
+            Stage(_PREDICT, prediction_cohort, modelled),
         ]
+        self.stages = [stage for i, stage in enumerate(stages) if stage not in stages[:i]]
 
     @property
     def output_dir(self) -> str:
@@ -103,9 +96,9 @@ class CourseChain:
         ran: list[Stage] = []
         for stage in self.stages[:stop_after]:
             if self._is_finished(stage) and all(done.cohort != stage.cohort for done in ran):
-                logger.info("Skipping %s for %d, which is finished", stage.name, stage.cohort)
+                logger.info("Skipping %s for %d, which is finished", stage.job.name, stage.cohort)
                 continue
-            stage.job(
+            stage.job.run(
                 self._spark, output_dir=self.output_dir, cohort=stage.cohort, **stage.arguments
             )
             files.write_text(self._spark, self._receipt_path(stage), self._receipt(stage))
@@ -118,12 +111,12 @@ class CourseChain:
 
     def _count(self, stage: Stage) -> DataFrame:
         if not self._is_finished(stage):
-            raise RuntimeError(f"{stage.name} is not finished for {stage.cohort}")
+            raise RuntimeError(f"{stage.job.name} is not finished for {stage.cohort}")
         lines = read_result_lines(self._spark, self._folder(stage), stage.cohort)
-        student = F.get(F.split("line", "\t"), stage.student_field)
+        student = F.get(F.split("line", "\t"), stage.job.student_field)
         return lines.agg(
             F.lit(stage.cohort).alias("cohort"),
-            F.lit(stage.name).alias("stage"),
+            F.lit(stage.job.name).alias("stage"),
             F.count("*").alias("n_rows"),
             F.count_distinct(student).alias("n_students"),
         )
@@ -138,10 +131,10 @@ class CourseChain:
         return json.dumps({"arguments": stage.arguments, "bytes": size}, sort_keys=True)
 
     def _receipt_path(self, stage: Stage) -> str:
-        return self._output.path_of(f"receipts/{stage.name}-{stage.cohort}.json")
+        return self._output.path_of(f"receipts/{stage.job.name}-{stage.cohort}.json")
 
     def _folder(self, stage: Stage) -> str:
-        return self._output.path_of(f"{stage.dataset}/cohort={stage.cohort}")
+        return self._output.path_of(f"{stage.job.dataset}/cohort={stage.cohort}")
 
 
 def run_course_jobs(

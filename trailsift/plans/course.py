@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from trailsift.functions.vectors import linear_score
 from trailsift.models.linear import load_weights
 from trailsift.operators import attempts, exams, prediction, profiles
-from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.profiles import ENROLMENT, feature_columns
-from trailsift.plans.inputs import CourseData
+from trailsift.plans.inputs import CourseData, read_profiles, read_ranks
 from trailsift.sources import results
 from trailsift.sources.course import parse_classes
 from trailsift.sources.folder import read_cohort_files
@@ -38,36 +37,40 @@ LABELS = "exam_scores"
 TRAINING_SET = "training_set"
 CLASS_LISTS = "class_rankings"
 
-# The standing exam model: one weight for each of RANK_FEATURES, in that order.
+# The standing exam model: one weight for each of the seven ranks, in their order.
 EXAM_WEIGHTS = (16.032989, 26.104059, -7.077603, 4.129807, 17.625877, 9.693184, -0.755491)
 
 # Accounts that are on many rosters without being students.
 STAFF_IDS = ("2494",)
 
 
-def submission_rank_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
-) -> DataFrame:
+def write_rank_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None, cohort: int | None = None
+) -> str:
     """Rank the students of every programming assignment in seven ways.
 
-    Writes ``rank_features``: student, assignment and the seven ranks.
+    Writes ``rank_features``, lines of student, assignment and the ranks, and returns its path.
     """
     output = OutputFolder(spark, output_dir, cohort)
     output.write_tsv(RANKS, CourseData(spark, data_dir, cohort).rank_features())
-    return read_ranks(spark, output.path_of(RANKS), cohort)
+    return output.path_of(RANKS)
 
 
 def write_profiles(
-    spark: SparkSession, data_dir: str, rank_dir: str, output_dir: str, cohort: int | None = None
-) -> DataFrame:
+    spark: SparkSession,
+    data_dir: str,
+    rank_dir: str,
+    output_dir: str | None,
+    cohort: int | None = None,
+) -> str:
     """Average stored ranks, of any width, over all the homework that each class was set.
 
-    Writes ``profiles``: student, class and the means.
+    Writes ``profiles``, lines of student, class and the means, and returns its path.
     """
     data, output = CourseData(spark, data_dir, cohort), OutputFolder(spark, output_dir, cohort)
     ranks = read_ranks(spark, rank_dir, cohort)
     output.write_tsv(PROFILES, profiles.mean_profiles(ranks, data.classes(), data.homework()))
-    return read_profiles(spark, output.path_of(PROFILES), cohort)
+    return output.path_of(PROFILES)
 
 
 def exam_scores(
@@ -99,7 +102,7 @@ def write_training_set(
     spark: SparkSession,
     profile_dir: str,
     label_dir: str,
-    output_dir: str,
+    output_dir: str | None,
     cohort: int | None = None,
 ) -> DataFrame:
     """Combine stored profiles and exam scores into the table from which a model is fitted.
@@ -122,7 +125,7 @@ def write_class_rankings(
     spark: SparkSession,
     profile_dir: str,
     class_dir: str,
-    output_dir: str,
+    output_dir: str | None,
     cohort: int | None = None,
     weights: Sequence[float] = EXAM_WEIGHTS,
     exclude_ids: Sequence[str] = STAFF_IDS,
@@ -140,13 +143,18 @@ def write_class_rankings(
     return publish_class_lists(OutputFolder(spark, output_dir, cohort), ranking)
 
 
+def submission_rank_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
+) -> DataFrame:
+    """Build the seven ranks of every student and programming assignment from the raw records."""
+    return read_ranks(spark, write_rank_features(spark, data_dir, output_dir, cohort), cohort)
+
+
 def student_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
 ) -> DataFrame:
     """Build every student's homework profile, from the raw records on."""
-    output = OutputFolder(spark, output_dir, cohort)
-    submission_rank_features(spark, data_dir, output.path, cohort)
-    return write_profiles(spark, data_dir, output.path_of(RANKS), output.path, cohort)
+    return read_profiles(spark, _write_up_to_profiles(spark, data_dir, output_dir, cohort), cohort)
 
 
 def training_set(
@@ -154,11 +162,9 @@ def training_set(
 ) -> DataFrame:
     """Build the table of profiles with their exam results, from the raw records on."""
     output = OutputFolder(spark, output_dir, cohort)
-    student_profiles(spark, data_dir, output.path, cohort)
+    profile_dir = _write_up_to_profiles(spark, data_dir, output.path, cohort)
     exam_scores(spark, data_dir, output.path, cohort)
-    return write_training_set(
-        spark, output.path_of(PROFILES), output.path_of(LABELS), output.path, cohort
-    )
+    return write_training_set(spark, profile_dir, output.path_of(LABELS), output.path, cohort)
 
 
 def predict_class_ranking(
@@ -170,11 +176,10 @@ def predict_class_ranking(
     exclude_ids: Sequence[str] = STAFF_IDS,
 ) -> DataFrame:
     """Publish each class's predicted exam order, from the raw records on."""
-    output = OutputFolder(spark, output_dir, cohort)
-    student_profiles(spark, data_dir, output.path, cohort)
+    profile_dir = _write_up_to_profiles(spark, data_dir, output_dir, cohort)
     class_dir = CourseData(spark, data_dir, cohort).locate("class_files")
     return write_class_rankings(
-        spark, output.path_of(PROFILES), class_dir, output.path, cohort, weights, exclude_ids
+        spark, profile_dir, class_dir, output_dir, cohort, weights, exclude_ids
     )
 
 
@@ -201,13 +206,8 @@ def publish_class_lists(output: OutputFolder, ranking: DataFrame) -> DataFrame:
     return ranking
 
 
-def read_ranks(spark: SparkSession, path: str, cohort: int | None = None) -> DataFrame:
-    """Read files of student, assignment and any number of ranks."""
-    lines = results.read_result_lines(spark, path, cohort)
-    return results.parse_keyed_vectors(lines, ["student_id", "assignment_id"], RANK_FEATURES)
-
-
-def read_profiles(spark: SparkSession, path: str, cohort: int | None = None) -> DataFrame:
-    """Read files of student, class and any number of features."""
-    lines = results.read_result_lines(spark, path, cohort)
-    return results.parse_keyed_vectors(lines, ["student_id", "class_id"], RANK_FEATURES)
+def _write_up_to_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None, cohort: int | None
+) -> str:
+    rank_dir = write_rank_features(spark, data_dir, output_dir, cohort)
+    return write_profiles(spark, data_dir, rank_dir, output_dir, cohort)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.times import utc_day
-from trailsift.operators import covisits, itemsets, sessions
+from trailsift.operators import communities, covisits, itemsets, sessions
 from trailsift.operators.cooccurrence import collect_baskets
 from trailsift.operators.covisits import ANCHOR
 from trailsift.plans.inputs import SiteData
@@ -99,3 +99,9 @@ def anchor_rules(
     """Find the sets of images that point to the anchor more strongly than any of their subsets."""
     baskets = collect_baskets(SiteData(spark, data_dir).image_hits(), "client", "image")
     return itemsets.anchor_rules(baskets, anchor, min_clients).withColumnRenamed("items", "images")
+
+
+def image_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the images into communities that the same clients fetch: the site's topics."""
+    baskets = collect_baskets(SiteData(spark, data_dir).image_hits(), "client", "image")
+    return communities.item_communities(baskets).withColumnRenamed("item", "image")

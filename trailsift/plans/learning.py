@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsift.frames import empty_frame
 from trailsift.models import anchor_visits, kmeans, linear, risk
 from trailsift.models.anchor_visits import AnchorModel
 from trailsift.models.logistic import LogisticModel
+from trailsift.models.recommender import TasteModel
 from trailsift.operators import prediction
 from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.covisits import ANCHOR
 from trailsift.operators.profiles import ENROLMENT
 from trailsift.plans.course import STAFF_IDS, publish_class_lists
 from trailsift.plans.inputs import CourseData, SiteData
-from trailsift.frames import empty_frame
 from trailsift.storage.outputs import OutputFolder
 from trailsift.storage.scratch import materialize
 
@@ -116,3 +117,16 @@ def anchor_visit_model(
     path = OutputFolder(spark, output_dir).path_of("anchor_model")
     AnchorModel.fit(contents.where(~held_out)).save(path)
     return AnchorModel.load(spark, path).predict(contents.where(held_out))
+
+
+def learned_url_recommender(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Learn taste vectors from visits, and recommend ``k`` unseen URLs to every user.
+
+    Writes the vectors to ``taste_model``.
+    """
+    users = SiteData(spark, data_dir).users()
+    path = OutputFolder(spark, output_dir).path_of("taste_model")
+    TasteModel.fit(users).save(path)
+    return TasteModel.load(spark, path).recommend(users, k)

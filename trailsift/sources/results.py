@@ -47,15 +47,15 @@ def parse_keyed_vectors(
         raise ValueError(f"expected {len(keys)} IDs and some values, found {first[0]} fields")
     names = usual_names if width == len(usual_names) else feature_names(width)
 
-    def checked(index: int) -> Column:
-        number = F.when(F.size(fields) == len(keys) + width, to_number(F.get(fields, index)))
-        problem = f"expected {len(keys)} IDs and {width} numbers, but a line reads: "
-        return F.coalesce(number, F.raise_error(F.concat(F.lit(problem), "line")))
-
-    return records.select(
-        "cohort",
-        *(_text_field(index).alias(key) for index, key in enumerate(keys)),
-        *(checked(index).alias(name) for index, name in enumerate(names, start=len(keys))),
+    values = F.transform(F.slice(fields, len(keys) + 1, F.size(fields)), to_number)
+    sound = (F.size("values") == width) & ~F.exists("values", F.isnull)
+    problem = F.lit(f"expected {len(keys)} IDs and {width} numbers, but a line reads: ")
+    checked = F.when(sound, F.col("values")).otherwise(F.raise_error(F.concat(problem, "line")))
+    vectors = with_computed(records.withColumn("values", values), values=checked).withColumns(
+        {key: _text_field(index) for index, key in enumerate(keys)}
+    )
+    return vectors.selectExpr(
+        "cohort", *keys, *(f"values[{index}] AS `{name}`" for index, name in enumerate(names))
     )
 
 

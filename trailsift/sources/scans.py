@@ -87,7 +87,10 @@ def read_record_files(spark: SparkSession, path: str, include_empty: bool = Fals
 def spread(lines: DataFrame) -> DataFrame:
     """Deal lines out to all cores if their files would keep most of the cores idle."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+    if 2 * lines.rdd.getNumPartitions() >= cores:
+        return lines
+    # By hash, because dealing rows out in turn would first sort them in those few tasks.
+    return lines.repartition(cores, "line")
 
 
 def _decoded(uri: Column) -> Column:
