@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trailsift.operators.attempts import PROGRAMMING, SINGLE_CHOICE
 from trailsift.operators.covisits import ANCHOR
@@ -25,6 +28,13 @@ _COLUMNS = dict.fromkeys(PARSERS, _FILED) | {
 }
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows that needs no Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def request(client: str, url: str, seconds: int = 0, method: str = "GET") -> str:
     """An access log line for a request made so many seconds after ``NOON``."""
     time = NOON + timedelta(seconds=seconds)

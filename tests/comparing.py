@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,14 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row.values()) for row in records(chosen))
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan with which Spark ends up running a frame."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
     """Both have the same rows equally often; doubles may differ in their last digits."""
     actual, wanted = _in_order(actual), _in_order(wanted)

@@ -36,6 +36,12 @@ class TasteModel:
     def fit(cls, users: SetFamily, dimensions: int = 32, seed: int = 42) -> "TasteModel":
         """Learn vectors whose dot product tells how well a URL suits a user."""
         visits = users.items
+        if visits.isEmpty():
+            no_vector = F.array().cast("array<float>")
+            return cls(
+                visits.select("set_id", no_vector.alias("taste")),
+                visits.select("item", no_vector.alias("trait")),
+            )
         # MLlib needs 32-bit IDs.
         user_ids, url_ids = (
             materialize(with_row_numbers(visits.select(key).distinct(), [key], f"{key}_no"))

@@ -27,7 +27,7 @@ class Fold:
     """An aggregate of ``value`` whose results for two sets of rows can be combined."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -114,49 +114,40 @@ def with_running(
 
     ``rows`` should be stored. Rows that tie in ``order`` follow each other in any order.
     """
-    folds = {**before, **(overall or {})}
-
-    def window(name: str, partition: Sequence[str], sequence: Order) -> WindowSpec:
-        group = Window.partitionBy(*partition)
-        return _preceding(group, sequence) if name in before else group
-
-    def within(partition: Sequence[str], sequence: Order) -> dict[str, Column]:
-        return {
-            name: fold.aggregate(fold.value).over(window(name, partition, sequence))
-            for name, fold in folds.items()
-        }
-
+    overall = overall or {}
+    group = Window.partitionBy(*keys)
+    columns = {**_folded(before, _preceding(group, order)), **_folded(overall, group)}
     hot_groups = find_hot_groups(rows, keys)
     if hot_groups is None:
-        return rows.withColumns(within(keys, order))
+        return rows.withColumns(columns)
 
     ordinary, hot = hot_groups.split(rows)
     # A stored number per row lets a slice end in the midst of many copies of one row.
     hot = materialize(hot.withColumn("copy_no", F.monotonically_increasing_id()))
     sliced = _slice(hot, keys, [*order, "copy_no"], hot_groups)
     totals = sliced.groupBy(*keys, "slice").agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+        *(fold.aggregate(fold.value).alias(name) for name, fold in {**before, **overall}.items())
     )
+    earlier = _preceding(group, ["slice"])
     carried = totals.select(
         *keys,
         "slice",
-        *(
-            fold.aggregate(F.col(name)).over(window(name, keys, ["slice"])).alias(f"carried_{name}")
-            for name, fold in folds.items()
-        ),
+        *(before[name].aggregate(name).over(earlier).alias(f"carried_{name}") for name in before),
+        *(overall[name].aggregate(name).over(group).alias(name) for name in overall),
     )
+    in_slice = _preceding(Window.partitionBy(*keys, "slice"), ["serial"])
     hot = (
-        sliced.withColumns(within([*keys, "slice"], ["serial"]))
+        sliced.withColumns(_folded(before, in_slice))
         .join(F.broadcast(carried), [*keys, "slice"])
-        .select(
-            *rows.columns,
-            *(
-                fold.combine(F.col(f"carried_{name}"), F.col(name)).alias(name)
-                for name, fold in folds.items()
-            ),
+        .withColumns(
+            {name: before[name].combine(F.col(f"carried_{name}"), F.col(name)) for name in before}
         )
     )
-    return ordinary.withColumns(within(keys, order)).unionByName(hot)
+    return ordinary.withColumns(columns).unionByName(hot.select(*rows.columns, *columns))
+
+
+def _folded(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
+    return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
 
 
 def _preceding(group: WindowSpec, order: Order) -> WindowSpec:

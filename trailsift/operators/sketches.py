@@ -76,7 +76,8 @@ def heavy_clients(requests: DataFrame, share: float = 0.0002) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(client, {counters}) AS sketch"),
         F.count("*").alias("n_total"),
     )
-    overall = per_group.agg(
+    # Grouped by a constant, so that an empty log gives no row rather than a sketch without a type.
+    overall = per_group.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         F.sum("n_total").alias("n_total"),
     )
