@@ -8,6 +8,7 @@ from tests.building import NOON, request, submission, write_text_files
 from tests.comparing import assert_same_rows, rows
 from trailsift.operators.covisits import ANCHOR
 from trailsift.plans import similarity, streams, updates
+from trailsift.settings import PAIRING_ROWS
 from trailsift.storage import files
 
 DICTIONARY = [(page, f"{page} /p/{page}") for page in range(100)]
@@ -91,6 +92,17 @@ def test_a_pair_that_was_pushed_off_the_list_returns(deliver):
     assert log(3, e=range(50, 71)) == [("c", "e", 20 / 21)]
 
 
+def test_the_pairs_of_a_crowded_bucket_survive_the_crowds_leaving(deliver, configure):
+    def log(day, **pages):
+        job = streams.stream_similar_users
+        return rows(deliver(job, "access_log", day, visits(**pages), band_size=10, k=1))
+
+    configure({PAIRING_ROWS.key: 2})
+    crowd = {"a": range(60), "b": range(61), "c": range(62), "d": range(63)}
+    assert log(1, **crowd) == [("c", "d", 62 / 63)]
+    assert log(2, c=range(63, 80), d=range(80, 100)) == [("a", "b", 60 / 61)]
+
+
 def test_the_streamed_top_list_equals_the_batch_one(spark, sample_dir):
     streamed = streams.stream_similar_users(spark, sample_dir)
     assert_same_rows(rows(streamed), rows(similarity.similar_users(spark, sample_dir)))

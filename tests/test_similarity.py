@@ -1,6 +1,7 @@
 """Set similarity against brute force, on made-up users with twins, near twins and crawlers."""
 
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from trailsift.operators.components import component_roots
 from trailsift.operators.minhash import MinHash
 from trailsift.operators.setjoin import similar_sets
 from trailsift.plans import similarity as jobs
+from trailsift.settings import PAIRING_ROWS
 
 
 def made_up_sets() -> dict[str, frozenset[int]]:
@@ -24,6 +26,9 @@ def made_up_sets() -> dict[str, frozenset[int]]:
         for member in range(6):
             extra = draw.sample(urls, draw.choice([0, 0, 1, 3]))
             sets[f"{draw.choice('9é😀～')}{family}{member}"] = frozenset(core + extra)
+    for member in range(24):
+        own = [draw.choice([1000 + member, 100 + member // 3]) for _ in range(1 + member // 20)]
+        sets[f"kiosk{member}"] = frozenset([*range(200, 230 - member % 8 // 7), *own])
     return sets | {f"robot{number}": frozenset(range(12)) for number in range(12)}
 
 
@@ -63,8 +68,9 @@ def test_the_exact_join_misses_no_pair(spark, limits, threshold):
     )
 
 
-@pytest.mark.parametrize("k", [1, 7, 10_000])
-def test_the_exact_top_list_breaks_ties_by_name(spark, k):
+@pytest.mark.parametrize("k", [1, 7, 12, 10_000])
+def test_the_exact_top_list_breaks_ties_by_name(spark, configure, k):
+    configure({PAIRING_ROWS.key: 6})
     assert_same_rows(
         rows(similarity.exact_top_user_pairs(users_of(spark), k)),
         [(*pair, place) for place, pair in enumerate(top_list(OVERLAPS, k), start=1)],
@@ -75,7 +81,7 @@ def test_the_exact_top_list_breaks_ties_by_name(spark, k):
 def test_a_crowd_of_identical_users_fills_the_list_from_the_largest_names(spark, k):
     crowd = {f"robot{number}": range(11) for number in range(300)}
     users = users_of(spark, crowd)
-    top = similarity.top_user_pairs(users.members, MinHash().candidates(users), k)
+    top = similarity.top_user_pairs(users.members, MinHash().top_candidates(users, k), k)
     assert_same_rows(rows(top), top_list(dict.fromkeys(combinations(sorted(crowd), 2), 1), k))
 
 
@@ -87,11 +93,51 @@ def test_candidates_are_exactly_the_pairs_that_share_a_band(spark, limits):
     def share_a_band(a, b):
         return any(signatures[a][i : i + 4] == signatures[b][i : i + 4] for i in range(0, 20, 4))
 
+    candidates = {pair: s for pair, s in OVERLAPS.items() if share_a_band(*pair)}
     found = similarity.user_pairs(users, minhash.candidates(users))
     assert_same_rows(
         rows(found, "user_a", "user_b", "jaccard"),
-        [(*pair, float(s)) for pair, s in OVERLAPS.items() if s < 1 and share_a_band(*pair)],
+        [(*pair, float(s)) for pair, s in candidates.items() if s < 1],
     )
+    top = similarity.top_user_pairs(users.members, minhash.top_candidates(users, 9), 9)
+    assert_same_rows(rows(top), top_list(candidates, 9))
+
+
+def test_nearest_neighbours_and_clusters(spark, limits):
+    closest, cluster = defaultdict(list), {user: {user} for user in SETS}
+    for (a, b), s in OVERLAPS.items():
+        if s >= Fraction(1, 2):
+            closest[a].append((-s, b))
+            closest[b].append((-s, a))
+        if s >= Fraction(4, 5):
+            joined = cluster[a] | cluster[b]
+            cluster.update(dict.fromkeys(joined, joined))
+
+    users = users_of(spark)
+    assert_same_rows(
+        rows(similarity.nearest_neighbours(users, k=2)),
+        [
+            (user, other, float(-s), place)
+            for user, others in closest.items()
+            for place, (s, other) in enumerate(sorted(others)[:2], start=1)
+        ],
+    )
+    assert_same_rows(
+        rows(similarity.user_clusters(users)),
+        [(user, min(members), len(members)) for user, members in cluster.items()],
+    )
+
+
+def test_a_crowd_of_near_copies_is_not_paired_out(spark):
+    """Its 20,000 different sets are all alike: 200 million pairs that tie."""
+    visits = spark.range(10_000, 30_000).selectExpr(
+        "string(id) AS client", "explode(array_append(sequence(1L, 40L), id)) AS url_id"
+    )
+    users = similarity.user_sets(visits)
+    top = similarity.top_user_pairs(users.members, MinHash(band_size=4).top_candidates(users, 2), 2)
+    assert rows(top) == [("29997", "29999", 40 / 42), ("29998", "29999", 40 / 42)]
+    clusters = similarity.user_clusters(users).drop("client").distinct()
+    assert rows(clusters) == [("10000", 20_000)]
 
 
 def test_bands_must_fill_the_signature():

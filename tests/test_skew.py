@@ -4,12 +4,18 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, final_plan, rows
 from trailsift.operators.ordering import max_of, sum_of, top_per_group, with_positions, with_running
-from trailsift.operators.skew import find_hot_groups, join_buckets, join_skewed
+from trailsift.operators.skew import (
+    find_crowded_buckets,
+    find_hot_groups,
+    join_buckets,
+    join_skewed,
+)
 from trailsift.settings import GROUP_ROWS, PAIRING_ROWS
 
 
@@ -74,11 +80,13 @@ def test_no_task_ranks_a_whole_hot_group(spark, configure):
     assert hot.count() == 10_000 and largest_partition(hot) < 4_000
 
 
-def test_tiles_keep_every_match_once(spark, configure):
+@pytest.mark.parametrize("n_probes", [30, 600])
+def test_tiles_keep_every_match_once(spark, configure, n_probes):
     configure({PAIRING_ROWS.key: 20})
     entries = third_on_one_key(spark, 600).withColumnRenamed("id", "b")
-    probes = entries.withColumnRenamed("b", "a")
-    matches = join_buckets(probes, entries, ["key"], F.expr("a < b"))
+    probes = entries.withColumnRenamed("b", "a").where(F.col("a") < n_probes)
+    crowded = find_crowded_buckets(entries, ["key"])
+    matches = join_buckets(probes, entries, ["key"], F.expr("a < b"), crowded)
     assert rows(matches, "key", "a", "b") == rows(probes.join(entries, "key").where("a < b"))
     assert largest_partition(matches) < matches.count() / 2
 

@@ -3,15 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser checks the calendar but forgives case, signs and 'Z'; the patterns fix the form.
+# Spark checks the calendar but accepts many spellings; these patterns allow just one.
 _COURSE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 _LOG_TIME = r"\A[^\[]*+\[(\d\d/[A-Z][a-z]{2}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
 
 
 def course_time(text: Column) -> Column:
     """A time written like ``2014-03-07 15:43:19+00:00``; null for anything else."""
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssxxx"))
-    return F.when(text.rlike(_COURSE_TIME), parsed)
+    return F.when(text.rlike(_COURSE_TIME), text.try_cast("timestamp"))
 
 
 def log_time(line: Column) -> Column:

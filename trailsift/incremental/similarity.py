@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import suffixed
 from trailsift.operators import similarity
-from trailsift.operators.minhash import MinHash, shared_bands
+from trailsift.operators.minhash import BUCKET, MinHash, best_in_buckets, shared_bands
 from trailsift.operators.setjoin import similar_sets
 from trailsift.operators.sets import SIDES, SetFamily
-from trailsift.operators.skew import join_skewed
+from trailsift.operators.skew import find_crowded_buckets, join_skewed
 from trailsift.settings import BLOCK_ITEMS
 from trailsift.storage.scratch import materialize
 from trailsift.storage.store import Batch, Store, Table
@@ -27,6 +27,7 @@ BLOCKS = Table(
     "blocks", "set_id binary, size bigint, block int, items array<bigint>", ["set_id", "block"]
 )
 BANDS = Table("bands", "set_id binary, size bigint, band int, band_key bigint")
+CROWDED = Table("crowded", "band int, band_key bigint")
 CANDIDATES = Table(
     "candidates", "set_id_a binary, size_a bigint, set_id_b binary, size_b bigint, n_common bigint"
 )
@@ -52,7 +53,7 @@ def add_to_exact_pairs(batch: Batch, visits: DataFrame, threshold: Fraction) ->
     batch.append(MEMBERS, grown.members)
     members = materialize(batch.read(MEMBERS))
     users = SetFamily(members, materialize(batch.read(BLOCKS, members.select("set_id"))))
-    set_pairs = similar_sets(users, threshold, involving=grown.members.select("set_id").distinct())
+    set_pairs = similar_sets(users, threshold, involving=_sets_of(grown.members))
 
     new = _involving(similarity.user_pairs(users, set_pairs), grown.members)
     old = suffixed(_involving(batch.read(PAIRS), grown.members), "_old", keep=_USER_PAIR)
@@ -68,27 +69,39 @@ def add_to_top_pairs(batch: Batch, visits: DataFrame, minhash: MinHash, k: int)
     """Sign and compare the sets that the visits bring about, and rebuild the top list.
 
     All candidate pairs of sets that still have a user are kept, not only the best, because a pair
-    that was pushed off the list returns when better ones drift apart.
+    that was pushed off the list returns when better ones drift apart. Crowded buckets have too
+    many pairs for that and are searched anew in every batch.
     """
     grown = _add_visits(batch, visits)
-    in_use = batch.read(MEMBERS).select("set_id").distinct()
-    new_blocks = batch.append(BLOCKS, join_skewed(grown.blocks, in_use, ["set_id"], "anti"))
-    new_bands = batch.append(BANDS, minhash.bands(new_blocks))
+    new_blocks = join_skewed(grown.blocks, _sets_of(batch.read(MEMBERS)), ["set_id"], "anti")
+    new_bands = batch.append(BANDS, minhash.bands(batch.append(BLOCKS, new_blocks)))
     batch.append(MEMBERS, grown.members)
     members = materialize(batch.read(MEMBERS))
-    in_use = members.select("set_id").distinct()
+    in_use = _sets_of(members)
 
-    buckets = batch.read(BANDS, new_bands.select("band", "band_key"))
-    rivals = materialize(join_skewed(buckets, in_use, ["set_id"], "semi"))
-    found = materialize(shared_bands(rivals, probes=new_bands))
-    needed = found.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
-    measured = SetFamily(members, batch.read(BLOCKS, needed)).measure(found)
+    crowded_before = batch.read(CROWDED)
+    touched = batch.read(BANDS, new_bands.select(BUCKET).union(crowded_before))
+    bands = materialize(join_skewed(touched, in_use, ["set_id"], "semi"))
+    crowded = find_crowded_buckets(bands, BUCKET)
+    ordinary, hot = crowded.split(bands) if crowded else (bands, bands.limit(0))
+    batch.replace(CROWDED, hot.select(BUCKET).distinct())
 
-    kept = batch.read(CANDIDATES)
+    unpaired = new_bands.unionByName(join_skewed(ordinary, crowded_before, BUCKET, "semi"))
+    found = materialize(shared_bands(ordinary, probes=unpaired))
+    needed = found.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
+    pairs = batch.read(CANDIDATES)
     for side in SIDES:
-        kept = join_skewed(kept, suffixed(in_use, side), ["set_id" + side], "semi")
-    candidates = batch.replace(CANDIDATES, kept.unionByName(measured))
-    batch.replace(TOP_PAIRS, similarity.top_user_pairs(members, candidates, k))
+        pairs = join_skewed(pairs, suffixed(in_use, side), ["set_id" + side], "semi")
+    pairs = pairs.unionByName(SetFamily(members, batch.read(BLOCKS, needed)).measure(found))
+    pairs = batch.replace(CANDIDATES, pairs.distinct())
+    if crowded:
+        crowd = SetFamily(members, batch.read(BLOCKS, hot.select("set_id")))
+        pairs = pairs.unionByName(best_in_buckets(crowd, hot, k)).distinct()
+    batch.replace(TOP_PAIRS, similarity.top_user_pairs(members, pairs, k))
+
+
+def _sets_of(members: DataFrame) -> DataFrame:
+    return members.select("set_id").distinct()
 
 
 def _add_visits(batch: Batch, visits: DataFrame) -> SetFamily:

@@ -15,8 +15,7 @@ from trailsift.frames import suffixed
 from trailsift.operators.ordering import top_per_group
 from trailsift.operators.setjoin import overlapping_sets
 from trailsift.operators.sets import SET_PAIR, SIDES, SetFamily, both_ways, collect_sets
-from trailsift.operators.skew import find_hot_groups, join_skewed
-from trailsift.settings import PAIRING_ROWS
+from trailsift.operators.skew import find_crowded_buckets, join_skewed
 from trailsift.storage.scratch import materialize
 
 
@@ -70,7 +69,7 @@ def _count_pairs(baskets: Baskets, min_count: int, partners: int | None) -> Data
     """Frequent pairs; with ``partners``, some that cannot be among so many best are left out."""
     catalog = baskets.catalog.where(F.col("n") >= min_count)
     coded = join_skewed(baskets.contents, catalog, ["item"]).select("basket", "code")
-    wide_baskets = find_hot_groups(baskets.contents, ["basket"], PAIRING_ROWS)
+    wide_baskets = find_crowded_buckets(baskets.contents, ["basket"])
     if wide_baskets is None:
         pairs = _mirrored(_count_in_narrow(coded).where(F.col("n_both") >= min_count))
     else:

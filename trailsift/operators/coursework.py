@@ -21,7 +21,7 @@ from trailsift.operators.attempts import (
     trusted_summaries,
 )
 from trailsift.operators.ordering import with_positions
-from trailsift.operators.skew import join_buckets, join_skewed
+from trailsift.operators.skew import find_crowded_buckets, join_buckets, join_skewed
 from trailsift.storage.scratch import materialize
 
 STUDENT = ["cohort", "student_id"]
@@ -152,6 +152,7 @@ def _coinciding_students(perfect: DataFrame, within_seconds: int, min_together:
         bucket,
         (F.col("student_earlier") != F.col("student_later"))
         & seconds_between("first_time_earlier", "first_time_later").between(0, within_seconds),
+        find_crowded_buckets(lingering, bucket),
     )
     students = ("student_earlier", "student_later")
     sides = {"_few": F.least(*students), "_many": F.greatest(*students)}

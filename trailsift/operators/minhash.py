@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.frames import suffixed
+from trailsift.operators.setjoin import most_similar_sets
 from trailsift.operators.sets import SIDES, SetFamily
-from trailsift.operators.skew import join_buckets
+from trailsift.operators.skew import HotGroups, find_crowded_buckets, join_buckets, join_skewed
 from trailsift.storage.scratch import materialize
 
+BUCKET = ["band", "band_key"]
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -66,7 +69,18 @@ class MinHash:
 
     def candidates(self, family: SetFamily) -> DataFrame:
         """The measured pairs of different, overlapping sets that share a band."""
-        return family.measure(shared_bands(materialize(self.bands(family.blocks))))
+        bands = materialize(self.bands(family.blocks))
+        return family.measure(shared_bands(bands, crowded=find_crowded_buckets(bands, BUCKET)))
+
+    def top_candidates(self, family: SetFamily, k: int) -> DataFrame:
+        """Enough of :meth:`candidates` to hold the ``k`` most similar pairs of owners."""
+        bands = materialize(self.bands(family.blocks))
+        crowded = find_crowded_buckets(bands, BUCKET)
+        if crowded is None:
+            return family.measure(shared_bands(bands))
+        ordinary, hot = crowded.split(bands)
+        pairs = family.measure(shared_bands(ordinary))
+        return pairs.unionByName(best_in_buckets(family, hot, k)).distinct()
 
     def _minima(self, blocks: DataFrame, width: int) -> DataFrame:
         """The signature in stretches of ``width`` values.
@@ -86,19 +100,20 @@ class MinHash:
         )
 
 
-def shared_bands(bands: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+def shared_bands(
+    bands: DataFrame, probes: DataFrame | None = None, crowded: HotGroups | None = None
+) -> DataFrame:
     """The distinct pairs of different sets with a band in common, smaller ``set_id`` first.
 
-    ``bands`` should be stored. With ``probes``, a part of them, only pairs that involve one of
-    those are formed.
+    With ``probes``, a part of ``bands``, only pairs that involve one of those are formed.
     """
-    bucket = ["band", "band_key"]
     a, b = F.col("set_id_a"), F.col("set_id_b")
     matches = join_buckets(
-        suffixed(bands if probes is None else probes, "_a", keep=bucket),
-        suffixed(bands, "_b", keep=bucket),
-        bucket,
+        suffixed(bands if probes is None else probes, "_a", keep=BUCKET),
+        suffixed(bands, "_b", keep=BUCKET),
+        BUCKET,
         a < b if probes is None else a != b,
+        crowded,
     )
     oriented = (
         F.when(a < b, F.col(name + own)).otherwise(F.col(name + other)).alias(name + own)
@@ -106,3 +121,13 @@ def shared_bands(bands: DataFrame, probes: DataFrame | None = None) -> DataFrame
         for name in ("set_id", "size")
     )
     return matches.select(*oriented).distinct()
+
+
+def best_in_buckets(family: SetFamily, bands: DataFrame, k: int) -> DataFrame:
+    """Measured set pairs that hold the ``k`` most similar owner pairs within crowded buckets.
+
+    They are found by an exact search, since listing all pairs of such a bucket is out of reach.
+    """
+    groups = bands.select("set_id", F.struct(*BUCKET).alias("group"))
+    blocks = materialize(join_skewed(family.blocks, groups.select("set_id"), ["set_id"], "semi"))
+    return most_similar_sets(SetFamily(family.members, blocks), k, groups)

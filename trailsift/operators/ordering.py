@@ -3,6 +3,9 @@
 A window puts each group into one task. These operators use a window for the groups that fit and
 cut the others into consecutive ranges of their sort order, called slices. Every slice is worked
 on by itself and then corrected by the totals of the slices before it, so results are exact.
+
+Looking for hot groups takes a pass over the rows, so they should be stored. Otherwise pass
+``sized_like``: a stored frame with some or all of the keys and at least as many rows for each.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -33,7 +36,7 @@ class Fold:
 
 def sum_of(value: Column) -> Fold:
     """The sum of ``value``; null over no rows."""
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    return Fold(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
 def max_of(value: Column) -> Fold:
@@ -41,6 +44,11 @@ def max_of(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+def xor_of(value: Column) -> Fold:
+    """The bitwise exclusive or of ``value``; null over no rows."""
+    return Fold(value, F.bit_xor, lambda a, b: F.coalesce(a.bitwiseXOR(b), a, b))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, position: str = "position"
 ) -> DataFrame:
@@ -61,11 +69,9 @@ def with_positions(
 ) -> DataFrame:
     """Add ``group_size`` and, for each named order, the row's place in its group from 0.
 
-    The orders must leave no ties. Hot groups are looked for in ``rows``, or in ``sized_like``:
-    a stored frame with some or all of the keys and at least as many rows for each.
+    The orders must leave no ties.
     """
-    probe = rows if sized_like is None else sized_like
-    hot_groups = find_hot_groups(probe, [key for key in keys if key in probe.columns])
+    hot_groups = _hot_groups(rows, keys, sized_like)
     group = Window.partitionBy(*keys)
     columns = {
         name: F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
@@ -109,15 +115,16 @@ def with_running(
     order: Order,
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows ``before`` each row, and ``overall`` its group.
 
-    ``rows`` should be stored. Rows that tie in ``order`` follow each other in any order.
+    Rows that tie in ``order`` follow each other in any order.
     """
     overall = overall or {}
     group = Window.partitionBy(*keys)
     columns = {**_folded(before, _preceding(group, order)), **_folded(overall, group)}
-    hot_groups = find_hot_groups(rows, keys)
+    hot_groups = _hot_groups(rows, keys, sized_like)
     if hot_groups is None:
         return rows.withColumns(columns)
 
@@ -146,6 +153,13 @@ def with_running(
     return ordinary.withColumns(columns).unionByName(hot.select(*rows.columns, *columns))
 
 
+def _hot_groups(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None
+) -> HotGroups | None:
+    probe = rows if sized_like is None else sized_like
+    return find_hot_groups(probe, [key for key in keys if key in probe.columns])
+
+
 def _folded(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
     return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
 

@@ -1,25 +1,35 @@
 """Exact joins of similar sets by prefix filtering.
 
-Order all items from rare to common. The *reach* of an item in a set is the number of the set's
-items from that one to the end. If an item is the first that two sets share, they have at most the
-smaller reach in common. So only items of enough reach, which are a set's rarest, need to be
-joined on, and the items that nearly everybody has bring no sets together.
+Order all items from rare to common. The *rest* of a set at an item is that item and all commoner
+ones, and its size is the item's *reach*. If an item is the first that two sets share, they have at
+most the smaller reach in common. So only items of enough reach, which are a set's rarest, need to
+be joined on, and the items that nearly everybody has bring no sets together.
+
+A crowd of near copies, such as one core of items plus a few of each set's own, still meets at the
+core's first item. But sets of one size and one rest are interchangeable there: each is at least as
+similar to a third set as any other that first meets it at this item. A search that does not need
+every pair therefore lets a few *envoys* stand for all of them, and remains exact.
 
 See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.frames import suffixed
-from trailsift.operators.ordering import with_positions
-from trailsift.operators.sets import SET_PAIR, SetFamily
-from trailsift.operators.skew import join_buckets, join_skewed
+from trailsift.operators.ordering import sum_of, top_per_group, with_running, xor_of
+from trailsift.operators.sets import SET_PAIR, SetFamily, item_hashes
+from trailsift.operators.skew import HotGroups, find_crowded_buckets, join_buckets, join_skewed
 from trailsift.storage.scratch import materialize
 
+# The thresholds that a search for the best pairs tries in turn, in percent. The strictest are worth
+# a try only with this many sets for each pair wanted.
+_STRICT_THRESHOLDS = (99, 97, 94)
+_THRESHOLDS = (90, 70, 50, 30, 10, 0)
+_SETS_PER_PAIR_FOR_STRICT = 20
+
 
 def similar_sets(
     family: SetFamily, threshold: Fraction, involving: DataFrame | None = None
@@ -28,54 +38,118 @@ def similar_sets(
 
     With ``involving``, a frame of ``set_id``, only pairs with one of those sets are looked at.
     """
+    prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)).drop("rest"))
+    probes = None if involving is None else join_skewed(prefixes, involving, ["set_id"], "semi")
+    return _join(family, prefixes, _crowded(prefixes), threshold, probes)
+
+
+def representative_pairs(family: SetFamily, threshold: Fraction, envoys: int) -> DataFrame:
+    """Enough of :func:`similar_sets` to connect the same sets, and to hold each set's best
+    ``envoys - 1`` partners if ties go to the set with the smaller owner."""
     prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)))
-    return _join_prefixes(family, prefixes, threshold, involving)
+    crowded = _crowded(prefixes)
+    probes = crowded and _thinned(family, prefixes, crowded, envoys, largest_owners=False)
+    return _join(family, prefixes, crowded, threshold, probes)
 
 
-def similar_sets_at(family: SetFamily, thresholds: Iterable[Fraction]) -> Iterator[DataFrame]:
-    """:func:`similar_sets` for one threshold after another, with the items ordered just once."""
-    reaches = materialize(_with_reach(family))
-    for threshold in thresholds:
-        yield _join_prefixes(family, reaches.where(_in_prefix(threshold)), threshold)
+def most_similar_sets(family: SetFamily, k: int, groups: DataFrame | None = None) -> DataFrame:
+    """Measured pairs of different sets that hold the ``k`` most similar pairs of their owners,
+    if ties go to the larger owners.
+
+    With ``groups``, a frame of ``set_id`` and ``group``, only sets of one group are paired. The
+    threshold is lowered until ``k`` pairs reach it, so the more sets, the sooner the search ends.
+    """
+    reaches = _with_reach(family)
+    if groups is not None:
+        grouped = join_skewed(reaches, groups, ["set_id"])
+        reaches = grouped.withColumn("item", F.struct("group", "item")).drop("group")
+    reaches = materialize(reaches)
+    are_many = family.blocks.count() >= _SETS_PER_PAIR_FOR_STRICT * k
+    for percent in (_STRICT_THRESHOLDS if are_many else ()) + _THRESHOLDS:
+        threshold = Fraction(percent, 100)
+        prefixes = reaches.where(_in_prefix(threshold))
+        if crowded := _crowded(prefixes):
+            # Any three envoys make three pairs, and k of them at least k.
+            prefixes = _thinned(family, prefixes, crowded, max(k, 3), largest_owners=True)
+            crowded = _crowded(prefixes)
+        pairs = materialize(family.with_pair_count(_join(family, prefixes, crowded, threshold)))
+        if (pairs.agg(F.sum(F.least("n_pairs", F.lit(k)))).first()[0] or 0) >= k:
+            break
+    return pairs.drop("n_pairs")
 
 
 def overlapping_sets(family: SetFamily, min_common: int) -> DataFrame:
     """All measured pairs of different sets that share at least ``min_common`` items."""
-    prefixes = materialize(_with_reach(family).where(F.col("reach") >= min_common))
-    matches = join_buckets(_side(prefixes, "_a"), _side(prefixes, "_b"), ["item"], _a_is_smaller())
+    prefixes = materialize(_with_reach(family).where(F.col("reach") >= min_common).drop("rest"))
+    sides = (suffixed(prefixes, side, keep=["item"]) for side in ("_a", "_b"))
+    matches = join_buckets(*sides, ["item"], _a_is_smaller(), _crowded(prefixes))
     return family.measure(matches.select(SET_PAIR).distinct(), F.col("n_common") >= min_common)
 
 
 def _with_reach(family: SetFamily) -> DataFrame:
-    """``set_id``, ``size``, ``item`` and ``reach`` of the items that several sets hold."""
-    items = family.items
+    """``set_id``, ``size``, ``item``, ``reach`` and a hash of the ``rest``, for the items that
+    several sets hold."""
+    items, hashes = family.items, item_hashes(F.col("item"))
     shared = items.groupBy("item").count().where(F.col("count") > 1)
-    placed = with_positions(
+    digests = {f"digest_{half}": xor_of(value) for half, value in enumerate(hashes)}
+    running = with_running(
         join_skewed(items, shared, ["item"]),
         ["set_id"],
-        {"commoner_items": [F.desc("count"), "item"]},
+        [F.desc("count"), "item"],
+        before={"commoner": sum_of(F.lit(1)), **digests},
         sized_like=items,
     )
-    return placed.select("set_id", "size", "item", (F.col("commoner_items") + 1).alias("reach"))
+    reach = (F.coalesce("commoner", F.lit(0)) + 1).alias("reach")
+    return running.select("set_id", "size", "item", reach, F.struct(*digests).alias("rest"))
+
+
+def _crowded(prefixes: DataFrame) -> HotGroups | None:
+    return find_crowded_buckets(prefixes, ["item"])
 
 
-def _join_prefixes(
-    family: SetFamily, prefixes: DataFrame, threshold: Fraction, involving: DataFrame | None = None
+def _thinned(
+    family: SetFamily, prefixes: DataFrame, crowded: HotGroups, envoys: int, largest_owners: bool
 ) -> DataFrame:
-    # The smaller set of a pair must share at least what it would with a set of its own size.
-    smaller = prefixes.where(_suffices(F.col("reach"), 2 * F.col("size"), threshold))
+    """The prefixes, but at crowded items only the envoys: of interchangeable sets, those with the
+    largest or the smallest owners."""
+    ordinary, hot = crowded.split(prefixes)
+    first, order = (F.max, F.desc) if largest_owners else (F.min, F.asc)
+    names = family.members.groupBy("set_id").agg(first("owner").alias("owner"))
+    named = join_skewed(hot, names, ["set_id"])
+    chosen = top_per_group(named, ["item", "size", "rest"], [order("owner")], envoys)
+    return materialize(ordinary.unionByName(chosen.select(prefixes.columns)))
+
+
+def _join(
+    family: SetFamily,
+    prefixes: DataFrame,
+    crowded: HotGroups | None,
+    threshold: Fraction,
+    probes: DataFrame | None = None,
+) -> DataFrame:
+    """The similar sets that meet in ``prefixes``; with ``probes``, a part of those, only the ones
+    that meet at a probe."""
     sizes = F.col("size_a") + F.col("size_b")
     promising = _a_is_smaller() & _suffices(F.least("reach_a", "reach_b"), sizes, threshold)
-    if involving is None:
-        matches = join_buckets(_side(smaller, "_a"), _side(prefixes, "_b"), ["item"], promising)
+
+    def as_smaller(rows: DataFrame) -> DataFrame:
+        # The smaller set of a pair must share at least what it would with one of its own size.
+        early = rows.where(_suffices(F.col("reach"), 2 * F.col("size"), threshold))
+        return suffixed(early.drop("rest"), "_a", keep=["item"])
+
+    def as_larger(rows: DataFrame) -> DataFrame:
+        return suffixed(rows.drop("rest"), "_b", keep=["item"])
+
+    def meet(few: DataFrame, many: DataFrame) -> DataFrame:
+        return join_buckets(few, many, ["item"], promising, crowded).select(SET_PAIR)
+
+    if probes is None:
+        matches = meet(as_smaller(prefixes), as_larger(prefixes))
     else:
-        as_smaller = _side(join_skewed(smaller, involving, ["set_id"], "semi"), "_a")
-        as_larger = _side(join_skewed(prefixes, involving, ["set_id"], "semi"), "_b")
-        matches = join_buckets(as_smaller, _side(prefixes, "_b"), ["item"], promising).unionByName(
-            join_buckets(as_larger, _side(prefixes, "_a"), ["item"], promising)
+        matches = meet(as_smaller(probes), as_larger(prefixes)).union(
+            meet(as_larger(probes), as_smaller(prefixes))
         )
-    candidates = matches.select(SET_PAIR).distinct()
-    return family.measure(candidates, _suffices(F.col("n_common"), sizes, threshold))
+    return family.measure(matches.distinct(), _suffices(F.col("n_common"), sizes, threshold))
 
 
 def _in_prefix(threshold: Fraction) -> Column:
@@ -89,7 +163,3 @@ def _suffices(common: Column, summed_sizes: Column, threshold: Fraction) -> Colu
 
 def _a_is_smaller() -> Column:
     return F.expr("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
-
-
-def _side(prefixes: DataFrame, side: str) -> DataFrame:
-    return suffixed(prefixes, side, keep=["item"])

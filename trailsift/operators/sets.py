@@ -89,6 +89,13 @@ class SetFamily:
             jaccard().alias("jaccard"),
         )
 
+    def with_pair_count(self, pairs: DataFrame) -> DataFrame:
+        """Add ``n_pairs``, the number of owner pairs that a pair of different sets stands for."""
+        for side in SIDES:
+            pairs = join_skewed(pairs, suffixed(self.copies, side), ["set_id" + side])
+        counted = pairs.withColumn("n_pairs", F.col("copies_a") * F.col("copies_b"))
+        return counted.drop("copies_a", "copies_b")
+
     def self_pairs(self) -> DataFrame:
         """Every set of several owners paired with itself, in the form that ``measure`` gives."""
         shared = self.members.groupBy("set_id", "size").count().where(F.col("count") > 1)
@@ -115,6 +122,11 @@ def both_ways(pairs: DataFrame, *values: Column | str) -> DataFrame:
     return pairs.select(F.inline(F.array_distinct(F.array(*views))), *values)
 
 
+def item_hashes(item: Column) -> list[Column]:
+    """Two 64-bit hashes. Combined over distinct items by exclusive or, they identify a set."""
+    return [_hash(item, seed) for seed in _ID_SEEDS]
+
+
 def collect_sets(rows: DataFrame, owner: str, item: str, min_size: int = 1) -> SetFamily:
     """Gather each owner's distinct items, for the owners that have at least ``min_size``."""
     memberships = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")))
@@ -160,7 +172,7 @@ def _gather_in_blocks(memberships: DataFrame, min_size: int) -> tuple[DataFrame,
     members = materialize(
         distinct.groupBy("owner")
         .agg(
-            _set_id(*(F.bit_xor(_hash(item, seed)) for seed in _ID_SEEDS)).alias("set_id"),
+            _set_id(*map(F.bit_xor, item_hashes(item))).alias("set_id"),
             F.count("*").alias("size"),
         )
         .where(F.col("size") >= min_size)

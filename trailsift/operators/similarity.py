@@ -15,7 +15,7 @@ from trailsift.frames import suffixed
 from trailsift.operators.components import component_roots
 from trailsift.operators.minhash import MinHash
 from trailsift.operators.ordering import top_per_group
-from trailsift.operators.setjoin import similar_sets, similar_sets_at
+from trailsift.operators.setjoin import most_similar_sets, representative_pairs, similar_sets
 from trailsift.operators.sets import SIDES, SetFamily, both_ways, collect_sets, jaccard, union_size
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
@@ -28,8 +28,6 @@ NEAR_DUPLICATE = Fraction(4, 5)
 # Identical sets are mostly robots; this score puts them after all other pairs in a top list.
 IDENTICAL_SCORE = -1.0
 
-_FALLING_THRESHOLDS = tuple(Fraction(tenths, 10) for tenths in (9, 7, 5, 3, 1, 0))
-
 
 def user_sets(visits: DataFrame, min_urls: int = MIN_SET_SIZE) -> SetFamily:
     """The URL sets of the clients with at least ``min_urls`` distinct URL IDs."""
@@ -89,18 +87,11 @@ def top_user_pairs(
 
 
 def exact_top_user_pairs(users: SetFamily, k: int = 1000) -> DataFrame:
-    """The true ``k`` most similar user pairs, with their ``position``.
-
-    The threshold of an exact join is lowered until it yields ``k`` pairs, so the more users there
-    are, the sooner the search ends.
-    """
-    for found in similar_sets_at(users, _FALLING_THRESHOLDS):
-        pairs = materialize(_with_pair_count(users, found))
-        if (pairs.agg(F.sum(F.least("n_pairs", F.lit(k)))).first()[0] or 0) >= k:
-            break
+    """The true ``k`` most similar user pairs, with their ``position``."""
+    top = top_user_pairs(users.members, most_similar_sets(users, k), k)
     # The window sees only the k rows of the list.
     position = F.row_number().over(Window.orderBy(*best_first()))
-    return top_user_pairs(users.members, pairs, k).withColumn("position", position)
+    return top.withColumn("position", position)
 
 
 def identical_groups(users: SetFamily) -> DataFrame:
@@ -117,7 +108,8 @@ def identical_groups(users: SetFamily) -> DataFrame:
 
 def user_clusters(users: SetFamily, threshold: Fraction = NEAR_DUPLICATE) -> DataFrame:
     """Every user with the name and size of the cluster that chains of similar users form."""
-    roots = component_roots(similar_sets(users, threshold), "set_id_a", "set_id_b")
+    links = representative_pairs(users, threshold, envoys=1)
+    roots = component_roots(links, "set_id_a", "set_id_b")
     rooted = join_skewed(users.members, roots.toDF("set_id", "root"), ["set_id"], "left").select(
         F.col("owner").alias("client"), F.coalesce("root", "set_id").alias("root")
     )
@@ -132,11 +124,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each user's ``k`` most similar other users, among those that reach ``threshold``."""
     # One spare neighbour is carried along, because a user turns up among its own set's.
-    envoys = top_per_group(users.members, ["set_id"], ["owner"], k + 1).select(
+    firsts = top_per_group(users.members, ["set_id"], ["owner"], k + 1).select(
         F.col("set_id").alias("other_set_id"), F.col("owner").alias("neighbour")
     )
-    pairs = similar_sets(users, threshold).unionByName(users.self_pairs())
-    reachable = join_skewed(both_ways(pairs, jaccard().alias("jaccard")), envoys, ["other_set_id"])
+    pairs = representative_pairs(users, threshold, k + 1).unionByName(users.self_pairs())
+    reachable = join_skewed(both_ways(pairs, jaccard().alias("jaccard")), firsts, ["other_set_id"])
     closest_first = [F.desc("jaccard"), "neighbour"]
     per_set = top_per_group(reachable, ["set_id"], closest_first, k + 1).drop("position")
     per_user = join_skewed(users.members.withColumnRenamed("owner", "client"), per_set, ["set_id"])
@@ -182,8 +174,7 @@ def band_recall(
 
     A pair's level is the greatest of ``levels``, in percent, that its similarity reaches.
     """
-    pairs = _with_pair_count(users, similar_sets(users, Fraction(min(levels), 100)))
-    pairs = materialize(pairs)
+    pairs = materialize(users.with_pair_count(similar_sets(users, Fraction(min(levels), 100))))
     paired = join_skewed(users.blocks, both_ways(pairs).select("set_id"), ["set_id"], "semi")
     signatures = materialize(minhash.signatures(paired))
     for side in SIDES:
@@ -220,11 +211,3 @@ def similar_audiences(
     return pairs.selectExpr(
         "owner_a AS url_a", "owner_b AS url_b", "n_common", "n_union", "jaccard"
     )
-
-
-def _with_pair_count(users: SetFamily, set_pairs: DataFrame) -> DataFrame:
-    """Add ``n_pairs``, the number of user pairs that a pair of different sets stands for."""
-    for side in SIDES:
-        set_pairs = join_skewed(set_pairs, suffixed(users.copies, side), ["set_id" + side])
-    counted = set_pairs.withColumn("n_pairs", F.col("copies_a") * F.col("copies_b"))
-    return counted.drop("copies_a", "copies_b")

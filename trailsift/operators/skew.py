@@ -71,35 +71,44 @@ def join_skewed(
     return fence(rows.join(fence(lookup, keys), list(keys), how), keys)
 
 
+def find_crowded_buckets(entries: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The buckets of stored ``entries`` that are too full for one task to pair their rows."""
+    return find_hot_groups(entries, keys, PAIRING_ROWS)
+
+
 def join_buckets(
-    probes: DataFrame, entries: DataFrame, keys: Sequence[str], condition: Column
+    probes: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    condition: Column,
+    crowded: HotGroups | None,
 ) -> DataFrame:
-    """Match ``probes`` with the stored ``entries`` of the same bucket that meet ``condition``.
+    """Match ``probes`` with the ``entries`` of the same bucket that meet ``condition``.
 
     The work of a many-to-many join grows with the square of a bucket's size, which adaptive
-    execution cannot see from its bytes. A crowded bucket is therefore cut into a grid of tiles
-    that are joined apart, and every match falls in exactly one tile. No bucket should have many
-    more probes than entries.
+    execution cannot see from its bytes. The buckets that are ``crowded`` with entries are
+    therefore cut into grids of tiles that are joined apart; every match falls in exactly one
+    tile. No bucket should have many more probes than entries.
     """
-    spark = entries.sparkSession
-    crowded = find_hot_groups(entries, keys, PAIRING_ROWS)
     if crowded is None:
         return probes.join(entries, list(keys)).where(condition)
 
-    side = F.coalesce(F.ceil(F.col("estimated_rows") / PAIRING_ROWS.get(spark)), F.lit(1))
-    tile = [*keys, "probe_tile", "entry_tile"]
+    spark = entries.sparkSession
+    axes = {"probe_tile": find_crowded_buckets(probes, keys), "entry_tile": crowded}
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(F.broadcast(crowded.sizes), list(keys), "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), side))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), side - 1)))
-            .drop("estimated_rows")
-            .repartition(tasks, *tile)
-        )
-
-    matches = tiled(probes, "probe_tile", "entry_tile").join(
-        tiled(entries, "entry_tile", "probe_tile").hint("merge"), tile
-    )
-    return matches.where(condition).drop("probe_tile", "entry_tile")
+    n_tiles = F.coalesce(F.ceil(F.col("estimated_rows") / PAIRING_ROWS.get(spark)), F.lit(1))
+
+    def tiled(rows: DataFrame, own_axis: str) -> DataFrame:
+        """Each row has one place on its own axis and is copied all along the other."""
+        one = F.pmod(F.xxhash64(*rows.columns), n_tiles)
+        every = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+        for axis, groups in axes.items():
+            if groups:
+                sized = rows.join(F.broadcast(groups.sizes), list(keys), "left")
+                rows = sized.withColumn(axis, one if axis == own_axis else every)
+                rows = rows.drop("estimated_rows")
+        return rows.repartition(tasks, *tile)
+
+    tile = [*keys, *(axis for axis, groups in axes.items() if groups)]
+    matches = tiled(probes, "probe_tile").join(tiled(entries, "entry_tile").hint("merge"), tile)
+    return matches.where(condition).drop(*axes)

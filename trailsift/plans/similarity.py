@@ -34,7 +34,7 @@ def write_similar_users(
     """
     visits = to_visits(read_lines(spark, log_path), read_dictionary(spark, dictionary_path))
     users = similarity.user_sets(visits, min_urls)
-    candidates = MinHash(seed, num_hashes, band_size).candidates(users)
+    candidates = MinHash(seed, num_hashes, band_size).top_candidates(users, k)
     top = materialize(similarity.top_user_pairs(users.members, candidates, k, identical_score))
     OutputFolder(spark, output_dir).write_tsv(
         "similar_users",
