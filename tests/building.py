@@ -112,7 +112,7 @@ def _odd_site_rows() -> dict[str, list[tuple]]:
     orders = [
         *[' +077 |"Tab\tby\\|x|95-03-01\r'] * 25,
         *["-5||x|1995-99-99", "-5| |x| 1990 ??????"] * 13,
-        *["9223372036854775808|Too large|x|1995-01-01", "7.0|Decimal|x|1995-01-01", "8|Short|x|1995"],
+        *["9223372036854775808|Too large|x|1995-01-01", "7.0|Decimal|x|1995-01-01", "8|Cut|x|1995"],
         *["\x1f8|Control|x|1995-01-01", "８|Wide|x|1995-01-01", "8|Five|x|1995-01-01|", "", None],
     ]
     log = [

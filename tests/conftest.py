@@ -12,14 +12,13 @@ from trailsift.settings import BLOCK_ITEMS, GROUP_ROWS, PAIRING_ROWS
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     session = build_session(
         "trailsift tests",
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

@@ -6,12 +6,17 @@ import pytest
 
 from tests.building import NOON, request, submission, write_text_files
 from tests.comparing import assert_same_rows, rows
+from trailsift.operators.attempts import PROGRAMMING
 from trailsift.operators.covisits import ANCHOR
 from trailsift.plans import similarity, streams, updates
 from trailsift.settings import PAIRING_ROWS
 from trailsift.storage import files
 
-DICTIONARY = [(page, f"{page} /p/{page}") for page in range(100)]
+FIXED_SOURCES = {
+    "url_dictionary": [(page, f"{page} /p/{page}") for page in range(100)],
+    "assignment_files": [("a", 2014, "code"), ("b", 2014, "code")],
+    "exercise_files": [("code", 2014, f"title\n{PROGRAMMING}")],
+}
 
 
 @pytest.fixture
@@ -20,7 +25,7 @@ def deliver(spark, tmp_path):
 
     def file_and_run(job, source, day, lines, **options):
         origin = (date(2014, 3, day), 2014) if source == "submission_log" else (date(2015, 3, day),)
-        arrived = {source: [(*origin, line) for line in lines], "url_dictionary": DICTIONARY}
+        arrived = {source: [(*origin, line) for line in lines], **FIXED_SOURCES}
         data_dir = write_text_files(tmp_path / "data", **arrived)
         return job(spark, data_dir, str(tmp_path / "store"), **options)
 
@@ -86,7 +91,8 @@ def test_a_pair_that_was_pushed_off_the_list_returns(deliver):
         job = streams.stream_similar_users
         return rows(deliver(job, "access_log", day, visits(**pages), band_size=1, k=1))
 
-    assert log(1, a=range(11), b=range(12), c=range(50, 70), d=range(50, 71)) == [("c", "d", 20 / 21)]
+    first = log(1, a=range(11), b=range(12), c=range(50, 70), d=range(50, 71))
+    assert first == [("c", "d", 20 / 21)]
     assert log(2, d=range(71, 99)) == [("a", "b", 11 / 12)]
     # A set that lost its only user comes back with another.
     assert log(3, e=range(50, 71)) == [("c", "e", 20 / 21)]
@@ -117,6 +123,19 @@ def test_a_weekly_refresh_lists_each_weeks_changes_and_can_be_repeated(deliver):
     assert log(8, a=[11], c=range(13)) == log(8, a=[11], c=range(13)) == changes
 
 
+def test_each_rank_refresh_lists_what_its_new_days_changed(deliver):
+    def log(day, *attempts):
+        lines = [submission(1, *who, f"2014-03-01 {time}", grade) for *who, time, grade in attempts]
+        changes = deliver(updates.refresh_rank_features, "submission_log", day, lines)
+        return rows(changes, "student_id", "assignment_id", "change", "r_first_grade")
+
+    assert log(1, ("s", "a", "10:00", 50), ("t", "a", "10:00", 60), ("s", "b", "10:00", 50)) == []
+    assert log(2, ("t", "a", "09:00", 100), ("s", "b", "11:00", 40)) == [
+        ("s", "a", "update", 1.0),
+        ("t", "a", "delete", None),
+    ]
+
+
 def test_the_dictionary_only_ever_gains_entries(deliver):
     def log(day, *urls):
         lines = [request("c", url) for url in urls]

@@ -27,7 +27,7 @@ def test_every_command_explains_itself(capsys):
 
 
 def test_a_job_writes_its_report_and_saves_its_result(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     extract = write_file(tmp_path / "extract.txt", "1|Al|x|1995-01-01\n" * 2)
     paths = ["--input-path", extract, "--output-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/t"]
     cli.main(["write-frequent-customers", *paths, "--min-count", "2"])

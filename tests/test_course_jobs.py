@@ -120,8 +120,8 @@ def test_ranks_and_models_of_any_width(spark, data_dir, tmp_path):
 
 
 def test_grade_summaries_can_stand_in_for_the_log(spark, data_dir, tmp_path):
-    lines = "s3\ta4\t0.5\t70\t2\t0.0\t0.0\ns3\ta5\t0.5\t50\t1\t0.0\t0.0\ns1\ta4\t0.5\tNone\t1\t0\t0\n"
-    summaries = write_file(tmp_path / "summaries.tsv", lines)
+    lines = "s3 a4 0.5 70 2 0.0 0.0\ns3 a5 0.5 50 1 0.0 0.0\ns1 a4 0.5 None 1 0.0 0.0\n"
+    summaries = write_file(tmp_path / "summaries.tsv", lines.replace(" ", "\t"))
     scores = course.exam_scores(spark, data_dir, cohort=2013, summary_dir=summaries)
     assert rows(scores) == [(2013, "s3", "c1", 7.5, 0)]
 

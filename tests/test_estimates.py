@@ -40,7 +40,8 @@ def test_the_audience_job_is_close_on_the_sample(spark, sample_dir):
 def test_confidence_with_any_anchor_comes_from_the_same_sketches(spark):
     audiences = {"all": "true", "half": "id % 2 = 0", "few": "id % 45 = 0", "rare": "id % 200 = 0"}
     images = ", ".join(f"if({fetches}, '{name}', NULL)" for name, fetches in audiences.items())
-    hits = spark.range(400_000).selectExpr("string(id) AS client", f"explode(array({images})) image")
+    clients = spark.range(400_000)
+    hits = clients.selectExpr("string(id) AS client", f"explode(array({images})) AS image")
     stored = materialize(sketches.overlap_sketches(hits.dropna()))
     assert rows(sketches.sketched_confidence(stored, "half")) == [
         ("all", pytest.approx(400_000, rel=0.02), pytest.approx(0.5, abs=0.03)),
@@ -56,14 +57,14 @@ def test_sketched_confidence_is_exact_while_audiences_are_small(spark, sample_di
         rows(found.where("approx_confidence > 0 AND approx_clients > 3")),
         [(row["image"], row["n"], row["confidence"]) for row in exact if row["n"] > 3],
     )
-    other = estimates.approx_confidence_from_sketches(spark, f"{tmp_path}/overlap_sketches", "x.jpg")
+    sketch_dir = str(tmp_path / "overlap_sketches")
+    other = estimates.approx_confidence_from_sketches(spark, sketch_dir, "unknown.jpg")
     assert other.count() == found.count() + 1
 
 
 def test_heavy_clients_stand_out_from_more_clients_than_there_are_counters(spark):
-    client = "CASE WHEN id % 3 = 0 THEN 'gateway' WHEN id % 4998 = 1 THEN 'crawler' " + (
-        "WHEN id % 10500 = 2 THEN 'regular' ELSE string(id) END AS client"
-    )
+    client = """CASE WHEN id % 3 = 0 THEN 'gateway' WHEN id % 4998 = 1 THEN 'crawler'
+                     WHEN id % 10500 = 2 THEN 'regular' ELSE string(id) END AS client"""
     assert rows(sketches.heavy_clients(spark.range(900_000).selectExpr(client))) == [
         ("crawler", pytest.approx(181, abs=45), 900_000),
         ("gateway", pytest.approx(300_000, abs=45), 900_000),

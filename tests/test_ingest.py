@@ -50,7 +50,8 @@ def test_reloading_a_cohort_replaces_only_its_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     sent = [("h", 2013, "1"), ("h", 2014, "2"), ("no bytes", 2013, ""), ("blank", 2014, "\n")]
     ingest.ingest_homework(spark, write_text_files(tmp_path / "sent", homework_files=sent), out)
-    fixed = write_text_files(tmp_path / "fixed", homework_files=[("h", 2013, "8"), ("h", 2014, "9")])
+    resent = [("h", 2013, "8"), ("h", 2014, "9")]
+    fixed = write_text_files(tmp_path / "fixed", homework_files=resent)
 
     assert rows(ingest.ingest_homework(spark, fixed, out, 2014)) == [(2014, "h", ["9"], 1)]
     stored = spark.read.parquet(f"{out}/homework")

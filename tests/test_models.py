@@ -42,7 +42,7 @@ def test_weights_are_the_least_squares_solution(spark, sample_dir):
     training = sound_rows(sample_dir, 2013)
     x, y = matrix(training), np.array([row["exam_score"] for row in training])
     weights = np.linalg.lstsq(x, y)[0]
-    report = sorted(records(learning.fit_exam_weights(spark, sample_dir)), key=lambda r: r["position"])
+    report = records(learning.fit_exam_weights(spark, sample_dir).orderBy("position"))
     assert tuple(row["feature"] for row in report) == RANK_FEATURES
     assert [row["weight"] for row in report] == pytest.approx(weights, rel=1e-7)
     assert report[0]["rmse"] == pytest.approx(np.sqrt(np.mean((x @ weights - y) ** 2)))
@@ -83,9 +83,10 @@ def test_cross_validation_holds_out_whole_classes(spark, larger_dir):
 def test_risk_is_calibrated_and_carries_over_to_the_next_year(spark, larger_dir):
     found = records(learning.at_risk_students(spark, larger_dir))
     assert len(found) == len(expected(larger_dir, "student_profiles"))
+    labelled = by_enrolment(row for row in found if row["at_risk"] is not None)
     for cohort in (2013, 2014):
         truth = by_enrolment(sound_rows(larger_dir, cohort))
-        scored = by_enrolment(r for r in found if r["cohort"] == cohort and r["at_risk"] is not None)
+        scored = [row for row in labelled if row["cohort"] == cohort]
         worst = sorted(row["exam_rank"] for row in truth)[-(len(truth) // 4) :]
         labels, risks = [row["at_risk"] for row in scored], [row["risk"] for row in scored]
         assert labels == [row["exam_rank"] in worst for row in truth]
@@ -101,7 +102,8 @@ def test_a_single_outcome_gives_a_constant_model(spark):
 
 
 def test_clusters_are_tight_and_numbered_by_their_centres(spark, larger_dir, tmp_path):
-    found = by_enrolment(records(learning.cluster_student_profiles(spark, larger_dir, str(tmp_path))))
+    clustered = learning.cluster_student_profiles(spark, larger_dir, str(tmp_path))
+    found = by_enrolment(records(clustered))
     x = matrix(by_enrolment(expected(larger_dir, "student_profiles")))
     cluster = np.array([row["cluster"] for row in found])
     centres = np.array([x[cluster == number].mean(axis=0) for number in range(5)])
@@ -154,7 +156,9 @@ def test_recommendations_find_held_out_visits_far_better_than_popularity(spark,
     assert Counter(client for client, _ in set(offered)) == dict.fromkeys(clients, 10)
     assert not seen.intersection(offered)
     charts = [url for url, _ in Counter(url for _, url in seen).most_common(250)]
-    popular = [pair for c in clients for pair in [(c, u) for u in charts if (c, u) not in seen][:10]]
+    popular = []
+    for client in clients:
+        popular += [(client, url) for url in charts if (client, url) not in seen][:10]
     assert len(held_out.intersection(offered)) > 3 * len(held_out.intersection(popular))
 
 

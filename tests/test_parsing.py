@@ -118,7 +118,8 @@ def test_each_order_line_is_accepted_or_rejected_with_a_reason(spark):
 def test_a_bad_grade_is_zero_in_the_log_but_rejects_an_archive_file(spark):
     time = "2014-03-07 15:43:19+00:00"
     lines = dated(spark, [f"1\ts\ta\t{time}\t85.5"]).withColumn("cohort", F.lit(2014))
-    assert rows(course.parse_submission_log(lines).accepted, "grade", "grade_coerced") == [(0, True)]
+    logged = course.parse_submission_log(lines).accepted
+    assert rows(logged, "grade", "grade_coerced") == [(0, True)]
 
     bodies = {"1": f"s\na\n{time}\nc\n85.5", "2": "s\na\nNone\nc\n85", "3": "s\na", "4": " \n"}
     files = frame(spark, bodies.items(), "file_name string, body string")
@@ -150,7 +151,8 @@ def test_a_faulty_vector_fails_the_job_and_is_named(spark, bad):
 
 
 def test_labels_and_summaries_need_their_exact_fields(spark):
-    labels = results.parse_exam_labels(cohort_lines(spark, "0\ts\tc\t9.5", "1\ts\tc\t9\t", "x\t\t\t1"))
+    lines = ["0\ts\tc\t9.5", "1\ts\tc\t9\t", "x\t\t\t1"]
+    labels = results.parse_exam_labels(cohort_lines(spark, *lines))
     assert rows(labels.accepted) == [(2014, "s", "c", 9.5, 0)]
     assert rows(labels.rejected, "reason") == [("bad_rank",), ("wrong_field_count",)]
 

@@ -25,7 +25,8 @@ ORDERS = """\
 def test_the_customer_report_is_sorted_and_a_rerun_replaces_only_it(spark, tmp_path):
     write_file(tmp_path / "in" / "nested" / "extract.txt", ORDERS)
     write_file(tmp_path / "out" / "notes.txt", "keep me")
-    paths, report = (str(tmp_path / "in"), str(tmp_path / "out")), tmp_path / "out/frequent_customers"
+    paths = (str(tmp_path / "in"), str(tmp_path / "out"))
+    report = tmp_path / "out" / "frequent_customers"
 
     write_frequent_customers(spark, *paths, min_count=1)
     assert read_lines(report) == ["1\tAlice\t3", "2\tBob\t2", "1\tAlicia\t1"]

@@ -38,7 +38,8 @@ def test_positions_match_sorting(spark, limits):
     draw = random.Random(1)
     data = [(draw.choice("aaaabcdé"), draw.randrange(5), str(number)) for number in range(90)]
     orders = {"high": [F.desc("value"), "name"], "named": ["name"]}
-    placed = with_positions(frame(spark, data, "key string, value int, name string"), ["key"], orders)
+    table = frame(spark, data, "key string, value int, name string")
+    placed = with_positions(table, ["key"], orders)
 
     def place(row, order):
         return sum(other[0] == row[0] and order(other) < order(row) for other in data)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,18 +67,20 @@ def test_a_store_refuses_other_settings_and_batches_that_have_changed(spark, tmp
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     def folder_of(table):
-        return Path(table.inputFiles()[0].removeprefix("file://")).parent
+        return Path(urlparse(table.inputFiles()[0]).path).parent
 
     lasting = folder_of(scratch.materialize(spark.range(3)))
     with scratch.scratch_scope(spark):
         passing = folder_of(scratch.materialize(spark.range(3)))
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
-    assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert lasting.is_relative_to(urlparse(scratch.checkpoint_root(spark)).path)
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert scratch.checkpoint_root(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 

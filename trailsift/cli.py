@@ -65,6 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -72,10 +75,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or show what it returns."""
     options = vars(build_parser().parse_args(argv))
     command, save, show = (options.pop(name) for name in ("command", "save", "show"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailsift").setLevel(logging.INFO)
 
-    result = jobs()[command](build_session(f"trailsift {command}"), **options)
+    result = jobs()[command](build_session(f"trailsift {command}", settings), **options)
     if not isinstance(result, DataFrame):
         print(result)
     elif save:

@@ -11,8 +11,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
-# Characters that would break a tab-separated line, and how they are written.
-_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+# Characters that would break a tab-separated line or, like a byte order mark, vanish from it, and
+# how they are written.
+_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": r"\ufeff"}
 
 
 def strip(text: Column) -> Column:

@@ -50,9 +50,9 @@ def of_type(rows: DataFrame, assignments: DataFrame, exercise_type: str = PROGRA
     return join_skewed(rows, chosen, ASSIGNMENT, "semi").select(rows.columns)
 
 
-def is_suspect() -> Column:
+def is_suspect(first_grades: Sequence[int] = (NO_MARKS, FULL_MARKS)) -> Column:
     """Whether a history's ``first_grade`` says too little about how the student works."""
-    return F.col("first_grade").isin(NO_MARKS, FULL_MARKS)
+    return F.col("first_grade").isin(*first_grades)
 
 
 def best_grades(submissions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from trailsift.operators import attempts, quality, urls
 from trailsift.operators.skew import join_skewed
 from trailsift.sources import results
 from trailsift.sources.folder import PARSERS, DataFolder
-from trailsift.sources.parsed import Parsed
+from trailsift.sources.scans import spread
 from trailsift.storage.outputs import OutputFolder
 
 
@@ -105,7 +105,8 @@ def input_quality_report(
 ) -> DataFrame:
     """Count the records, losses, rejections and copies of every source into ``input_quality``."""
     data = DataFolder(spark, data_dir)
-    report = quality.source_quality({source: _parse(data, source) for source in PARSERS})
+    sources = {source: data.parsed(source, include_empty=True) for source in PARSERS}
+    report = quality.source_quality(sources)
     return OutputFolder(spark, output_dir).write_table("input_quality", report)
 
 
@@ -124,13 +125,9 @@ def course_reference_audit(
     )
 
 
-def _parse(data: DataFolder, source: str) -> Parsed:
-    return PARSERS[source](data.raw(source, include_empty=True))
-
-
 def _accepted(data: DataFolder, source: str, output: OutputFolder) -> DataFrame:
     """A source's accepted records, after the others have been quarantined."""
-    parsed = _parse(data, source)
+    parsed = data.parsed(source, include_empty=True)
     output.write_table(f"quarantine/{source}", parsed.rejected)
     return parsed.accepted
 
@@ -150,6 +147,7 @@ def _load_days(
     lines = data.raw(source)
     if day is not None:
         lines = lines.where(F.col("file_date") == F.lit(day).cast("date"))
-    parsed, output = PARSERS[source](lines), OutputFolder(data.spark, output_dir)
+    parsed = PARSERS[source](spread(lines, by="file_date"))
+    output = OutputFolder(data.spark, output_dir)
     output.write_days(f"quarantine/{source}", parsed.rejected, loaded=lines)
     return output.write_days(table, parsed.accepted, loaded=lines)

@@ -1,7 +1,8 @@
 -- uses: session_requests
 WITH contents AS (
     SELECT DISTINCT client, session_no, image,
-           bool_or(image = 'primary-news-1.jpg') OVER (PARTITION BY client, session_no) AS has_anchor
+           bool_or(image = 'primary-news-1.jpg') OVER (PARTITION BY client, session_no)
+               AS has_anchor
     FROM session_requests
     WHERE image IS NOT NULL
 )

@@ -10,5 +10,6 @@ SELECT cohort, submission_id, student_id, assignment_id, submit_time, grade, sou
 FROM versions
 QUALIFY row_number() OVER (
     PARTITION BY cohort, submission_id
-    ORDER BY source, file_date DESC, submit_time DESC, grade DESC, student_id DESC, assignment_id DESC
+    ORDER BY source, file_date DESC, submit_time DESC, grade DESC,
+             student_id DESC, assignment_id DESC
 ) = 1

@@ -4,7 +4,8 @@ WITH links AS (
     UNION ALL SELECT cohort, 'class_exam', unnest(exam_ids) FROM classes
     UNION ALL SELECT cohort, 'homework_assignment', unnest(assignment_ids) FROM homework
     UNION ALL SELECT cohort, 'exam_assignment', unnest(assignment_ids) FROM exams
-    UNION ALL SELECT cohort, 'assignment_exercise', lines[1] FROM record_files WHERE kind = 'assignment'
+    UNION ALL SELECT cohort, 'assignment_exercise', lines[1]
+              FROM record_files WHERE kind = 'assignment'
     UNION ALL SELECT cohort, 'submission_assignment', assignment_id FROM submissions
 ), targets AS (
     SELECT * FROM record_files WHERE kind <> 'exercise' OR len(lines) >= 2

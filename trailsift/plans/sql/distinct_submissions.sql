@@ -1,2 +1,3 @@
 -- uses: submissions
-SELECT DISTINCT cohort, submission_id, student_id, assignment_id, submit_time, grade FROM submissions
+SELECT DISTINCT cohort, submission_id, student_id, assignment_id, submit_time, grade
+FROM submissions

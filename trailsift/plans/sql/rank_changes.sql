@@ -9,8 +9,8 @@ WITH ranks AS (
     WHERE state = 'filed before May'
 )
 SELECT cohort, student_id, assignment_id,
-       CASE WHEN old_vector IS NULL THEN 'insert' WHEN vector IS NULL THEN 'delete' ELSE 'update' END
-           AS change,
+       CASE WHEN old_vector IS NULL THEN 'insert' WHEN vector IS NULL THEN 'delete'
+            ELSE 'update' END AS change,
        COLUMNS('^r_')
 FROM (SELECT * FROM ranks WHERE state = 'whole')
 FULL JOIN earlier USING (cohort, student_id, assignment_id)

@@ -10,8 +10,8 @@ SELECT state, cohort, student_id, assignment_id,
            / count(*) OVER peers AS r_attempts,
        1 - (row_number() OVER (peers ORDER BY first_time, student_id) - 1)
            / count(*) OVER peers AS r_start,
-       1 - (row_number() OVER (peers ORDER BY epoch(finish_time) - epoch(first_time), student_id) - 1)
-           / count(*) OVER peers AS r_debug_time,
+       1 - (row_number() OVER (peers ORDER BY epoch(finish_time) - epoch(first_time),
+                               student_id) - 1) / count(*) OVER peers AS r_debug_time,
        1 - (row_number() OVER (peers ORDER BY second_grade DESC, student_id) - 1)
            / count(*) OVER peers AS r_second_grade
 FROM summaries_by_state JOIN typed_assignments USING (cohort, assignment_id)

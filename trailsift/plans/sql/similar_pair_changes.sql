@@ -5,7 +5,8 @@ WITH sized AS (
     WHERE first_filed <= (SELECT max(file_date) - 7 FROM access_log)
     QUALIFY n > 10
 ), earlier AS (
-    SELECT a.client AS user_a, b.client AS user_b, count(*) AS shared, a.n + b.n - count(*) AS either
+    SELECT a.client AS user_a, b.client AS user_b, count(*) AS shared,
+           a.n + b.n - count(*) AS either
     FROM sized a JOIN sized b ON a.url_id = b.url_id AND a.client < b.client
     GROUP BY a.client, b.client, a.n, b.n
     HAVING 5 * shared >= 4 * either AND shared < either

@@ -1,29 +1,39 @@
 """Jobs that bring stored tables up to date, batch by batch.
 
 Each can be run again with the same ``store_dir`` at any time: batches that are in the store are
-skipped, and one that was cut short is done anew. A batch is a calendar period of ``file_date``,
-so it should be run once that period is over. If a stored batch has since gained or lost lines,
-the job fails rather than overlook them.
+skipped, and one that was cut short is done anew. Batches are cut by ``file_date``, so a day's
+files must be complete when a job sees them. Where a batch is a calendar ``period``, the job should
+run once that is over; if a stored period has since gained or lost lines, it fails.
 """
 
 from collections.abc import Callable
+from datetime import date, timedelta
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.incremental import course, orders, similarity
 from trailsift.operators import customers, urls
 from trailsift.operators.similarity import NEAR_DUPLICATE
 from trailsift.plans.inputs import CourseData, SiteData, to_visits
+from trailsift.sources.course import parse_submission_log
 from trailsift.sources.folder import PARSERS, DataFolder
+from trailsift.sources.scans import spread
 from trailsift.storage.store import Batch, Store, Table
 
 DICTIONARY = Table("dictionary", "url string, url_id bigint, is_new boolean")
 
 PERIODS = ("day", "week", "month", "quarter", "year")
 
+Update = Callable[[Batch, DataFrame], object]
+
+_UNTIL = "until-"
+
+# Fewer lines are parsed sooner by one task than they are dealt out to several.
+_LINES_PER_TASK = 100_000
+
 
 def upsert_customer_year_counts(
     spark: SparkSession,
@@ -34,7 +44,7 @@ def upsert_customer_year_counts(
 ) -> DataFrame:
     """Keep yearly order counts, from which frequent customers can be read for any cut-off year."""
     store, data = Store(spark, store_dir, period=period), DataFolder(spark, data_dir)
-    _apply_typed(store, data, "order_records", _start_of(period), orders.add_to_year_counts)
+    _apply_periods(store, data, "order_records", period, orders.add_to_year_counts)
     return customers.with_counts_to_date(store.read(orders.YEAR_COUNTS), min_count)
 
 
@@ -43,7 +53,7 @@ def upsert_best_grades(
 ) -> DataFrame:
     """Keep each student's best grade per assignment, when it was reached and in how many tries."""
     store, data = Store(spark, store_dir, period=period), DataFolder(spark, data_dir)
-    _apply_typed(store, data, "submission_log", _start_of(period), course.add_to_best_attempts)
+    _apply_periods(store, data, "submission_log", period, course.add_to_best_attempts)
     return store.read(course.BEST_ATTEMPTS)
 
 
@@ -52,7 +62,7 @@ def merge_submission_sources(
 ) -> DataFrame:
     """Keep the current version of every submission: the archive's, or else the log's latest."""
     store, data = Store(spark, store_dir, period=period), DataFolder(spark, data_dir)
-    _apply_typed(store, data, "submission_log", _start_of(period), course.add_logged_versions)
+    _apply_periods(store, data, "submission_log", period, course.add_logged_versions)
     # Merging a version twice changes nothing, so an archive that has grown is merged whole.
     archive = partial(course.add_archived_versions, submissions=data.typed("submission_files"))
     store.apply(f"archive-of-{data.raw('submission_files').count()}", archive)
@@ -84,16 +94,21 @@ def extend_url_dictionary(
 def refresh_rank_features(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, from_month: int = 5
 ) -> DataFrame:
-    """Bring stored ranks up to date with the lines filed from a month on, and list the changes.
+    """Bring stored ranks up to date with the days filed since the last run; list the changes.
 
-    The lines filed earlier in each cohort's year give the ranks that are stored first.
+    A new store is first filled from the lines filed before ``from_month`` of each cohort's year.
     """
     store, data = Store(spark, store_dir, from_month=from_month), CourseData(spark, data_dir)
-    is_later = F.col("file_date") >= F.make_date("cohort", F.lit(from_month), F.lit(1))
-    update = partial(course.add_to_ranks, assignments=data.assignments())
-    batch_id = F.when(is_later, "later").otherwise("earlier")
-    _apply_typed(store, data, "submission_log", batch_id, update)
-    return _changes_of(store.read(course.RANK_CHANGES), "later")
+    lines = data.lines("submission_log")
+
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        course.add_to_ranks(batch, parse_submission_log(arrived).accepted, data.assignments())
+
+    is_early = F.col("file_date") < F.make_date("cohort", F.lit(from_month), F.lit(1))
+    store.apply("early-term", lambda batch: update(batch, lines.where(is_early)))
+    unseen = lines.where(~is_early) if store.last_batch_id() == "early-term" else lines
+    _apply_new_days(store, unseen, _last_day(data, "submission_log"), update)
+    return _latest_changes(store, course.RANK_CHANGES)
 
 
 def refresh_similar_pairs(
@@ -103,46 +118,52 @@ def refresh_similar_pairs(
     days: int = 7,
     threshold: Fraction = NEAR_DUPLICATE,
 ) -> DataFrame:
-    """Bring stored URL sets and similar pairs up to date with the latest days; list the changes.
+    """Bring stored similar pairs up to date with the days filed since the last run; list changes.
 
-    A new store is first filled from all earlier days. After that, the job has to run at least
-    once in so many ``days``; a day that it sees twice does no harm.
+    A new store is first filled from all but the latest ``days`` of the log.
     """
     store = similarity.open_store(spark, store_dir, threshold=str(threshold))
     data = SiteData(spark, data_dir)
-    last_day, n_lines = data.raw("access_log").agg(F.max("file_date"), F.count("*")).first()
-    is_recent = F.col("file_date") > F.date_sub(F.lit(last_day).cast("date"), days)
-    latest = f"log-of-{n_lines}-to-{last_day}"
-    for batch_id, chosen in (("history", ~is_recent), (latest, is_recent)):
-        visits = to_visits(data.lines("access_log").where(chosen), data.dictionary())
-        update = partial(similarity.add_to_exact_pairs, visits=visits, threshold=threshold)
-        store.apply(batch_id, update)
-    return _changes_of(store.read(similarity.PAIR_CHANGES), latest)
+    lines, last_day = data.lines("access_log"), _last_day(data, "access_log")
 
+    def update(batch: Batch, arrived: DataFrame) -> None:
+        similarity.add_to_exact_pairs(batch, to_visits(arrived, data.dictionary()), threshold)
 
-def _start_of(period: str) -> Column:
-    """The first day of the calendar period in which a line was filed, as text."""
-    if period not in PERIODS:
-        raise ValueError(f"unknown period {period!r}; expected one of {', '.join(PERIODS)}")
-    return (F.col("file_date") if period == "day" else F.trunc("file_date", period)).cast("string")
+    if store.last_batch_id() is None:
+        _apply_new_days(store, lines, last_day - timedelta(days), update)
+    _apply_new_days(store, lines, last_day, update)
+    return _latest_changes(store, similarity.PAIR_CHANGES)
 
 
-def _apply_typed(
-    store: Store,
-    data: DataFolder,
-    source: str,
-    batch_id: Column,
-    update: Callable[[Batch, DataFrame], object],
+def _apply_periods(
+    store: Store, data: DataFolder, source: str, period: str, update: Update
 ) -> None:
-    """Apply a source's accepted records in batches, in the order of the batches' IDs."""
+    """Apply a source's accepted records in one batch per calendar period of ``file_date``."""
+    if period not in PERIODS:
+        raise ValueError(f"unknown period {period!r}; expected one of {', '.join(PERIODS)}")
     lines, day = data.raw(source), F.col("file_date")
-    batches = lines.groupBy(batch_id).agg(F.min(day), F.max(day), F.count("*")).collect()
-    for name, first_day, last_day, size in sorted(batches):
+    start = day if period == "day" else F.trunc(day, period)
+    periods = lines.groupBy(start).agg(F.max(day), F.count("*")).collect()
+    for first_day, last_day, size in sorted(periods):
         # The range of days reaches the scan, which so passes over the files of other batches.
-        chosen = lines.where(day.between(first_day, last_day) & (batch_id == name))
-        records = PARSERS[source](chosen).accepted
-        store.apply(name, lambda batch, records=records: update(batch, records), size)
+        chosen = lines.where(day.between(first_day, last_day))
+        records = PARSERS[source](spread(chosen) if size > _LINES_PER_TASK else chosen).accepted
+        store.apply(str(first_day), lambda batch, records=records: update(batch, records), size)
+
+
+def _last_day(data: DataFolder, source: str) -> date:
+    return data.raw(source).agg(F.max("file_date")).first()[0] or date(1970, 1, 1)
+
+
+def _apply_new_days(store: Store, lines: DataFrame, last_day: date, update: Update) -> None:
+    """Apply the lines filed after the store's last such batch and up to ``last_day``, as one."""
+    previous = store.last_batch_id() or ""
+    if previous.startswith(_UNTIL):
+        covered = date.fromisoformat(previous.removeprefix(_UNTIL))
+        lines, last_day = lines.where(F.col("file_date") > covered), max(last_day, covered)
+    arrived = lines.where(F.col("file_date") <= last_day)
+    store.apply(f"{_UNTIL}{last_day}", lambda batch: update(batch, arrived))
 
 
-def _changes_of(log: DataFrame, batch_id: str) -> DataFrame:
-    return log.where(F.col("batch_id") == batch_id).drop("batch_id")
+def _latest_changes(store: Store, log: Table) -> DataFrame:
+    return store.read(log).where(F.col("batch_id") == store.last_batch_id()).drop("batch_id")

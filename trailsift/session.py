@@ -8,6 +8,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join without sorting wherever a side's measured partitions are all this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many stages do much work per byte, so small shuffles should still reach every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Gather sets and sketches by hashing; by default a task starts to sort after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Shuffles with thousands of partitions report average block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Stream state never expires, so it has to be able to outgrow the heap.

@@ -84,12 +84,14 @@ class DataFolder:
         """The raw lines of a log or extract, as its files arrive."""
         return self._lines(self.spark.readStream, source)
 
+    def parsed(self, source: str, include_empty: bool = False) -> Parsed:
+        """A source's accepted and rejected records."""
+        is_log = source in ("order_records", "access_log", "submission_log")
+        return PARSERS[source](self.lines(source) if is_log else self.raw(source, include_empty))
+
     def typed(self, source: str) -> DataFrame:
         """A source's accepted records."""
-        records = self.raw(source)
-        if "file_date" in records.columns:
-            records = scans.spread(records)
-        return PARSERS[source](records).accepted
+        return self.parsed(source).accepted
 
     def _lines(self, reader: scans.Reader, source: str) -> DataFrame:
         path = self.locate(source)

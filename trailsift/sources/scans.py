@@ -84,13 +84,13 @@ def read_record_files(spark: SparkSession, path: str, include_empty: bool = Fals
     )
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Deal lines out to all cores if their files would keep most of the cores idle."""
+def spread(lines: DataFrame, by: str = "line") -> DataFrame:
+    """Deal a scan's lines out to all cores if its few files would keep most of them idle."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if 2 * lines.rdd.getNumPartitions() >= cores:
         return lines
-    # By hash, because dealing rows out in turn would first sort them in those few tasks.
-    return lines.repartition(cores, "line")
+    # By a column's hash, because dealing rows out in turn would first sort them in the few tasks.
+    return lines.repartition(cores, by)
 
 
 def _decoded(uri: Column) -> Column:

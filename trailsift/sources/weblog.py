@@ -1,5 +1,10 @@
 """Web server access logs and the site's URL dictionary."""
 
+import operator
+import re
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +15,18 @@ from trailsift.sources.parsed import Parsed, check
 
 IMAGE_MARKER = ".jpg"
 
+# The request methods that fetch something.
+FETCH_METHODS = ("GET", "POST")
+
 
-def parse_access_log(lines: DataFrame, image_marker: str = IMAGE_MARKER) -> Parsed:
+def parse_access_log(
+    lines: DataFrame, image_marker: str = IMAGE_MARKER, methods: Sequence[str] = FETCH_METHODS
+) -> Parsed:
     """Type the lines of two or more tokens; a value that a line lacks is null.
 
     * ``client`` is the first token and ``path`` the last token that starts with a slash.
     * ``image`` is the end of the path, query string included, if it contains ``image_marker``
-      and the method is GET or POST.
+      and some token names one of the ``methods``.
     * ``url`` runs from the method to the last ``HTTP``, so it may contain spaces.
     """
     # With a space added at each end, every token of a line lies between two spaces.
@@ -28,14 +38,14 @@ def parse_access_log(lines: DataFrame, image_marker: str = IMAGE_MARKER) -> Pars
         .withColumn("path", F.when(spaced.contains(" /"), F.concat(F.lit("/"), last_path)))
         .withColumn("ending", F.substring_index("path", "/", -1))
     )
-    is_fetch = spaced.contains(' "GET ') | spaced.contains(' "POST ')
+    is_fetch = reduce(operator.or_, (spaced.contains(f' "{method} ') for method in methods))
     typed = [
         "file_date",
         F.substring_index("text", " ", 1).alias("client"),
         log_time(line).alias("request_time"),
         "path",
         F.when(F.col("ending").contains(image_marker) & is_fetch, F.col("ending")).alias("image"),
-        _requested_url(line).alias("url"),
+        _requested_url(line, methods).alias("url"),
     ]
     faults = {"lost": line.isNull(), "too_few_tokens": ~F.col("text").contains(" ")}
     return check(lines, records, faults, typed)
@@ -73,10 +83,14 @@ def parse_url_entries(lines: DataFrame) -> Parsed:
     return check(lines, records, faults, ["line_no", "url_id", "url"])
 
 
-def _requested_url(line: Column) -> Column:
-    """The text after the first ``"GET``, or else ``"POST``, that one character parts from it
-    and from the last ``HTTP``."""
-    url = F.when(
-        line.contains('"GET'), F.regexp_extract(line, r'(?s)"GET.(.+).HTTP', 1)
-    ).otherwise(F.regexp_extract(line, r'(?s)"POST.(.+).HTTP', 1))
-    return F.nullif(url, F.lit(""))
+def _requested_url(line: Column, methods: Sequence[str]) -> Column:
+    """The text between the first of ``methods`` that the line has and the last ``HTTP``, without
+    the character at either end."""
+    found = (
+        F.when(
+            line.contains(f'"{method}'),
+            F.regexp_extract(line, f'(?s)"{re.escape(method)}.(.+).HTTP', 1),
+        )
+        for method in methods
+    )
+    return F.nullif(F.coalesce(*found), F.lit(""))

@@ -27,6 +27,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files that match a glob, if there is any."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
     system, location = resolve(spark, path)

@@ -8,7 +8,7 @@ comes again. One job at a time may write to a store.
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -34,6 +34,15 @@ class Table:
     keys: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class _Commit:
+    number: int
+    batch_id: str | None
+    size: int
+    settings: Mapping[str, object]
+    folders: Mapping[str, Sequence[str]]
+
+
 class Batch:
     """The tables of a store as one batch sees them: as committed, plus its own changes."""
 
@@ -115,7 +124,11 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
-        return Batch(self, "", self._committed_folders(self._commits())).read(table)
+        return Batch(self, "", self._head().folders).read(table)
+
+    def last_batch_id(self) -> str | None:
+        """The ID of the batch that was committed last, if any was."""
+        return self._head().batch_id
 
     def apply(self, batch_id: str, update: Callable[[Batch], object], size: int = 0) -> bool:
         """Run ``update`` and commit its changes, unless this batch is committed already.
@@ -123,25 +136,23 @@ class Store:
         Returns whether it ran. Give the ``size`` of the batch's input to have a batch rejected,
         rather than skipped, if it comes again with more or fewer rows.
         """
-        commits = self._commits()
-        batch = Batch(self, batch_id, self._committed_folders(commits))
-        label = f"{quote(batch_id, safe='')}.json"
-        for name in commits:
-            if name.partition("-")[2] == label:
-                if (known := self._read_commit(name)["size"]) != size:
-                    raise ValueError(f"batch {batch_id} was applied with {known} rows, not {size}")
-                return False
+        head, label = self._head(), quote(batch_id, safe="")
+        if known := self._find_commit(label):
+            if known.size != size:
+                raise ValueError(f"batch {batch_id} was applied with {known.size} rows, not {size}")
+            return False
+        batch = Batch(self, batch_id, head.folders)
         with scratch_scope(self.spark):
             update(batch)
-        commit = {"settings": self._settings, "size": size, "folders": batch.folders}
-        path = f"{self.path}/commits/{len(commits):010d}-{label}"
-        files.publish_text(self.spark, path, json.dumps(commit))
+        commit = _Commit(head.number + 1, batch_id, size, self._settings, batch.folders)
+        path = f"{self.path}/commits/{commit.number:010d}@{label}.json"
+        files.publish_text(self.spark, path, json.dumps(asdict(commit)))
         return True
 
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never committed. The store leaves them in place;
         they can be removed while no job is using it."""
-        live = self._committed_folders(self._commits())
+        live = self._head().folders
         return [
             f"{self.path}/{folder}"
             for table in files.list_names(self.spark, f"{self.path}/tables")
@@ -149,19 +160,17 @@ class Store:
             if (folder := f"tables/{table}/{name}") not in live.get(table, ())
         ]
 
-    def _commits(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.path}/commits")
-
-    def _read_commit(self, name: str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}"))
-
-    def _committed_folders(self, commits: Sequence[str]) -> dict[str, list[str]]:
-        if not commits:
-            return {}
-        last = self._read_commit(commits[-1])
-        if last["settings"] != self._settings:
-            raise ValueError(f"{self.path} was built with {last['settings']}, not {self._settings}")
-        return last["folders"]
+    def _head(self) -> _Commit:
+        head = self._find_commit("*") or _Commit(0, None, 0, self._settings, {})
+        if head.settings != self._settings:
+            raise ValueError(f"{self.path} was built with {head.settings}, not {self._settings}")
+        return head
+
+    def _find_commit(self, label: str) -> _Commit | None:
+        name = files.last_match(self.spark, f"{self.path}/commits/[0-9]*@{label}.json")
+        if name is None:
+            return None
+        return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}")))
 
 
 def _columns(table: Table) -> list[str]:
