@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from trailsift.models.logistic import LogisticModel
 from trailsift.models.recommender import TasteModel
 from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.covisits import ANCHOR
+from trailsift.operators.products import top_products
 from trailsift.operators.profiles import ENROLMENT
 from trailsift.operators.similarity import user_sets
 from trailsift.plans import course, learning
@@ -162,11 +164,27 @@ def test_recommendations_find_held_out_visits_far_better_than_popularity(spark,
     assert len(held_out.intersection(offered)) > 3 * len(held_out.intersection(popular))
 
 
-def test_a_user_with_unheard_of_tastes_is_offered_popular_urls(spark, tmp_path):
-    visits = [(client, url) for client in "ab" for url in range(12 + ord(client) % 2)]
-    visits += [("loner", url) for url in range(100, 111)]
-    users = user_sets(frame(spark, visits, "client string, url_id bigint"))
-    TasteModel.fit(users, dimensions=2).save(str(tmp_path))
-    offered = rows(TasteModel.load(spark, str(tmp_path)).recommend(users), "client", "url_id")
-    assert Counter(client for client, _ in set(offered)) == {"a": 10, "b": 10, "loner": 10}
-    assert not set(visits).intersection(offered)
+def test_the_largest_products_are_exact(spark, limits):
+    draw = np.random.default_rng(7)
+    queries = [*draw.normal(size=(20, 3)), np.zeros(3)]
+    items = [*draw.normal(size=(40, 3)) * draw.lognormal(size=(40, 1)), np.zeros(3)]
+    items += [np.ones(3)] * 9
+    excluded = {(q, i) for q in range(21) for i in range(50) if draw.random() < q / 20 - 0.03}
+
+    def table(vectors, key):
+        return frame(spark, enumerate(map(list, vectors)), f"{key} int, vector array<double>")
+
+    passed_over = frame(spark, excluded, "query int, item int")
+    found = top_products(table(queries, "query"), table(items, "item"), passed_over, 3)
+    wanted = []
+    for q, query in enumerate(queries):
+        scores = [(-round(query @ items[i], 6), i) for i in range(50) if (q, i) not in excluded]
+        wanted += [(q, i, float(-s), n) for n, (s, i) in enumerate(sorted(scores)[:3], start=1)]
+    assert_same_rows(rows(found), wanted)
+
+
+def test_the_recommender_serves_every_user_from_its_saved_model(spark, sample_dir, tmp_path):
+    offered = learning.learned_url_recommender(spark, sample_dir, str(tmp_path))
+    clients = [row["client"] for row in expected(sample_dir, "user_url_sets")]
+    assert rows(offered, "client", "position") == sorted(product(clients, range(1, 11)))
+    assert {part.name for part in (tmp_path / "taste_model").iterdir()} == {"tastes", "traits"}

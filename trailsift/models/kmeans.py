@@ -24,18 +24,20 @@ _CUT_DECIMALS = 3
 
 @dataclass(frozen=True)
 class Clustering:
-    """A row belongs to the cluster of the nearest of ``seeds``; ``centres`` are the means of the
-    clusters. Both are ordered by the sum of the centre's values."""
+    """A row belongs to the cluster of the nearest of ``seeds``; ``centres`` are their means."""
 
     features: Sequence[str]
     seeds: Sequence[Point]
     centres: Sequence[Point]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``cluster`` and its Euclidean ``distance`` to that cluster's centre."""
-        distances = _distances(self.features, self.centres)
-        return rows.withColumn("cluster", _nearest(self.features, self.seeds)).withColumn(
-            "distance", F.sqrt(F.get(distances, F.col("cluster")))
+        """Add each row's ``cluster``, numbered by the sum of its centre's values, and the row's
+        Euclidean ``distance`` to that centre."""
+        by_sum = sorted(self.centres, key=lambda centre: (sum(centre), centre))
+        numbers = F.lit([by_sum.index(centre) for centre in self.centres]).cast("array<int>")
+        distances, nearest = _distances(self.features, self.centres), F.col("cluster")
+        return rows.withColumn("cluster", _nearest(self.features, self.seeds)).withColumns(
+            {"cluster": F.get(numbers, nearest), "distance": F.sqrt(F.get(distances, nearest))}
         )
 
 
@@ -60,8 +62,7 @@ def fit_clusters(
         if seeds and len(seeds) == len(candidates) and moved <= settled:
             break
         seeds, centres, cluster = [candidates[number] for number in means], means, nearest
-    by_sum = sorted(zip(centres.values(), seeds), key=lambda pair: (sum(pair[0]), pair[0]))
-    return Clustering(features, [seed for _, seed in by_sum], [centre for centre, _ in by_sum])
+    return Clustering(features, seeds, list(centres.values()))
 
 
 def _means(

@@ -1,9 +1,8 @@
 """Taste vectors for users and URLs, learnt from visits by implicit-feedback ALS.
 
-Scoring every URL for every user would grow with the product of the two. Recommending therefore
-has two stages. The URLs related to those that a user fetched are retrieved, by the same exact
-co-visit counts that relate images, and the taste vectors rank them. Users with equal sets are
-learnt from and served once.
+Users with equal sets are learnt from and served once. Few URLs can have long vectors, because a
+user's squared scores add up to a bounded loss. So the exact search for a user's best URLs, which
+stops at short vectors, looks at an ever smaller share of the site as the site grows.
 """
 
 from dataclasses import dataclass
@@ -12,15 +11,15 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsift.operators.cooccurrence import Baskets, collect_baskets, top_partners
-from trailsift.operators.ordering import top_per_group, with_row_numbers
+from trailsift.operators.ordering import with_row_numbers
+from trailsift.operators.products import top_products
 from trailsift.operators.sets import SetFamily
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.outputs import OutputFolder
 from trailsift.storage.scratch import materialize
 
 # A visit weighs this much more than its absence.
-_VISIT_WEIGHT = 40.0
+_VISIT_WEIGHT = 20.0
 _PENALTY = 0.1
 _SWEEPS = 5
 
@@ -33,7 +32,7 @@ class TasteModel:
     traits: DataFrame
 
     @classmethod
-    def fit(cls, users: SetFamily, dimensions: int = 32, seed: int = 42) -> "TasteModel":
+    def fit(cls, users: SetFamily, dimensions: int = 48, seed: int = 42) -> "TasteModel":
         """Learn vectors whose dot product tells how well a URL suits a user."""
         visits = users.items
         if visits.isEmpty():
@@ -81,40 +80,13 @@ class TasteModel:
         folder.write_table("tastes", self.tastes)
         folder.write_table("traits", self.traits)
 
-    def recommend(self, users: SetFamily, k: int = 10, related: int = 20) -> DataFrame:
-        """``k`` unseen URL IDs per user, with ``position`` and ``score``; fewer only for a user
-        who has seen nearly all. Each fetched URL brings in its ``related`` closest others."""
-        dimensions = (self.traits.select(F.size("trait")).first() or [0])[0]
-        score = " + ".join(["0D", *(f"double(taste[{i}]) * trait[{i}]" for i in range(dimensions))])
-        unseen = _retrieve(collect_baskets(users.items, "set_id", "item"), k, related)
-        scored = join_skewed(join_skewed(unseen, self.traits, ["item"]), self.tastes, ["set_id"])
-        best = top_per_group(
-            scored.selectExpr("set_id", "item", f"{score} AS score"),
-            ["set_id"],
-            [F.desc("score"), "item"],
-            k,
+    def recommend(self, users: SetFamily, k: int = 10) -> DataFrame:
+        """Each user's ``k`` unseen URL IDs of highest ``score``, with their ``position``."""
+        best = top_products(
+            queries=self.tastes.selectExpr("set_id AS query", "taste AS vector"),
+            items=self.traits.selectExpr("item", "trait AS vector"),
+            excluded=users.items.selectExpr("set_id AS query", "item"),
+            k=k,
         )
-        return join_skewed(users.members, best, ["set_id"]).selectExpr(
-            "owner AS client", "position", "item AS url_id", "score"
-        )
-
-
-def _retrieve(baskets: Baskets, k: int, related: int) -> DataFrame:
-    """``set_id`` and ``item`` for the unseen URLs that are worth scoring, at least ``k`` each."""
-    seen, entry = baskets.contents, ["basket", "item"]
-    partners = top_partners(baskets, 2, related).selectExpr("item_a AS item", "item_b AS partner")
-    nearby = join_skewed(seen, partners, ["item"]).selectExpr("basket", "partner AS item")
-    nearby = materialize(nearby.distinct().join(seen, entry, "anti"))
-
-    # Of the n + k most popular URLs, a user with n URLs has not seen at least k.
-    short = (
-        seen.selectExpr("basket", "1 AS seen", "0 AS found")
-        .union(nearby.selectExpr("basket", "0 AS seen", "1 AS found"))
-        .groupBy("basket")
-        .agg(F.sum("seen").alias("seen"), F.sum("found").alias("found"))
-        .where(F.col("found") < k)
-        .selectExpr("basket", f"explode(sequence(0L, seen + {k - 1})) AS place")
-    )
-    charts = with_row_numbers(baskets.catalog, [F.desc("n"), "item"], "place")
-    popular = join_skewed(short, charts, ["place"]).select(entry)
-    return nearby.union(popular.join(seen.union(nearby), entry, "anti")).toDF("set_id", "item")
+        served = join_skewed(users.members, best.withColumnRenamed("query", "set_id"), ["set_id"])
+        return served.selectExpr("owner AS client", "position", "item AS url_id", "score")

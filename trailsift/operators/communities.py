@@ -1,7 +1,8 @@
 """Communities of items that the same baskets hold, by modularity-guided label propagation.
 
-Two items are linked by how much more often they meet than chance would have it, relative to their
-popularity. That keeps the items which everybody fetches from tying all topics together.
+A basket links each of its items to two of them: the rarest, and the one of median popularity. That
+ties the basket together as all its pairs would, but with links in proportion to its width. A link
+weighs less the more popular its ends are, so items that everybody fetches do not join all topics.
 
 See Barber and Clark, "Detecting Network Communities by Propagating Labels under Constraints",
 Physical Review E 80, 2009.
@@ -10,25 +11,19 @@ Physical Review E 80, 2009.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.operators.cooccurrence import Baskets, top_partners
+from trailsift.operators.cooccurrence import Baskets
+from trailsift.operators.ordering import with_positions
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
 
-def item_communities(
-    baskets: Baskets,
-    neighbours: int = 30,
-    min_count: int = 2,
-    settled: float = 0.05,
-    max_steps: int = 20,
-) -> DataFrame:
+def item_communities(baskets: Baskets, settled: float = 0.05, max_steps: int = 20) -> DataFrame:
     """Every ``item`` with its ``community``, named after its most popular item, and that
-    community's size. An item that meets no other in ``min_count`` baskets stands alone.
+    community's size. An item that shares no basket stands alone.
 
-    The graph joins each item to its nearest ``neighbours``. Labels spread along it until no more
-    than the share ``settled`` of the linked items would rather be elsewhere.
+    Labels spread until no more than the share ``settled`` of the items would rather be elsewhere.
     """
-    links = materialize(_links(baskets, neighbours, min_count))
+    links = materialize(_links(baskets))
     degrees = links.groupBy("item").agg(F.sum("weight").alias("degree"))
     labels = materialize(degrees.withColumn("label", F.col("item")))
     total_weight = labels.agg(F.sum("degree")).first()[0]
@@ -47,16 +42,25 @@ def item_communities(
     return join_skewed(members, communities, ["label"]).drop("label", "n")
 
 
-def _links(baskets: Baskets, neighbours: int, min_count: int) -> DataFrame:
-    """``item``, ``other`` and ``weight`` in both directions. Weights are whole millionths, so
-    that their sums, and the choices that rest on them, are the same in every run."""
-    by_chance = F.col("n_a") / max(baskets.count(), 1) * F.col("n_b")
-    association = (F.col("n_both") - by_chance) / (F.sqrt("n_a") * F.sqrt("n_b"))
+def _links(baskets: Baskets) -> DataFrame:
+    """``item``, ``other`` and ``weight`` in both directions. Weights are whole numbers, so that
+    their sums, and the choices that rest on them, are the same in every run."""
+    placed = with_positions(
+        join_skewed(baskets.contents, baskets.catalog.drop("code"), ["item"]),
+        ["basket"],
+        {"rarer": ["n", "item"]},
+        sized_like=baskets.contents,
+    )
+    placed = materialize(placed)
+    centres = placed.where("rarer IN (0, (group_size - 1) DIV 2)").selectExpr(
+        "basket", "item AS centre", "n AS n_centre"
+    )
     return (
-        top_partners(baskets, min_count, neighbours)
-        .withColumn("weight", (association * 1e6).cast("bigint"))
-        .where(F.col("weight") > 0)
-        .selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, other)", "weight")
+        join_skewed(placed, centres, ["basket"])
+        .where(F.col("item") != F.col("centre"))
+        .selectExpr("stack(2, item, centre, centre, item) AS (item, other)", "n", "n_centre")
+        .groupBy("item", "other")
+        .agg(F.expr("sum(ceil(1e6 / sqrt(n) / sqrt(n_centre))) AS weight"))
     )
 
 

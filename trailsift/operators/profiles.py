@@ -26,7 +26,8 @@ def feature_columns(frame: DataFrame, keys: Sequence[str] = ENROLMENT) -> list[s
 def roster_lines(classes: DataFrame, *columns: str) -> DataFrame:
     """One row per roster line, repeats kept: the class, ``roster_place`` and ``student_id``."""
     lines = F.posexplode("student_ids").alias("roster_place", "student_id")
-    return classes.select(*CLASS, *columns, lines)
+    # A roster arrives as one row; without the shuffle, one task would do all work on a huge class.
+    return classes.select(*CLASS, *columns, lines).repartition("class_id", "roster_place")
 
 
 def assigned_homework(classes: DataFrame, homework: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 DATED_LINES = "file_date date, line string"
 NUMBERED_LINES = "line_no bigint, line string"
 
+# Up to this many file splits, even a third of all lines is no more than one split holds.
+_FEW_SPLITS = 3
+
 Reader = DataFrameReader | DataStreamReader
 
 
@@ -85,9 +88,9 @@ def read_record_files(spark: SparkSession, path: str, include_empty: bool = Fals
 
 
 def spread(lines: DataFrame, by: str = "line") -> DataFrame:
-    """Deal a scan's lines out to all cores if its few files would keep most of them idle."""
+    """Deal the lines of a small scan out to all cores; a larger scan is left as it is."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() >= cores:
+    if lines.rdd.getNumPartitions() > min(_FEW_SPLITS, cores // 2):
         return lines
     # By a column's hash, because dealing rows out in turn would first sort them in the few tasks.
     return lines.repartition(cores, by)
