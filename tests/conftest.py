@@ -10,6 +10,9 @@ from tests.building import with_odd_rows
 from trailsift.session import build_session
 from trailsift.settings import BLOCK_ITEMS, GROUP_ROWS, PAIRING_ROWS
 
+# Many short queries gain nothing from the JVM's slower, optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,8 +22,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
-            # Many short queries gain nothing from the JVM's slower, optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "2g",
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

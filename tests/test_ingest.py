@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.building import read_lines, read_tables, request, write_file, write_text_files
-from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from tests.comparing import assert_matches_sql, assert_same_rows, expected, rows
 from trailsift.plans import ingest
 from trailsift.plans.inputs import read_dictionary
 from trailsift.plans.sql import statement
@@ -69,3 +69,15 @@ def test_the_archive_is_compacted_into_few_files(spark, sample_dir, text_dir, tm
 def test_assignments_without_an_exercise_are_reported(spark, sample_dir, tmp_path):
     ingest.typed_assignments(spark, sample_dir, str(tmp_path), 2013)
     assert "orphan\tuntyped" in read_lines(tmp_path / "assignments_without_exercise")
+
+
+def test_the_reasons_add_up_to_each_sources_rejections(spark, sample_dir):
+    reasons = ingest.rejection_reasons(spark, sample_dir)
+    assert_same_rows(
+        rows(reasons.groupBy("source").sum("n_rejected", "share")),
+        [
+            (row["source"], row["n_rejected"], row["n_rejected"] / row["n_rows"])
+            for row in expected(sample_dir, "input_quality")
+            if row["n_rejected"]
+        ],
+    )

@@ -31,6 +31,7 @@ STATEMENTS = {
     ingest.typed_assignments: "typed_assignments",
     ingest.input_quality_report: "input_quality",
     ingest.course_reference_audit: "dangling_ids",
+    ingest.unrostered_students: "unrostered_students",
     covisitation.covisit_confidence: "covisit_confidence",
     covisitation.covisit_confidence_daily: "covisit_confidence_daily",
     covisitation.covisit_confidence_by_session: "covisit_confidence_by_session",
@@ -58,6 +59,7 @@ STATEMENTS = {
     coursework.attempt_summary: "attempt_summary",
     coursework.suspect_history_rates: "suspect_history_rates",
     coursework.copy_suspect_pairs: "copy_suspect_pairs",
+    coursework.copy_suspect_rings: "copy_suspect_rings",
     coursework.homework_gradebook: "homework_gradebook",
     coursework.deadline_compliance: "deadline_compliance",
     coursework.assignment_difficulty: "assignment_difficulty",

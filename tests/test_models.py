@@ -12,12 +12,10 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, expected, records, rows
 from trailsift.models import kmeans, linear
 from trailsift.models.logistic import LogisticModel
-from trailsift.models.recommender import TasteModel
 from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.covisits import ANCHOR
 from trailsift.operators.products import top_products
 from trailsift.operators.profiles import ENROLMENT
-from trailsift.operators.similarity import user_sets
 from trailsift.plans import course, learning
 from trailsift.plans.inputs import SiteData
 
@@ -147,21 +145,21 @@ def test_the_anchor_model_is_as_good_as_mean_confidence_on_unseen_clients(spark,
     assert area_under_curve(chances, labels) > area_under_curve(plain, labels) - 0.02
 
 
-def test_recommendations_find_held_out_visits_far_better_than_popularity(spark, larger_dir):
+def test_recommendations_find_hidden_visits_far_better_than_popularity(spark, larger_dir):
     visits = SiteData(spark, larger_dir).visits().distinct()
-    hidden = F.pmod(F.xxhash64("client", "url_id"), F.lit(7)) == 0
-    users = user_sets(visits.where(~hidden))
-    offered = rows(TasteModel.fit(users).recommend(users), "client", "url_id")
+    seen, hidden = defaultdict(set), defaultdict(set)
+    for client, url, draw in rows(visits.withColumn("draw", F.xxhash64("client", "url_id"))):
+        (seen if draw % 7 else hidden)[client].add(url)
+    users = [client for client, urls in seen.items() if len(urls) > 10]
+    fetches = Counter(url for user in users for url in seen[user])
+    charts = sorted(fetches, key=lambda url: (-fetches[url], url))
+    offers = {user: [url for url in charts if url not in seen[user]][:10] for user in users}
 
-    seen, held_out = set(rows(visits.where(~hidden))), set(rows(visits.where(hidden)))
-    clients = [client for (client,) in rows(users.members, "owner")]
-    assert Counter(client for client, _ in set(offered)) == dict.fromkeys(clients, 10)
-    assert not seen.intersection(offered)
-    charts = [url for url, _ in Counter(url for _, url in seen).most_common(250)]
-    popular = []
-    for client in clients:
-        popular += [(client, url) for url in charts if (client, url) not in seen][:10]
-    assert len(held_out.intersection(offered)) > 3 * len(held_out.intersection(popular))
+    popularity, taste = rows(learning.recommender_holdout_accuracy(spark, larger_dir))
+    totals = (10 * len(users), sum(len(hidden[user]) for user in users))
+    found = sum(len(hidden[user].intersection(offers[user])) for user in users)
+    assert popularity == ("popularity", *totals, found, found / totals[1])
+    assert taste[:3] == ("taste", *totals) and taste[3] > 3 * found
 
 
 def test_the_largest_products_are_exact(spark, limits):
@@ -185,6 +183,8 @@ def test_the_largest_products_are_exact(spark, limits):
 
 def test_the_recommender_serves_every_user_from_its_saved_model(spark, sample_dir, tmp_path):
     offered = learning.learned_url_recommender(spark, sample_dir, str(tmp_path))
-    clients = [row["client"] for row in expected(sample_dir, "user_url_sets")]
-    assert rows(offered, "client", "position") == sorted(product(clients, range(1, 11)))
+    seen = {row["client"]: row["url_ids"] for row in expected(sample_dir, "user_url_sets")}
+    offers = rows(offered, "client", "position", "url_id")
+    assert [offer[:2] for offer in offers] == sorted(product(seen, range(1, 11)))
+    assert not any(url in seen[client] for client, _, url in offers)
     assert {part.name for part in (tmp_path / "taste_model").iterdir()} == {"tastes", "traits"}

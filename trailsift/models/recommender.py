@@ -11,9 +11,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsift.frames import union_all
 from trailsift.operators.ordering import with_row_numbers
 from trailsift.operators.products import top_products
 from trailsift.operators.sets import SetFamily
+from trailsift.operators.similarity import user_sets
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.outputs import OutputFolder
 from trailsift.storage.scratch import materialize
@@ -69,6 +71,15 @@ class TasteModel:
             keyed(fitted.itemFactors, url_ids, "item", "trait"),
         )
 
+    @classmethod
+    def by_popularity(cls, users: SetFamily) -> "TasteModel":
+        """The model to beat: every user likes a URL as much as it has users."""
+        fetched = join_skewed(users.items, users.copies, ["set_id"]).groupBy("item")
+        return cls(
+            users.copies.select("set_id", F.array(F.lit(1.0)).alias("taste")),
+            materialize(fetched.agg(F.array(F.sum("copies").cast("double")).alias("trait"))),
+        )
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TasteModel":
         """Read a model that :meth:`save` wrote."""
@@ -90,3 +101,27 @@ class TasteModel:
         )
         served = join_skewed(users.members, best.withColumnRenamed("query", "set_id"), ["set_id"])
         return served.selectExpr("owner AS client", "position", "item AS url_id", "score")
+
+
+def holdout_accuracy(visits: DataFrame, k: int = 10, one_in: int = 7) -> DataFrame:
+    """Hide ``one_in`` so many of the distinct visits, recommend from the others, and count how
+    many hidden visits each ``method``, taste vectors or popularity, brings back."""
+    is_hidden = F.pmod(F.xxhash64("client", "url_id"), F.lit(one_in)) == 0
+    distinct = materialize(visits.select("client", "url_id").distinct())
+    users = user_sets(distinct.where(~is_hidden))
+    clients = users.members.select(F.col("owner").alias("client"))
+    hidden = join_skewed(distinct.where(is_hidden), clients, ["client"], "semi")
+
+    def scored(method: str, model: TasteModel) -> DataFrame:
+        truth = hidden.withColumn("was_hidden", F.lit(True))
+        compared = model.recommend(users, k).join(truth, ["client", "url_id"], "full")
+        return compared.agg(
+            F.lit(method).alias("method"),
+            F.count("position").alias("n_recommended"),
+            F.count("was_hidden").alias("n_hidden"),
+            F.count_if(F.col("position").isNotNull() & F.col("was_hidden")).alias("n_found"),
+        )
+
+    models = {"taste": TasteModel.fit(users), "popularity": TasteModel.by_popularity(users)}
+    counts = union_all(scored(method, model) for method, model in models.items())
+    return counts.withColumn("recall", F.try_divide("n_found", "n_hidden"))

@@ -20,6 +20,7 @@ from trailsift.operators.attempts import (
     summarize_attempts,
     trusted_summaries,
 )
+from trailsift.operators.components import component_roots
 from trailsift.operators.ordering import with_positions
 from trailsift.operators.skew import find_crowded_buckets, join_buckets, join_skewed
 from trailsift.storage.scratch import materialize
@@ -122,6 +123,20 @@ def copy_suspects(
     )
 
 
+def copy_rings(pairs: DataFrame) -> DataFrame:
+    """Each student of the suspect pairs, with the ring that chains of such pairs form around them,
+    named after its smallest student ID, and their own number of partners."""
+    ends = (f"struct(cohort, student_{side} AS student_id) AS {side}" for side in "ab")
+    links = materialize(pairs.selectExpr(*ends))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    members = degrees.join(component_roots(links, "a", "b"), "node", "left").selectExpr(
+        "node.*", "coalesce(root, node).student_id AS ring_id", "count AS n_partners"
+    )
+    sizes = members.groupBy("cohort", "ring_id").agg(F.count("*").alias("ring_size"))
+    sized = join_skewed(members, sizes, ["cohort", "ring_id"])
+    return sized.select(*STUDENT, "ring_id", "ring_size", "n_partners")
+
+
 def _coinciding_students(perfect: DataFrame, within_seconds: int, min_together: int) -> DataFrame:
     """Student pairs, with their numbers of perfect attempts, among which all suspects are.
 

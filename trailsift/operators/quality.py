@@ -2,10 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.frames import union_all
+from trailsift.functions.text import strip
+from trailsift.operators.profiles import roster_lines
+from trailsift.operators.skew import join_skewed
 from trailsift.sources.parsed import Parsed
 
 # Values closer than this differ only by the order in which their terms were added.
@@ -17,6 +20,38 @@ def source_quality(sources: Mapping[str, Parsed]) -> DataFrame:
     return union_all(_quality_of(name, parsed) for name, parsed in sources.items())
 
 
+def rejection_counts(sources: Mapping[str, Parsed]) -> DataFrame:
+    """Per source and ``reason``, the rejected records and their ``share`` of the source."""
+    outcomes = union_all(
+        parsed.records.select(F.lit(name).alias("source"), "reason")
+        for name, parsed in sources.items()
+    )
+    counts = outcomes.groupBy("source", "reason").agg(F.count("*").alias("n_rejected"))
+    share = F.col("n_rejected") / F.sum("n_rejected").over(Window.partitionBy("source"))
+    return counts.withColumn("share", share).where(F.col("reason").isNotNull())
+
+
+def unrostered(submissions: DataFrame, classes: DataFrame) -> DataFrame:
+    """The students who submit but are on no roster of their cohort, and how much they submit.
+
+    ``listed_as`` is a roster line that differs only by white space or leading zeros, if any does.
+    """
+    student = ["cohort", "student_id"]
+    plain_id = F.regexp_replace(strip(F.col("student_id")), "^0+", "").alias("plain_id")
+    listed = roster_lines(classes).select(student).distinct()
+    spellings = listed.groupBy("cohort", plain_id).agg(F.min("student_id").alias("listed_as"))
+    missing = (
+        submissions.groupBy(student)
+        .agg(
+            F.count_distinct("assignment_id").alias("n_assignments"),
+            F.count("*").alias("n_submissions"),
+        )
+        .join(listed, student, "anti")
+    )
+    matched = join_skewed(missing.select("*", plain_id), spellings, ["cohort", "plain_id"], "left")
+    return matched.drop("plain_id")
+
+
 def dangling_ids(
     classes: DataFrame,
     homework: DataFrame,

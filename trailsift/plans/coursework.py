@@ -49,6 +49,11 @@ def copy_suspect_pairs(
     )
 
 
+def copy_suspect_rings(spark: SparkSession, data_dir: str, cohort: int | None = None) -> DataFrame:
+    """Group the copy suspects that are connected through each other, to be looked at together."""
+    return coursework.copy_rings(copy_suspect_pairs(spark, data_dir, cohort))
+
+
 def homework_gradebook(spark: SparkSession, data_dir: str, cohort: int | None = None) -> DataFrame:
     """List all assigned homework with its best grade, and why it does or does not count."""
     data = CourseData(spark, data_dir, cohort)

@@ -11,6 +11,7 @@ from trailsift.operators import attempts, quality, urls
 from trailsift.operators.skew import join_skewed
 from trailsift.sources import results
 from trailsift.sources.folder import PARSERS, DataFolder
+from trailsift.sources.parsed import Parsed
 from trailsift.sources.scans import spread
 from trailsift.storage.outputs import OutputFolder
 
@@ -104,12 +105,21 @@ def input_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the records, losses, rejections and copies of every source into ``input_quality``."""
-    data = DataFolder(spark, data_dir)
-    sources = {source: data.parsed(source, include_empty=True) for source in PARSERS}
-    report = quality.source_quality(sources)
+    report = quality.source_quality(_all_sources(DataFolder(spark, data_dir)))
     return OutputFolder(spark, output_dir).write_table("input_quality", report)
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each source's records are rejected, to tell a change of format from stray damage."""
+    return quality.rejection_counts(_all_sources(DataFolder(spark, data_dir)))
+
+
+def unrostered_students(spark: SparkSession, data_dir: str, cohort: int | None = None) -> DataFrame:
+    """List the students whose work reaches no profile or exam score because no roster has them."""
+    data = DataFolder(spark, data_dir, cohort)
+    return quality.unrostered(data.typed("submission_log"), data.typed("class_files"))
+
+
 def course_reference_audit(
     spark: SparkSession, data_dir: str, cohort: int | None = None
 ) -> DataFrame:
@@ -125,6 +135,10 @@ def course_reference_audit(
     )
 
 
+def _all_sources(data: DataFolder) -> dict[str, Parsed]:
+    return {source: data.parsed(source, include_empty=True) for source in PARSERS}
+
+
 def _accepted(data: DataFolder, source: str, output: OutputFolder) -> DataFrame:
     """A source's accepted records, after the others have been quarantined."""
     parsed = data.parsed(source, include_empty=True)

@@ -9,7 +9,7 @@ from trailsift.frames import empty_frame
 from trailsift.models import anchor_visits, kmeans, linear, risk
 from trailsift.models.anchor_visits import AnchorModel
 from trailsift.models.logistic import LogisticModel
-from trailsift.models.recommender import TasteModel
+from trailsift.models.recommender import TasteModel, holdout_accuracy
 from trailsift.operators import prediction
 from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.covisits import ANCHOR
@@ -130,3 +130,8 @@ def learned_url_recommender(
     path = OutputFolder(spark, output_dir).path_of("taste_model")
     TasteModel.fit(users).save(path)
     return TasteModel.load(spark, path).recommend(users, k)
+
+
+def recommender_holdout_accuracy(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Measure on hidden visits whether taste vectors recommend better than plain popularity."""
+    return holdout_accuracy(SiteData(spark, data_dir).visits(), k)
