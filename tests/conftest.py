@@ -19,7 +19,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "trailsift tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
@@ -30,6 +31,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.retainedJobs": "20",
             "spark.ui.retainedStages": "20",
             "spark.sql.ui.retainedExecutions": "5",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

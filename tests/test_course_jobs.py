@@ -119,6 +119,13 @@ def test_ranks_and_models_of_any_width(spark, data_dir, tmp_path):
         course.score_vector_files(spark, profiles, [1, 1, 1])
 
 
+def test_an_output_that_was_never_committed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "cohort=2014" / "_temporary").mkdir(parents=True)
+    for cohort in (2014, None):
+        with pytest.raises(ValueError, match="still being written"):
+            read_ranks(spark, str(tmp_path), cohort)
+
+
 def test_grade_summaries_can_stand_in_for_the_log(spark, data_dir, tmp_path):
     lines = "s3 a4 0.5 70 2 0.0 0.0\ns3 a5 0.5 50 1 0.0 0.0\ns1 a4 0.5 None 1 0.0 0.0\n"
     summaries = write_file(tmp_path / "summaries.tsv", lines.replace(" ", "\t"))

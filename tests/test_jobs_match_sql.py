@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL statement says, on sample and odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -83,7 +85,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir):
+    """The comparison of each selected job. On small tables a job mostly waits for Spark to plan
+    its next step, so several run side by side."""
+
+    def compare(job):
+        return assert_matches_sql(job(spark, sample_dir), statement(STATEMENTS[job]), sample_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    jobs = (item.callspec.params["job"] for item in selected)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, sample_dir, job):
-    n_rows = assert_matches_sql(job(spark, sample_dir), statement(STATEMENTS[job]), sample_dir)
+def test_job_matches_its_statement(comparisons, job):
+    n_rows = comparisons[job].result()
     assert n_rows > 0

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, expected, records, rows
 from trailsift.operators import similarity
 from trailsift.operators.components import component_roots
 from trailsift.operators.minhash import MinHash
-from trailsift.operators.setjoin import similar_sets
+from trailsift.operators.setjoin import representative_pairs, similar_sets
 from trailsift.plans import similarity as jobs
 from trailsift.settings import PAIRING_ROWS
 
@@ -58,14 +58,14 @@ def test_each_distinct_set_is_kept_once_and_whole(spark, limits):
     assert users.copies.count() == len(set(SETS.values()))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 4)], ids=str)
-def test_the_exact_join_misses_no_pair(spark, limits, threshold):
+def test_the_exact_join_misses_no_pair(spark, limits):
     users = users_of(spark)
-    pairs = similarity.user_pairs(users, similar_sets(users, threshold))
-    assert_same_rows(
-        rows(pairs, "user_a", "user_b", "size_a", "jaccard"),
-        [(a, b, len(SETS[a]), float(s)) for (a, b), s in OVERLAPS.items() if threshold <= s < 1],
-    )
+    for least in (Fraction(4, 5), Fraction(1, 4)):
+        pairs = similarity.user_pairs(users, similar_sets(users, least))
+        assert_same_rows(
+            rows(pairs, "user_a", "user_b", "size_a", "jaccard"),
+            [(a, b, len(SETS[a]), float(s)) for (a, b), s in OVERLAPS.items() if least <= s < 1],
+        )
 
 
 @pytest.mark.parametrize("k", [1, 7, 12, 10_000])
@@ -77,12 +77,13 @@ def test_the_exact_top_list_breaks_ties_by_name(spark, configure, k):
     )
 
 
-@pytest.mark.parametrize("k", [1, 2, 20])
-def test_a_crowd_of_identical_users_fills_the_list_from_the_largest_names(spark, k):
+def test_a_crowd_of_identical_users_fills_the_list_from_the_largest_names(spark):
     crowd = {f"robot{number}": range(11) for number in range(300)}
     users = users_of(spark, crowd)
-    top = similarity.top_user_pairs(users.members, MinHash().top_candidates(users, k), k)
-    assert_same_rows(rows(top), top_list(dict.fromkeys(combinations(sorted(crowd), 2), 1), k))
+    candidates = MinHash().candidates(users)
+    for k in (1, 2, 20):
+        top = similarity.top_user_pairs(users.members, candidates, k)
+        assert_same_rows(rows(top), top_list(dict.fromkeys(combinations(sorted(crowd), 2), 1), k))
 
 
 def test_candidates_are_exactly_the_pairs_that_share_a_band(spark, limits):
@@ -128,16 +129,15 @@ def test_nearest_neighbours_and_clusters(spark, limits):
     )
 
 
-def test_a_crowd_of_near_copies_is_not_paired_out(spark):
-    """Its 20,000 different sets are all alike: 200 million pairs that tie."""
-    visits = spark.range(10_000, 30_000).selectExpr(
-        "string(id) AS client", "explode(array_append(sequence(1L, 40L), id)) AS url_id"
-    )
-    users = similarity.user_sets(visits)
-    top = similarity.top_user_pairs(users.members, MinHash(band_size=4).top_candidates(users, 2), 2)
-    assert rows(top) == [("29997", "29999", 40 / 42), ("29998", "29999", 40 / 42)]
-    clusters = similarity.user_clusters(users).drop("client").distinct()
-    assert rows(clusters) == [("10000", 20_000)]
+def test_a_crowd_of_near_copies_is_not_paired_out(spark, configure):
+    """Its 2,000 different sets are all alike: two million pairs that tie."""
+    configure({PAIRING_ROWS.key: 100})
+    users = users_of(spark, {str(own): [*range(40), own] for own in range(1_000, 3_000)})
+    candidates = MinHash(num_hashes=20, band_size=4).top_candidates(users, 2)
+    top = similarity.top_user_pairs(users.members, candidates, 2)
+    assert rows(top) == [("2997", "2999", 40 / 42), ("2998", "2999", 40 / 42)]
+    assert candidates.count() < 20
+    assert representative_pairs(users, Fraction(4, 5), envoys=1).count() == 1_999
 
 
 def test_bands_must_fill_the_signature():

@@ -7,18 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def fence(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Return the same rows, with the origin of ``columns`` (default: all) hidden from Spark.
+    """Return the same rows, with ``columns`` (default: all) first and their origin hidden.
 
     The columns pass through a one-row generator, which stays inside whole-stage code generation.
-    Filters on them are not pushed below this point, and a partitioning by them is forgotten.
+    Spark pushes no filter on them below this point, and forgets any partitioning by them.
     """
-    names = frame.columns
-    hidden = list(columns or names)
-    others = [name for name in names if name not in hidden]
-    generator = f"inline(array(struct({', '.join(f'`{name}`' for name in hidden)})))"
-    return frame.selectExpr(*(f"`{name}`" for name in others), generator).selectExpr(
-        *(f"`{name}`" for name in names)
-    )
+    hidden = columns or frame.columns
+    fields = ", ".join(f"`{name}`" for name in hidden)
+    others = (f"`{name}`" for name in frame.columns if name not in hidden)
+    return frame.selectExpr(f"inline(array(struct({fields})))", *others)
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -29,6 +26,15 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return fence(frame.withColumns(columns), list(columns))
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys, which are written from coarse to fine, in the order in which they sort fastest.
+
+    Spark decides most comparisons by a prefix of the first key alone, so it should not be one
+    like ``cohort`` that hardly varies.
+    """
+    return list(reversed(keys))
+
+
 def suffixed(frame: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Append ``suffix`` to the name of every column but those in ``keep``, for a self-join."""
     return frame.toDF(*(name if name in keep else name + suffix for name in frame.columns))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.frames import suffixed
+from trailsift.frames import finest_first, suffixed
 from trailsift.operators import attempts, exams
 from trailsift.operators.attempts import ASSIGNMENT, HISTORY, RANK_FEATURES
 from trailsift.operators.profiles import CLASS
@@ -64,7 +64,7 @@ def add_to_best_attempts(batch: Batch, submissions: DataFrame) -> None:
 
     def combine(rows: DataFrame) -> DataFrame:
         best_then_earliest = F.struct(-F.col("best_grade").cast("bigint"), "best_time")
-        return rows.groupBy(HISTORY).agg(
+        return rows.groupBy(finest_first(HISTORY)).agg(
             F.max("best_grade").alias("best_grade"),
             F.min(best_then_earliest)["best_time"].alias("best_time"),
             F.sum("n_submissions").alias("n_submissions"),
@@ -121,7 +121,7 @@ def _add_versions(batch: Batch, versions: DataFrame) -> None:
     def combine(rows: DataFrame) -> DataFrame:
         archived = (F.col("source") == "file").alias("archived")
         differ = F.min(F.struct(*values)) != F.max(F.struct(*values))
-        merged = rows.groupBy(*CURRENT_VERSIONS.keys).agg(
+        merged = rows.groupBy(finest_first(CURRENT_VERSIONS.keys)).agg(
             F.max(F.struct(archived, "file_date", *values, "source")).alias("winner"),
             (F.bool_or("conflicting") | differ).alias("conflicting"),
         )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.frames import finest_first
 from trailsift.functions.times import seconds_between, utc_day
 from trailsift.operators.ordering import Order, max_of, sum_of, with_positions, with_running
 from trailsift.operators.skew import join_skewed
@@ -64,7 +65,7 @@ def outline_histories(submissions: DataFrame, pass_grade: int = PASS_GRADE) -> D
     """What a single aggregation can tell about every history, without numbering its attempts:
     ``n_submissions``, ``best_grade``, ``first_time``, ``first_grade`` and ``finish_time``."""
     shortfall = F.greatest(pass_grade - F.col("grade").cast("bigint"), F.lit(0))
-    return submissions.groupBy(HISTORY).agg(
+    return submissions.groupBy(finest_first(HISTORY)).agg(
         F.count("*").alias("n_submissions"),
         F.max("grade").alias("best_grade"),
         F.min("submit_time").alias("first_time"),

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trailsift.frames import finest_first
 from trailsift.operators.skew import HotGroups, find_hot_groups
 from trailsift.settings import GROUP_ROWS
 from trailsift.storage.scratch import materialize
@@ -57,7 +58,7 @@ def top_per_group(
     For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), every task cuts
     its groups to ``k`` rows before the shuffle, so hot groups do no harm.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    number = F.row_number().over(Window.partitionBy(finest_first(keys)).orderBy(*order))
     return rows.withColumn(position, number).where(F.col(position) <= k)
 
 
@@ -72,7 +73,7 @@ def with_positions(
     The orders must leave no ties.
     """
     hot_groups = _hot_groups(rows, keys, sized_like)
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(finest_first(keys))
     columns = {
         name: F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
         for name, order in orders.items()
@@ -122,7 +123,7 @@ def with_running(
     Rows that tie in ``order`` follow each other in any order.
     """
     overall = overall or {}
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(finest_first(keys))
     columns = {**_folded(before, _preceding(group, order)), **_folded(overall, group)}
     hot_groups = _hot_groups(rows, keys, sized_like)
     if hot_groups is None:
@@ -142,7 +143,7 @@ def with_running(
         *(before[name].aggregate(name).over(earlier).alias(f"carried_{name}") for name in before),
         *(overall[name].aggregate(name).over(group).alias(name) for name in overall),
     )
-    in_slice = _preceding(Window.partitionBy(*keys, "slice"), ["serial"])
+    in_slice = _preceding(Window.partitionBy("slice", *keys), ["serial"])
     hot = (
         sliced.withColumns(_folded(before, in_slice))
         .join(F.broadcast(carried), [*keys, "slice"])

@@ -142,13 +142,14 @@ def neighbour_recommendations(
     users: SetFamily, k: int = 10, threshold: Fraction = NEAR_DUPLICATE
 ) -> DataFrame:
     """For each user, the ``k`` unseen URL IDs that most of their near-duplicate users fetched."""
-    neighbours = both_ways(similar_sets(users, threshold), jaccard().alias("jaccard"))
+    pairs = both_ways(similar_sets(users, threshold), jaccard().alias("jaccard"))
     items = users.items.drop("size")
-    for known in (users.copies, items):
-        other = known.withColumnRenamed("set_id", "other_set_id")
-        neighbours = join_skewed(other, neighbours, ["other_set_id"])
+    copies = users.copies.withColumnRenamed("set_id", "other_set_id")
+    offers = items.withColumnRenamed("set_id", "other_set_id")
+    neighbours = materialize(join_skewed(pairs, copies, ["other_set_id"]))
     unseen = (
-        neighbours.groupBy("set_id", "item")
+        join_skewed(offers, neighbours, ["other_set_id"])
+        .groupBy("set_id", "item")
         .agg(F.sum("copies").alias("votes"), F.max("jaccard").alias("best_jaccard"))
         .join(items.hint("merge"), ["set_id", "item"], "anti")
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailsift.frames import fence
+from trailsift.frames import fence, finest_first
 from trailsift.settings import GROUP_ROWS, PAIRING_ROWS, Limit
 
 # Bounds the list of hot keys, which is broadcast. A group that misses the list is smaller than
@@ -68,7 +68,7 @@ def join_skewed(
     counts on the join's partitioning. Fencing the keys ensures both, even when ``lookup`` has
     just been aggregated by them.
     """
-    return fence(rows.join(fence(lookup, keys), list(keys), how), keys)
+    return fence(rows.join(fence(lookup, keys), finest_first(keys), how), keys)
 
 
 def find_crowded_buckets(entries: DataFrame, keys: Sequence[str]) -> HotGroups | None:
@@ -95,6 +95,7 @@ def join_buckets(
 
     spark = entries.sparkSession
     axes = {"probe_tile": find_crowded_buckets(probes, keys), "entry_tile": crowded}
+    tile = [*keys, *(axis for axis, groups in axes.items() if groups)]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_tiles = F.coalesce(F.ceil(F.col("estimated_rows") / PAIRING_ROWS.get(spark)), F.lit(1))
 
@@ -109,6 +110,5 @@ def join_buckets(
                 rows = rows.drop("estimated_rows")
         return rows.repartition(tasks, *tile)
 
-    tile = [*keys, *(axis for axis, groups in axes.items() if groups)]
     matches = tiled(probes, "probe_tile").join(tiled(entries, "entry_tile").hint("merge"), tile)
     return matches.where(condition).drop(*axes)

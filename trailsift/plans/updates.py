@@ -3,7 +3,7 @@
 Each can be run again with the same ``store_dir`` at any time: batches that are in the store are
 skipped, and one that was cut short is done anew. Batches are cut by ``file_date``, so a day's
 files must be complete when a job sees them. Where a batch is a calendar ``period``, the job should
-run once that is over; if a stored period has since gained or lost lines, it fails.
+run once that is over; if the last stored period has since gained or lost lines, it fails.
 """
 
 from collections.abc import Callable
@@ -29,6 +29,8 @@ PERIODS = ("day", "week", "month", "quarter", "year")
 
 Update = Callable[[Batch, DataFrame], object]
 
+# A batch is named after the day from which its period runs, or the day until which it catches up.
+_FROM = "from-"
 _UNTIL = "until-"
 
 # Fewer lines are parsed sooner by one task than they are dealt out to several.
@@ -142,13 +144,20 @@ def _apply_periods(
     if period not in PERIODS:
         raise ValueError(f"unknown period {period!r}; expected one of {', '.join(PERIODS)}")
     lines, day = data.raw(source), F.col("file_date")
+    if resumed := _last_marked_day(store, _FROM):
+        lines = lines.where(day >= resumed)
     start = day if period == "day" else F.trunc(day, period)
     periods = lines.groupBy(start).agg(F.max(day), F.count("*")).collect()
     for first_day, last_day, size in sorted(periods):
         # The range of days reaches the scan, which so passes over the files of other batches.
         chosen = lines.where(day.between(first_day, last_day))
-        records = PARSERS[source](spread(chosen) if size > _LINES_PER_TASK else chosen).accepted
-        store.apply(str(first_day), lambda batch, records=records: update(batch, records), size)
+        typed = PARSERS[source](spread(chosen) if size > _LINES_PER_TASK else chosen).accepted
+        store.apply(f"{_FROM}{first_day}", lambda batch, typed=typed: update(batch, typed), size)
+
+
+def _last_marked_day(store: Store, mark: str) -> date | None:
+    batch_id = store.last_batch_id(mark)
+    return date.fromisoformat(batch_id.removeprefix(mark)) if batch_id else None
 
 
 def _last_day(data: DataFolder, source: str) -> date:
@@ -157,9 +166,7 @@ def _last_day(data: DataFolder, source: str) -> date:
 
 def _apply_new_days(store: Store, lines: DataFrame, last_day: date, update: Update) -> None:
     """Apply the lines filed after the store's last such batch and up to ``last_day``, as one."""
-    previous = store.last_batch_id() or ""
-    if previous.startswith(_UNTIL):
-        covered = date.fromisoformat(previous.removeprefix(_UNTIL))
+    if covered := _last_marked_day(store, _UNTIL):
         lines, last_day = lines.where(F.col("file_date") > covered), max(last_day, covered)
     arrived = lines.where(F.col("file_date") <= last_day)
     store.apply(f"{_UNTIL}{last_day}", lambda batch: update(batch, arrived))

@@ -18,14 +18,19 @@ def read_result_lines(spark: SparkSession, path: str, cohort: int | None = None)
     cohort, is then taken to hold that cohort's lines.
     """
     names = files.list_names(spark, path)
-    divided = any(name.startswith("cohort=") for name in names)
-    if cohort is None and divided:
-        lines = spark.read.schema("value string, cohort int").text(path, lineSep="\n")
-    elif cohort is None and names:
+    years = [name for name in names if name.startswith("cohort=")]
+    if cohort is None and names and not years:
         raise ValueError(f"{path} has no cohort=<year> folders, so a cohort must be given")
+    if cohort is not None and years:
+        path, years = f"{path}/cohort={cohort}", []
+    for folder in (path, *(f"{path}/{name}" for name in years)):
+        if files.exists(spark, f"{folder}/_temporary"):
+            raise ValueError(f"{folder} is still being written, or the job writing it failed")
+
+    if years:
+        lines = spark.read.schema("value string, cohort int").text(path, lineSep="\n")
     else:
-        folder = f"{path}/cohort={cohort}" if divided else path
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         lines = lines.withColumn("cohort", F.lit(cohort).cast("int"))
     return lines.select("cohort", F.col("value").alias("line"))
 
@@ -47,8 +52,13 @@ def parse_keyed_vectors(
         raise ValueError(f"expected {len(keys)} IDs and some values, found {first[0]} fields")
     names = usual_names if width == len(usual_names) else feature_names(width)
 
-    values = F.transform(F.slice(fields, len(keys) + 1, F.size(fields)), to_number)
-    sound = (F.size("values") == width) & ~F.exists("values", F.isnull)
+    values = F.slice(fields, len(keys) + 1, F.size(fields)).try_cast("array<double>")
+    # A value that fails the cast is null and sorts first. The cast also takes 'NaN' and '1d'.
+    sound = (
+        (F.size("values") == width)
+        & F.get(F.sort_array("values"), 0).isNotNull()
+        & F.substring_index("line", "\t", -width).rlike(r"\A[0-9.eE+\-\t\r ]*+\z")
+    )
     problem = F.lit(f"expected {len(keys)} IDs and {width} numbers, but a line reads: ")
     checked = F.when(sound, F.col("values")).otherwise(F.raise_error(F.concat(problem, "line")))
     vectors = with_computed(records.withColumn("values", values), values=checked).withColumns(

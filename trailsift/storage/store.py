@@ -9,6 +9,7 @@ comes again. One job at a time may write to a store.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailsift.frames import empty_frame
+from trailsift.frames import empty_frame, finest_first
 from trailsift.operators.skew import join_skewed
 from trailsift.storage import files
 from trailsift.storage.scratch import materialize, scratch_path, scratch_scope
@@ -33,6 +34,11 @@ class Table:
     schema: str
     keys: Sequence[str] = ()
 
+    @cached_property
+    def fields(self) -> StructType:
+        """The parsed schema."""
+        return StructType.fromDDL(self.schema)
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -58,10 +64,10 @@ class Batch:
         if matching is not None:
             rows = join_skewed(rows, matching.distinct(), matching.columns, "semi")
         if table.keys and len(folders) > 1:
-            versions = Window.partitionBy(*table.keys).orderBy(F.desc("_version"), "_deleted")
-            rows = rows.withColumn("_age", F.row_number().over(versions))
-            rows = rows.where("_age = 1 AND NOT _deleted")
-        return rows.select(_columns(table))
+            versions = Window.partitionBy(finest_first(table.keys))
+            age = F.row_number().over(versions.orderBy(F.desc("_version"), "_deleted"))
+            rows = rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
+        return rows.select(table.fields.names)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, in place of any stored ones with the same keys, and return a scan of them."""
@@ -98,7 +104,7 @@ class Batch:
         folders.append(folder)
         if len(folders) > MAX_FOLDERS:
             self.replace(table, self.read(table))
-        return self._scan(table, [folder]).where("NOT _deleted").select(_columns(table))
+        return self._scan(table, [folder]).where("NOT _deleted").select(table.fields.names)
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         spark, schema = self._store.spark, f"{table.schema}, _deleted boolean, _version int"
@@ -126,9 +132,10 @@ class Store:
         """The table as of the last committed batch."""
         return Batch(self, "", self._head().folders).read(table)
 
-    def last_batch_id(self) -> str | None:
-        """The ID of the batch that was committed last, if any was."""
-        return self._head().batch_id
+    def last_batch_id(self, prefix: str = "") -> str | None:
+        """The last committed batch ID that starts with ``prefix``, if there is one."""
+        commit = self._find_commit(quote(prefix, safe="") + "*")
+        return commit and commit.batch_id
 
     def apply(self, batch_id: str, update: Callable[[Batch], object], size: int = 0) -> bool:
         """Run ``update`` and commit its changes, unless this batch is committed already.
@@ -173,9 +180,5 @@ class Store:
         return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}")))
 
 
-def _columns(table: Table) -> list[str]:
-    return StructType.fromDDL(table.schema).fieldNames()
-
-
 def _as_live(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.to(StructType.fromDDL(table.schema)).withColumn("_deleted", F.lit(False))
+    return rows.to(table.fields).withColumn("_deleted", F.lit(False))
