@@ -44,12 +44,17 @@ def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
     def search(visits: DataFrame) -> DataFrame:
         return _best_on_shelves(visits.join(passed_over, ["query", "shelf"], "left"), shelved, k)
 
-    first = materialize(search(queries.withColumn("shelf", F.lit(0).cast("bigint"))))
-    to_beat = F.when(F.count("*") == k, F.min("score") - 10**-_DECIMALS)
+    no_bar = F.lit(-np.inf)
+    start = queries.withColumns({"bar": no_bar, "shelf": F.lit(0).cast("bigint")})
+    first = materialize(search(start))
+    to_beat = F.when(F.count("*") >= k, F.min("score") - 10**-_DECIMALS)
     bars = queries.join(first.groupBy("query").agg(to_beat.alias("bar")), "query", "left")
     last_shelf = _last_shelf(shelved, F.try_divide("bar", _length()))
     further = bars.select(
-        "query", "vector", F.explode(F.sequence(F.lit(0), last_shelf)).alias("shelf")
+        "query",
+        "vector",
+        F.coalesce("bar", no_bar).alias("bar"),
+        F.explode(F.sequence(F.lit(0), last_shelf)).alias("shelf"),
     )
     found = first.unionByName(search(further.where(F.col("shelf") > 0)))
     return top_per_group(found, ["query"], [F.desc("score"), "item"], k)
@@ -77,7 +82,7 @@ def _last_shelf(shelved: DataFrame, min_length: Column) -> Column:
 
 
 def _best_on_shelves(visits: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best items for each query on each shelf that it visits.
+    """The ``k`` best items for each query on each visited shelf where any reaches its ``bar``.
 
     A shelf's visitors are dealt to tiles of bounded size, and a tile is one matrix product.
     """
@@ -96,7 +101,9 @@ def _best_on_shelves(visits: DataFrame, shelved: DataFrame, k: int) -> DataFrame
         offered = offered.sort_values("item")
         names = offered["item"].to_numpy()
         left, right = (np.stack(side["vector"]).astype(float) for side in (asking, offered))
-        scores = (left @ right.T).round(_DECIMALS)
+        scores = left @ right.T
+        hopeful = scores.max(axis=1) >= asking["bar"].to_numpy()
+        asking, scores = asking[hopeful], scores[hopeful].round(_DECIMALS)
         for row, unwanted in enumerate(asking["excluded"]):
             if unwanted is not None:
                 scores[row, np.searchsorted(names, unwanted)] = -np.inf
