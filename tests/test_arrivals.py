@@ -1,16 +1,19 @@
 """Streams and scheduled updates as made-up text files arrive late, twice, or during a failure."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
 
-from tests.building import NOON, request, submission, write_text_files
+from tests.building import NOON, request, submission, write_file, write_text_files
 from tests.comparing import assert_same_rows, rows
 from trailsift.operators.attempts import PROGRAMMING
 from trailsift.operators.covisits import ANCHOR
 from trailsift.plans import similarity, streams, updates
 from trailsift.settings import PAIRING_ROWS
 from trailsift.storage import files
+from trailsift.storage.store import Store
 
 FIXED_SOURCES = {
     "url_dictionary": [(page, f"{page} /p/{page}") for page in range(100)],
@@ -56,6 +59,30 @@ def test_a_stream_that_fails_within_a_batch_loses_and_doubles_nothing(
     assert rows(extract(3, 4)) == [(1, "Al", 9)]
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, deliver, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 120
+        while store.last_batch_id() != batch_id:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    hit = request("a", "/a.jpg", 3599)
+    with ThreadPoolExecutor() as pool:
+        job = streams.stream_image_traffic
+        running = pool.submit(deliver, job, "access_log", 20, [hit], every_seconds=1)
+        try:
+            wait_for("stream-0")
+            late = write_file(tmp_path / "late.txt", f"{hit}\n{request('b', '/a.jpg')}\n")
+            (tmp_path / "data" / "access_log" / "2015-03-23.txt").hardlink_to(late)
+            wait_for("stream-1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result()) == [(NOON, "a.jpg", 3, 2)]
+
+
 def test_a_late_line_joins_two_stored_sessions(deliver):
     def log(day, *requests):
         lines = [request("c", url, seconds) for url, seconds in requests]
@@ -66,8 +93,8 @@ def test_a_late_line_joins_two_stored_sessions(deliver):
 
 
 def test_a_late_first_attempt_removes_and_restores_a_summary(deliver):
-    def log(day, time, grade):
-        line = submission(day, "s", "a", f"2014-03-01 {time}", grade)
+    def log(day, clock, grade):
+        line = submission(day, "s", "a", f"2014-03-01 {clock}", grade)
         summaries = deliver(streams.stream_attempt_summary, "submission_log", day, [line])
         return rows(summaries, "first_grade", "attempts_to_finish")
 
@@ -125,7 +152,7 @@ def test_a_weekly_refresh_lists_each_weeks_changes_and_can_be_repeated(deliver):
 
 def test_each_rank_refresh_lists_what_its_new_days_changed(deliver):
     def log(day, *attempts):
-        lines = [submission(1, *who, f"2014-03-01 {time}", grade) for *who, time, grade in attempts]
+        lines = [submission(1, *who, f"2014-03-01 {at}", grade) for *who, at, grade in attempts]
         changes = deliver(updates.refresh_rank_features, "submission_log", day, lines)
         return rows(changes, "student_id", "assignment_id", "change", "r_first_grade")
 
@@ -153,7 +180,7 @@ def test_stored_periods_are_skipped_and_one_that_has_grown_is_refused(deliver):
     def log(day, *grades):
         lines = [submission(1, "s", "a", f"2014-03-0{9 - day} 10:00", grade) for grade in grades]
         best = deliver(updates.upsert_best_grades, "submission_log", day, lines, period="day")
-        return [(grade, time.day, n) for *_, grade, time, n in rows(best)]
+        return [(grade, reached.day, n) for *_, grade, reached, n in rows(best)]
 
     assert log(1, 80, 50) == log(1, 80, 50) == [(80, 8, 2)]
     assert log(2, 80) == [(80, 7, 3)]

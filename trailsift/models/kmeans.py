@@ -53,13 +53,14 @@ def fit_clusters(
     if cuts is None:
         return Clustering(features, [], [])
     cluster = sum(((total > cut).cast("int") for cut in cuts), F.lit(0))
-    seeds, (centres, _) = None, _means(rows, features, cluster, cluster)
+    centres, _ = _means(rows, features, cluster, cluster)
+    seeds: list[Point] = []
 
     for _ in range(max_steps):
         candidates = _topped_up(rows, features, centres, k)
         nearest = _nearest(features, candidates)
         means, moved = _means(rows, features, nearest, cluster)
-        if seeds and len(seeds) == len(candidates) and moved <= settled:
+        if len(seeds) == len(candidates) and moved <= settled:
             break
         seeds, centres, cluster = [candidates[number] for number in means], means, nearest
     return Clustering(features, seeds, list(centres.values()))

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators on typed rows. They know no paths and no file formats."""
+"""DataFrame-to-DataFrame operators on typed rows. They know no paths and no file formats.
+
+An operator that needs a result twice, or has to look for hot keys in it, stores it in scratch space
+and so runs Spark jobs as soon as it is called.
+"""

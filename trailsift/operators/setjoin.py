@@ -48,7 +48,7 @@ def representative_pairs(family: SetFamily, threshold: Fraction, envoys: int) ->
     ``envoys - 1`` partners if ties go to the set with the smaller owner."""
     prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)))
     crowded = _crowded(prefixes)
-    probes = crowded and _thinned(family, prefixes, crowded, envoys, largest_owners=False)
+    probes = _thinned(family, prefixes, crowded, envoys, largest_owners=False) if crowded else None
     return _join(family, prefixes, crowded, threshold, probes)
 
 

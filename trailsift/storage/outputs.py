@@ -46,7 +46,8 @@ class OutputFolder:
         reloaded = stored_days & _day_folders(loaded) if stored_days else set()
         writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("file_date").parquet(path)
-        for folder in sorted(reloaded - _day_folders(frame) if reloaded else ()):
+        emptied = reloaded - _day_folders(frame) if reloaded else set()
+        for folder in emptied:
             frame.drop("file_date").limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
         return self._scan(name, frame)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.storage import files
 
-_RUN_FOLDER = f"trailsift-{uuid4().hex}"
+_RUN_TOKEN = uuid4().hex
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,7 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    folder = f"{checkpoint_root(spark)}/{_RUN_FOLDER}"
+    folder = f"{checkpoint_root(spark)}/trailsift-{spark.sparkContext.applicationId}-{_RUN_TOKEN}"
     system, location = files.resolve(spark, folder)
     if not system.exists(location):
         system.mkdirs(location)

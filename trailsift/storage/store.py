@@ -135,7 +135,7 @@ class Store:
     def last_batch_id(self, prefix: str = "") -> str | None:
         """The last committed batch ID that starts with ``prefix``, if there is one."""
         commit = self._find_commit(quote(prefix, safe="") + "*")
-        return commit and commit.batch_id
+        return commit.batch_id if commit else None
 
     def apply(self, batch_id: str, update: Callable[[Batch], object], size: int = 0) -> bool:
         """Run ``update`` and commit its changes, unless this batch is committed already.
