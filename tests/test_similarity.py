@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame
 from tests.comparing import assert_same_rows, expected, records, rows
@@ -13,6 +14,7 @@ from trailsift.operators import similarity
 from trailsift.operators.components import component_roots
 from trailsift.operators.minhash import MinHash
 from trailsift.operators.setjoin import representative_pairs, similar_sets
+from trailsift.operators.sets import SetFamily
 from trailsift.plans import similarity as jobs
 from trailsift.settings import PAIRING_ROWS
 
@@ -140,6 +142,41 @@ def test_a_crowd_of_near_copies_is_not_paired_out(spark, configure):
     assert representative_pairs(users, Fraction(4, 5), envoys=1).count() == 1_999
 
 
+def test_a_crowd_whose_members_each_lack_something_is_not_paired_out(spark, monkeypatch):
+    draw, measured = random.Random(8), []
+    lacked = {str(user): set(draw.sample(range(200), 3)) for user in range(3_000)}
+    gaps = frame(spark, zip(lacked, map(list, lacked.values())), "client string, gaps array<int>")
+    visits = gaps.selectExpr("client", "explode(array_except(sequence(0, 199), gaps)) AS url_id")
+
+    def counting(family, pairs, keep=None, measure=SetFamily.measure):
+        measured.append(pairs.count())
+        return measure(family, pairs, keep)
+
+    monkeypatch.setattr(SetFamily, "measure", counting)
+    users = similarity.user_sets(visits)
+    candidates = MinHash(num_hashes=2, band_size=2).top_candidates(users, 1_000)
+    keys = dict(rows(similarity.user_signatures(users, MinHash(42, 2, 2)), "client", "signature"))
+    close = {
+        (a, b): Fraction(200 - len(lacked[a] | lacked[b]), 200 - len(lacked[a] & lacked[b]))
+        for a, b in combinations(sorted(lacked), 2)
+        if len(lacked[a] & lacked[b]) == 2 and keys[a] == keys[b]
+    }
+    top = similarity.top_user_pairs(users.members, candidates, 1_000)
+    assert_same_rows(rows(top), top_list(close, 1_000))
+    assert sum(measured) < 4_498_500 / 10
+
+
+def test_the_pairs_of_two_crowds_are_spread_over_the_tasks(spark, configure):
+    configure({PAIRING_ROWS.key: 250})
+    visits = spark.range(4_000).selectExpr(
+        "string(id) AS client", "explode(sequence(0, 19 + id % 2)) AS url_id"
+    )
+    users = similarity.user_sets(visits)
+    pairs = similarity.user_pairs(users, similar_sets(users, Fraction(4, 5)))
+    per_task = [n for _, n in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 4_000_000 and max(per_task) < 1_600_000
+
+
 def test_bands_must_fill_the_signature():
     with pytest.raises(ValueError, match="cannot cut 100 hashes into bands of 30"):
         MinHash(band_size=30)

@@ -34,6 +34,13 @@ def test_only_the_hot_group_is_found(spark, configure):
     assert rows(hot.sizes, "key") == [(-1,)] and 8_000 < hot.total_rows < 12_000
 
 
+def test_any_number_of_hot_groups_is_split_off(spark, configure):
+    configure({GROUP_ROWS.key: 2})
+    table = spark.range(36_001).selectExpr("id DIV 3 AS key")
+    ordinary, hot = find_hot_groups(table, ["key"]).split(table)
+    assert (ordinary.count(), hot.count()) == (1, 36_000)
+
+
 def test_positions_match_sorting(spark, limits):
     draw = random.Random(1)
     data = [(draw.choice("aaaabcdé"), draw.randrange(5), str(number)) for number in range(90)]

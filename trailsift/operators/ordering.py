@@ -10,6 +10,7 @@ Looking for hot groups takes a pass over the rows, so they should be stored. Oth
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap, zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from trailsift.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# With the bound on hot groups, this bounds the table of slice totals, which is broadcast.
-MAX_SLICES = 50_000
 _SLICES_PER_SHUFFLE_PARTITION = 2
 
 
@@ -73,35 +72,50 @@ def with_positions(
     The orders must leave no ties.
     """
     hot_groups = _hot_groups(rows, keys, sized_like)
-    group = Window.partitionBy(finest_first(keys))
-    columns = {
-        name: F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
-        for name, order in orders.items()
-    }
-    columns["group_size"] = F.count("*").over(group)
     if hot_groups is None:
-        return rows.withColumns(columns)
-
+        return _placed_by_window(rows, keys, orders)
     ordinary, hot = hot_groups.split(rows)
     for name, order in orders.items():
-        sliced = _slice(hot, keys, order, hot_groups)
-        totals = sliced.groupBy(*keys, "slice").agg(
-            F.count("*").alias("n"), F.min("serial").alias("first_serial")
-        )
-        earlier = F.coalesce(F.sum("n").over(_preceding(group, ["slice"])), F.lit(0))
-        shifts = totals.select(
-            *keys,
-            "slice",
-            (earlier - F.col("first_serial")).alias("shift"),
-            F.sum("n").over(group).alias("group_size"),
-        )
-        hot = (
-            sliced.drop("group_size")
-            .join(F.broadcast(shifts), [*keys, "slice"])
-            .withColumn(name, F.col("serial") + F.col("shift"))
-            .drop("slice", "serial", "shift")
-        )
-    return ordinary.withColumns(columns).unionByName(hot)
+        hot = _placed_by_slices(hot, keys, name, order, hot_groups.total_rows)
+    return _placed_by_window(ordinary, keys, orders).unionByName(hot)
+
+
+def positions_by_numbers(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    criteria: Mapping[str, Sequence[Column]],
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """The keys, ``member`` and the columns of :func:`with_positions`, for many orders at once.
+
+    Each order is given by numbers that doubles hold exactly, ascending, and then by ``member``.
+    Hot groups are sorted only once, as one narrow row per member and order.
+    """
+    orders = {name: [*numbers, member] for name, numbers in criteria.items()}
+    wanted = [*keys, member, *criteria, "group_size"]
+    hot_groups = _hot_groups(rows, keys, sized_like)
+    if hot_groups is None:
+        return _placed_by_window(rows, keys, orders).select(wanted)
+
+    ordinary, hot = hot_groups.split(materialize(rows))
+    fields = [f"number_{i}" for i in range(max(map(len, criteria.values())))]
+
+    def entry(order_no: int, numbers: Sequence[Column]) -> Column:
+        padded = zip_longest(fields, numbers, fillvalue=F.lit(0))
+        named = (number.cast("double").alias(name) for name, number in padded)
+        return F.struct(F.lit(order_no).alias("order_no"), *named)
+
+    entries = F.array(*starmap(entry, enumerate(criteria.values())))
+    stacked = hot.select(*keys, member, F.inline(entries))
+    n_rows = hot_groups.total_rows * len(criteria)
+    placed = _placed_by_slices(stacked, [*keys, "order_no"], "place", [*fields, member], n_rows)
+    places = (
+        F.max(F.when(F.col("order_no") == order_no, F.col("place"))).alias(name)
+        for order_no, name in enumerate(criteria)
+    )
+    unstacked = placed.groupBy(*keys, member, "group_size").agg(*places)
+    return _placed_by_window(ordinary, keys, orders).select(wanted).unionByName(unstacked)
 
 
 def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -132,7 +146,7 @@ def with_running(
     ordinary, hot = hot_groups.split(rows)
     # A stored number per row lets a slice end in the midst of many copies of one row.
     hot = materialize(hot.withColumn("copy_no", F.monotonically_increasing_id()))
-    sliced = _slice(hot, keys, [*order, "copy_no"], hot_groups)
+    sliced = _slice(hot, keys, [*order, "copy_no"], hot_groups.total_rows)
     totals = sliced.groupBy(*keys, "slice").agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in {**before, **overall}.items())
     )
@@ -146,7 +160,7 @@ def with_running(
     in_slice = _preceding(Window.partitionBy("slice", *keys), ["serial"])
     hot = (
         sliced.withColumns(_folded(before, in_slice))
-        .join(F.broadcast(carried), [*keys, "slice"])
+        .join(materialize(carried), [*keys, "slice"])
         .withColumns(
             {name: before[name].combine(F.col(f"carried_{name}"), F.col(name)) for name in before}
         )
@@ -161,6 +175,39 @@ def _hot_groups(
     return find_hot_groups(probe, [key for key in keys if key in probe.columns])
 
 
+def _placed_by_window(
+    rows: DataFrame, keys: Sequence[str], orders: Mapping[str, Order]
+) -> DataFrame:
+    group = Window.partitionBy(finest_first(keys))
+    places = {
+        name: F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
+        for name, order in orders.items()
+    }
+    return rows.withColumns({**places, "group_size": F.count("*").over(group)})
+
+
+def _placed_by_slices(
+    hot: DataFrame, keys: Sequence[str], name: str, order: Order, n_rows: int
+) -> DataFrame:
+    sliced, group = _slice(hot, keys, order, n_rows), Window.partitionBy(finest_first(keys))
+    totals = sliced.groupBy(*keys, "slice").agg(
+        F.count("*").alias("n"), F.min("serial").alias("first_serial")
+    )
+    earlier = F.coalesce(F.sum("n").over(_preceding(group, ["slice"])), F.lit(0))
+    shifts = totals.select(
+        *keys,
+        "slice",
+        (earlier - F.col("first_serial")).alias("shift"),
+        F.sum("n").over(group).alias("group_size"),
+    )
+    return (
+        sliced.drop("group_size")
+        .join(materialize(shifts), [*keys, "slice"])
+        .withColumn(name, F.col("serial") + F.col("shift"))
+        .drop("slice", "serial", "shift")
+    )
+
+
 def _folded(folds: Mapping[str, Fold], window: WindowSpec) -> dict[str, Column]:
     return {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
 
@@ -169,15 +216,15 @@ def _preceding(group: WindowSpec, order: Order) -> WindowSpec:
     return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice(hot: DataFrame, keys: Sequence[str], order: Order, groups: HotGroups) -> DataFrame:
+def _slice(hot: DataFrame, keys: Sequence[str], order: Order, n_rows: int) -> DataFrame:
     """Add ``slice``, which rises with the order, and ``serial``, which counts on within it.
 
     Range bounds are sampled anew whenever a plan runs, so the result is stored before its use.
     """
     spark = hot.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = 1 + 2 * groups.total_rows // GROUP_ROWS.get(spark)
-    slices = min(wanted, _SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+    wanted = 1 + 2 * n_rows // GROUP_ROWS.get(spark)
+    slices = min(wanted, _SLICES_PER_SHUFFLE_PARTITION * partitions)
     ordered = hot.repartitionByRange(slices, *keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(
         ordered.withColumns(

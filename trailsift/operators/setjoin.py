@@ -10,6 +10,11 @@ core's first item. But sets of one size and one rest are interchangeable there:
 similar to a third set as any other that first meets it at this item. A search that does not need
 every pair therefore lets a few *envoys* stand for all of them, and remains exact.
 
+In a crowd whose members each lack a different part of the core, no item is rare and no two rests
+are equal. Within a given group, sets are therefore joined on their *differences* from the items
+that most of the group has: what they have besides, and what they lack. Sets that share no
+difference meet at a last, imagined one, where all with equal counts are interchangeable.
+
 See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008.
 """
 
@@ -26,7 +31,7 @@ from trailsift.storage.scratch import materialize
 
 # The thresholds that a search for the best pairs tries in turn, in percent. The strictest are worth
 # a try only with this many sets for each pair wanted.
-_STRICT_THRESHOLDS = (99, 97, 94)
+_STRICT_THRESHOLDS = (99, 98, 96, 93)
 _THRESHOLDS = (90, 70, 50, 30, 10, 0)
 _SETS_PER_PAIR_FOR_STRICT = 20
 
@@ -59,10 +64,7 @@ def most_similar_sets(family: SetFamily, k: int, groups: DataFrame | None = None
     With ``groups``, a frame of ``set_id`` and ``group``, only sets of one group are paired. The
     threshold is lowered until ``k`` pairs reach it, so the more sets, the sooner the search ends.
     """
-    reaches = _with_reach(family)
-    if groups is not None:
-        grouped = join_skewed(reaches, groups, ["set_id"])
-        reaches = grouped.withColumn("item", F.struct("group", "item")).drop("group")
+    reaches = _with_reach(family) if groups is None else _differences_with_reach(family, groups)
     reaches = materialize(reaches)
     are_many = family.blocks.count() >= _SETS_PER_PAIR_FOR_STRICT * k
     for percent in (_STRICT_THRESHOLDS if are_many else ()) + _THRESHOLDS:
@@ -72,7 +74,10 @@ def most_similar_sets(family: SetFamily, k: int, groups: DataFrame | None = None
             # Any three envoys make three pairs, and k of them at least k.
             prefixes = _thinned(family, prefixes, crowded, max(k, 3), largest_owners=True)
             crowded = _crowded(prefixes)
-        pairs = materialize(family.with_pair_count(_join(family, prefixes, crowded, threshold)))
+        # Two envoys are surely beaten by about half the product of their places in other pairs.
+        is_hopeful = F.col("place_a") * F.col("place_b") <= 2 * k
+        similar = _join(family, prefixes, crowded, threshold, only=is_hopeful)
+        pairs = materialize(family.with_pair_count(similar))
         if (pairs.agg(F.sum(F.least("n_pairs", F.lit(k)))).first()[0] or 0) >= k:
             break
     return pairs.drop("n_pairs")
@@ -88,7 +93,7 @@ def overlapping_sets(family: SetFamily, min_common: int) -> DataFrame:
 
 def _with_reach(family: SetFamily) -> DataFrame:
     """``set_id``, ``size``, ``item``, ``reach`` and a hash of the ``rest``, for the items that
-    several sets hold."""
+    several sets hold. ``place`` numbers envoys; ``lacking`` matters only for differences."""
     items, hashes = family.items, item_hashes(F.col("item"))
     shared = items.groupBy("item").count().where(F.col("count") > 1)
     digests = {f"digest_{half}": xor_of(value) for half, value in enumerate(hashes)}
@@ -100,7 +105,65 @@ def _with_reach(family: SetFamily) -> DataFrame:
         sized_like=items,
     )
     reach = (F.coalesce("commoner", F.lit(0)) + 1).alias("reach")
-    return running.select("set_id", "size", "item", reach, F.struct(*digests).alias("rest"))
+    reaches = running.select("set_id", "size", "item", reach, F.struct(*digests).alias("rest"))
+    return reaches.selectExpr("*", "0 AS lacking", "1L AS place")
+
+
+def _differences_with_reach(family: SetFamily, groups: DataFrame) -> DataFrame:
+    """Like :func:`_with_reach`, for the differences of each set from its group's majority.
+
+    If a difference is the first that two sets share, a set's rarer differences all set it apart.
+    ``reach`` is its size without the extra items among those, and ``lacking`` counts the others.
+    """
+    held = join_skewed(family.items, groups, ["set_id"])
+    holders = join_skewed(
+        held.groupBy("group", "item").agg(F.count("*").alias("holders")),
+        groups.groupBy("group").count(),
+        ["group"],
+    )
+    majority = materialize(holders.where("2 * holders > count").select("group", "item"))
+    sized = groups.join(family.blocks.select("set_id", "size").distinct(), "set_id")
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    due = join_skewed(sized.repartition(tasks, "set_id"), majority, ["group"])
+    # An item that is both held and due cancels out. The null item is the imagined difference.
+    differences = materialize(
+        held.withColumn("sign", F.lit(1))
+        .unionByName(due.withColumn("sign", F.lit(-1)))
+        .groupBy("set_id", "size", "group", "item")
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign != 0")
+        .unionByName(sized.withColumn("sign", F.lit(0)), allowMissingColumns=True)
+    )
+    sharers = differences.groupBy("group", "item").count()
+    token = F.struct("group", "item")
+    kinds = {"extra": F.expr("int(sign > 0)"), "lacked": F.expr("int(sign < 0)")}
+    hashes = item_hashes(F.col("item"))
+    digests = {f"digest_{half}": xor_of(value) for half, value in enumerate(hashes)}
+    running = with_running(
+        join_skewed(
+            differences.withColumn("item", token),
+            sharers.select(token.alias("item"), "count"),
+            ["item"],
+        ),
+        ["group", "set_id"],
+        [F.desc("count"), "item"],
+        before={**{f"commoner_{name}": sum_of(flag) for name, flag in kinds.items()}, **digests},
+        overall={f"all_{name}": sum_of(flag) for name, flag in kinds.items()},
+        sized_like=differences,
+    )
+    extra, lacked = (
+        F.col(f"all_{name}") - F.coalesce(f"commoner_{name}", F.lit(0)) - flag
+        for name, flag in kinds.items()
+    )
+    return running.where("count > 1").select(
+        "set_id",
+        "size",
+        "item",
+        (F.col("size") - extra).alias("reach"),
+        F.struct(*digests).alias("rest"),
+        lacked.alias("lacking"),
+        F.expr("1L AS place"),
+    )
 
 
 def _crowded(prefixes: DataFrame) -> HotGroups | None:
@@ -116,7 +179,8 @@ def _thinned(
     first, order = (F.max, F.desc) if largest_owners else (F.min, F.asc)
     names = family.members.groupBy("set_id").agg(first("owner").alias("owner"))
     named = join_skewed(hot, names, ["set_id"])
-    chosen = top_per_group(named, ["item", "size", "rest"], [order("owner")], envoys)
+    alike = ["item", "size", "lacking", "rest"]
+    chosen = top_per_group(named, alike, [order("owner")], envoys, "place")
     return materialize(ordinary.unionByName(chosen.select(prefixes.columns)))
 
 
@@ -126,11 +190,13 @@ def _join(
     crowded: HotGroups | None,
     threshold: Fraction,
     probes: DataFrame | None = None,
+    only: Column | bool = True,
 ) -> DataFrame:
     """The similar sets that meet in ``prefixes``; with ``probes``, a part of those, only the ones
-    that meet at a probe."""
+    that meet at a probe. ``only`` is a further condition on their meeting."""
     sizes = F.col("size_a") + F.col("size_b")
-    promising = _a_is_smaller() & _suffices(F.least("reach_a", "reach_b"), sizes, threshold)
+    at_most = F.expr("least(reach_a - lacking_b, reach_b - lacking_a)")
+    promising = _a_is_smaller() & _suffices(at_most, sizes, threshold) & only
 
     def as_smaller(rows: DataFrame) -> DataFrame:
         # The smaller set of a pair must share at least what it would with one of its own size.
@@ -153,7 +219,8 @@ def _join(
 
 
 def _in_prefix(threshold: Fraction) -> Column:
-    return F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
+    least_union = F.col("size") + F.col("lacking")
+    return F.col("reach") * threshold.denominator >= least_union * threshold.numerator
 
 
 def _suffices(common: Column, summed_sizes: Column, threshold: Fraction) -> Column:

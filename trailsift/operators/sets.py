@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.frames import suffixed, with_computed
-from trailsift.operators.skew import find_hot_groups, join_skewed
-from trailsift.settings import BLOCK_ITEMS
+from trailsift.operators.skew import find_crowded_buckets, find_hot_groups, join_skewed
+from trailsift.settings import BLOCK_ITEMS, PAIRING_ROWS
 from trailsift.storage.scratch import materialize
 
 SIDES = ("_a", "_b")
@@ -75,9 +75,9 @@ class SetFamily:
         The rows have ``size_a``, ``size_b``, ``n_common``, ``n_union`` and ``jaccard``. A set
         that is paired with itself gives the pairs among its own owners.
         """
+        pairs = self._tiles(pairs)
         for side in SIDES:
-            owners = suffixed(self.members.select("set_id", "owner"), side)
-            pairs = join_skewed(pairs, owners, ["set_id" + side])
+            pairs = pairs.withColumn("owner" + side, F.explode("owners" + side))
         in_order = F.col("owner_a") < F.col("owner_b")
         return pairs.where(in_order | (F.col("set_id_a") != F.col("set_id_b"))).select(
             F.least("owner_a", "owner_b").alias("owner_a"),
@@ -102,6 +102,34 @@ class SetFamily:
         sides = (F.col(name).alias(name + side) for side in SIDES for name in ("set_id", "size"))
         return shared.select(*sides, F.col("size").alias("n_common"))
 
+    def _tiles(self, pairs: DataFrame) -> DataFrame:
+        """Each set pair with every two chunks, ``owners_a`` and ``owners_b``, of its owners.
+
+        A few rows can stand for any number of owner pairs, which adaptive execution cannot see.
+        So crowds are cut into chunks of bounded size, and the tiles are dealt to all tasks.
+        """
+        spark, tile = pairs.sparkSession, ["set_id_a", "set_id_b"]
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        chunked = self.members.withColumn("chunk", F.lit(0))
+        pairs = pairs.withColumns({"chunk" + side: F.lit(0) for side in SIDES})
+        if crowds := find_crowded_buckets(self.members, ["set_id"]):
+            n_chunks = F.ceil(F.coalesce("estimated_rows", F.lit(1)) / PAIRING_ROWS.get(spark))
+            chunked = join_skewed(self.members, crowds.sizes, ["set_id"], "left")
+            chunked = chunked.withColumn("chunk", F.pmod(F.xxhash64("owner"), n_chunks))
+            for side in SIDES:
+                sizes = suffixed(crowds.sizes, side, keep=["estimated_rows"])
+                tile.append("chunk" + side)
+                pairs = (
+                    join_skewed(pairs, sizes, ["set_id" + side], "left")
+                    .repartition(tasks, *tile[:-1])
+                    .withColumn("chunk" + side, F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+                    .drop("estimated_rows")
+                )
+        chunks = chunked.groupBy("set_id", "chunk").agg(F.collect_list("owner").alias("owners"))
+        for side in SIDES:
+            pairs = join_skewed(pairs, suffixed(chunks, side), ["chunk" + side, "set_id" + side])
+        return pairs.repartition(tasks, *tile)
+
 
 def union_size() -> Column:
     """The number of items in either set of a measured pair."""
@@ -177,9 +205,8 @@ def _gather_in_blocks(memberships: DataFrame, min_size: int) -> tuple[DataFrame,
         )
         .where(F.col("size") >= min_size)
     )
-    # There are at most MAX_HOT_GROUPS hot owners.
     blocks = (
-        distinct.join(F.broadcast(members), "owner")
+        join_skewed(distinct, members, ["owner"])
         .groupBy("set_id", "size", _block_of(item, _block_count(members, "size")).alias("block"))
         .agg(F.sort_array(F.collect_set(item)).alias("items"))
     )

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import fence, finest_first
 from trailsift.settings import GROUP_ROWS, PAIRING_ROWS, Limit
-
-# Bounds the list of hot keys, which is broadcast. A group that misses the list is smaller than
-# all on it, and takes the ordinary path with the same result.
-MAX_HOT_GROUPS = 10_000
+from trailsift.storage.scratch import materialize
 
 _SAMPLED_ROWS_AT_LIMIT = 40
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups that are too large for one task: their ``keys`` and ``estimated_rows``."""
+    """The groups that are too large for one task, stored as ``keys`` and ``estimated_rows``."""
 
     keys: list[str]
     sizes: DataFrame
@@ -26,8 +23,8 @@ class HotGroups:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot groups."""
-        hot_keys = F.broadcast(self.sizes.select(self.keys))
-        ordinary, hot = (rows.join(hot_keys, self.keys, how) for how in ("anti", "semi"))
+        hot_keys = self.sizes.select(self.keys)
+        ordinary, hot = (join_skewed(rows, hot_keys, self.keys, how) for how in ("anti", "semi"))
         return ordinary.select(rows.columns), hot.select(rows.columns)
 
 
@@ -36,11 +33,10 @@ def find_hot_groups(
 ) -> HotGroups | None:
     """Estimate which groups exceed ``limit``; ``None`` if there are none.
 
-    This costs one scan of ``rows``, so they should be stored. The estimate comes from a sample
-    and only steers how the work is divided.
+    This costs one scan of ``rows``, and another if any group is hot, so they should be stored. The
+    estimate comes from a sample and only steers how the work is divided.
     """
-    spark = rows.sparkSession
-    max_rows = limit.get(spark)
+    max_rows = limit.get(rows.sparkSession)
     rate = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
     sizes = (
         rows.select(*keys)
@@ -48,14 +44,9 @@ def find_hot_groups(
         .groupBy(*keys)
         .agg((F.count("*") / rate).cast("bigint").alias("estimated_rows"))
         .where(F.col("estimated_rows") > max_rows)
-        .orderBy(F.desc("estimated_rows"))
-        .limit(MAX_HOT_GROUPS)
-        .toArrow()
     )
-    if not sizes.num_rows:
-        return None
-    total_rows = sum(sizes["estimated_rows"].to_pylist())
-    return HotGroups(list(keys), spark.createDataFrame(sizes), total_rows)
+    ((total_rows,),) = sizes.agg(F.sum("estimated_rows")).collect()
+    return HotGroups(list(keys), materialize(sizes), total_rows) if total_rows else None
 
 
 def join_skewed(
@@ -105,7 +96,7 @@ def join_buckets(
         every = F.explode(F.sequence(F.lit(0), n_tiles - 1))
         for axis, groups in axes.items():
             if groups:
-                sized = rows.join(F.broadcast(groups.sizes), list(keys), "left")
+                sized = join_skewed(rows, groups.sizes, keys, "left")
                 rows = sized.withColumn(axis, one if axis == own_axis else every)
                 rows = rows.drop("estimated_rows")
         return rows.repartition(tasks, *tile)
