@@ -6,12 +6,20 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.building import NOON, request, submission, write_file, write_text_files
+from tests.building import (
+    DAY,
+    NOON,
+    request,
+    submission,
+    write_file,
+    write_tables,
+    write_text_files,
+)
 from tests.comparing import assert_same_rows, rows
 from trailsift.operators.attempts import PROGRAMMING
 from trailsift.operators.covisits import ANCHOR
 from trailsift.plans import similarity, streams, updates
-from trailsift.settings import PAIRING_ROWS
+from trailsift.settings import BATCH_BYTES, PAIRING_ROWS
 from trailsift.storage import files
 from trailsift.storage.store import Store
 
@@ -176,7 +184,7 @@ def test_the_dictionary_only_ever_gains_entries(deliver):
     assert log(3, "/a") == [*first, (102, "/a")]
 
 
-def test_stored_periods_are_skipped_and_one_that_has_grown_is_refused(deliver):
+def test_stored_periods_are_skipped_one_that_grows_is_topped_up_and_an_altered_one_refused(deliver):
     def log(day, *grades):
         lines = [submission(1, "s", "a", f"2014-03-0{9 - day} 10:00", grade) for grade in grades]
         best = deliver(updates.upsert_best_grades, "submission_log", day, lines, period="day")
@@ -184,5 +192,68 @@ def test_stored_periods_are_skipped_and_one_that_has_grown_is_refused(deliver):
 
     assert log(1, 80, 50) == log(1, 80, 50) == [(80, 8, 2)]
     assert log(2, 80) == [(80, 7, 3)]
-    with pytest.raises(ValueError, match="applied with 1 rows, not 2"):
-        log(2, 80, 90)
+    assert log(1, 80, 50, 99, 80) == [(99, 8, 5)]
+    with pytest.raises(ValueError, match="1 applied lines .* filed from 2014-03-02"):
+        log(2, 81)
+
+
+def test_backfills_and_runs_within_a_period_count_every_line_once(spark, tmp_path):
+    def counts(*days):
+        lines = [(day, f"1|Al|x|{day}") for day in days]
+        data_dir = write_tables(tmp_path / "data", order_records=lines)
+        stored = updates.upsert_customer_year_counts(spark, data_dir, str(tmp_path / "store"))
+        return rows(stored, "order_year", "n")
+
+    may, june, earlier = date(1995, 5, 1), date(1995, 6, 1), date(1994, 1, 1)
+    assert counts(may) == [(1995, 1)]
+    assert counts(earlier, may, may, june) == counts(june) == [(1994, 1), (1995, 3)]
+
+
+def test_a_second_file_for_a_covered_day_is_ranked(deliver, tmp_path):
+    first, second = (submission(1, student, "a", "2014-03-01 10:00", 50) for student in "st")
+    deliver(updates.refresh_rank_features, "submission_log", 1, [first])
+    write_file(tmp_path / "data/2014/submission_log/2014-03-01/more.log", second)
+    changes = deliver(updates.refresh_rank_features, "submission_log", 1, [])
+    assert rows(changes, "student_id", "change") == [("t", "insert")]
+
+
+def test_a_regraded_or_withdrawn_archive_file_counts_as_it_now_is(spark, tmp_path):
+    def merged(**grades):
+        log = [(date(2014, 3, 1), 2014, submission("x", "s", "a", "2014-03-01 10:00", 50))]
+        body = "s\na\n2014-03-01 10:00:00+00:00\nc\n"
+        archive = [(name, 2014, f"{body}{grade}") for name, grade in grades.items()]
+        data_dir = write_tables(tmp_path / "data", submission_log=log, submission_files=archive)
+        table = updates.merge_submission_sources(spark, data_dir, str(tmp_path / "store"))
+        return rows(table, "submission_id", "grade", "source", "conflicting")
+
+    assert merged(x=50, y=1) == [("x", 50, "file", False), ("y", 1, "file", False)]
+    assert merged(x=99, y=2) == [("x", 99, "file", True), ("y", 2, "file", False)]
+    assert merged() == [("x", 50, "log", False)]
+
+
+def test_a_grown_site_list_is_taken_in_unless_it_clashes(spark, tmp_path):
+    def extended(url, *entries):
+        listed = enumerate([f"{2**63 - 1} /last", "1 /a", *entries])
+        log = [(DAY, request("c", url))]
+        data_dir = write_tables(tmp_path / "data", access_log=log, url_dictionary=listed)
+        table = updates.extend_url_dictionary(spark, data_dir, str(tmp_path / "store"))
+        return rows(table.where("url NOT IN ('/a', '/last')"))
+
+    assert extended("/new") == [("/new", 2, True)]
+    assert extended("/now", "3 /b") == [("/b", 3, False), ("/new", 2, True), ("/now", 4, True)]
+    with pytest.raises(ValueError, match="'2 /c' clashes"):
+        extended("/now", "2 /c")
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, configure, tmp_path):
+    configure({BATCH_BYTES.key: 1})
+    log = [(DAY + timedelta(days), request("c", "/a.jpg", 86_400 * days)) for days in range(2)]
+    data_dir = write_text_files(tmp_path / "data", access_log=log)
+    store_dir = str(tmp_path / "store")
+    assert streams.stream_image_traffic(spark, data_dir, store_dir).count() == 2
+    assert Store(spark, store_dir).last_batch_id() == "stream-1"
+
+
+def test_a_stream_refuses_a_table_that_is_a_single_file(spark, tmp_path):
+    with pytest.raises(ValueError, match="a stream follows a folder"):
+        streams.stream_frequent_customers(spark, write_tables(tmp_path), str(tmp_path / "store"))

@@ -1,5 +1,6 @@
 """The store's commits, scratch space and the writers."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,7 @@ from tests.comparing import rows
 from trailsift.storage import scratch
 from trailsift.storage import store as store_module
 from trailsift.storage.outputs import OutputFolder
-from trailsift.storage.store import Store, Table
+from trailsift.storage.store import Parts, Store, Table
 
 SCHEMA = "key string, n bigint"
 COUNTS = Table("counts", SCHEMA, ["key"])
@@ -57,12 +58,29 @@ def test_deleted_rows_stay_deleted_through_compaction(spark, monkeypatch):
     assert len(store.unused_folders()) == 3
 
 
-def test_a_store_refuses_other_settings_and_batches_that_have_changed(spark, tmp_path):
-    Store(spark, str(tmp_path), anchor="a.jpg").apply("day", lambda batch: None, size=5)
+def test_a_store_refuses_other_settings(spark, tmp_path):
+    Store(spark, str(tmp_path), anchor="a.jpg").apply("day", lambda batch: None)
     with pytest.raises(ValueError, match="was built with"):
         Store(spark, str(tmp_path), anchor="b.jpg").read(COUNTS)
-    with pytest.raises(ValueError, match="applied with 5 rows, not 6"):
-        Store(spark, str(tmp_path), anchor="a.jpg").apply("day", lambda batch: None, size=6)
+
+
+def test_a_batch_reads_and_compacts_only_the_parts_that_it_touches(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store, table = Store(spark), Table("numbers", SCHEMA, ["n"], Parts("n", "n DIV 10000"))
+    many = spark.range(20_000).selectExpr("uuid() AS key", "id AS n")
+    store.apply("all", lambda batch: batch.append(table, many))
+    first_files = set(store.read(table).inputFiles())
+
+    def move(batch, n):
+        old = batch.read(table, frame(spark, [(n,)], "n bigint"))
+        assert not any("part=0" in name for name in old.inputFiles())
+        batch.change(table, remove=old, add=frame(spark, [("new", n + 100)], SCHEMA))
+
+    for n in (10_001, 10_002):
+        store.apply(str(n), partial(move, n=n))
+    assert first_files < set(store.read(table).inputFiles()) and len(store.unused_folders()) == 2
+    assert rows(store.read(table).where("key = 'new'"), "n") == [(10_101,), (10_102,)]
+    assert store.read(table).count() == 19_998
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):

@@ -12,7 +12,7 @@ from trailsift.operators.attempts import ASSIGNMENT, HISTORY, RANK_FEATURES
 from trailsift.operators.profiles import CLASS
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
-from trailsift.storage.store import Batch, Table
+from trailsift.storage.store import BY_COHORT, Batch, Table
 
 _HISTORY = "cohort int, student_id string, assignment_id string"
 _SUBMISSION = (
@@ -20,43 +20,66 @@ _SUBMISSION = (
     "submit_time timestamp, grade int"
 )
 _RANKS = ", ".join(f"{name} double" for name in RANK_FEATURES)
+_SUBMISSION_KEY = ["cohort", "submission_id"]
 
-SUBMISSIONS = Table("submissions", _SUBMISSION)
-CURRENT_VERSIONS = Table(
-    "current_versions",
+SUBMISSIONS = Table("submissions", _SUBMISSION, parts=BY_COHORT)
+# The current version of each submission in the log and in the archive.
+VERSIONS = Table(
+    "versions",
     f"{_SUBMISSION}, source string, conflicting boolean, file_date date",
-    ["cohort", "submission_id"],
+    ["source", *_SUBMISSION_KEY],
+    BY_COHORT,
 )
 BEST_ATTEMPTS = Table(
     "best_attempts",
     f"{_HISTORY}, best_grade int, best_time timestamp, n_submissions bigint",
     HISTORY,
+    BY_COHORT,
 )
 SUMMARIES = Table(
     "summaries",
     f"{_HISTORY}, best_grade int, attempts_to_finish int, first_time timestamp, "
     "finish_time timestamp, first_grade int, mean_grade_to_finish double, second_grade int",
     HISTORY,
+    BY_COHORT,
 )
-RANKS = Table("ranks", f"{_HISTORY}, {_RANKS}, n_ranked bigint", HISTORY)
+RANKS = Table("ranks", f"{_HISTORY}, {_RANKS}, n_ranked bigint", HISTORY, BY_COHORT)
 RANK_CHANGES = Table("rank_changes", f"batch_id string, {_HISTORY}, change string, {_RANKS}")
-EXAM_GRADES = Table("exam_grades", f"{_HISTORY}, best_grade int", HISTORY)
+EXAM_GRADES = Table("exam_grades", f"{_HISTORY}, best_grade int", HISTORY, BY_COHORT)
 LEADERBOARDS = Table(
     "leaderboards",
     "cohort int, class_id string, position int, student_id string, exam_score double",
     [*CLASS, "position"],
+    BY_COHORT,
 )
 
 
 def add_logged_versions(batch: Batch, submissions: DataFrame) -> None:
-    """Merge log lines into the current versions. The one filed last wins."""
-    _add_versions(batch, submissions.withColumn("source", F.lit("log")))
+    """Merge log lines into the log's versions."""
+    logged = submissions.selectExpr("*", "'log' AS source", "false AS conflicting")
+    batch.merge(VERSIONS, logged, current_versions)
 
 
-def add_archived_versions(batch: Batch, submissions: DataFrame) -> None:
-    """Merge archive files into the current versions. They win over every log line."""
-    undated = submissions.withColumn("file_date", F.lit(None).cast("date"))
-    _add_versions(batch, undated.withColumn("source", F.lit("file")))
+def follow_archive(batch: Batch, submissions: DataFrame) -> None:
+    """Make the archive's versions equal its present files, writing only those that differ."""
+    present = materialize(submissions)
+    stored = batch.read(VERSIONS).where(F.col("source") == "file")
+    changed = present.join(stored, present.columns, "anti").selectExpr(
+        "*", "'file' AS source", "false AS conflicting", "date(NULL) AS file_date"
+    )
+    batch.change(VERSIONS, remove=stored.join(present, _SUBMISSION_KEY, "anti"), add=changed)
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """One version per submission: the archive's, or else the one that was filed last."""
+    values = ["submit_time", "grade", "student_id", "assignment_id"]
+    archived = (F.col("source") == "file").alias("archived")
+    differ = F.min(F.struct(*values)) != F.max(F.struct(*values))
+    merged = versions.groupBy(finest_first(_SUBMISSION_KEY)).agg(
+        F.max(F.struct(archived, "file_date", *values, "source")).alias("winner"),
+        (F.bool_or("conflicting") | differ).alias("conflicting"),
+    )
+    return merged.select(*_SUBMISSION_KEY, "winner.*", "conflicting").select(VERSIONS.fields.names)
 
 
 def add_to_best_attempts(batch: Batch, submissions: DataFrame) -> None:
@@ -115,21 +138,6 @@ def update_leaderboards(batch: Batch, best_grades: DataFrame, questions: DataFra
     batch.append(LEADERBOARDS, exams.class_leaders(exams.total_scores(graded), k))
 
 
-def _add_versions(batch: Batch, versions: DataFrame) -> None:
-    values = ["submit_time", "grade", "student_id", "assignment_id"]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        archived = (F.col("source") == "file").alias("archived")
-        differ = F.min(F.struct(*values)) != F.max(F.struct(*values))
-        merged = rows.groupBy(finest_first(CURRENT_VERSIONS.keys)).agg(
-            F.max(F.struct(archived, "file_date", *values, "source")).alias("winner"),
-            (F.bool_or("conflicting") | differ).alias("conflicting"),
-        )
-        return merged.select(*CURRENT_VERSIONS.keys, "winner.*", "conflicting").drop("archived")
-
-    batch.merge(CURRENT_VERSIONS, versions.withColumn("conflicting", F.lit(False)), combine)
-
-
 def _rank_moved(name: str) -> Column:
     """Whether a rank differs from its old value as a fraction of the number of ranked students."""
     n, n_old = F.col("n_ranked"), F.col("n_ranked_old")

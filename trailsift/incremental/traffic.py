@@ -10,15 +10,20 @@ from trailsift.operators import sessions
 from trailsift.operators.ordering import top_per_group
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
-from trailsift.storage.store import Batch, Table
+from trailsift.storage.store import Batch, Parts, Table
+
+_BY_DAY = Parts("hour_start", "floor(unix_seconds(hour_start) / 86400)")
 
 BASKET_CONTENTS = Table("basket_contents", "client string, image string")
 COVISIT_COUNTS = Table("covisit_counts", "image string, n bigint, n_with_anchor bigint", ["image"])
-HOURLY_CLIENTS = Table("hourly_clients", "hour_start timestamp, image string, client string")
+HOURLY_CLIENTS = Table(
+    "hourly_clients", "hour_start timestamp, image string, client string", parts=_BY_DAY
+)
 HOURLY_TRAFFIC = Table(
     "hourly_traffic",
     "hour_start timestamp, image string, n_hits bigint, n_clients bigint",
     ["hour_start", "image"],
+    _BY_DAY,
 )
 SESSIONS = Table(
     "sessions",

@@ -48,11 +48,15 @@ def new_dictionary_entries(requests: DataFrame, dictionary: DataFrame) -> DataFr
     """``url`` and ``url_id`` for the requested URLs that the dictionary lacks.
 
     The IDs continue from the dictionary's largest in the order of the URLs, so that a repeated
-    run gives the same ones.
+    run gives the same ones. If too few 64-bit integers are left above it, they are the smallest
+    positive ones that are free.
     """
     unknown = materialize(requests.select("url").distinct().join(dictionary, "url", "anti"))
     largest = dictionary.agg(F.max("url_id")).first()[0] or 0
     numbered = with_row_numbers(unknown, ["url"], "place")
-    exhausted = F.raise_error(f"too few 64-bit IDs are left above {largest} for the new URLs")
-    url_id = F.coalesce(F.try_add(F.lit(largest).cast("bigint"), F.col("place") + 1), exhausted)
-    return numbered.select("url", url_id.alias("url_id"))
+    n_unknown = unknown.count()
+    if largest + n_unknown < 2**63:
+        return numbered.select("url", (F.col("place") + 1 + largest).alias("url_id"))
+    enough = requests.sparkSession.range(1, 1 + n_unknown + dictionary.count()).toDF("url_id")
+    free = materialize(enough.join(dictionary.select("url_id").distinct(), "url_id", "anti"))
+    return numbered.join(with_row_numbers(free, ["url_id"], "place"), "place").drop("place")

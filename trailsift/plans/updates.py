@@ -1,40 +1,39 @@
 """Jobs that bring stored tables up to date, batch by batch.
 
-Each can be run again with the same ``store_dir`` at any time: batches that are in the store are
-skipped, and one that was cut short is done anew. Batches are cut by ``file_date``, so a day's
-files must be complete when a job sees them. Where a batch is a calendar ``period``, the job should
-run once that is over; if the last stored period has since gained or lost lines, it fails.
+Each can be run again with the same ``store_dir`` at any time, and then applies whatever has arrived
+since: new days, backfilled ones, and further lines for days that it has seen. A batch that was cut
+short is done anew. If lines that were applied have been altered, the job fails and says so.
 """
 
 from collections.abc import Callable
 from datetime import date, timedelta
 from fractions import Fraction
-from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsift.incremental import course, orders, similarity
-from trailsift.operators import customers, urls
+from trailsift.incremental import course, orders, similarity, urls
+from trailsift.incremental.arrivals import Arrivals, Update
+from trailsift.operators import customers
 from trailsift.operators.similarity import NEAR_DUPLICATE
 from trailsift.plans.inputs import CourseData, SiteData, to_visits
 from trailsift.sources.course import parse_submission_log
 from trailsift.sources.folder import PARSERS, DataFolder
 from trailsift.sources.scans import spread
+from trailsift.sources.weblog import requests_with
 from trailsift.storage.store import Batch, Store, Table
 
-DICTIONARY = Table("dictionary", "url string, url_id bigint, is_new boolean")
+# What the days of one calendar period have in common.
+PERIODS: dict[str, Callable[[date], object]] = {
+    "day": lambda day: day,
+    "week": lambda day: day.isocalendar()[:2],
+    "month": lambda day: (day.year, day.month),
+    "quarter": lambda day: (day.year, (day.month - 1) // 3),
+    "year": lambda day: day.year,
+}
 
-PERIODS = ("day", "week", "month", "quarter", "year")
-
-Update = Callable[[Batch, DataFrame], object]
-
-# A batch is named after the day from which its period runs, or the day until which it catches up.
-_FROM = "from-"
-_UNTIL = "until-"
-
-# Fewer lines are parsed sooner by one task than they are dealt out to several.
-_LINES_PER_TASK = 100_000
+_REFRESH = "refresh"
 
 
 def upsert_customer_year_counts(
@@ -45,7 +44,7 @@ def upsert_customer_year_counts(
     min_count: int = customers.MIN_COUNT,
 ) -> DataFrame:
     """Keep yearly order counts, from which frequent customers can be read for any cut-off year."""
-    store, data = Store(spark, store_dir, period=period), DataFolder(spark, data_dir)
+    store, data = Store(spark, store_dir), DataFolder(spark, data_dir)
     _apply_periods(store, data, "order_records", period, orders.add_to_year_counts)
     return customers.with_counts_to_date(store.read(orders.YEAR_COUNTS), min_count)
 
@@ -54,7 +53,7 @@ def upsert_best_grades(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, period: str = "quarter"
 ) -> DataFrame:
     """Keep each student's best grade per assignment, when it was reached and in how many tries."""
-    store, data = Store(spark, store_dir, period=period), DataFolder(spark, data_dir)
+    store, data = Store(spark, store_dir, keeps="best grades"), DataFolder(spark, data_dir)
     _apply_periods(store, data, "submission_log", period, course.add_to_best_attempts)
     return store.read(course.BEST_ATTEMPTS)
 
@@ -62,13 +61,15 @@ def upsert_best_grades(
 def merge_submission_sources(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, period: str = "quarter"
 ) -> DataFrame:
-    """Keep the current version of every submission: the archive's, or else the log's latest."""
-    store, data = Store(spark, store_dir, period=period), DataFolder(spark, data_dir)
+    """Keep the current version of every submission: the archive's, or else the log's latest.
+
+    Archive files may be regraded or withdrawn at any time; every run compares their content.
+    """
+    store, data = Store(spark, store_dir, keeps="versions"), DataFolder(spark, data_dir)
     _apply_periods(store, data, "submission_log", period, course.add_logged_versions)
-    # Merging a version twice changes nothing, so an archive that has grown is merged whole.
-    archive = partial(course.add_archived_versions, submissions=data.typed("submission_files"))
-    store.apply(f"archive-of-{data.raw('submission_files').count()}", archive)
-    return store.read(course.CURRENT_VERSIONS).drop("file_date")
+    archive = data.typed("submission_files")
+    store.apply(store.new_batch_id("archive"), lambda batch: course.follow_archive(batch, archive))
+    return course.current_versions(store.read(course.VERSIONS)).drop("file_date")
 
 
 def extend_url_dictionary(
@@ -76,40 +77,38 @@ def extend_url_dictionary(
 ) -> DataFrame:
     """Give IDs to the logged URLs that the dictionary lacks, so that their visits count too.
 
-    The store starts as a copy of the site's list and from then on only gains entries.
+    No stored ID ever changes. New entries of the site's list are taken in, and the job fails if one
+    of them contradicts a stored entry.
     """
-    store, data = Store(spark, store_dir), SiteData(spark, data_dir)
-
-    def start(batch: Batch) -> None:
-        batch.append(DICTIONARY, data.dictionary().withColumn("is_new", F.lit(False)))
+    store, data = Store(spark, store_dir, keeps="dictionary"), SiteData(spark, data_dir)
+    log = Arrivals(store, data, "access_log")
 
     def extend(batch: Batch) -> None:
-        entries = urls.new_dictionary_entries(data.requests_with("url"), batch.read(DICTIONARY))
-        batch.append(DICTIONARY, entries.withColumn("is_new", F.lit(True)))
+        urls.add_listed_urls(batch, data.dictionary())
+        # A URL that is seen twice changes nothing, so a changed day is simply read again.
+        if days := log.open_days():
+            urls.add_requested_urls(batch, requests_with(spread(log.of_days(days)), "url"))
+            log.close(batch, days)
 
-    last_day, n_lines = data.raw("access_log").agg(F.max("file_date"), F.count("*")).first()
-    store.apply("site-list", start)
-    store.apply(f"log-of-{n_lines}-to-{last_day}", extend)
-    return store.read(DICTIONARY)
+    store.apply(store.new_batch_id("extension"), extend)
+    return store.read(urls.DICTIONARY)
 
 
 def refresh_rank_features(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, from_month: int = 5
 ) -> DataFrame:
-    """Bring stored ranks up to date with the days filed since the last run; list the changes.
+    """Bring stored ranks up to date with the lines filed since the last run; list the changes.
 
     A new store is first filled from the lines filed before ``from_month`` of each cohort's year.
     """
     store, data = Store(spark, store_dir, from_month=from_month), CourseData(spark, data_dir)
-    lines = data.lines("submission_log")
+    log = Arrivals(store, data, "submission_log")
 
-    def update(batch: Batch, arrived: DataFrame) -> None:
-        course.add_to_ranks(batch, parse_submission_log(arrived).accepted, data.assignments())
+    def update(batch: Batch, lines: DataFrame) -> None:
+        course.add_to_ranks(batch, parse_submission_log(spread(lines)).accepted, data.assignments())
 
-    is_early = F.col("file_date") < F.make_date("cohort", F.lit(from_month), F.lit(1))
-    store.apply("early-term", lambda batch: update(batch, lines.where(is_early)))
-    unseen = lines.where(~is_early) if store.last_batch_id() == "early-term" else lines
-    _apply_new_days(store, unseen, _last_day(data, "submission_log"), update)
+    log.start_with(F.col("file_date") < F.make_date("cohort", F.lit(from_month), F.lit(1)), update)
+    log.apply(_REFRESH, log.open_days(), update)
     return _latest_changes(store, course.RANK_CHANGES)
 
 
@@ -120,57 +119,39 @@ def refresh_similar_pairs(
     days: int = 7,
     threshold: Fraction = NEAR_DUPLICATE,
 ) -> DataFrame:
-    """Bring stored similar pairs up to date with the days filed since the last run; list changes.
+    """Bring stored similar pairs up to date with the lines filed since the last run; list changes.
 
     A new store is first filled from all but the latest ``days`` of the log.
     """
     store = similarity.open_store(spark, store_dir, threshold=str(threshold))
     data = SiteData(spark, data_dir)
-    lines, last_day = data.lines("access_log"), _last_day(data, "access_log")
+    log = Arrivals(store, data, "access_log")
 
-    def update(batch: Batch, arrived: DataFrame) -> None:
-        similarity.add_to_exact_pairs(batch, to_visits(arrived, data.dictionary()), threshold)
+    def update(batch: Batch, lines: DataFrame) -> None:
+        similarity.add_to_exact_pairs(batch, to_visits(spread(lines), data.dictionary()), threshold)
 
-    if store.last_batch_id() is None:
-        _apply_new_days(store, lines, last_day - timedelta(days), update)
-    _apply_new_days(store, lines, last_day, update)
+    if filed := log.open_days():
+        log.start_with(F.col("file_date") <= filed[-1] - timedelta(days), update)
+        log.apply(_REFRESH, log.open_days(), update)
     return _latest_changes(store, similarity.PAIR_CHANGES)
 
 
 def _apply_periods(
     store: Store, data: DataFolder, source: str, period: str, update: Update
 ) -> None:
-    """Apply a source's accepted records in one batch per calendar period of ``file_date``."""
+    """Apply a source's unseen records in one batch per calendar period of ``file_date``."""
     if period not in PERIODS:
         raise ValueError(f"unknown period {period!r}; expected one of {', '.join(PERIODS)}")
-    lines, day = data.raw(source), F.col("file_date")
-    if resumed := _last_marked_day(store, _FROM):
-        lines = lines.where(day >= resumed)
-    start = day if period == "day" else F.trunc(day, period)
-    periods = lines.groupBy(start).agg(F.max(day), F.count("*")).collect()
-    for first_day, last_day, size in sorted(periods):
-        # The range of days reaches the scan, which so passes over the files of other batches.
-        chosen = lines.where(day.between(first_day, last_day))
-        typed = PARSERS[source](spread(chosen) if size > _LINES_PER_TASK else chosen).accepted
-        store.apply(f"{_FROM}{first_day}", lambda batch, typed=typed: update(batch, typed), size)
-
-
-def _last_marked_day(store: Store, mark: str) -> date | None:
-    batch_id = store.last_batch_id(mark)
-    return date.fromisoformat(batch_id.removeprefix(mark)) if batch_id else None
-
-
-def _last_day(data: DataFolder, source: str) -> date:
-    return data.raw(source).agg(F.max("file_date")).first()[0] or date(1970, 1, 1)
 
+    def parse_and_update(batch: Batch, lines: DataFrame) -> None:
+        update(batch, PARSERS[source](lines).accepted)
 
-def _apply_new_days(store: Store, lines: DataFrame, last_day: date, update: Update) -> None:
-    """Apply the lines filed after the store's last such batch and up to ``last_day``, as one."""
-    if covered := _last_marked_day(store, _UNTIL):
-        lines, last_day = lines.where(F.col("file_date") > covered), max(last_day, covered)
-    arrived = lines.where(F.col("file_date") <= last_day)
-    store.apply(f"{_UNTIL}{last_day}", lambda batch: update(batch, arrived))
+    arrivals = Arrivals(store, data, source)
+    for _, days in groupby(arrivals.open_days(), PERIODS[period]):
+        arrivals.apply(period, list(days), parse_and_update)
 
 
 def _latest_changes(store: Store, log: Table) -> DataFrame:
-    return store.read(log).where(F.col("batch_id") == store.last_batch_id()).drop("batch_id")
+    """What the last refresh that had any new lines changed."""
+    is_latest = F.col("batch_id") == store.last_batch_id(_REFRESH)
+    return store.read(log).where(is_latest).drop("batch_id")

@@ -31,3 +31,6 @@ PAIRING_ROWS = Limit("spark.trailsift.maxPairingRows", 1_000)
 
 # Items of one set that are kept in a single array.
 BLOCK_ITEMS = Limit("spark.trailsift.maxBlockItems", 8_192)
+
+# Bytes of newly arrived files that a stream takes in one micro-batch; a backlog needs several.
+BATCH_BYTES = Limit("spark.trailsift.maxBatchBytes", 64 << 30)

@@ -11,10 +11,12 @@ text files otherwise::
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsift.settings import BATCH_BYTES
 from trailsift.sources import course, orders, scans, weblog
 from trailsift.sources.parsed import Parsed
 from trailsift.storage import files
@@ -82,7 +84,15 @@ class DataFolder:
 
     def stream(self, source: str) -> DataFrame:
         """The raw lines of a log or extract, as its files arrive."""
-        return self._lines(self.spark.readStream, source)
+        system, location = files.resolve(self.spark, self.locate(source))
+        if system.isFile(location):
+            raise ValueError(f"a stream follows a folder of arriving files; {location} is a file")
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.get(self.spark))
+        return self._lines(reader, source)
+
+    def day_stamps(self, source: str) -> dict[date, str]:
+        """For each day of a log or extract, a text that changes when any of its files does."""
+        return scans.day_stamps(self.spark, self.locate(source))
 
     def parsed(self, source: str, include_empty: bool = False) -> Parsed:
         """A source's accepted and rejected records."""

@@ -4,11 +4,17 @@ Raw text comes as plain files, or as a Parquet table with one row per line or fi
 ends in ``.parquet`` names such a table; any other path names a file, a folder tree or a glob.
 """
 
+from collections.abc import Iterator
+from datetime import date
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from trailsift.storage import files
+
 DATED_LINES = "file_date date, line string"
 NUMBERED_LINES = "line_no bigint, line string"
 
@@ -29,13 +35,25 @@ def scan_text(reader: Reader, path: str) -> DataFrame:
     Only a line feed ends a line. The date is the last ``yyyy-MM-dd`` in the file's path, or else
     the day on which the file was last changed.
     """
-    file_path = F.col("_metadata.file_path")
-    named_date = F.regexp_extract(file_path, r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        file_path.alias("file_path"),
-        F.coalesce(named_date, F.to_date("_metadata.file_modification_time")).alias("file_date"),
-        F.col("value").alias("line"),
+        "_metadata.file_path", _filing_date().alias("file_date"), F.col("value").alias("line")
+    )
+
+
+def day_stamps(spark: SparkSession, path: str) -> dict[date, str]:
+    """For each ``file_date`` of a log, a text that changes when any of that day's files does.
+
+    No line is read for this. The calendar bounds the number of days.
+    """
+    if is_table(path):
+        dated = spark.read.schema(DATED_LINES).parquet(path)
+    else:
+        dated = _list_files(spark, path).withColumn("file_date", _filing_date())
+    stamp = F.expr(
+        "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
     )
+    by_file = dated.select("file_date", stamp.alias("stamp")).distinct()
+    return dict(by_file.groupBy("file_date").agg(F.hex(F.bit_xor("stamp"))).collect())
 
 
 def scan_lines(reader: Reader, path: str) -> DataFrame:
@@ -70,18 +88,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_record_files(spark: SparkSession, path: str, include_empty: bool = False) -> DataFrame:
     """One row per file: ``file_path``, ``file_name`` (the record's ID) and ``body``.
 
-    Spark's scans pass over empty files. With ``include_empty`` they are added from the scan's own
-    file listing, so that they can be counted and quarantined. Names that start with ``_`` or
-    ``.`` are control files, not records.
+    Spark's scans pass over empty files. With ``include_empty`` tasks look for them, so that they
+    can be counted and quarantined. Names that start with ``_`` or ``.`` are control files, not
+    records.
     """
     scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     records = scan.select(
         _decoded(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("body")
     )
     if include_empty:
-        listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-        paths = listing.select(_decoded(F.col("uri")).alias("file_path"))
-        records = paths.join(records, "file_path", "left").fillna("", "body")
+        records = records.union(_empty_files(spark, path).withColumn("body", F.lit("")))
     return records.select(
         "file_path", F.substring_index("file_path", "/", -1).alias("file_name"), "body"
     )
@@ -96,6 +112,31 @@ def spread(lines: DataFrame, by: str = "line") -> DataFrame:
     return lines.repartition(cores, by)
 
 
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def _filing_date() -> Column:
+    named = F.regexp_extract("_metadata.file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+    return F.coalesce(named, F.to_date("_metadata.file_modification_time"))
+
+
+def _empty_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``file_path`` of every file without bytes. Each matching folder is listed by a task."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            system, root = FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
+            top, tree = system.get_file_info(root), FileSelector(root, recursive=True)
+            found = [top] if top.is_file else system.get_file_info(tree)
+            below = (entry.path[len(root) :] for entry in found if entry.is_file and not entry.size)
+            paths = [root + rest for rest in below if "/_" not in rest and "/." not in rest]
+            yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+    uris = pa.array(files.matching_uris(spark, pattern), pa.string())
+    return spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(search, "file_path string")
+
+
 def _decoded(uri: Column) -> Column:
     """A file URI without its scheme and percent escapes. A plus sign stands for itself."""
     path = F.regexp_replace(uri, r"^[^/]*/+", "/")

@@ -34,6 +34,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """The full URIs of what a glob matches, without the contents of matching folders."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location) or ()
+    return [match.getPath().toUri().toASCIIString() for match in matches]
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under ``path``."""
     system, location = resolve(spark, path)

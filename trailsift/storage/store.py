@@ -1,14 +1,14 @@
 """Parquet tables that incremental and streaming jobs update one batch at a time.
 
-A batch writes only the rows that it changes, into a new folder, and then commits by creating one
+A batch writes only the rows that it changes, into new folders, and then commits by creating one
 small file that lists the folders of every table. Nothing is changed in place, so a batch that
 stops halfway leaves no trace in any table, and a batch that has been committed is skipped when it
 comes again. One job at a time may write to a store.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from urllib.parse import quote
 from uuid import uuid4
@@ -22,17 +22,35 @@ from trailsift.operators.skew import join_skewed
 from trailsift.storage import files
 from trailsift.storage.scratch import materialize, scratch_path, scratch_scope
 
-# A table that has grown to more folders than this is rewritten as one.
+# When a part of a table has grown to more folders than this, its newer, smaller ones are merged.
 MAX_FOLDERS = 32
 
 
+@dataclass(frozen=True)
+class Parts:
+    """How a table is divided: by a whole ``number`` that SQL makes of one ``column``.
+
+    The calendar, or something as small, must bound how many numbers there are.
+    """
+
+    column: str
+    number: str
+
+
+BY_COHORT = Parts("cohort", "cohort")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. Rows can be updated and deleted if it has ``keys``."""
+    """A table's name and schema. Rows can be updated and deleted if it has ``keys``.
+
+    With ``parts``, a lookup reads, and compaction rewrites, only the parts that a batch touches.
+    """
 
     name: str
     schema: str
     keys: Sequence[str] = ()
+    parts: Parts | None = None
 
     @cached_property
     def fields(self) -> StructType:
@@ -40,34 +58,39 @@ class Table:
         return StructType.fromDDL(self.schema)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Commit:
-    number: int
-    batch_id: str | None
-    size: int
-    settings: Mapping[str, object]
-    folders: Mapping[str, Sequence[str]]
+    settings: dict[str, object]
+    number: int = 0
+    batch_id: str | None = None
+    n_writes: int = 0
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)  # by table and part
+    marks: dict[str, str] = field(default_factory=dict)
 
 
 class Batch:
-    """The tables of a store as one batch sees them: as committed, plus its own changes."""
+    """The tables of a store as one batch sees them: as committed, plus its own changes.
+
+    ``marks`` are short notes, such as which input has been applied, that are committed with them.
+    """
 
-    def __init__(self, store: "Store", batch_id: str, folders: Mapping[str, Sequence[str]]):
-        self.id = batch_id
-        self.folders = {name: list(paths) for name, paths in folders.items()}
-        self._store = store
+    def __init__(self, store: "Store", state: _Commit):
+        self.id, self.marks = state.batch_id, state.marks
+        self._store, self._state = store, state
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that equal a row of ``matching`` in its columns."""
-        folders = self.folders.get(table.name, [])
-        rows = self._scan(table, folders)
+        parts = self._parts(table)
+        known = () if matching is None else matching.columns
+        if parts and table.parts and table.parts.column in known:
+            numbers = matching.selectExpr(table.parts.number).distinct().collect()
+            parts = {part: parts[part] for (n,) in numbers if (part := f"part={n}") in parts}
+        rows = self._scan(table, [folder for folders in parts.values() for folder in folders])
         if matching is not None:
             rows = join_skewed(rows, matching.distinct(), matching.columns, "semi")
-        if table.keys and len(folders) > 1:
-            versions = Window.partitionBy(finest_first(table.keys))
-            age = F.row_number().over(versions.orderBy(F.desc("_version"), "_deleted"))
-            rows = rows.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
-        return rows.select(table.fields.names)
+        if any(len(folders) > 1 for folders in parts.values()):
+            rows = _latest(table, rows)
+        return _live(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, in place of any stored ones with the same keys, and return a scan of them."""
@@ -75,13 +98,13 @@ class Batch:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return a scan of them."""
-        self.folders[table.name] = []
+        self._parts(table).clear()
         return self.append(table, rows)
 
     def change(self, table: Table, remove: DataFrame, add: DataFrame) -> DataFrame:
         """Delete the keys of the rows in ``remove``, then :meth:`append` those in ``add``."""
         changes = _as_live(table, add)
-        if self.folders.get(table.name):
+        if self._parts(table):
             removed = remove.select(*table.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removed, allowMissingColumns=True)
         return self._write(table, changes)
@@ -91,26 +114,55 @@ class Batch:
     ) -> None:
         """Fold rows into the stored ones; ``combine`` reduces any rows to one per key."""
         merged = combine(rows)
-        if self.folders.get(table.name):
+        if self._parts(table):
             arrived = materialize(merged)
             merged = combine(arrived.unionByName(self.read(table, arrived.select(*table.keys))))
         self.append(table, merged)
 
+    def _parts(self, table: Table) -> dict[str, list[str]]:
+        return self._state.folders.setdefault(table.name, {})
+
     def _write(self, table: Table, changes: DataFrame) -> DataFrame:
-        folders = self.folders.setdefault(table.name, [])
-        folder = f"tables/{table.name}/{uuid4().hex}"
-        versioned = changes.withColumn("_version", F.lit(len(folders)))
-        versioned.write.parquet(f"{self._store.path}/{folder}")
-        folders.append(folder)
-        if len(folders) > MAX_FOLDERS:
-            self.replace(table, self.read(table))
-        return self._scan(table, [folder]).where("NOT _deleted").select(table.fields.names)
+        self._state.n_writes += 1
+        folder = _new_folder(table)
+        versioned = changes.withColumn("_version", F.lit(self._state.n_writes))
+        if table.parts:
+            divided = versioned.withColumn("part", F.expr(table.parts.number))
+            divided.write.partitionBy("part").parquet(self._path(folder))
+            names = files.list_names(self._store.spark, self._path(folder))
+            written = {part: f"{folder}/{part}" for part in names}
+        else:
+            versioned.write.parquet(self._path(folder))
+            written = {"": folder}
+        for part, new in written.items():
+            folders = self._parts(table).setdefault(part, [])
+            folders.append(new)
+            if len(folders) > MAX_FOLDERS:
+                self._compact(table, folders)
+        return _live(table, self._scan(table, list(written.values())))
+
+    def _compact(self, table: Table, folders: list[str]) -> None:
+        """Merge folders, but spare the old ones that are larger than all after them together.
+
+        A row is so rewritten only when its folder at least doubles.
+        """
+        sizes = [files.total_bytes(self._store.spark, self._path(folder)) for folder in folders]
+        first = 0
+        while first < len(folders) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        rows, merged = _latest(table, self._scan(table, folders[first:])), _new_folder(table)
+        (rows if first else rows.where("NOT _deleted")).write.parquet(self._path(merged))
+        folders[first:] = [merged]
+
+    def _path(self, folder: str) -> str:
+        return f"{self._store.path}/{folder}"
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         spark, schema = self._store.spark, f"{table.schema}, _deleted boolean, _version int"
         if not folders:
             return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(*(f"{self._store.path}/{f}" for f in folders))
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._path, folders))
 
 
 class Store:
@@ -130,45 +182,55 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
-        return Batch(self, "", self._head().folders).read(table)
+        return Batch(self, self._head()).read(table)
+
+    def marks(self) -> dict[str, str]:
+        """The notes that the committed batches have left."""
+        return self._head().marks
 
     def last_batch_id(self, prefix: str = "") -> str | None:
         """The last committed batch ID that starts with ``prefix``, if there is one."""
         commit = self._find_commit(quote(prefix, safe="") + "*")
         return commit.batch_id if commit else None
 
-    def apply(self, batch_id: str, update: Callable[[Batch], object], size: int = 0) -> bool:
+    def new_batch_id(self, prefix: str) -> str:
+        """An ID for the next batch, for jobs that tell by themselves what is new."""
+        return f"{prefix}-{self._head().number + 1}"
+
+    def apply(self, batch_id: str, update: Callable[[Batch], object]) -> bool:
         """Run ``update`` and commit its changes, unless this batch is committed already.
 
-        Returns whether it ran. Give the ``size`` of the batch's input to have a batch rejected,
-        rather than skipped, if it comes again with more or fewer rows.
+        Returns whether it ran.
         """
-        head, label = self._head(), quote(batch_id, safe="")
-        if known := self._find_commit(label):
-            if known.size != size:
-                raise ValueError(f"batch {batch_id} was applied with {known.size} rows, not {size}")
+        state, label = self._head(), quote(batch_id, safe="")
+        if self._find_commit(label):
             return False
-        batch = Batch(self, batch_id, head.folders)
+        state.number, state.batch_id = state.number + 1, batch_id
         with scratch_scope(self.spark):
-            update(batch)
-        commit = _Commit(head.number + 1, batch_id, size, self._settings, batch.folders)
-        path = f"{self.path}/commits/{commit.number:010d}@{label}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(commit)))
+            update(Batch(self, state))
+        path = f"{self.path}/commits/{state.number:010d}@{label}.json"
+        files.publish_text(self.spark, path, json.dumps(asdict(state)))
         return True
 
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never committed. The store leaves them in place;
         they can be removed while no job is using it."""
-        live = self._head().folders
+        parts = (part for table in self._head().folders.values() for part in table.values())
+        live = {f"{self.path}/{folder}" for part in parts for folder in part}
+
+        def inside(path: str) -> list[str]:
+            return [f"{path}/{name}" for name in files.list_names(self.spark, path)]
+
+        writes = (write for table in inside(f"{self.path}/tables") for write in inside(table))
         return [
-            f"{self.path}/{folder}"
-            for table in files.list_names(self.spark, f"{self.path}/tables")
-            for name in files.list_names(self.spark, f"{self.path}/tables/{table}")
-            if (folder := f"tables/{table}/{name}") not in live.get(table, ())
+            folder
+            for write in writes
+            for folder in [part for part in inside(write) if "/part=" in part] or [write]
+            if folder not in live
         ]
 
     def _head(self) -> _Commit:
-        head = self._find_commit("*") or _Commit(0, None, 0, self._settings, {})
+        head = self._find_commit("*") or _Commit(self._settings)
         if head.settings != self._settings:
             raise ValueError(f"{self.path} was built with {head.settings}, not {self._settings}")
         return head
@@ -177,8 +239,27 @@ class Store:
         name = files.last_match(self.spark, f"{self.path}/commits/[0-9]*@{label}.json")
         if name is None:
             return None
-        return _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}")))
+        content = json.loads(files.read_text(self.spark, f"{self.path}/commits/{name}"))
+        if "marks" not in content:
+            raise ValueError(f"{self.path} does not record its input; build a new store")
+        return _Commit(**content)
+
+
+def _new_folder(table: Table) -> str:
+    return f"tables/{table.name}/{uuid4().hex}"
 
 
 def _as_live(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(table.fields).withColumn("_deleted", F.lit(False))
+
+
+def _live(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").select(table.fields.names)
+
+
+def _latest(table: Table, rows: DataFrame) -> DataFrame:
+    """The last version of every key, which may be its deletion."""
+    if not table.keys:
+        return rows
+    versions = Window.partitionBy(finest_first(table.keys)).orderBy(F.desc("_version"), "_deleted")
+    return rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1").drop("_age")
