@@ -60,6 +60,18 @@ def test_reloading_a_cohort_replaces_only_its_rows(spark, tmp_path):
     assert rows(quarantine, "file_name", "body", "reason") == [("no bytes", "", "empty")]
 
 
+def test_a_folder_with_one_cohort_leaves_the_others_alone(spark, tmp_path):
+    out = str(tmp_path / "out")
+    sent = [("h", 2013, "1"), ("h", 2014, "2"), ("blank", 2013, " "), ("blank", 2014, " ")]
+    ingest.ingest_homework(spark, write_text_files(tmp_path / "sent", homework_files=sent), out)
+    later = write_text_files(tmp_path / "later", homework_files=[("h", 2014, "9")])
+
+    assert rows(ingest.ingest_homework(spark, later, out)) == [(2014, "h", ["9"], 1)]
+    stored = spark.read.parquet(f"{out}/homework")
+    assert rows(stored, "cohort", "assignment_ids") == [(2013, ["1"]), (2014, ["9"])]
+    assert rows(spark.read.parquet(f"{out}/quarantine/homework_files"), "cohort") == [(2013,)]
+
+
 def test_the_archive_is_compacted_into_few_files(spark, sample_dir, text_dir, tmp_path):
     compacted = ingest.ingest_submission_files(spark, text_dir, str(tmp_path))
     assert assert_matches_sql(compacted, statement("archived_submissions"), sample_dir) > 0

@@ -82,7 +82,8 @@ def typed_assignments(
 
     Those whose exercise is missing are listed in ``assignments_without_exercise``.
     """
-    data, output = DataFolder(spark, data_dir, cohort), OutputFolder(spark, output_dir, cohort)
+    data = DataFolder(spark, data_dir, cohort)
+    output = OutputFolder(spark, output_dir, cohort, lambda: data.raw("assignment_files", True))
     assignments = _accepted(data, "assignment_files", output)
     exercises = _accepted(data, "exercise_files", output)
     orphans = join_skewed(assignments, exercises, ["cohort", "exercise_id"], "anti")
@@ -95,8 +96,9 @@ def ingest_grade_summaries(
     spark: SparkSession, summary_dir: str, output_dir: str | None = None, cohort: int | None = None
 ) -> DataFrame:
     """Load the older seven-field grade summaries into the table ``best_grades``."""
-    output = OutputFolder(spark, output_dir, cohort)
-    parsed = results.parse_grade_summaries(results.read_result_lines(spark, summary_dir, cohort))
+    lines = results.read_result_lines(spark, summary_dir, cohort)
+    output = OutputFolder(spark, output_dir, cohort, lambda: lines)
+    parsed = results.parse_grade_summaries(lines)
     output.write_table("quarantine/grade_summaries", parsed.rejected)
     return output.write_table("best_grades", parsed.accepted)
 
@@ -147,7 +149,7 @@ def _accepted(data: DataFolder, source: str, output: OutputFolder) -> DataFrame:
 
 
 def _load(data: DataFolder, source: str, output_dir: str | None, table: str) -> DataFrame:
-    output = OutputFolder(data.spark, output_dir, data.cohort)
+    output = OutputFolder(data.spark, output_dir, data.cohort, lambda: data.raw(source, True))
     accepted = _accepted(data, source, output)
     if source.endswith("_files"):
         # A task reads only a few dozen small files; without this it would write a tiny one, too.

@@ -1,6 +1,6 @@
 """Writers for the tables, reports and lists that jobs publish."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,22 @@ class OutputFolder:
     """The folder in which a job keeps its datasets, each in a subfolder of its own name.
 
     Writing a dataset again replaces that dataset and leaves the rest of the folder alone. Rows
-    with a ``cohort`` column go to ``<name>/cohort=<year>``; if ``cohort`` is given, only that
-    year's subfolder is replaced. Without a ``path`` the datasets go to scratch space.
+    with a ``cohort`` column go to ``<name>/cohort=<year>``, and only some years are replaced: the
+    given ``cohort``, or else those that the rows have or that occur in the job's ``loaded`` input.
+    Without a ``path`` the datasets go to scratch space.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, cohort: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        cohort: int | None = None,
+        loaded: Callable[[], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/") if path else scratch_path(spark)
         self.cohort = cohort
+        self._loaded = loaded
 
     def path_of(self, name: str) -> str:
         """Where the dataset ``name`` is kept."""
@@ -29,11 +37,9 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return a scan of the rows just written."""
-        self._save(name, frame, "parquet")
+        cohorts = self._save(name, frame, "parquet")
         stored = self._scan(name, frame)
-        if self.cohort is not None and "cohort" in frame.columns:
-            return stored.where(F.col("cohort") == self.cohort)
-        return stored
+        return stored.where(F.col("cohort").isin(cohorts)) if "cohort" in frame.columns else stored
 
     def write_days(self, name: str, frame: DataFrame, loaded: DataFrame) -> DataFrame:
         """Replace the days of a Parquet table that occur in ``loaded``; return the whole table.
@@ -57,17 +63,17 @@ class OutputFolder:
         frame: DataFrame,
         fields: Sequence[str] | None = None,
         order: Sequence[Column | str] = (),
-    ) -> None:
+    ) -> list[int]:
         """Write ``fields`` (default: all but the cohort) as tab-separated lines.
 
         With an ``order``, the part files are ranges of it: read by name, they form one sorted
-        report. Doubles keep every digit, and a null is an empty field.
+        report. Doubles keep every digit, and a null is an empty field. Returns the cohorts written.
         """
         cohort = self._cohort_column(frame)
         fields = fields or [column for column in frame.columns if column != "cohort"]
         if order:
             frame = frame.orderBy(*cohort, *order)
-        self._save(name, frame.select(*cohort, _tsv_line(frame, fields)), "text")
+        return self._save(name, frame.select(*cohort, _tsv_line(frame, fields)), "text")
 
     def write_ranked_lists(
         self, name: str, frame: DataFrame, group: str, order: str, value: str
@@ -91,13 +97,33 @@ class OutputFolder:
 
     def _save(
         self, name: str, frame: DataFrame, file_format: str, subfolders: Sequence[str] = ()
-    ) -> None:
+    ) -> list[int]:
+        """Write a dataset, and return the cohorts that this replaced."""
         path, cohort = self.path_of(name), self._cohort_column(frame)
-        if cohort and self.cohort is not None:
-            frame = frame.where(F.col("cohort") == self.cohort).drop("cohort")
-            path, cohort = f"{path}/cohort={self.cohort}", []
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*cohort, *subfolders).format(file_format).save(path)
+
+        def write(rows: DataFrame, folder: str, levels: Sequence[str]) -> None:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*levels).format(file_format).save(folder)
+
+        if not cohort or (self.cohort is None and not self._stored_cohorts(path)):
+            write(frame, path, [*cohort, *subfolders])
+            return self._stored_cohorts(path) if cohort else []
+        # One by one, because a dynamic overwrite would keep what the new rows no longer have.
+        years = self._cohorts_at_hand(frame) if self.cohort is None else [self.cohort]
+        for year in years:
+            of_year = frame.where(F.col("cohort") == year).drop("cohort")
+            write(of_year, f"{path}/cohort={year}", subfolders)
+        return years
+
+    def _stored_cohorts(self, path: str) -> list[int]:
+        names = files.list_names(self.spark, path)
+        return [int(name.removeprefix("cohort=")) for name in names if name.startswith("cohort=")]
+
+    def _cohorts_at_hand(self, frame: DataFrame) -> list[int]:
+        years = frame.select("cohort")
+        if self._loaded:
+            years = years.union(self._loaded().select("cohort"))
+        return [year for (year,) in years.distinct().collect()]
 
     def _scan(self, name: str, like: DataFrame) -> DataFrame:
         return self.spark.read.schema(like.schema).parquet(self.path_of(name)).select(like.columns)
