@@ -46,7 +46,8 @@ def fit_clusters(
 ) -> Clustering:
     """Cluster stored rows until at most the share ``settled`` has a centre nearer than its own.
 
-    There are fewer than ``k`` clusters only if there are fewer than ``k`` different rows.
+    There are fewer than ``k`` clusters only if there are fewer than ``k`` different rows. Raises
+    if ``max_steps`` do not suffice.
     """
     total = F.round(linear_score(features, [1.0] * len(features)), _CUT_DECIMALS)
     cuts = rows.agg(F.percentile(total, [(i + 1) / k for i in range(k)])).first()[0]
@@ -61,9 +62,9 @@ def fit_clusters(
         nearest = _nearest(features, candidates)
         means, moved = _means(rows, features, nearest, cluster)
         if len(seeds) == len(candidates) and moved <= settled:
-            break
+            return Clustering(features, seeds, list(centres.values()))
         seeds, centres, cluster = [candidates[number] for number in means], means, nearest
-    return Clustering(features, seeds, list(centres.values()))
+    raise RuntimeError(f"the clusters have not settled after {max_steps} steps")
 
 
 def _means(

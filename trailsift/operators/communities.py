@@ -1,97 +1,96 @@
 """Communities of items that the same baskets hold, by modularity-guided label propagation.
 
-A basket links each of its items to two of them: the rarest, and the one of median popularity. That
-ties the basket together as all its pairs would, but with links in proportion to its width. A link
-weighs less the more popular its ends are, so items that everybody fetches do not join all topics.
+Labels pass from items to baskets and back over all memberships, so a step costs time in proportion
+to their number and not to that of the item pairs. Each side in turn takes the labels that raise
+bipartite modularity most, and then tightly knit pairs of communities merge. As modularity never
+falls and ties go to the smaller label, the labels must settle.
 
-See Barber and Clark, "Detecting Network Communities by Propagating Labels under Constraints",
-Physical Review E 80, 2009.
+See Barber, "Modularity and community detection in bipartite networks", Physical Review E 76, 2007,
+and Liu and Murata, "An efficient algorithm for optimizing bipartite modularity", 2010.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsift.frames import suffixed
 from trailsift.operators.cooccurrence import Baskets
-from trailsift.operators.ordering import with_positions
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
 
-def item_communities(baskets: Baskets, settled: float = 0.05, max_steps: int = 20) -> DataFrame:
+def item_communities(baskets: Baskets, max_steps: int = 200) -> DataFrame:
     """Every ``item`` with its ``community``, named after its most popular item, and that
     community's size. An item that shares no basket stands alone.
 
-    Labels spread until no more than the share ``settled`` of the items would rather be elsewhere.
+    Raises if some label still changes after ``max_steps``.
     """
-    links = materialize(_links(baskets))
-    degrees = links.groupBy("item").agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("label", F.col("item")))
-    total_weight = labels.agg(F.sum("degree")).first()[0]
-    for step in range(max_steps if total_weight else 0):
-        labels = materialize(_propagate(links, labels, total_weight, step))
-        if labels.agg(F.avg(F.col("was_restless").cast("int"))).first()[0] <= settled:
+    links, n_links = baskets.contents, baskets.contents.count()
+    items = baskets.catalog.selectExpr("item", "item AS label", "n AS degree")
+    for _ in range(max_steps):
+        holders = materialize(_best_labels(links, n_links, "basket", items))
+        moved = materialize(_best_labels(links, n_links, "item", holders))
+        earlier, items = items, materialize(_merged(links, n_links, holders, moved))
+        if items.join(earlier, ["item", "label"], "anti").count() == 0:
             break
+    else:
+        raise RuntimeError(f"the communities have not settled after {max_steps} steps")
 
-    members = baskets.catalog.join(labels, "item", "left").select(
-        "item", "n", F.coalesce("label", "item").alias("label")
-    )
-    communities = members.groupBy("label").agg(
-        F.min(F.struct(-F.col("n"), "item"))["item"].alias("community"),
+    communities = items.groupBy("label").agg(
+        F.min(F.struct(-F.col("degree"), "item"))["item"].alias("community"),
         F.count("*").alias("community_size"),
     )
-    return join_skewed(members, communities, ["label"]).drop("label", "n")
+    return join_skewed(items, communities, ["label"]).drop("label", "degree")
 
 
-def _links(baskets: Baskets) -> DataFrame:
-    """``item``, ``other`` and ``weight`` in both directions. Weights are whole numbers, so that
-    their sums, and the choices that rest on them, are the same in every run."""
-    placed = with_positions(
-        join_skewed(baskets.contents, baskets.catalog.drop("code"), ["item"]),
-        ["basket"],
-        {"rarer": ["n", "item"]},
-        sized_like=baskets.contents,
-    )
-    placed = materialize(placed)
-    centres = placed.where("rarer IN (0, (group_size - 1) DIV 2)").selectExpr(
-        "basket", "item AS centre", "n AS n_centre"
-    )
-    return (
-        join_skewed(placed, centres, ["basket"])
-        .where(F.col("item") != F.col("centre"))
-        .selectExpr("stack(2, item, centre, centre, item) AS (item, other)", "n", "n_centre")
-        .groupBy("item", "other")
-        .agg(F.expr("sum(ceil(1e6 / sqrt(n) / sqrt(n_centre))) AS weight"))
-    )
+def _best_labels(links: DataFrame, n_links: int, side: str, others: DataFrame) -> DataFrame:
+    """``label`` and ``degree`` of one ``side``, given those of the ``others``."""
+    other = "item" if side == "basket" else "basket"
+    offers = join_skewed(others, _volumes(others, "volume"), ["label"]).drop("degree")
+    pulls = join_skewed(links, offers, [other]).groupBy(side, "label", "volume").count()
+    degrees = links.groupBy(side).agg(F.count("*").alias("degree"))
+    loss = _exact("degree") * F.col("volume") - _exact("count") * n_links
+    best = F.min(F.struct(loss, "label"))["label"].alias("label")
+    return join_skewed(pulls, degrees, [side]).groupBy(side, "degree").agg(best)
 
 
-def _propagate(links: DataFrame, labels: DataFrame, total_weight: int, step: int) -> DataFrame:
-    """Move items to the label nearby that raises modularity most."""
-    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    current = join_skewed(labels, volumes, ["label"]).select("item", "degree", "label", "volume")
-    offered = join_skewed(links, current.withColumnRenamed("item", "other"), ["other"])
-    options = (
-        offered.select("item", "label", "volume", "weight")
-        .unionByName(current.select("item", "label", "volume", F.lit(0).alias("weight")))
-        .groupBy("item", F.col("label").alias("option"), F.col("volume").alias("option_volume"))
-        .agg(F.sum("weight").alias("pull"))
-    )
+def _merged(links: DataFrame, n_links: int, holders: DataFrame, items: DataFrame) -> DataFrame:
+    """The items, after communities that gain most from each other have joined.
 
-    stays = F.col("option") == F.col("label")
-    others_there = F.col("option_volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") / total_weight * others_there
-    best = (
-        join_skewed(options, current, ["item"])
-        .groupBy(current.columns)
-        .agg(F.max(F.struct(gain, stays, "option_volume", "option")).alias("best"))
-        .select(*current.columns, "best.option", "best.option_volume")
+    They must share at least half as many links as the smaller has within itself. Modularity alone
+    would lump ever more topics together as the site grows.
+    """
+    ends = join_skewed(links, holders.selectExpr("basket", "label AS label_a"), ["basket"])
+    ends = join_skewed(ends, items.selectExpr("item", "label AS label_b"), ["item"])
+    shared = materialize(
+        ends.selectExpr("stack(2, label_a, label_b, label_b, label_a) AS (label_a, label_b)")
+        .groupBy("label_a", "label_b")
+        .count()
     )
-    # Items that move all at once can swap labels for ever, so only the moves to a larger
-    # community are certain; the others happen in about every second step.
-    upwards = F.expr("(option_volume, option) > (volume, label)")
-    moves = upwards | (F.xxhash64("item", F.lit(step)) < 0) if step else upwards
-    return best.select(
-        "item",
-        "degree",
-        F.when(moves, F.col("option")).otherwise(F.col("label")).alias("label"),
-        (~stays).alias("was_restless"),
+    inner = shared.where("label_a = label_b").selectExpr("label_a AS label", "count DIV 2 AS inner")
+    volumes = _volumes(holders, "baskets").join(_volumes(items, "items"), "label")
+    sizes = volumes.join(inner, "label")
+    pairs = shared.where("label_a != label_b")
+    for side in ("_a", "_b"):
+        pairs = join_skewed(pairs, suffixed(sizes, side), ["label" + side])
+    by_chance = _exact("baskets_a") * F.col("items_b") + _exact("baskets_b") * F.col("items_a")
+    loss = by_chance - _exact("count") * n_links
+    mergers = (
+        pairs.where((loss < 0) & F.expr("2 * count >= least(inner_a, inner_b)"))
+        .groupBy("label_a")
+        .agg(F.min(F.struct(loss, "label_b"))["label_b"].alias("label_b"))
+        .selectExpr("greatest(label_a, label_b) AS label", "least(label_a, label_b) AS joined")
+        .groupBy("label", "joined")
+        .count()
+        .where("count = 2")
     )
+    relabelled = join_skewed(items, mergers, ["label"], "left")
+    return relabelled.select("item", "degree", F.coalesce("joined", "label").alias("label"))
+
+
+def _volumes(labelled: DataFrame, name: str) -> DataFrame:
+    return labelled.groupBy("label").agg(F.sum("degree").alias(name))
+
+
+def _exact(count: str) -> Column:
+    """A count that can be multiplied by another without overflow or rounding."""
+    return F.col(count).cast("decimal(17, 0)")
