@@ -1,5 +1,6 @@
 """The command line. The customers are made up."""
 
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.building import read_lines, write_file
 from tests.comparing import rows
 from trailsift import cli
+from trailsift.rules import GradingRules
 
 
 def test_options_are_typed_like_the_jobs_parameters():
@@ -18,6 +20,19 @@ def test_options_are_typed_like_the_jobs_parameters():
         parse(["write-profiles", "--data-dir", "d"])
 
 
+def test_a_group_of_settings_has_one_option_per_field(spark, monkeypatch):
+    def show_rules(spark, rules: GradingRules = GradingRules(pass_grade=70)):
+        """Report the rules."""
+        seen.append(rules)
+        return ""
+
+    seen = []
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    monkeypatch.setattr(cli, "jobs", lambda: {"show": show_rules})
+    cli.main("show --suspect-grades 0 1 --choice-weight 0.5".split())
+    assert seen == [GradingRules(70, [0, 1], choice_weight=Decimal("0.5"))]
+
+
 def test_every_command_explains_itself(capsys):
     parser = cli.build_parser()
     for command in cli.jobs():

@@ -84,7 +84,7 @@ def test_exam_scores_skip_mock_exams_and_the_training_set_starts_with_the_worst(
         ("s1", 11, "1", "9.0"),
         ("s2", 11, "0", "10.0"),
     ]
-    assert (out / "n_features.txt").read_text() == "7\n"
+    assert (out / "n_features" / "2013.txt").read_text() == "7\n"
 
 
 def test_class_lists_end_with_the_unscored_in_roster_order(out):

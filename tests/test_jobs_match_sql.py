@@ -37,6 +37,7 @@ STATEMENTS = {
     covisitation.covisit_confidence: "covisit_confidence",
     covisitation.covisit_confidence_daily: "covisit_confidence_daily",
     covisitation.covisit_confidence_by_session: "covisit_confidence_by_session",
+    covisitation.next_page_transitions: "page_transitions",
     covisitation.image_baskets: "image_baskets",
     covisitation.covisit_matrix: "covisit_matrix",
     covisitation.related_images: "related_images",
@@ -56,7 +57,7 @@ STATEMENTS = {
     course.exam_scores: "exam_scores",
     course.training_set: "training_set",
     course.predict_class_ranking: "class_rankings",
-    chain.rehearse_restart: "course_stage_counts",
+    chain.run_course_jobs: "course_stage_counts",
     coursework.attempt_history: "attempt_history",
     coursework.attempt_summary: "attempt_summary",
     coursework.suspect_history_rates: "suspect_history_rates",

@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import fields, is_dataclass, replace
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -16,8 +17,10 @@ from trailsift.plans import (
     covisitation,
     customers,
     estimates,
+    impact,
     ingest,
     learning,
+    publishing,
     similarity,
     streams,
     updates,
@@ -32,6 +35,8 @@ _JOB_MODULES = (
     course,
     chain,
     coursework,
+    impact,
+    publishing,
     estimates,
     learning,
     updates,
@@ -60,9 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "spark":
-                _add_option(command, parameter)
+        for parameter in _flat_parameters(job):
+            _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
         command.add_argument(
@@ -79,7 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trailsift").setLevel(logging.INFO)
 
-    result = jobs()[command](build_session(f"trailsift {command}", settings), **options)
+    job = jobs()[command]
+    result = job(build_session(f"trailsift {command}", settings), **_regrouped(job, options))
     if not isinstance(result, DataFrame):
         print(result)
     elif save:
@@ -88,6 +93,26 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
+def _flat_parameters(job: Callable) -> Iterator[inspect.Parameter]:
+    """A job's parameters after the session, with a group of settings spread into its fields."""
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if is_dataclass(parameter.default):
+            for field in fields(parameter.default):
+                default = getattr(parameter.default, field.name)
+                yield parameter.replace(name=field.name, annotation=field.type, default=default)
+        else:
+            yield parameter
+
+
+def _regrouped(job: Callable, options: dict[str, object]) -> dict[str, object]:
+    """The inverse of :func:`_flat_parameters` for the options that were given."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(parameter.default):
+            given = [field.name for field in fields(parameter.default) if field.name in options]
+            options[name] = replace(parameter.default, **{key: options.pop(key) for key in given})
+    return options
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, required = parameter.annotation, parameter.default is parameter.empty
     if isinstance(kind, UnionType):

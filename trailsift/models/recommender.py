@@ -23,7 +23,11 @@ from trailsift.storage.scratch import materialize
 # A visit weighs this much more than its absence.
 _VISIT_WEIGHT = 20.0
 _PENALTY = 0.1
-_SWEEPS = 5
+
+# How often both kinds of vectors are refitted. :func:`holdout_accuracy` tells if more would help.
+SWEEPS = 5
+
+_RATINGS_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,9 @@ class TasteModel:
     traits: DataFrame
 
     @classmethod
-    def fit(cls, users: SetFamily, dimensions: int = 48, seed: int = 42) -> "TasteModel":
+    def fit(
+        cls, users: SetFamily, dimensions: int = 48, seed: int = 42, sweeps: int = SWEEPS
+    ) -> "TasteModel":
         """Learn vectors whose dot product tells how well a URL suits a user."""
         visits = users.items
         if visits.isEmpty():
@@ -49,10 +55,12 @@ class TasteModel:
             for key in ("set_id", "item")
         )
         ratings = join_skewed(join_skewed(visits, user_ids, ["set_id"]), url_ids, ["item"])
-        blocks = visits.sparkSession.sparkContext.defaultParallelism
+        ratings = materialize(ratings.select("set_id_no", "item_no", F.lit(1.0).alias("rating")))
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        blocks = max(cores, ratings.count() // _RATINGS_PER_BLOCK)
         fitted = ALS(
             rank=dimensions,
-            maxIter=_SWEEPS,
+            maxIter=sweeps,
             regParam=_PENALTY,
             implicitPrefs=True,
             alpha=_VISIT_WEIGHT,
@@ -61,7 +69,7 @@ class TasteModel:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
             seed=seed,
-        ).fit(materialize(ratings.select("set_id_no", "item_no", F.lit(1.0).alias("rating"))))
+        ).fit(ratings)
 
         def keyed(factors: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
             return ids.join(factors.toDF(f"{key}_no", name), f"{key}_no").select(key, name)
@@ -103,7 +111,9 @@ class TasteModel:
         return served.selectExpr("owner AS client", "position", "item AS url_id", "score")
 
 
-def holdout_accuracy(visits: DataFrame, k: int = 10, one_in: int = 7) -> DataFrame:
+def holdout_accuracy(
+    visits: DataFrame, k: int = 10, one_in: int = 7, sweeps: int = SWEEPS
+) -> DataFrame:
     """Hide ``one_in`` so many of the distinct visits, recommend from the others, and count how
     many hidden visits each ``method``, taste vectors or popularity, brings back."""
     is_hidden = F.pmod(F.xxhash64("client", "url_id"), F.lit(one_in)) == 0
@@ -122,6 +132,7 @@ def holdout_accuracy(visits: DataFrame, k: int = 10, one_in: int = 7) -> DataFra
             F.count_if(F.col("position").isNotNull() & F.col("was_hidden")).alias("n_found"),
         )
 
-    models = {"taste": TasteModel.fit(users), "popularity": TasteModel.by_popularity(users)}
+    learnt = TasteModel.fit(users, sweeps=sweeps)
+    models = {"taste": learnt, "popularity": TasteModel.by_popularity(users)}
     counts = union_all(scored(method, model) for method, model in models.items())
     return counts.withColumn("recall", F.try_divide("n_found", "n_hidden"))

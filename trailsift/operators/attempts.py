@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import finest_first
 from trailsift.functions.times import seconds_between, utc_day
-from trailsift.operators.ordering import Order, max_of, sum_of, with_positions, with_running
+from trailsift.operators.ordering import max_of, positions_by_numbers, sum_of, with_running
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
@@ -26,6 +26,7 @@ PASS_GRADE = 90
 # First grades that make a history suspect: the code never compiled, or was likely copied.
 NO_MARKS = 0
 FULL_MARKS = 100
+SUSPECT_GRADES = (NO_MARKS, FULL_MARKS)
 
 RANK_FEATURES = (
     "r_finish",
@@ -51,9 +52,9 @@ def of_type(rows: DataFrame, assignments: DataFrame, exercise_type: str = PROGRA
     return join_skewed(rows, chosen, ASSIGNMENT, "semi").select(rows.columns)
 
 
-def is_suspect(first_grades: Sequence[int] = (NO_MARKS, FULL_MARKS)) -> Column:
+def is_suspect(first_grades: Sequence[int] = SUSPECT_GRADES) -> Column:
     """Whether a history's ``first_grade`` says too little about how the student works."""
-    return F.col("first_grade").isin(*first_grades)
+    return F.col("first_grade").isin(list(first_grades))
 
 
 def best_grades(submissions: DataFrame) -> DataFrame:
@@ -129,9 +130,14 @@ def summarize_attempts(attempts: DataFrame, per: Sequence[str] = ()) -> DataFram
     )
 
 
-def trusted_summaries(submissions: DataFrame, pass_grade: int = PASS_GRADE) -> DataFrame:
+def trusted_summaries(
+    submissions: DataFrame,
+    pass_grade: int = PASS_GRADE,
+    suspect_grades: Sequence[int] = SUSPECT_GRADES,
+) -> DataFrame:
     """The summaries of the histories, among stored submissions, that are not suspect."""
-    return summarize_attempts(number_attempts(submissions, pass_grade)).where(~is_suspect())
+    summaries = summarize_attempts(number_attempts(submissions, pass_grade))
+    return summaries.where(~is_suspect(suspect_grades))
 
 
 def debug_seconds() -> Column:
@@ -146,17 +152,21 @@ def rank_summaries(
 
     Ties go to the smaller student ID, so no two students of an assignment share a rank.
     """
-    criteria: Sequence[Order] = (
-        [F.desc("best_grade"), "finish_time", "attempts_to_finish"],
-        [F.desc("first_grade")],
-        [F.desc("mean_grade_to_finish")],
-        ["attempts_to_finish"],
-        ["first_time"],
+
+    def highest(grade: str) -> Column:
+        return 0.0 - F.col(grade)
+
+    orders = (
+        [highest("best_grade"), F.unix_seconds("finish_time"), F.col("attempts_to_finish")],
+        [highest("first_grade")],
+        [highest("mean_grade_to_finish")],
+        [F.col("attempts_to_finish")],
+        [F.unix_seconds("first_time")],
         [debug_seconds()],
-        [F.desc("second_grade")],
+        [highest("second_grade")],
     )
-    orders = {name: [*order, "student_id"] for name, order in zip(RANK_FEATURES, criteria)}
-    return with_positions(summaries, [*ASSIGNMENT, *per], orders, sized_like).selectExpr(
+    keys, criteria = [*ASSIGNMENT, *per], dict(zip(RANK_FEATURES, orders))
+    return positions_by_numbers(summaries, keys, "student_id", criteria, sized_like).selectExpr(
         *HISTORY,
         *per,
         *(f"1 - {name} / group_size AS {name}" for name in RANK_FEATURES),
@@ -165,11 +175,11 @@ def rank_summaries(
 
 
 def rank_features(
-    submissions: DataFrame, assignments: DataFrame, pass_grade: int = PASS_GRADE
+    stored: DataFrame, pass_grade: int = PASS_GRADE, suspect_grades: Sequence[int] = SUSPECT_GRADES
 ) -> DataFrame:
-    """The seven ranks of every trusted history on a programming assignment."""
-    stored = store_attempts(of_type(submissions, assignments))
-    return rank_summaries(trusted_summaries(stored, pass_grade), sized_like=stored).drop("n_ranked")
+    """The seven ranks of every trusted history among stored submissions."""
+    summaries = trusted_summaries(stored, pass_grade, suspect_grades)
+    return rank_summaries(summaries, sized_like=stored).drop("n_ranked")
 
 
 def rank_features_as_of(

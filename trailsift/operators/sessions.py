@@ -45,12 +45,15 @@ def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def session_images(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """``client``, ``session`` (its start) and ``image``; all requests keep a session alive."""
+def session_values(requests: DataFrame, column: str, gap: int = SESSION_GAP) -> DataFrame:
+    """``client``, ``session`` (its start) and the non-null values of ``column``, once per slot.
+
+    All requests keep a session alive.
+    """
     slot = ["client", "slot"]
     # The fence keeps both uses below identical, so that the log is parsed and shuffled once.
     seen = fence(
-        requests.groupBy("client", time_slot("request_time", gap).alias("slot"), "image").agg(
+        requests.groupBy("client", time_slot("request_time", gap).alias("slot"), column).agg(
             F.min("request_time").alias("first"), F.max("request_time").alias("last")
         )
     )
@@ -58,7 +61,7 @@ def session_images(requests: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.min("first").alias("session_start"), F.max("last").alias("session_end")
     )
     sessions = _with_session(spans, gap).select(*slot, "session")
-    hits = seen.where(F.col("image").isNotNull()).select(*slot, "image")
+    hits = seen.where(F.col(column).isNotNull()).select(*slot, column)
     return join_skewed(hits, sessions, slot).drop("slot")
 
 

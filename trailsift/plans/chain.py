@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import union_all
 from trailsift.plans import course
+from trailsift.rules import STANDING_RULES, GradingRules
 from trailsift.sources.folder import DataFolder
 from trailsift.sources.results import read_result_lines
 from trailsift.storage import files
@@ -49,7 +50,7 @@ class CourseChain:
 
     A stage counts as finished only by its receipt, which is written after its output and records
     the stage's arguments and the output's size. An output that is half written, was damaged
-    later or was made with other weights so does not count, and is made again.
+    later or was made with other weights or rules so does not count, and is made again.
     """
 
     def __init__(
@@ -60,12 +61,13 @@ class CourseChain:
         training_cohort: int,
         prediction_cohort: int,
         weights: Sequence[float] = course.EXAM_WEIGHTS,
+        rules: GradingRules = STANDING_RULES,
     ):
         self._spark = spark
         self._output = OutputFolder(spark, output_dir)
         path_of = self._output.path_of
-        raw = {"data_dir": data_dir}
-        ranked = {**raw, "rank_dir": path_of(course.RANKS)}
+        raw = {"data_dir": data_dir, "rules": rules}
+        ranked = {"data_dir": data_dir, "rank_dir": path_of(course.RANKS)}
         labelled = {"profile_dir": path_of(course.PROFILES), "label_dir": path_of(course.LABELS)}
         modelled = {
             "profile_dir": path_of(course.PROFILES),
@@ -128,7 +130,8 @@ class CourseChain:
 
     def _receipt(self, stage: Stage) -> str:
         size = files.total_bytes(self._spark, self._folder(stage))
-        return json.dumps({"arguments": stage.arguments, "bytes": size}, sort_keys=True)
+        receipt = {"arguments": stage.arguments, "bytes": size}
+        return json.dumps(receipt, sort_keys=True, default=repr)
 
     def _receipt_path(self, stage: Stage) -> str:
         return self._output.path_of(f"receipts/{stage.job.name}-{stage.cohort}.json")
@@ -144,18 +147,10 @@ def run_course_jobs(
     training_cohort: int = 2013,
     prediction_cohort: int = 2014,
     weights: Sequence[float] = course.EXAM_WEIGHTS,
+    rules: GradingRules = STANDING_RULES,
 ) -> DataFrame:
     """Run all course jobs, or go on where an earlier run stopped, and count what they wrote."""
-    chain = CourseChain(spark, data_dir, output_dir, training_cohort, prediction_cohort, weights)
+    cohorts = training_cohort, prediction_cohort
+    chain = CourseChain(spark, data_dir, output_dir, *cohorts, weights, rules)
     chain.run()
     return chain.summary()
-
-
-def rehearse_restart(
-    spark: SparkSession, data_dir: str, training_cohort: int = 2013, prediction_cohort: int = 2014
-) -> DataFrame:
-    """Rehearse a recovery in scratch space: stop the chain after the first profiles, restart it."""
-    cohorts = (training_cohort, prediction_cohort)
-    interrupted = CourseChain(spark, data_dir, None, *cohorts)
-    interrupted.run(stop_after=2)
-    return run_course_jobs(spark, data_dir, interrupted.output_dir, *cohorts)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from trailsift.functions.vectors import linear_score
 from trailsift.models.linear import load_weights
-from trailsift.operators import attempts, exams, prediction, profiles
+from trailsift.operators import exams, prediction, profiles
 from trailsift.operators.profiles import ENROLMENT, feature_columns
 from trailsift.plans.inputs import CourseData, read_profiles, read_ranks
+from trailsift.rules import STANDING_RULES, GradingRules
 from trailsift.sources import results
 from trailsift.sources.course import parse_classes
 from trailsift.sources.folder import read_cohort_files
@@ -45,15 +46,17 @@ STAFF_IDS = ("2494",)
 
 
 def write_rank_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None, cohort: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    cohort: int | None = None,
+    rules: GradingRules = STANDING_RULES,
 ) -> str:
     """Rank the students of every programming assignment in seven ways.
 
     Writes ``rank_features``, lines of student, assignment and the ranks, and returns its path.
     """
-    output = OutputFolder(spark, output_dir, cohort)
-    output.write_tsv(RANKS, CourseData(spark, data_dir, cohort).rank_features())
-    return output.path_of(RANKS)
+    return _write_ranks(CourseData(spark, data_dir, cohort, rules), output_dir)
 
 
 def write_profiles(
@@ -67,7 +70,8 @@ def write_profiles(
 
     Writes ``profiles``, lines of student, class and the means, and returns its path.
     """
-    data, output = CourseData(spark, data_dir, cohort), OutputFolder(spark, output_dir, cohort)
+    data = CourseData(spark, data_dir, cohort)
+    output = OutputFolder(spark, output_dir, cohort, data.classes)
     ranks = read_ranks(spark, rank_dir, cohort)
     output.write_tsv(PROFILES, profiles.mean_profiles(ranks, data.classes(), data.homework()))
     return output.path_of(PROFILES)
@@ -79,23 +83,20 @@ def exam_scores(
     output_dir: str | None = None,
     cohort: int | None = None,
     summary_dir: str | None = None,
+    rules: GradingRules = STANDING_RULES,
 ) -> DataFrame:
     """Total the weighted best grades in each class's real exams, and rank the whole cohort.
 
     Best grades come from the grader's log, or from the older summaries in ``summary_dir``.
     Writes ``exam_scores``: rank, student, class and score, in rank order.
     """
-    data = CourseData(spark, data_dir, cohort)
+    data = CourseData(spark, data_dir, cohort, rules)
     if summary_dir is None:
-        best_grades = attempts.best_grades(data.submissions())
-    else:
-        summaries = results.read_result_lines(spark, summary_dir, cohort)
-        best_grades = results.parse_grade_summaries(summaries).accepted
-    totals = exams.total_scores(exams.graded_questions(data.exam_questions(), best_grades))
-    scores = materialize(exams.rank_scores(totals))
-    fields = ["exam_rank", "student_id", "class_id", "exam_score"]
-    OutputFolder(spark, output_dir, cohort).write_tsv(LABELS, scores, fields, order=["exam_rank"])
-    return scores
+        return _write_scores(data, data.graded_questions(), output_dir)
+    summaries = results.read_result_lines(spark, summary_dir, cohort)
+    best_grades = results.parse_grade_summaries(summaries).accepted
+    graded = exams.graded_questions(data.exam_questions(), best_grades)
+    return _write_scores(data, graded, output_dir)
 
 
 def write_training_set(
@@ -108,16 +109,17 @@ def write_training_set(
     """Combine stored profiles and exam scores into the table from which a model is fitted.
 
     Writes ``training_set``: student, class, features, rank and score, worst rank first. The
-    number of features is logged and written to ``n_features.txt``.
+    number of features is logged and written to ``n_features/<cohort>.txt``.
     """
-    output = OutputFolder(spark, output_dir, cohort)
     stored_profiles = read_profiles(spark, profile_dir, cohort)
+    output = OutputFolder(spark, output_dir, cohort, lambda: stored_profiles)
     labels = results.parse_exam_labels(results.read_result_lines(spark, label_dir, cohort))
     labelled = materialize(exams.label_profiles(stored_profiles, labels.accepted))
-    output.write_tsv(TRAINING_SET, labelled, order=[F.desc("exam_rank")])
+    years = output.write_tsv(TRAINING_SET, labelled, order=[F.desc("exam_rank")])
     n_features = len(feature_columns(stored_profiles))
     logger.info("The training set has %d features", n_features)
-    files.write_text(spark, output.path_of("n_features.txt"), f"{n_features}\n")
+    for year in years:
+        files.write_text(spark, output.path_of(f"n_features/{year}.txt"), f"{n_features}\n")
     return labelled
 
 
@@ -144,26 +146,41 @@ def write_class_rankings(
 
 
 def submission_rank_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohort: int | None = None,
+    rules: GradingRules = STANDING_RULES,
 ) -> DataFrame:
     """Build the seven ranks of every student and programming assignment from the raw records."""
-    return read_ranks(spark, write_rank_features(spark, data_dir, output_dir, cohort), cohort)
+    rank_dir = write_rank_features(spark, data_dir, output_dir, cohort, rules)
+    return read_ranks(spark, rank_dir, cohort)
 
 
 def student_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohort: int | None = None,
+    rules: GradingRules = STANDING_RULES,
 ) -> DataFrame:
     """Build every student's homework profile, from the raw records on."""
-    return read_profiles(spark, _write_up_to_profiles(spark, data_dir, output_dir, cohort), cohort)
+    data = CourseData(spark, data_dir, cohort, rules)
+    return read_profiles(spark, _write_up_to_profiles(data, output_dir), cohort)
 
 
 def training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohort: int | None = None,
+    rules: GradingRules = STANDING_RULES,
 ) -> DataFrame:
     """Build the table of profiles with their exam results, from the raw records on."""
-    output = OutputFolder(spark, output_dir, cohort)
-    profile_dir = _write_up_to_profiles(spark, data_dir, output.path, cohort)
-    exam_scores(spark, data_dir, output.path, cohort)
+    data = CourseData(spark, data_dir, cohort, rules).parsed_once()
+    output = data.output_folder(output_dir)
+    profile_dir = _write_up_to_profiles(data, output.path)
+    _write_scores(data, data.graded_questions(), output.path)
     return write_training_set(spark, profile_dir, output.path_of(LABELS), output.path, cohort)
 
 
@@ -174,10 +191,11 @@ def predict_class_ranking(
     cohort: int | None = None,
     weights: Sequence[float] = EXAM_WEIGHTS,
     exclude_ids: Sequence[str] = STAFF_IDS,
+    rules: GradingRules = STANDING_RULES,
 ) -> DataFrame:
     """Publish each class's predicted exam order, from the raw records on."""
-    profile_dir = _write_up_to_profiles(spark, data_dir, output_dir, cohort)
-    class_dir = CourseData(spark, data_dir, cohort).locate("class_files")
+    data = CourseData(spark, data_dir, cohort, rules)
+    profile_dir, class_dir = _write_up_to_profiles(data, output_dir), data.locate("class_files")
     return write_class_rankings(
         spark, profile_dir, class_dir, output_dir, cohort, weights, exclude_ids
     )
@@ -206,8 +224,19 @@ def publish_class_lists(output: OutputFolder, ranking: DataFrame) -> DataFrame:
     return ranking
 
 
-def _write_up_to_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None, cohort: int | None
-) -> str:
-    rank_dir = write_rank_features(spark, data_dir, output_dir, cohort)
-    return write_profiles(spark, data_dir, rank_dir, output_dir, cohort)
+def _write_ranks(data: CourseData, output_dir: str | None) -> str:
+    output = data.output_folder(output_dir)
+    output.write_tsv(RANKS, data.rank_features())
+    return output.path_of(RANKS)
+
+
+def _write_scores(data: CourseData, graded: DataFrame, output_dir: str | None) -> DataFrame:
+    scores = materialize(exams.rank_scores(exams.total_scores(graded)))
+    fields = ["exam_rank", "student_id", "class_id", "exam_score"]
+    data.output_folder(output_dir).write_tsv(LABELS, scores, fields, order=["exam_rank"])
+    return scores
+
+
+def _write_up_to_profiles(data: CourseData, output_dir: str | None) -> str:
+    rank_dir = _write_ranks(data, output_dir)
+    return write_profiles(data.spark, data.path, rank_dir, output_dir, data.cohort)

@@ -1,10 +1,10 @@
-"""Jobs on which images the clients of a web site fetch together."""
+"""Jobs on which images the clients of a site fetch together, and in what order they browse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.functions.times import utc_day
-from trailsift.operators import communities, covisits, itemsets, sessions
+from trailsift.operators import communities, covisits, itemsets, navigation, sessions
 from trailsift.operators.cooccurrence import collect_baskets
 from trailsift.operators.covisits import ANCHOR
 from trailsift.plans.inputs import SiteData
@@ -54,10 +54,18 @@ def covisit_confidence_by_session(
     That keeps the month of a gateway or of a regular visitor from counting as a single basket.
     """
     requests = SiteData(spark, data_dir).requests_with("request_time", "image")
-    hits = sessions.session_images(requests, gap)
+    hits = sessions.session_values(requests, "image", gap)
     return covisits.anchor_confidence(hits, anchor, basket=["client", "session"])
 
 
+def next_page_transitions(
+    spark: SparkSession, data_dir: str, gap: int = sessions.SESSION_GAP
+) -> DataFrame:
+    """Find where visitors go next from every page; an empty ``next_page`` means that they leave."""
+    requests = SiteData(spark, data_dir).requests_with("request_time", "url")
+    return navigation.page_transitions(requests, gap)
+
+
 def image_baskets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, anchor: str = ANCHOR
 ) -> DataFrame:

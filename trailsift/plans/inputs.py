@@ -1,12 +1,20 @@
 """The typed inputs and intermediate results that several jobs start from."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailsift.operators import attempts, exams, profiles, similarity, urls
 from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.sets import SetFamily
+from trailsift.operators.skew import join_skewed
+from trailsift.rules import STANDING_RULES, GradingRules
 from trailsift.sources import results, scans, weblog
+from trailsift.sources.course import parse_exams
 from trailsift.sources.folder import DataFolder
+from trailsift.storage.outputs import OutputFolder
+from trailsift.storage.scratch import materialize
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -56,8 +64,20 @@ class SiteData(DataFolder):
         return similarity.user_sets(self.visits())
 
 
+@dataclass(frozen=True)
 class CourseData(DataFolder):
-    """The course records in a data folder."""
+    """The course records in a data folder, and the rules by which they are judged."""
+
+    rules: GradingRules = STANDING_RULES
+
+    def parsed_once(self) -> "CourseData":
+        """The same records with log and assignments stored, for jobs that use them repeatedly."""
+        stored = attempts.store_attempts(self.submissions()), materialize(self.assignments())
+        return _StoredCourseData(self.spark, self.path, self.cohort, self.rules, *stored)
+
+    def output_folder(self, path: str | None) -> OutputFolder:
+        """A folder in which writing replaces just the cohorts that these records have."""
+        return OutputFolder(self.spark, path, self.cohort, lambda: self.raw("assignment_files"))
 
     def submissions(self) -> DataFrame:
         """The typed lines of the grader's log."""
@@ -71,15 +91,24 @@ class CourseData(DataFolder):
         """The homework lists."""
         return self.typed("homework_files")
 
+    def exams(self) -> DataFrame:
+        """The exams, with the mock ones marked."""
+        return parse_exams(self.raw("exam_files"), self.rules.mock_markers).accepted
+
     def assignments(self) -> DataFrame:
         """The assignments with their exercise type and due times."""
         return attempts.with_exercise_type(
             self.typed("assignment_files"), self.typed("exercise_files")
         )
 
+    def programming_attempts(self) -> DataFrame:
+        """The stored submissions to programming assignments."""
+        return attempts.store_attempts(attempts.of_type(self.submissions(), self.assignments()))
+
     def rank_features(self) -> DataFrame:
         """Seven ranks per student and programming assignment."""
-        return attempts.rank_features(self.submissions(), self.assignments())
+        stored = self.programming_attempts()
+        return attempts.rank_features(stored, self.rules.pass_grade, self.rules.suspect_grades)
 
     def profiles(self) -> DataFrame:
         """The mean ranks per student and class."""
@@ -87,12 +116,14 @@ class CourseData(DataFolder):
 
     def exam_questions(self) -> DataFrame:
         """Every question of a real exam that each student was set."""
-        return exams.exam_questions(self.classes(), self.typed("exam_files"), self.assignments())
+        weights = self.rules.type_weights, self.rules.other_weight
+        return exams.exam_questions(self.classes(), self.exams(), self.assignments(), *weights)
 
     def graded_questions(self) -> DataFrame:
         """The exam questions that were answered, with their points."""
-        best_grades = attempts.best_grades(self.submissions())
-        return exams.graded_questions(self.exam_questions(), best_grades)
+        examined = self.exams().select("cohort", F.explode("assignment_ids").alias("assignment_id"))
+        answers = join_skewed(self.submissions(), examined, attempts.ASSIGNMENT, "semi")
+        return exams.graded_questions(self.exam_questions(), attempts.best_grades(answers))
 
     def exam_scores(self) -> DataFrame:
         """The exam score and rank per student and class."""
@@ -103,3 +134,18 @@ class CourseData(DataFolder):
         totals = exams.total_scores(self.graded_questions()).where(exams.has_sound_score())
         scores = totals.withColumn("exam_score", totals["exam_score"].cast("double"))
         return self.profiles().join(scores, profiles.ENROLMENT)
+
+
+@dataclass(frozen=True)
+class _StoredCourseData(CourseData):
+    stored_attempts: DataFrame | None = None
+    stored_assignments: DataFrame | None = None
+
+    def submissions(self) -> DataFrame:
+        return self.stored_attempts
+
+    def assignments(self) -> DataFrame:
+        return self.stored_assignments
+
+    def programming_attempts(self) -> DataFrame:
+        return attempts.of_type(self.stored_attempts, self.stored_assignments)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.frames import empty_frame
-from trailsift.models import anchor_visits, kmeans, linear, risk
+from trailsift.models import ability, anchor_visits, kmeans, linear, risk
 from trailsift.models.anchor_visits import AnchorModel
 from trailsift.models.logistic import LogisticModel
-from trailsift.models.recommender import TasteModel, holdout_accuracy
-from trailsift.operators import prediction
-from trailsift.operators.attempts import RANK_FEATURES
+from trailsift.models.recommender import SWEEPS, TasteModel, holdout_accuracy
+from trailsift.operators import attempts, prediction
+from trailsift.operators.attempts import ASSIGNMENT, FULL_MARKS, NO_MARKS, RANK_FEATURES
 from trailsift.operators.covisits import ANCHOR
 from trailsift.operators.profiles import ENROLMENT
+from trailsift.operators.skew import join_skewed
 from trailsift.plans.course import STAFF_IDS, publish_class_lists
 from trailsift.plans.inputs import CourseData, SiteData
 from trailsift.storage.outputs import OutputFolder
@@ -31,13 +32,13 @@ def fit_exam_weights(
     """Fit the linear weights that turn a homework profile into a predicted exam score.
 
     Writes ``exam_weights.txt``, which the class-ranking job takes as its ``weights_file``.
-    Without training rows nothing is written or returned.
+    Without training rows no weights are returned, and the file is left empty.
     """
     rows = materialize(CourseData(spark, data_dir, training_cohort).sound_training_rows())
     weights = linear.fit_weights(rows, RANK_FEATURES, "exam_score")
+    linear.save_weights(spark, OutputFolder(spark, output_dir).path_of(WEIGHTS_FILE), weights or ())
     if weights is None:
         return empty_frame(spark, _FIT_REPORT)
-    linear.save_weights(spark, OutputFolder(spark, output_dir).path_of(WEIGHTS_FILE), weights)
     return linear.fit_report(rows, RANK_FEATURES, "exam_score", weights)
 
 
@@ -89,6 +90,23 @@ def at_risk_students(
     return labelled.select(*ENROLMENT, "at_risk", chance.alias("risk"))
 
 
+def fit_student_ability(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: int | None = None
+) -> DataFrame:
+    """Put students who were set different exercises on one scale of ability.
+
+    Their ability and the exercises' ease are fitted to the first grades from 1 to 99 on programming
+    assignments. Writes the table ``ability_effects``.
+    """
+    data = CourseData(spark, data_dir, cohort)
+    assignments = materialize(data.assignments())
+    histories = attempts.outline_histories(attempts.of_type(data.submissions(), assignments))
+    telling = histories.where(F.col("first_grade").between(NO_MARKS + 1, FULL_MARKS - 1))
+    grades = join_skewed(telling, assignments, ASSIGNMENT).withColumnRenamed("first_grade", "grade")
+    effects = ability.fit_effects(grades)
+    return data.output_folder(output_dir).write_table("ability_effects", effects)
+
+
 def cluster_student_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
 ) -> DataFrame:
@@ -120,18 +138,24 @@ def anchor_visit_model(
 
 
 def learned_url_recommender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 10,
+    sweeps: int = SWEEPS,
 ) -> DataFrame:
     """Learn taste vectors from visits, and recommend ``k`` unseen URLs to every user.
 
-    Writes the vectors to ``taste_model``.
+    The vectors are refitted in turn ``sweeps`` times, and written to ``taste_model``.
     """
     users = SiteData(spark, data_dir).users()
     path = OutputFolder(spark, output_dir).path_of("taste_model")
-    TasteModel.fit(users).save(path)
+    TasteModel.fit(users, sweeps=sweeps).save(path)
     return TasteModel.load(spark, path).recommend(users, k)
 
 
-def recommender_holdout_accuracy(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommender_holdout_accuracy(
+    spark: SparkSession, data_dir: str, k: int = 10, sweeps: int = SWEEPS
+) -> DataFrame:
     """Measure on hidden visits whether taste vectors recommend better than plain popularity."""
-    return holdout_accuracy(SiteData(spark, data_dir).visits(), k)
+    return holdout_accuracy(SiteData(spark, data_dir).visits(), k, sweeps=sweeps)
