@@ -26,6 +26,7 @@ from trailsift.frames import union_all, with_computed
 from trailsift.llm.batches import per_text
 from trailsift.llm.corpus import field, packed, text_of, unpacked
 from trailsift.llm.segments import SEGMENTS_SCHEMA, Lexicon, lexicon_words
+from trailsift.operators.ordering import top_per_group
 from trailsift.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -85,8 +86,9 @@ class ToxicityModel:
         among them count once. The lexicon keeps the ``max_words`` most telling words. The prior
         gives every word ``prior_count`` documents, shared between the classes by their sizes.
 
-        An ID with both labels is toxic. Without examples of both classes, no word is telling and
-        every text gets the smoothed share of toxic examples, or 0.5 if there are none at all.
+        An ID with both labels is toxic, and one with several texts counts with the first in sort
+        order. Without examples of both classes, no word is telling and every text gets the smoothed
+        share of toxic examples, or 0.5 if there are none at all.
         """
         known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         chosen = (
@@ -97,7 +99,8 @@ class ToxicityModel:
         )
         texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         with scratch_scope(docs.sparkSession):
-            sample = _without_near_copies(materialize(texts.join(F.broadcast(chosen), "id")))
+            labelled = top_per_group(texts.join(F.broadcast(chosen), "id"), ["id"], ["text"], 1)
+            sample = _without_near_copies(materialize(labelled))
             sample = sample.withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
             *partial_lexicons, lexicon = _fit_lexicons(sample, max_words, prior_count)
             unseen = materialize(
