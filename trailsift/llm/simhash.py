@@ -103,8 +103,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
         prints.select("fingerprint")
-        .repartition(tasks, "fingerprint")
         .distinct()
+        .repartition(tasks)
         .withColumn("flips", F.explode(_ball((max_distance + 1) // 2)))
         .selectExpr("fingerprint ^ flips AS variant", "flips")
     )
