@@ -49,7 +49,7 @@ def model(spark) -> ToxicityModel:
     for i in range(400, 600):
         texts.append((i, " ".join([*INSULTS, *COPIED_WORDS, f"copy{i}"])))
         labels.append((i, 1))
-    texts += [(600, None), (601, ""), (None, "w1"), texts[1], (602, "w2")]
+    texts += [(600, None), (601, ""), (None, "w1"), *[texts[400]] * 9, (602, "w2")]
     labels += [(600, 0), (601, 0), (None, 1), (602, None), (602, 7), (999, 1), labels[1]]
     docs = with_clashing_columns(documents(spark, texts), "toxic", "fold")
     return ToxicityModel.fit(docs, frame(spark, labels, LABELS))

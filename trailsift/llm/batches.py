@@ -42,6 +42,7 @@ def per_text(schema: str, compute: Callable[..., Columns], text: Column, *others
             for chunk in _slices(batch.field(0), CHUNK_BYTES):
                 columns = compute(*batch[chunk].flatten())
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
+        _release_memory()
 
     return in_chunks(F.struct(text, *others))
 
@@ -63,6 +64,7 @@ def per_chunk(
         for number, chunk in enumerate(_chunks(batches, chunk_bytes)):
             for columns in compute(number, chunk):
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(in_chunks, fields)
 
@@ -102,6 +104,11 @@ def split_words(texts: pa.Array) -> Words:
     )
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise hold on to its peak while it is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Runs of the texts that begin within the same stretch of ``size`` bytes."""
     stretches = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // size

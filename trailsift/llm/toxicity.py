@@ -26,7 +26,7 @@ from trailsift.frames import union_all, with_computed
 from trailsift.llm.batches import per_text
 from trailsift.llm.corpus import field, packed, text_of, unpacked
 from trailsift.llm.segments import SEGMENTS_SCHEMA, Lexicon, lexicon_words
-from trailsift.operators.ordering import top_per_group
+from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -82,13 +82,13 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents whose ID has a label of 0 or 1; only texts enter the model.
 
-        At most ``max_training_docs`` of them are used, chosen by a hash of the ID, and near copies
+        At most ``max_training_docs`` IDs are used, chosen by their hash, and exact or near copies
         among them count once. The lexicon keeps the ``max_words`` most telling words. The prior
         gives every word ``prior_count`` documents, shared between the classes by their sizes.
 
-        An ID with both labels is toxic, and one with several texts counts with the first in sort
-        order. Without examples of both classes, no word is telling and every text gets the smoothed
-        share of toxic examples, or 0.5 if there are none at all.
+        An ID with both labels is toxic, and its label holds for all texts with that ID. Without
+        examples of both classes, no word is telling and every text gets the smoothed share of toxic
+        examples, or 0.5 if there are none at all.
         """
         known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         chosen = (
@@ -99,8 +99,7 @@ class ToxicityModel:
         )
         texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         with scratch_scope(docs.sparkSession):
-            labelled = top_per_group(texts.join(F.broadcast(chosen), "id"), ["id"], ["text"], 1)
-            sample = _without_near_copies(materialize(labelled))
+            sample = _without_near_copies(texts.join(F.broadcast(chosen), "id"))
             sample = sample.withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
             *partial_lexicons, lexicon = _fit_lexicons(sample, max_words, prior_count)
             unseen = materialize(
@@ -140,20 +139,22 @@ def _scan(lexicon: Lexicon, text: Column) -> Column:
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """Keep the first of similar texts, or a much copied toxic one would taint all its words."""
+    place = F.struct("id", F.monotonically_increasing_id().alias("row_no"))
+    sample = materialize(sample.withColumn("place", place))
     worded = with_computed(sample, words=F.split("text", r"\s+"))
     shingles = F.transform(
         "words", lambda _, i: F.xxhash64(F.slice("words", i + 1, _SHINGLE_WORDS))
     )
     sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_HASHES)
-    is_old = F.col("id") > F.min("id").over(Window.partitionBy("hash"))
+    is_old = F.col("place") > F.min("place").over(Window.partitionBy("hash"))
     copies = (
-        worded.select("id", F.explode(sketch).alias("hash"))
-        .select("id", is_old.alias("is_old"))
-        .groupBy("id")
+        worded.select("place", F.explode(sketch).alias("hash"))
+        .select("place", is_old.alias("is_old"))
+        .groupBy("place")
         .agg(F.avg(F.col("is_old").cast("int")).alias("share"))
         .where(F.col("share") >= _SHARED_HASHES / _SKETCH_HASHES)
     )
-    return sample.join(F.broadcast(materialize(copies.select("id"))), "id", "anti")
+    return join_skewed(sample, materialize(copies.select("place")), ["place"], "anti")
 
 
 def _fit_lexicons(sample: DataFrame, max_words: int, prior_count: float) -> list[Lexicon]:
