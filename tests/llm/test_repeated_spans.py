@@ -41,7 +41,7 @@ def test_removal_equals_brute_force(spark, rule):
 
 def test_odd_rows_and_line_breaks(spark):
     chance = random.Random(6)
-    passage, other = prose(chance, 60) + ".", prose(chance, 60) + "."
+    passage, other, quote = prose(chance, 60) + ".", prose(chance, 60) + ".", prose(chance, 60)
     long_text = " ".join(f"Sentence number {i}." for i in range(30_000))
     cases = [
         (1, f"\n First.\n{passage}\n", f"\n First.\n{passage}\n"),
@@ -53,6 +53,8 @@ def test_odd_rows_and_line_breaks(spark):
         (6, " \n", " \n"),
         (7, f"{long_text} {passage}", long_text),
         (8, long_text, ""),
+        (9, f"As she said, {quote}, and left.", f"As she said, {quote}, and left."),
+        (10, f"We read, {quote}, in the news.", "We read, in the news."),
         (None, f"{passage} {other}", other),
         (None, "Alone.", "Alone."),
     ]

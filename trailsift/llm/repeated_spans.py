@@ -28,7 +28,9 @@ from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*+\s+|[。！？\n][。！？\s]*""")
-_CHUNK_BYTES = 16 << 20
+_CLAUSE_END = re.compile(r"[,;:]\s+")
+_LONG_SENTENCE_CHARS = 150
+_CHUNK_BYTES = 8 << 20
 # Any odd number with well-mixed bits; this one is 2^64 divided by the golden ratio.
 _MIXER = 0x9E3779B97F4A7C15
 
@@ -43,7 +45,7 @@ class SpanRule:
 
     sentences: int = 3
     min_chars: int = 100
-    long_chars: int = 200
+    long_chars: int = 120
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or self.long_chars < 1:
@@ -75,7 +77,8 @@ def drop_repeated_spans(
 
     Earlier means in a document with a smaller ID, or further up in the same one; a null ID counts
     as the largest. Rows with the same ID and text are one document and fare alike. Sentences end at
-    closing punctuation or a line feed, and are compared regardless of case and spacing.
+    closing punctuation or a line feed, and are compared regardless of case and spacing. The clauses
+    of a sentence of over 150 characters count as sentences, or it could hide a whole passage.
 
     Adds ``n_removed_sentences``, ``n_removed_chars`` and ``removed``, the ranges of characters that
     were cut from the original text. A document that only repeats others stays, empty.
@@ -102,7 +105,11 @@ def sentence_bounds(text: str) -> list[int]:
     """Where each sentence begins, and where the last one ends. Each owns the space after it."""
     bounds = [len(text) - len(text.lstrip())]
     bounds += (end.end() for end in _SENTENCE_END.finditer(text, bounds[0]))
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    if bounds[-1] < len(text):
+        bounds.append(len(text))
+    long_ones = [(a, b) for a, b in pairwise(bounds) if b - a > _LONG_SENTENCE_CHARS]
+    clauses = (end.end() for a, b in long_ones for end in _CLAUSE_END.finditer(text, a, b))
+    return sorted({*bounds, *clauses})
 
 
 def _repeats(texts: DataFrame, rule: SpanRule) -> DataFrame:
