@@ -22,6 +22,20 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU Lesser General Public License as published by the Free
 # Software Foundation, either version 2.1 of the License, or (at your option) any later version.
 """
+# Made up: a whole licence text in outline, with its title, body and sample notice.
+WHOLE_TEXT = (
+    "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\n"
+    + "This License has many terms. " * 200
+    + "You may combine it with works licensed under version 3 of the GNU General Public License.\n"
+    + GPL
+)
+MPL = """The contents of this file are subject to the Mozilla Public License Version 1.1. See the
+License for details. Portions are Copyright (C) 1999 Example Holder. All Rights Reserved.
+"""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization to use it:
+
+The copyright notices in the Software and this entire statement must be included.
+"""
 
 CASES = {
     None: ([], "none"),
@@ -52,6 +66,14 @@ CASES = {
         ["LGPL-2.1-or-later", "BSD-2-Clause"],
         "weak-copyleft",
     ),
+    BSD.replace("2001 ", ""): (["BSD-2-Clause"], "permissive"),
+    BOOST: (["BSL-1.0"], "permissive"),
+    MPL: (["MPL-1.1"], "weak-copyleft"),
+    "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n" + MPL: (["MPL-1.1"], "weak-copyleft"),
+    "GNU Free Documentation License\nVersion 1.3, 3 November 2008": (["GFDL-1.3-only"], "copyleft"),
+    WHOLE_TEXT: (["LGPL-2.1-only"], "weak-copyleft"),
+    WHOLE_TEXT * 50 + "License: GPLv3": (["LGPL-2.1-only", "GPL-3.0-only"], "copyleft"),
+    "Eclipse Public License - v 2.0\n\n" + "A license. " * 20_000: (["EPL-2.0"], "weak-copyleft"),
     "license " * 50_000: ([], "none"),
 }
 

@@ -44,8 +44,10 @@ EQUIVALENTS = (
 # Words with which a work is put under a licence.
 _GRANT = (
     r"(?<!not |no longer |never |not be )\b(?:"
-    r"(?:licensed|released|distributed|published|available|provided|shared|to you|modify it) under"
-    r"|governed by|covered by|subject to terms of|spdx license identifier|^license)"
+    r"(?:licensed|released|distributed|published|available|provided|shared|to you"
+    r"|modify it|modify this document) under"
+    r"|governed by|covered by|subject to terms of|file are subject to"
+    r"|spdx license identifier|^license)"
 )
 
 
@@ -58,6 +60,8 @@ def _granted(name: str) -> str:
 SENTENCES = (
     ("mit grant", r"permission is hereby granted free of charge to any person obtaining copy"),
     ("mit notice", r"above copyright notice and this permission notice .{0,40}shall be included"),
+    ("boost grant", r"permission is hereby granted free of charge to any person or organization"),
+    ("boost notice", r"copyright notices in software and this entire statement"),
     ("isc grant", r"permission to use copy modify and (?:or )?distribute this software for any"),
     ("isc notice", r"above copyright notice and this permission notice appear in all copies"),
     ("bsd grant", r"redistribution and use in source and binary forms .{0,40}are permitted"),
@@ -76,14 +80,24 @@ SENTENCES = (
     ("bsd $1$2", _granted(r"bsd ([234]) clause|([234]) clause bsd")),
     ("$0", _granted(r"mit(?= license| style| or | and |$)|isc|zlib|cc0|unlicense")),
     ("$0", _granted(r"apache|[al]?gpl|gfdl|[me]pl|bsd")),
+    ("title $1 $2", r"\b([al]?gpl|gfdl|apache) (?:license )?(\d\.\d) (?:[\d.]+ )?[a-z]+ \d{4}\b"),
+    ("title $1 $2", r"^([me]pl) (\d\.\d)$"),
+    ("artistic$1", r"^artistic license( \d\.\d)?$"),
     ("or later", r"\bor (?:at your option )?(?:any )?later\b"),
     ("other grant", r"(?<!not |no longer )(?:licensed under|spdx license identifier)(?!.{0,120}<)"),
     ("as is", r"\b(?:provided|distributed) .{0,80}\bas is\b|without any warranty"),
     ("no liability", r"in no event (?:shall|will) .{0,80}be (?:held )?liable"),
     ("rights reserved", r"all rights reserved"),
-    ("copyright", r"\bcopyright (?:c |copyright )?\d{4}"),
+    ("copyright", r"\bcopyright (?:c\b|copyright\b|\d{4})"),
 )
 
+# The rest of a notice that names its holder after the licence.
+_HOLDER = r"(?: (?:OTHER|AS-IS|COPYRIGHT)){1,8} RIGHTS-RESERVED"
+
+# The body of a whole licence text, up to the sample notice at its end. The other licences that it
+# mentions on the way are not granted. The longest texts have under half as many legal sentences.
+_BODY = r"(?:(?: (?!TITLE)[^ <]++){0,400}? \1(?: OR-LATER)?)?"
+
 # The licences, by the sequences of identifiers that make them. Longer ones come first.
 RULES = (
     ("BSD-4-Clause", r"BSD-GRANT BSD-SOURCE BSD-BINARY BSD-ADVERTISING BSD-ENDORSE"),
@@ -95,7 +109,13 @@ RULES = (
     ("ISC", r"ISC-GRANT ISC-NOTICE|ISC"),
     ("0BSD", r"ISC-GRANT AS-IS"),
     ("Zlib", r"AS-IS NO-LIABILITY ZLIB-GRANT|ZLIB"),
-    ("Apache$1", r"APACHE(-\S+)?"),
+    ("BSL-1.0", r"BOOST-GRANT BOOST-NOTICE"),
+    ("$1-only", rf"TITLE-((?:[AL]?GPL|GFDL)-\S+){_BODY}"),
+    ("$1", rf"TITLE-(MPL-1\S+){_BODY}(?:{_HOLDER})?"),
+    ("$1", rf"TITLE-([ME]PL-\S+){_BODY}"),
+    ("$1", rf"(MPL-1\S+){_HOLDER}"),
+    ("Apache$1", r"(?:TITLE-)?APACHE(-\S+)?"),
+    ("Artistic$1", r"ARTISTIC(-\S+)?"),
     ("$1-or-later", r"((?:[AL]?GPL|GFDL)-\S+) OR-LATER"),
     ("$1-only", r"((?:[AL]?GPL|GFDL)-\S+)"),
     ("$0", r"[AL]?GPL|GFDL|BSD|[ME]PL\S*|CC-BY\S*"),
@@ -114,8 +134,8 @@ CATEGORIES = (
     ("no-derivatives", r"CC-BY-ND"),
     ("unknown", r"LicenseRef-Unknown"),
     ("copyleft", r"A?GPL|GFDL|CC-BY-SA"),
-    ("weak-copyleft", r"LGPL|[ME]PL"),
-    ("permissive", r"MIT|0?BSD|ISC|Zlib|Apache|CC-BY"),
+    ("weak-copyleft", r"LGPL|[ME]PL|Artistic"),
+    ("permissive", r"MIT|0?BSD|BSL|ISC|Zlib|Apache|CC-BY"),
     ("public-domain", r"CC0|Unlicense|LicenseRef-Public-Domain"),
     ("unknown", r"."),
 )

@@ -34,7 +34,8 @@ def scan_licenses(
 
     Licences have SPDX names where there are any, and are listed once each, in the order of the
     text. Terms that match no rule are ``LicenseRef-Unknown``. The category is the most restrictive
-    of those found, or ``none``. Each row is judged alone, so repeated rows fare alike.
+    of those found, or ``none``. Each row is judged alone, so repeated rows fare alike. A whole
+    licence text counts as the licence of its title alone, whatever others it mentions.
 
     ``sentences`` and ``rules`` have the form of those in :mod:`trailsift.llm.license_rules`.
     """
