@@ -32,6 +32,15 @@ def test_a_line_is_judged_by_its_share_of_its_own_sites_pages(spark, limits):
     assert (found[1]["n_lines"], found[1]["n_dropped"]) == (5, 2)
 
 
+def test_a_much_copied_text_stays_whole_if_copies_count_once(spark):
+    texts = ["Menu\ncopied\nstory"] * 30 + ["Menu\none", "two\nMenu", None, ""]
+    pages = [("a", text) for text in texts]
+    rest = ["one", "two", "", ""]
+    assert [row["text"] for row in cleaned(spark, pages)] == [""] * 30 + rest
+    found = cleaned(spark, pages, count_copies=False)
+    assert [row["text"] for row in found] == ["copied\nstory"] * 30 + rest
+
+
 def test_very_long_pages_with_much_boilerplate(spark):
     pages = [("a", "\n".join(f"line {i}\n{page} {i}" for i in range(20_000))) for page in range(3)]
     for page, row in enumerate(cleaned(spark, pages)):

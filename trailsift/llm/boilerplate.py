@@ -24,6 +24,7 @@ def boilerplate_lines(
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """``host``, ``line_hash``, ``n_pages`` and ``ratio`` of every boilerplate line.
 
@@ -31,17 +32,23 @@ def boilerplate_lines(
     ``min_pages`` of them, which keeps small hosts from losing everything. Lines end at line feeds
     and are compared without the white space around them; blank lines are never boilerplate.
     Every row is a page, repeated and empty ones too. Pages without a host count as one site.
+
+    Without ``count_copies``, a host's pages with the same lines are one page. A much copied text is
+    then no boilerplate, and is left whole for a later step that keeps one of the copies.
     """
     sited = pages.select(_site(F.col(host_col)).alias("host"), text_of(text_col).alias("text"))
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    hashed = sited.select("host", hashes.alias("hashes"))
+    if not count_copies:
+        hashed = materialize(hashed.distinct())
     counts = (
-        sited.select("host", F.explode(hashes).alias("line_hash"))
+        hashed.select("host", F.explode_outer("hashes").alias("line_hash"))
         .where(F.col("line_hash") != _line_hash(F.lit("")))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    totals = sited.groupBy("host").agg(F.count("*").alias("host_pages"))
+    totals = hashed.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
         join_skewed(counts, totals, ["host"])
         .selectExpr("host", "line_hash", "n_pages", "n_pages / host_pages AS ratio")
@@ -55,12 +62,13 @@ def drop_boilerplate(
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Take the :func:`boilerplate_lines` out of every text; add ``n_lines`` and ``n_dropped``.
 
     The other lines stay exactly as they are. A page of nothing but boilerplate stays, empty.
     """
-    found = boilerplate_lines(pages, host_col, text_col, max_ratio, min_pages)
+    found = boilerplate_lines(pages, host_col, text_col, max_ratio, min_pages, count_copies)
     by_host = found.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("unwanted"))
     # Stored, so that Spark knows its size and leaves the texts where they are if it is small.
     rows = join_skewed(
