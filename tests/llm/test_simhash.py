@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.building import frame
-from tests.comparing import records, rows
+from tests.comparing import final_plan, records, rows
 from tests.llm.texts import assert_columns_intact, documents, prose, with_clashing_columns, words
 from trailsift.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
@@ -73,5 +73,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     )
 
 
+def test_the_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")]))
+    assert "hashpartitioning" not in final_plan(kept)
+    assert rows(kept, "doc_id") == [(1,), (3,)]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trailsift.frames import with_computed
 from trailsift.llm.corpus import ascii_lower, document_key, packed, text_of, unpacked
 from trailsift.operators.components import component_roots
+from trailsift.operators.ordering import top_per_group
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
@@ -54,15 +55,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`: one with the smallest ID."""
     groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
-    surplus = materialize(groups.where("key != first_key").select("key"))
+    judged = groups.withColumn("is_first", F.expr("key = first_key"))
+    surplus = materialize(judged.where("NOT is_first OR n_rows > 1").select("key", "is_first"))
     rows = packed(docs, key=document_key(F.col(id_col), F.col(text_col)))
-    repeats = Window.partitionBy("key").orderBy("key")
-    kept = join_skewed(rows, surplus, ["key"], "anti")
-    return unpacked(kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1"))
+    kept = join_skewed(rows, surplus.select("key"), ["key"], "anti")
+    # Nothing tells repeated rows apart, so they alone must meet for one of them to stay.
+    repeated = surplus.where("is_first").select("key")
+    if not repeated.isEmpty():
+        repeats = join_skewed(rows, repeated, ["key"], "semi")
+        kept = kept.unionByName(top_per_group(repeats, ["key"], ["key"], 1).select(kept.columns))
+    return unpacked(kept)
 
 
 def fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The 64-bit ``fingerprint`` of each ``key``, given one ``text`` per key.
+    """The 64-bit ``fingerprint`` of each ``key``, whose ``n_rows`` must have the same ``text``.
 
     Words are cut at ASCII white space, with A to Z in lower case. A bit is set if it is set in the
     XXH64 of over half the shingles, repeats included. A text with fewer words than a shingle is one
@@ -73,10 +79,11 @@ def fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     words = F.array_remove(F.split(ascii_lower(text_of("text")), r"[ \t-\r]"), "")
     last_start = F.greatest(F.size("words") - shingle_words, F.lit(0))
     shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + i) for i in range(shingle_words)))
+    hashed = F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0)
     hashes = (
         with_computed(texts, words=words)
         .select("key", "words", F.explode(F.sequence(F.lit(0), last_start)).alias("start"))
-        .select("key", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0).alias("hash"))
+        .select("key", "start", hashed.alias("hash"))
     )
     # One sum counts the votes for two bits, one in each of its halves.
     votes = (F.expr(f"sum((hash >>> {bit}) & {1 << 32 | 1}) AS votes_{bit}") for bit in range(32))
@@ -85,8 +92,9 @@ def fingerprints(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
         f" | (bigint((votes_{bit} >>> 32) > half) << {bit + 32})"
         for bit in range(32)
     )
-    tallies = hashes.groupBy("key").agg(F.expr("count(*) DIV 2 AS half"), *votes)
-    return tallies.selectExpr("key", f"{majority} AS fingerprint")
+    counts = map(F.expr, ("count_if(start = 0) AS n_rows", "count(*) DIV 2 AS half"))
+    tallies = hashes.groupBy("key").agg(*counts, *votes)
+    return tallies.selectExpr("key", f"{majority} AS fingerprint", "n_rows")
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -127,7 +135,7 @@ def _ball(radius: int) -> Column:
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """``key``, ``fingerprint`` and the ``first_key`` of its group for every document."""
+    """``key``, ``n_rows``, ``fingerprint`` and the ``first_key`` of its group for every document."""
     key = document_key(F.col(id_col), F.col(text_col))
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     prints = materialize(fingerprints(texts, shingle_words))
