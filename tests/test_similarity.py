@@ -5,6 +5,7 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from trailsift.operators.setjoin import representative_pairs, similar_sets
 from trailsift.operators.sets import SetFamily
 from trailsift.plans import similarity as jobs
 from trailsift.settings import PAIRING_ROWS
+from trailsift.storage.scratch import materialize
 
 
 def made_up_sets() -> dict[str, frozenset[int]]:
@@ -166,6 +168,46 @@ def test_a_crowd_whose_members_each_lack_something_is_not_paired_out(spark, monk
     assert sum(measured) < 4_498_500 / 10
 
 
+@pytest.mark.parametrize("search", ["top list", "neighbours", "clusters"])
+def test_exact_searches_find_such_a_crowd_by_themselves(spark, configure, monkeypatch, search):
+    configure({PAIRING_ROWS.key: 200})
+    draw, measured = random.Random(8), []
+    # Five further users are only partly like the crowd.
+    held = np.ones((605, 200), int)
+    for user, own in enumerate(held):
+        own[draw.sample(range(200), 3 if user < 600 else 18 * (user - 599))] = 0
+    common, names = held @ held.T, [f"{user:03d}" for user in range(605)]
+    scores = common / (held.sum(axis=1) + held.sum(axis=1)[:, None] - common)
+    listed = zip(names, (np.flatnonzero(own).tolist() for own in held))
+    visits = frame(spark, listed, "client string, urls array<bigint>")
+    users = similarity.user_sets(visits.selectExpr("client", "explode(urls) AS url_id"))
+
+    def counting(family, pairs, keep=None, measure=SetFamily.measure):
+        pairs = materialize(pairs)
+        measured.append(pairs.count())
+        return measure(family, pairs, keep)
+
+    monkeypatch.setattr(SetFamily, "measure", counting)
+    if search == "top list":
+        overlaps = {(names[a], names[b]): scores[a, b] for a, b in combinations(range(605), 2)}
+        found = similarity.exact_top_user_pairs(users, 200).drop("position")
+        wanted = top_list(overlaps, 200)
+    elif search == "neighbours":
+        np.fill_diagonal(scores, 0)
+        found = similarity.nearest_neighbours(users)
+        wanted = [
+            (names[a], names[b], float(scores[a, b]), place)
+            for a, best in enumerate(np.argsort(-scores, kind="stable")[:, :5])
+            for place, b in enumerate(best, start=1)
+        ]
+    else:
+        reached = np.linalg.matrix_power(1.0 * (scores >= 0.8), 8) > 0
+        found = similarity.user_clusters(users)
+        wanted = [(name, names[own.argmax()], int(own.sum())) for name, own in zip(names, reached)]
+    assert_same_rows(rows(found), wanted)
+    assert sum(measured) < 605 * 604 / 2 / 10
+
+
 def test_the_pairs_of_two_crowds_are_spread_over_the_tasks(spark, configure):
     configure({PAIRING_ROWS.key: 250})
     visits = spark.range(4_000).selectExpr(

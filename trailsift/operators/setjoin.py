@@ -11,13 +11,15 @@ similar to a third set as any other that first meets it at this item. A search t
 every pair therefore lets a few *envoys* stand for all of them, and remains exact.
 
 In a crowd whose members each lack a different part of the core, no item is rare and no two rests
-are equal. Within a given group, sets are therefore joined on their *differences* from the items
+are equal. Within such a group, sets are therefore joined on their *differences* from the items
 that most of the group has: what they have besides, and what they lack. Sets that share no
-difference meet at a last, imagined one, where all with equal counts are interchangeable.
+difference meet at a last, imagined one, where all with equal counts are interchangeable. The groups
+are given, or found among the sets that crowd at the same items.
 
 See Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,38 @@ _THRESHOLDS = (90, 70, 50, 30, 10, 0)
 _SETS_PER_PAIR_FOR_STRICT = 20
 
 
+@dataclass(frozen=True)
+class _Crowds:
+    """Groups of sets that crowd at the same items. How good they are affects only the speed.
+
+    ``groups`` has ``set_id`` and ``group``. Each crowded item belongs to a group as well, and
+    ``insiders`` has the ``item`` and ``set_id`` of the prefixes where both belong to the same.
+    """
+
+    groups: DataFrame
+    insiders: DataFrame
+
+    @classmethod
+    def find(cls, prefixes: DataFrame, crowded: HotGroups) -> "_Crowds":
+        """Name each set after its rarest crowded item; then items, and sets again, take a vote."""
+        _, hot = crowded.split(prefixes.select("set_id", "item", "reach"))
+        winner = F.mode("group", deterministic=True).alias("group")
+        named = hot.groupBy("set_id").agg(F.max_by("item", "reach").alias("group"))
+        by_item = materialize(join_skewed(hot, named, ["set_id"]).groupBy("item").agg(winner))
+        votes = join_skewed(hot, by_item, ["item"])
+        groups = materialize(votes.groupBy("set_id").agg(winner))
+        insiders = join_skewed(votes, groups, ["group", "set_id"], "semi")
+        return cls(groups, materialize(insiders.select("item", "set_id")))
+
+    def inside(self, prefixes: DataFrame) -> DataFrame:
+        """The prefixes that need not meet each other, because their sets meet in their group."""
+        return join_skewed(prefixes, self.insiders, self.insiders.columns, "semi")
+
+    def outside(self, prefixes: DataFrame) -> DataFrame:
+        """All other prefixes."""
+        return join_skewed(prefixes, self.insiders, self.insiders.columns, "anti")
+
+
 def similar_sets(
     family: SetFamily, threshold: Fraction, involving: DataFrame | None = None
 ) -> DataFrame:
@@ -45,16 +79,30 @@ def similar_sets(
     """
     prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)).drop("rest"))
     probes = None if involving is None else join_skewed(prefixes, involving, ["set_id"], "semi")
-    return _join(family, prefixes, _crowded(prefixes), threshold, probes)
+    return _similar(family, _meetings(prefixes, _crowded(prefixes), threshold, probes), threshold)
 
 
 def representative_pairs(family: SetFamily, threshold: Fraction, envoys: int) -> DataFrame:
     """Enough of :func:`similar_sets` to connect the same sets, and to hold each set's best
     ``envoys - 1`` partners if ties go to the set with the smaller owner."""
-    prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)))
-    crowded = _crowded(prefixes)
-    probes = _thinned(family, prefixes, crowded, envoys, largest_owners=False) if crowded else None
-    return _join(family, prefixes, crowded, threshold, probes)
+
+    def candidates(reaches: DataFrame, are_grouped: bool) -> DataFrame:
+        prefixes = materialize(reaches.where(_in_prefix(threshold)))
+        if not (crowded := _crowded(prefixes)):
+            return _meetings(prefixes, None, threshold)
+        probes = _thinned(family, prefixes, crowded, envoys, largest_owners=False)
+        if are_grouped or not (still_crowded := _crowded(probes)):
+            return _meetings(prefixes, crowded, threshold, probes)
+        crowds = _Crowds.find(prefixes, still_crowded)
+        hosts = materialize(crowds.inside(probes))
+        guests = materialize(crowds.outside(still_crowded.split(prefixes)[1]))
+        return (
+            _meetings(prefixes, crowded, threshold, materialize(crowds.outside(probes)))
+            .union(_meetings(hosts, still_crowded, threshold, guests))
+            .union(candidates(_differences_with_reach(family, crowds.groups), are_grouped=True))
+        )
+
+    return _similar(family, candidates(_with_reach(family), are_grouped=False), threshold)
 
 
 def most_similar_sets(family: SetFamily, k: int, groups: DataFrame | None = None) -> DataFrame:
@@ -64,20 +112,29 @@ def most_similar_sets(family: SetFamily, k: int, groups: DataFrame | None = None
     With ``groups``, a frame of ``set_id`` and ``group``, only sets of one group are paired. The
     threshold is lowered until ``k`` pairs reach it, so the more sets, the sooner the search ends.
     """
+    # Two envoys are surely beaten by about half the product of their places in other pairs.
+    is_hopeful = F.col("place_a") * F.col("place_b") <= 2 * k
+
+    def candidates(prefixes: DataFrame, threshold: Fraction, are_grouped: bool) -> DataFrame:
+        if crowded := _crowded(prefixes):
+            # Any three envoys make three pairs, and k of them at least k.
+            prefixes = _thinned(family, prefixes, crowded, max(k, 3), largest_owners=True)
+            crowded = _crowded(prefixes)
+        if are_grouped or not crowded:
+            return _meetings(prefixes, crowded, threshold, only=is_hopeful)
+        crowds = _Crowds.find(prefixes, crowded)
+        outsiders = materialize(crowds.outside(prefixes))
+        differences = _differences_with_reach(family, crowds.groups).where(_in_prefix(threshold))
+        within = candidates(materialize(differences), threshold, are_grouped=True)
+        return _meetings(prefixes, crowded, threshold, outsiders, is_hopeful).union(within)
+
     reaches = _with_reach(family) if groups is None else _differences_with_reach(family, groups)
     reaches = materialize(reaches)
     are_many = family.blocks.count() >= _SETS_PER_PAIR_FOR_STRICT * k
     for percent in (_STRICT_THRESHOLDS if are_many else ()) + _THRESHOLDS:
         threshold = Fraction(percent, 100)
-        prefixes = reaches.where(_in_prefix(threshold))
-        if crowded := _crowded(prefixes):
-            # Any three envoys make three pairs, and k of them at least k.
-            prefixes = _thinned(family, prefixes, crowded, max(k, 3), largest_owners=True)
-            crowded = _crowded(prefixes)
-        # Two envoys are surely beaten by about half the product of their places in other pairs.
-        is_hopeful = F.col("place_a") * F.col("place_b") <= 2 * k
-        similar = _join(family, prefixes, crowded, threshold, only=is_hopeful)
-        pairs = materialize(family.with_pair_count(similar))
+        met = candidates(reaches.where(_in_prefix(threshold)), threshold, groups is not None)
+        pairs = materialize(family.with_pair_count(_similar(family, met, threshold)))
         if (pairs.agg(F.sum(F.least("n_pairs", F.lit(k)))).first()[0] or 0) >= k:
             break
     return pairs.drop("n_pairs")
@@ -184,16 +241,15 @@ def _thinned(
     return materialize(ordinary.unionByName(chosen.select(prefixes.columns)))
 
 
-def _join(
-    family: SetFamily,
+def _meetings(
     prefixes: DataFrame,
     crowded: HotGroups | None,
     threshold: Fraction,
     probes: DataFrame | None = None,
     only: Column | bool = True,
 ) -> DataFrame:
-    """The similar sets that meet in ``prefixes``; with ``probes``, a part of those, only the ones
-    that meet at a probe. ``only`` is a further condition on their meeting."""
+    """The possibly similar sets that meet in ``prefixes``, once for each meeting; with ``probes``,
+    those of which one meets the other with a probe. ``only`` is a further condition."""
     sizes = F.col("size_a") + F.col("size_b")
     at_most = F.expr("least(reach_a - lacking_b, reach_b - lacking_a)")
     promising = _a_is_smaller() & _suffices(at_most, sizes, threshold) & only
@@ -210,12 +266,16 @@ def _join(
         return join_buckets(few, many, ["item"], promising, crowded).select(SET_PAIR)
 
     if probes is None:
-        matches = meet(as_smaller(prefixes), as_larger(prefixes))
-    else:
-        matches = meet(as_smaller(probes), as_larger(prefixes)).union(
-            meet(as_larger(probes), as_smaller(prefixes))
-        )
-    return family.measure(matches.distinct(), _suffices(F.col("n_common"), sizes, threshold))
+        return meet(as_smaller(prefixes), as_larger(prefixes))
+    return meet(as_smaller(probes), as_larger(prefixes)).union(
+        meet(as_larger(probes), as_smaller(prefixes))
+    )
+
+
+def _similar(family: SetFamily, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Measure each pair once, and keep those that overlap and reach ``threshold``."""
+    common, sizes = F.col("n_common"), F.col("size_a") + F.col("size_b")
+    return family.measure(meetings.distinct(), (common > 0) & _suffices(common, sizes, threshold))
 
 
 def _in_prefix(threshold: Fraction) -> Column:
