@@ -100,6 +100,19 @@ def test_a_late_line_joins_two_stored_sessions(deliver):
     assert log(23, (f"/{ANCHOR}", 1800)) == [("c", NOON, NOON + timedelta(hours=1), 3, 2, True)]
 
 
+def test_a_session_crosses_midnight_and_older_days_are_left_alone(deliver, tmp_path):
+    def log(day, *seconds):
+        lines = [request("c", "/", at) for at in seconds]
+        found = deliver(streams.stream_client_sessions, "access_log", day, lines)
+        return rows(found, "session_start", "n_requests")
+
+    midnight, first_day = 60 * 3600, (DAY - date(1970, 1, 1)).days
+    late_start = NOON + timedelta(seconds=midnight - 1)
+    assert log(22, 0, midnight - 1) == [(NOON, 1), (late_start, 1)]
+    assert log(23, midnight + 1799) == [(NOON, 1), (late_start, 2)]
+    assert len(list(tmp_path.glob(f"store/tables/sessions/*/part={first_day}"))) == 1
+
+
 def test_a_late_first_attempt_removes_and_restores_a_summary(deliver):
     def log(day, clock, grade):
         line = submission(day, "s", "a", f"2014-03-01 {clock}", grade)

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsift.frames import suffixed
+from trailsift.frames import suffixed, union_all
 from trailsift.operators import similarity
 from trailsift.operators.minhash import BUCKET, MinHash, best_in_buckets, shared_bands
 from trailsift.operators.setjoin import similar_sets
@@ -29,7 +29,9 @@ BLOCKS = Table(
 BANDS = Table("bands", "set_id binary, size bigint, band int, band_key bigint")
 CROWDED = Table("crowded", "band int, band_key bigint")
 CANDIDATES = Table(
-    "candidates", "set_id_a binary, size_a bigint, set_id_b binary, size_b bigint, n_common bigint"
+    "candidates",
+    "set_id_a binary, size_a bigint, set_id_b binary, size_b bigint, n_common bigint",
+    ["set_id_a", "set_id_b"],
 )
 TOP_PAIRS = Table("top_pairs", "user_a string, user_b string, jaccard double")
 PAIRS = Table(
@@ -69,15 +71,17 @@ def add_to_top_pairs(batch: Batch, visits: DataFrame, minhash: MinHash, k: int)
     """Sign and compare the sets that the visits bring about, and rebuild the top list.
 
     All candidate pairs of sets that still have a user are kept, not only the best, because a pair
-    that was pushed off the list returns when better ones drift apart. Crowded buckets have too
-    many pairs for that and are searched anew in every batch.
+    that was pushed off the list returns when better ones drift apart. A batch writes only those
+    that come or go. Crowded buckets have too many pairs to keep, and are searched anew each time.
     """
     grown = _add_visits(batch, visits)
     new_blocks = join_skewed(grown.blocks, _sets_of(batch.read(MEMBERS)), ["set_id"], "anti")
     new_bands = batch.append(BANDS, minhash.bands(batch.append(BLOCKS, new_blocks)))
+    outgrown = _sets_of(batch.read(MEMBERS, grown.members.select("owner")))
     batch.append(MEMBERS, grown.members)
     members = materialize(batch.read(MEMBERS))
     in_use = _sets_of(members)
+    abandoned = materialize(outgrown.join(in_use, "set_id", "anti"))
 
     crowded_before = batch.read(CROWDED)
     touched = batch.read(BANDS, new_bands.select(BUCKET).union(crowded_before))
@@ -89,11 +93,10 @@ def add_to_top_pairs(batch: Batch, visits: DataFrame, minhash: MinHash, k: int)
     unpaired = new_bands.unionByName(join_skewed(ordinary, crowded_before, BUCKET, "semi"))
     found = materialize(shared_bands(ordinary, probes=unpaired))
     needed = found.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
+    measured = SetFamily(members, batch.read(BLOCKS, needed)).measure(found)
+    stale = union_all(batch.read(CANDIDATES, suffixed(abandoned, side)) for side in SIDES)
+    batch.change(CANDIDATES, remove=stale, add=measured)
     pairs = batch.read(CANDIDATES)
-    for side in SIDES:
-        pairs = join_skewed(pairs, suffixed(in_use, side), ["set_id" + side], "semi")
-    pairs = pairs.unionByName(SetFamily(members, batch.read(BLOCKS, needed)).measure(found))
-    pairs = batch.replace(CANDIDATES, pairs.distinct())
     if crowded:
         crowd = SetFamily(members, batch.read(BLOCKS, hot.select("set_id")))
         pairs = pairs.unionByName(best_in_buckets(crowd, hot, k)).distinct()

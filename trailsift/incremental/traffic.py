@@ -12,7 +12,9 @@ from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 from trailsift.storage.store import Batch, Parts, Table
 
-_BY_DAY = Parts("hour_start", "floor(unix_seconds(hour_start) / 86400)")
+_DAY_SECONDS = 86_400
+_BY_DAY = Parts("hour_start", f"floor(unix_seconds(hour_start) / {_DAY_SECONDS})")
+_BY_LAST_DAY = Parts("session_end", f"floor(unix_seconds(session_end) / {_DAY_SECONDS})")
 
 BASKET_CONTENTS = Table("basket_contents", "client string, image string")
 COVISIT_COUNTS = Table("covisit_counts", "image string, n bigint, n_with_anchor bigint", ["image"])
@@ -29,7 +31,8 @@ SESSIONS = Table(
     "sessions",
     "client string, session_start timestamp, session_end timestamp, n_requests bigint, "
     "n_image_hits bigint, has_anchor boolean",
-    ["client", "session_start"],
+    ["client", "session_end"],
+    _BY_LAST_DAY,
 )
 PENDING_VISITS = Table(
     "pending_visits", "client string, url_id bigint, file_date date", ["client", "url_id"]
@@ -73,8 +76,16 @@ def add_to_hourly_traffic(batch: Batch, hits: DataFrame) -> None:
 
 
 def add_to_sessions(batch: Batch, requests: DataFrame, anchor: str, gap: int) -> None:
-    """Extend, join and add the sessions of the clients that made timed requests."""
-    known = batch.read(SESSIONS, requests.select("client"))
+    """Extend, join and add the sessions of the clients that made timed requests.
+
+    Sessions that ended over ``gap`` seconds before the earliest request cannot change, so the days
+    before that are neither read nor written.
+    """
+    (earliest,) = requests.agg(F.min(F.unix_seconds("request_time"))).first()
+    if earliest is None:
+        return
+    first_day = (earliest - gap) // _DAY_SECONDS
+    known = batch.read(SESSIONS, requests.select("client"), from_part=first_day)
     spans = known.unionByName(sessions.slot_spans(requests, anchor, gap))
     batch.change(SESSIONS, remove=known, add=sessions.merge_spans(spans, gap))
 

@@ -76,7 +76,7 @@ def stream_client_sessions(
     gap: int = SESSION_GAP,
 ) -> DataFrame:
     """Cut each client's requests into sessions; a late line can extend or join stored ones."""
-    store = Store(spark, store_dir, anchor=anchor, gap=gap)
+    store = Store(spark, store_dir, anchor=anchor, gap=gap, parts="last day")
     feed = partial(feeds.client_sessions, anchor=anchor, gap=gap)
     _follow(data_dir, "access_log", store, every_seconds, feed)
     return store.read(traffic.SESSIONS)

@@ -78,9 +78,17 @@ class Batch:
         self.id, self.marks = state.batch_id, state.marks
         self._store, self._state = store, state
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that equal a row of ``matching`` in its columns."""
+    def read(
+        self, table: Table, matching: DataFrame | None = None, from_part: int | None = None
+    ) -> DataFrame:
+        """The table's rows, or only those that equal a row of ``matching`` in its columns.
+
+        With ``from_part``, the parts of a divided table that have lower numbers are left out.
+        """
         parts = self._parts(table)
+        if from_part is not None:
+            later = (part for part in parts if int(part.removeprefix("part=")) >= from_part)
+            parts = {part: parts[part] for part in later}
         known = () if matching is None else matching.columns
         if parts and table.parts and table.parts.column in known:
             numbers = matching.selectExpr(table.parts.number).distinct().collect()
