@@ -135,7 +135,7 @@ def _ball(radius: int) -> Column:
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """``key``, ``n_rows``, ``fingerprint`` and the ``first_key`` of its group for every document."""
+    """``key``, ``n_rows``, ``fingerprint`` and the ``first_key`` of its group, per document."""
     key = document_key(F.col(id_col), F.col(text_col))
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     prints = materialize(fingerprints(texts, shingle_words))
