@@ -2,6 +2,9 @@
 
 A set is named by its content, so what is known about two sets stays true for good. A user whose
 set grows simply moves to another set, and only sets that are new need to be compared.
+
+The exact pairs are found through a stored index of each set's rarest URLs. How rare a URL counts as
+is settled in the batch that first sees it, so an entry never has to be made again.
 """
 
 from fractions import Fraction
@@ -10,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.frames import suffixed, union_all
-from trailsift.operators import similarity
+from trailsift.operators import setjoin, similarity
 from trailsift.operators.minhash import BUCKET, MinHash, best_in_buckets, shared_bands
-from trailsift.operators.setjoin import similar_sets
 from trailsift.operators.sets import SIDES, SetFamily
 from trailsift.operators.skew import find_crowded_buckets, join_skewed
 from trailsift.settings import BLOCK_ITEMS
@@ -23,9 +25,15 @@ _USER_PAIR = ["user_a", "user_b"]
 
 VISITS = Table("visits", "client string, url_id bigint")
 MEMBERS = Table("members", "owner string, set_id binary, size bigint", ["owner"])
+# The same rows for lookups by set, which a table allows only on its keys.
+OWNERS = Table("owners", MEMBERS.schema, ["set_id", "owner"])
 BLOCKS = Table(
     "blocks", "set_id binary, size bigint, block int, items array<bigint>", ["set_id", "block"]
 )
+FIRST_COUNTS = Table("first_counts", "item bigint, count bigint")
+PREFIXES = Table(
+    "prefixes", "set_id binary, size bigint, item bigint, reach bigint", ["item", "set_id"]
+)
 BANDS = Table("bands", "set_id binary, size bigint, band int, band_key bigint")
 CROWDED = Table("crowded", "band int, band_key bigint")
 CANDIDATES = Table(
@@ -52,13 +60,17 @@ def add_to_exact_pairs(batch: Batch, visits: DataFrame, threshold: Fraction) ->
     """Compare anew the users whose sets the visits enlarge, and log the pairs that change."""
     grown = _add_visits(batch, visits)
     batch.append(BLOCKS, grown.blocks)
-    batch.append(MEMBERS, grown.members)
-    members = materialize(batch.read(MEMBERS))
-    users = SetFamily(members, materialize(batch.read(BLOCKS, members.select("set_id"))))
-    set_pairs = similar_sets(users, threshold, involving=_sets_of(grown.members))
+    probes = _index(batch, grown, _move_users(batch, grown.members), threshold)
+    entries = materialize(batch.read(PREFIXES, probes.select("item")))
+    found = materialize(setjoin.index_candidates(probes, entries, threshold))
+    needed = _sets_in(found)
+    users = SetFamily(*(materialize(batch.read(table, needed)) for table in (OWNERS, BLOCKS)))
+    set_pairs = setjoin.verified(users, found, threshold)
 
     new = _involving(similarity.user_pairs(users, set_pairs), grown.members)
-    old = suffixed(_involving(batch.read(PAIRS), grown.members), "_old", keep=_USER_PAIR)
+    moved = grown.members.select(F.col("owner").alias("user"))
+    stored = union_all(batch.read(PAIRS, suffixed(moved, side)) for side in SIDES).distinct()
+    old = suffixed(stored, "_old", keep=_USER_PAIR)
     same = F.col("n_common") * F.col("n_union_old") == F.col("n_common_old") * F.col("n_union")
     changes = materialize(new.join(old, _USER_PAIR, "full").where(~same.eqNullSafe(True)))
     gone = F.col("jaccard").isNull()
@@ -92,8 +104,7 @@ def add_to_top_pairs(batch: Batch, visits: DataFrame, minhash: MinHash, k: int)
 
     unpaired = new_bands.unionByName(join_skewed(ordinary, crowded_before, BUCKET, "semi"))
     found = materialize(shared_bands(ordinary, probes=unpaired))
-    needed = found.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
-    measured = SetFamily(members, batch.read(BLOCKS, needed)).measure(found)
+    measured = SetFamily(members, batch.read(BLOCKS, _sets_in(found))).measure(found)
     stale = union_all(batch.read(CANDIDATES, suffixed(abandoned, side)) for side in SIDES)
     batch.change(CANDIDATES, remove=stale, add=measured)
     pairs = batch.read(CANDIDATES)
@@ -107,6 +118,27 @@ def _sets_of(members: DataFrame) -> DataFrame:
     return members.select("set_id").distinct()
 
 
+def _sets_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
+
+
+def _move_users(batch: Batch, members: DataFrame) -> DataFrame:
+    """Move users to their new sets, and return the sets that this leaves without any."""
+    earlier = materialize(batch.read(OWNERS, members.select("owner")))
+    batch.change(OWNERS, remove=earlier, add=members)
+    left = _sets_of(earlier)
+    return left.join(_sets_of(batch.read(OWNERS, left)), "set_id", "anti")
+
+
+def _index(batch: Batch, grown: SetFamily, abandoned: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put the ``grown`` sets into the index in place of the ``abandoned``; return their entries."""
+    counts = materialize(grown.items.groupBy("item").count())
+    batch.append(FIRST_COUNTS, counts.join(batch.read(FIRST_COUNTS), "item", "anti"))
+    settled = batch.read(FIRST_COUNTS, counts.select("item"))
+    entries = setjoin.index_entries(grown, settled, threshold)
+    return batch.change(PREFIXES, remove=batch.read(PREFIXES, abandoned), add=entries)
+
+
 def _add_visits(batch: Batch, visits: DataFrame) -> SetFamily:
     """Store the visits that are new, and return the whole sets of the users who made them."""
     arrived = materialize(visits.select("client", "url_id").distinct())

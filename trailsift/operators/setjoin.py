@@ -70,16 +70,33 @@ class _Crowds:
         return join_skewed(prefixes, self.insiders, self.insiders.columns, "anti")
 
 
-def similar_sets(
-    family: SetFamily, threshold: Fraction, involving: DataFrame | None = None
-) -> DataFrame:
-    """All measured pairs of different sets with a Jaccard similarity of at least ``threshold``.
+def similar_sets(family: SetFamily, threshold: Fraction) -> DataFrame:
+    """All measured pairs of different sets with a Jaccard similarity of at least ``threshold``."""
+    prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)).drop("rest"))
+    return _similar(family, _meetings(prefixes, _crowded(prefixes), threshold), threshold)
+
+
+def index_entries(family: SetFamily, counts: DataFrame, threshold: Fraction) -> DataFrame:
+    """``set_id``, ``size``, ``item`` and ``reach`` of the items under which each set is found.
 
-    With ``involving``, a frame of ``set_id``, only pairs with one of those sets are looked at.
+    ``counts`` gives every ``item`` a ``count`` that says how common it is. Entries made at
+    different times fit together if no count has changed; how true they are affects only the speed.
     """
-    prefixes = materialize(_with_reach(family).where(_in_prefix(threshold)).drop("rest"))
-    probes = None if involving is None else join_skewed(prefixes, involving, ["set_id"], "semi")
-    return _similar(family, _meetings(prefixes, _crowded(prefixes), threshold, probes), threshold)
+    prefixes = _with_reach(family, counts).where(_in_prefix(threshold))
+    return prefixes.select("set_id", "size", "item", "reach")
+
+
+def index_candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The possibly similar pairs of sets in stored :func:`index_entries`, once each, of which at
+    least one set is in ``probes``, a part of those entries."""
+    probes, entries = _as_whole_sets(probes), _as_whole_sets(entries)
+    return _meetings(entries, _crowded(entries), threshold, probes).distinct()
+
+
+def verified(family: SetFamily, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Measure distinct pairs of sets, and keep those that overlap and reach ``threshold``."""
+    common, sizes = F.col("n_common"), F.col("size_a") + F.col("size_b")
+    return family.measure(candidates, (common > 0) & _suffices(common, sizes, threshold))
 
 
 def representative_pairs(family: SetFamily, threshold: Fraction, envoys: int) -> DataFrame:
@@ -148,14 +165,15 @@ def overlapping_sets(family: SetFamily, min_common: int) -> DataFrame:
     return family.measure(matches.select(SET_PAIR).distinct(), F.col("n_common") >= min_common)
 
 
-def _with_reach(family: SetFamily) -> DataFrame:
+def _with_reach(family: SetFamily, counts: DataFrame | None = None) -> DataFrame:
     """``set_id``, ``size``, ``item``, ``reach`` and a hash of the ``rest``, for the items that
-    several sets hold. ``place`` numbers envoys; ``lacking`` matters only for differences."""
+    have ``counts``; by default those that several sets hold."""
     items, hashes = family.items, item_hashes(F.col("item"))
-    shared = items.groupBy("item").count().where(F.col("count") > 1)
+    if counts is None:
+        counts = items.groupBy("item").count().where(F.col("count") > 1)
     digests = {f"digest_{half}": xor_of(value) for half, value in enumerate(hashes)}
     running = with_running(
-        join_skewed(items, shared, ["item"]),
+        join_skewed(items, counts, ["item"]),
         ["set_id"],
         [F.desc("count"), "item"],
         before={"commoner": sum_of(F.lit(1)), **digests},
@@ -163,6 +181,11 @@ def _with_reach(family: SetFamily) -> DataFrame:
     )
     reach = (F.coalesce("commoner", F.lit(0)) + 1).alias("reach")
     reaches = running.select("set_id", "size", "item", reach, F.struct(*digests).alias("rest"))
+    return _as_whole_sets(reaches)
+
+
+def _as_whole_sets(reaches: DataFrame) -> DataFrame:
+    """Add ``place``, which numbers envoys, and ``lacking``, which matters only for differences."""
     return reaches.selectExpr("*", "0 AS lacking", "1L AS place")
 
 
@@ -273,9 +296,7 @@ def _meetings(
 
 
 def _similar(family: SetFamily, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Measure each pair once, and keep those that overlap and reach ``threshold``."""
-    common, sizes = F.col("n_common"), F.col("size_a") + F.col("size_b")
-    return family.measure(meetings.distinct(), (common > 0) & _suffices(common, sizes, threshold))
+    return verified(family, meetings.distinct(), threshold)
 
 
 def _in_prefix(threshold: Fraction) -> Column:

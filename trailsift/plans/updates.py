@@ -123,7 +123,7 @@ def refresh_similar_pairs(
 
     A new store is first filled from all but the latest ``days`` of the log.
     """
-    store = similarity.open_store(spark, store_dir, threshold=str(threshold))
+    store = similarity.open_store(spark, store_dir, threshold=str(threshold), index="prefixes")
     data = SiteData(spark, data_dir)
     log = Arrivals(store, data, "access_log")
 
