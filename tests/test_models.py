@@ -12,12 +12,14 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, expected, records, rows
 from trailsift.models import kmeans, linear
 from trailsift.models.logistic import LogisticModel
+from trailsift.operators import products
 from trailsift.operators.attempts import RANK_FEATURES
 from trailsift.operators.covisits import ANCHOR
 from trailsift.operators.products import top_products
 from trailsift.operators.profiles import ENROLMENT
 from trailsift.plans import course, learning
 from trailsift.plans.inputs import SiteData
+from trailsift.settings import PAIRING_ROWS
 
 
 def matrix(table):
@@ -181,6 +183,22 @@ def test_the_largest_products_are_exact(spark, limits):
     assert_same_rows(rows(found), wanted)
 
 
+def test_items_that_are_long_where_no_query_looks_are_not_scored(spark, configure, monkeypatch):
+    def counting(visits, *arguments, search=products._best_on_shelves):
+        n_visits.append(visits.count())
+        return search(visits, *arguments)
+
+    n_visits = []
+    configure({PAIRING_ROWS.key: 25})
+    monkeypatch.setattr(products, "_best_on_shelves", counting)
+    queries = frame(spark, [(0, [1.0, 0.0]), (1, [2.0, 0.0])], "query int, vector array<double>")
+    items = spark.range(100).selectExpr("id AS item", "array(id, 500 * pow(-1, id)) AS vector")
+    nothing = frame(spark, [], "query int, item bigint")
+    assert rows(top_products(queries, items, nothing, 1)) == [(0, 99, 99.0, 1), (1, 99, 198.0, 1)]
+    assert sum(n_visits) == 2
+    assert rows(top_products(queries, items.limit(0), nothing, 1)) == []
+
+
 def test_the_recommender_serves_every_user_from_its_saved_model(spark, sample_dir, tmp_path):
     offered = learning.learned_url_recommender(spark, sample_dir, str(tmp_path))
     seen = {row["client"]: row["url_ids"] for row in expected(sample_dir, "user_url_sets")}

@@ -2,12 +2,17 @@
 
 A dot product is at most the product of the two lengths. Items are put on shelves by falling
 length. The first shelf gives each query a score to beat, and the query then visits only the shelves
-whose items are long enough to beat it.
+whose items are long enough to beat it. It does so in growing waves, and each raises that score.
+
+Stretching all queries in some direction and shrinking all items by as much changes no product.
+Lengths are measured after the stretch that makes them smallest, which tightens the bound.
 
 See Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product",
 SIGMOD 2015.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,6 +29,12 @@ _DECIMALS = 6
 # Lengths are compared on a scale with this many steps per doubling.
 _STEPS = 16
 
+# Each wave ends so many times further down the shelves than the one before.
+_WAVE_GROWTH = 4
+
+# Every direction counts as having this share of the total spread, which bounds the stretch.
+_LEAST_SPREAD = 1e-5
+
 
 def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     """For each ``query``, the ``k`` items of greatest ``score``, with their ``position``.
@@ -32,8 +43,8 @@ def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
     ``excluded`` has the ``query`` and ``item`` pairs to pass over. Ties go to the smaller item.
     """
     shelf_size = PAIRING_ROWS.get(items.sparkSession)
-    longest_first = [F.desc("length"), "item"]
-    placed = with_row_numbers(items.withColumn("length", _length()), longest_first, "place")
+    queries, items = _with_lengths(queries, items)
+    placed = with_row_numbers(items, [F.desc("length"), "item"], "place")
     shelved = materialize(placed.withColumn("shelf", F.expr(f"place DIV {shelf_size}")))
     passed_over = materialize(
         join_skewed(excluded, shelved.select("item", "shelf"), ["item"])
@@ -41,27 +52,68 @@ def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
         .agg(F.collect_set("item").alias("excluded"))
     )
 
-    def search(visits: DataFrame) -> DataFrame:
+    last_shelf = _last_shelf(shelved, F.try_divide("bar", "length"))
+    to_beat = F.when(F.count("*") >= k, F.min("score") - 10**-_DECIMALS).alias("bar")
+
+    def wave(bars: DataFrame, start: int, stop: int) -> DataFrame:
+        visits = bars.where(last_shelf >= start).select(
+            "query",
+            "vector",
+            F.coalesce("bar", F.lit(-np.inf)).alias("bar"),
+            F.explode(F.sequence(F.lit(start), F.least(last_shelf, F.lit(stop - 1)))).name("shelf"),
+        )
         return _best_on_shelves(visits.join(passed_over, ["query", "shelf"], "left"), shelved, k)
 
-    no_bar = F.lit(-np.inf)
-    start = queries.withColumns({"bar": no_bar, "shelf": F.lit(0).cast("bigint")})
-    first = materialize(search(start))
-    to_beat = F.when(F.count("*") >= k, F.min("score") - 10**-_DECIMALS)
-    bars = queries.join(first.groupBy("query").agg(to_beat.alias("bar")), "query", "left")
-    last_shelf = _last_shelf(shelved, F.try_divide("bar", _length()))
-    further = bars.select(
-        "query",
-        "vector",
-        F.coalesce("bar", no_bar).alias("bar"),
-        F.explode(F.sequence(F.lit(0), last_shelf)).alias("shelf"),
-    )
-    found = first.unionByName(search(further.where(F.col("shelf") > 0)))
-    return top_per_group(found, ["query"], [F.desc("score"), "item"], k)
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query"], [F.desc("score"), "item"], k)
+
+    best = ranked(wave(queries.withColumn("bar", F.lit(None).cast("double")), 0, 1))
+    start, n_items = 1, shelved.count()
+    while start * shelf_size < n_items:
+        so_far, stop = materialize(best.drop("position")), start * _WAVE_GROWTH
+        bars = queries.join(so_far.groupBy("query").agg(to_beat), "query", "left")
+        best, start = ranked(so_far.unionByName(wave(bars, start, stop))), stop
+    return best
+
+
+def _with_lengths(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``length``, measured where both sides have the same second moments."""
+    asked, offered = _second_moments(queries), _second_moments(items)
+    if not (asked.any() and offered.any()):
+        return queries.withColumn("length", F.lit(0.0)), items.withColumn("length", F.lit(0.0))
+    root, inverse_root = _power(asked, 0.5), _power(asked, -0.5)
+    stretch = _power(inverse_root @ _power(root @ offered @ root, 0.5) @ inverse_root, 0.5)
+    return _measured(queries, stretch), _measured(items, np.linalg.inv(stretch).T)
+
+
+def _second_moments(vectors: DataFrame) -> np.ndarray:
+    """The sum of the vectors' outer products, with :data:`_LEAST_SPREAD` in every direction."""
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stacks = (np.stack(batch["vector"]).astype(float) for batch in batches if len(batch))
+        total = sum(stack.T @ stack for stack in stacks)
+        if np.ndim(total):
+            yield pd.DataFrame({"cell": range(total.size), "value": total.ravel()})
+
+    cells = vectors.select("vector").mapInPandas(summed, "cell int, value double")
+    values = [value for _, value in sorted(cells.groupBy("cell").sum("value").collect())]
+    width = round(len(values) ** 0.5)
+    moments = np.reshape(values, (width, width))
+    return moments + _LEAST_SPREAD * moments.trace() * np.eye(width)
+
+
+def _power(symmetric: np.ndarray, exponent: float) -> np.ndarray:
+    values, axes = np.linalg.eigh(symmetric)
+    return (axes * values**exponent) @ axes.T
+
 
+def _measured(vectors: DataFrame, stretch: np.ndarray) -> DataFrame:
+    @F.pandas_udf("double")
+    def length(batch: pd.Series) -> pd.Series:
+        stack = np.reshape(batch.to_list(), (-1, len(stretch)))
+        return pd.Series(np.linalg.norm(stack @ stretch, axis=1))
 
-def _length() -> Column:
-    return F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + double(value) * value))")
+    return materialize(vectors.withColumn("length", length("vector")))
 
 
 def _last_shelf(shelved: DataFrame, min_length: Column) -> Column:
