@@ -29,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats. Every document stays, with its new length.
 
-    Exact copies count as one page here, so that the next stage can keep one of them whole.
+    Exact and near copies count as one page here, so that the next stage can keep one of them whole.
     """
     rows = packed(docs, host=F.col("source")).withColumn("text", F.col("row.text"))
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))

@@ -1,9 +1,13 @@
 """Site-relative line frequencies, worked by hand."""
 
+import random
+
+import corpus_pipeline
 from tests.building import frame
 from tests.comparing import final_plan, records
-from tests.llm.texts import assert_columns_intact, with_clashing_columns
+from tests.llm.texts import assert_columns_intact, prose, with_clashing_columns
 from trailsift.llm.boilerplate import drop_boilerplate
+from trailsift.llm.jobs import texts_without_boilerplate
 
 SCHEMA = "place int, site string, text string"
 
@@ -41,6 +45,33 @@ def test_a_much_copied_text_stays_whole_if_copies_count_once(spark):
     assert [row["text"] for row in found] == ["copied\nstory"] * 30 + rest
 
 
+def test_the_jobs_drop_a_rare_footer_and_leave_copies_whole(spark, tmp_path):
+    # Made up: a footer on one page in a hundred, and a story with exact, edited and dated copies.
+    chance = random.Random(0)
+    story = [prose(chance, 60) for _ in range(3)]
+    copies = ["\n".join(story)] * 30
+    for i in range(30):
+        edited = [f"{line} edit{i}" if n == i % 3 else line for n, line in enumerate(story)]
+        copies += ["\n".join(edited), "\n".join([*story, f"Day {i}"])]
+    wanted = [prose(chance, 40) for _ in range(400)] + copies
+    docs = [(i, "a", f"{text}\nFooter" if i % 100 == 0 else text) for i, text in enumerate(wanted)]
+    docs = frame(spark, docs, "doc_id bigint, source string, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for edited in (
+        texts_without_boilerplate(spark, str(tmp_path)),
+        corpus_pipeline.remove_boilerplate(spark, docs, str(tmp_path)),
+    ):
+        assert [row["text"] for row in records(edited.orderBy("doc_id"))] == wanted
+
+
+def test_a_large_template_does_not_make_pages_copies(spark):
+    chance = random.Random(0)
+    template = "\n".join(prose(chance, 50) for _ in range(4))
+    texts = [prose(chance, 40) for _ in range(5)]
+    found = cleaned(spark, [("a", f"{template}\n{text}") for text in texts], count_copies=False)
+    assert [row["text"] for row in found] == texts
+
+
 def test_very_long_pages_with_much_boilerplate(spark):
     pages = [("a", "\n".join(f"line {i}\n{page} {i}" for i in range(20_000))) for page in range(3)]
     for page, row in enumerate(cleaned(spark, pages)):

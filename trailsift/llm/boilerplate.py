@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from trailsift.frames import with_computed
 from trailsift.functions.text import strip
 from trailsift.llm.corpus import field, packed, text_of, unpacked
+from trailsift.operators.components import component_roots
 from trailsift.operators.skew import join_skewed
 from trailsift.storage.scratch import materialize
 
-MAX_RATIO = 0.1
+MAX_RATIO = 0.005
 MIN_PAGES = 3
 
+# Near copies have this much of the longer page in common.
+_COPY_PERCENT = 90
+# Lines as long as a paragraph are edits of each other if they begin or end alike.
+_PARAGRAPH_CHARS = 80
+_END_CHARS = 24
+
 
 def boilerplate_lines(
     pages: DataFrame,
@@ -33,22 +40,26 @@ def boilerplate_lines(
     and are compared without the white space around them; blank lines are never boilerplate.
     Every row is a page, repeated and empty ones too. Pages without a host count as one site.
 
-    Without ``count_copies``, a host's pages with the same lines are one page. A much copied text is
-    then no boilerplate, and is left whole for a later step that keeps one of the copies.
+    Without ``count_copies``, a host's exact and near copies are one page. A much copied text is
+    then no boilerplate, and is left whole for a later step that keeps one of the copies. Near
+    copies have nine tenths of their characters in equal lines or edited paragraphs.
     """
     sited = pages.select(_site(F.col(host_col)).alias("host"), text_of(text_col).alias("text"))
-    hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    hashed = sited.select("host", hashes.alias("hashes"))
-    if not count_copies:
-        hashed = materialize(hashed.distinct())
+    if count_copies:
+        hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+        counted, lines = sited, sited.select("host", F.explode_outer(hashes).alias("line_hash"))
+    else:
+        grouped = _copy_groups(sited)
+        line_hash = F.explode_outer("lines.hash").alias("line_hash")
+        counted = grouped.select("host", "group").distinct()
+        lines = grouped.select("host", "group", line_hash).distinct()
     counts = (
-        hashed.select("host", F.explode_outer("hashes").alias("line_hash"))
-        .where(F.col("line_hash") != _line_hash(F.lit("")))
+        lines.where(F.col("line_hash") != _line_hash(F.lit("")))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    totals = hashed.groupBy("host").agg(F.count("*").alias("host_pages"))
+    totals = counted.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
         join_skewed(counts, totals, ["host"])
         .selectExpr("host", "line_hash", "n_pages", "n_pages / host_pages AS ratio")
@@ -87,6 +98,77 @@ def drop_boilerplate(
     )
 
 
+def _copy_groups(sited: DataFrame) -> DataFrame:
+    """The :func:`_outlines`, each with the ``group`` that chains of near copies connect."""
+    outlines = materialize(_outlines(sited))
+    roots = component_roots(_near_copies(outlines), "page", "hub").withColumnRenamed("node", "page")
+    rooted = join_skewed(outlines, roots, ["page"], "left")
+    return rooted.withColumn("group", F.coalesce("root", "page"))
+
+
+def _outlines(sited: DataFrame) -> DataFrame:
+    """``host``, a ``page`` key, ``size`` and hashed ``lines``, once for pages with equal lines."""
+
+    def outline(line: Column) -> Column:
+        size = F.length(line)
+        end = F.when(size >= _PARAGRAPH_CHARS, _END_CHARS).otherwise(size)
+        return F.struct(
+            F.xxhash64(line).alias("hash"),
+            F.xxhash64(F.left(line, end)).alias("head"),
+            F.xxhash64(F.right(line, end)).alias("tail"),
+            size.alias("size"),
+        )
+
+    bare = F.array_distinct(F.array_remove(F.transform(F.split("text", "\n"), strip), ""))
+    # The keys' order picks the hubs, so they come from a hash that any SQL engine has.
+    digest = F.md5(F.concat(F.md5("host"), F.array_join("bare", "\n")))
+    outlines = with_computed(sited, bare=bare).select(
+        "host",
+        F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint").alias("page"),
+        F.length(F.array_join("bare", "")).cast("bigint").alias("size"),
+        F.transform("bare", outline).alias("lines"),
+    )
+    return outlines.distinct()
+
+
+def _near_copies(outlines: DataFrame) -> DataFrame:
+    """Pairs ``page``, ``hub`` of near copies.
+
+    The pages that have a line are compared with the first and the last of them, its hubs, instead
+    of each with each, so a line on every page makes only two pairs per page.
+    """
+
+    def is_enough(chars: Column) -> Column:
+        return 100 * chars >= _COPY_PERCENT * F.greatest("size", "hub_size")
+
+    def add_if_shared(total: Column, line: Column) -> Column:
+        is_shared = _holds(F.col("heads"), line["head"]) | _holds(F.col("tails"), line["tail"])
+        return total + F.when(is_shared, line["size"]).otherwise(0)
+
+    lines = outlines.select("host", "page", "size", F.explode("lines.hash").alias("line_hash"))
+    hubs = (
+        lines.groupBy("host", "line_hash")
+        .agg(
+            F.expr("struct(min(page) AS hub, min_by(size, page) AS hub_size) AS low"),
+            F.expr("struct(max(page) AS hub, max_by(size, page) AS hub_size) AS high"),
+        )
+        .where("low.hub < high.hub")
+        .selectExpr("host", "line_hash", "inline(array(low, high))")
+    )
+    pairs = (
+        join_skewed(lines, hubs, ["host", "line_hash"])
+        .where((F.col("page") != F.col("hub")) & is_enough(F.least("size", "hub_size")))
+        .select("page", "hub", "hub_size")
+        .distinct()
+    )
+    hub_ends = outlines.selectExpr(
+        "page AS hub", "sort_array(lines.head) AS heads", "sort_array(lines.tail) AS tails"
+    )
+    both = join_skewed(join_skewed(pairs, outlines, ["page"]), hub_ends, ["hub"])
+    shared = F.aggregate("lines", F.lit(0).cast("bigint"), add_if_shared)
+    return both.where(is_enough(shared)).select("page", "hub")
+
+
 def _site(host: Column) -> Column:
     return F.coalesce(host.cast("string"), F.lit(""))
 

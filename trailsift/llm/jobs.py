@@ -77,9 +77,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are boilerplate in its source."""
+    """Every document without the lines that are boilerplate in its source; copies count once."""
     docs = read_texts(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return drop_boilerplate(docs, host_col="source")
+    return drop_boilerplate(docs, host_col="source", count_copies=False)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,19 +48,55 @@ WHERE NOT is_item
 """
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
-WITH sited AS (
+WITH RECURSIVE sited AS (
     SELECT doc_id, source, coalesce(source, '') AS host,
-           count(*) OVER (PARTITION BY coalesce(source, '')) AS host_pages,
            string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), numbered AS (
-    SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS place
-    FROM sited
+    SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
+    FROM (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+          FROM sited)
+), keyed AS (
+    SELECT doc_id, host, sum(length(bare)) AS size, md5(md5(host) || coalesce(
+        string_agg(bare, chr(10) ORDER BY place) FILTER (bare <> ''), '')) AS page
+    FROM (SELECT doc_id, host, bare, min(place) AS place FROM numbered GROUP BY ALL)
+    GROUP BY doc_id, host
+), outlines AS (
+    SELECT DISTINCT host, page, size, bare,
+           if(length(bare) >= 80, left(bare, 24), bare) AS head,
+           if(length(bare) >= 80, right(bare, 24), bare) AS tail
+    FROM numbered JOIN keyed USING (doc_id, host)
+    WHERE bare <> ''
+), pairs AS (
+    SELECT DISTINCT page, unnest(hubs) AS hub
+    FROM outlines
+    JOIN (SELECT host, bare, [min(page), max(page)] AS hubs FROM outlines GROUP BY ALL)
+    USING (host, bare)
+), hub_ends AS (
+    SELECT page AS hub, size AS hub_size, list(head) AS heads, list(tail) AS tails
+    FROM outlines GROUP BY page, size
+), copies AS (
+    SELECT page, hub
+    FROM pairs JOIN outlines USING (page) JOIN hub_ends USING (hub)
+    GROUP BY page, hub, size, hub_size
+    HAVING 10 * sum(length(bare)) FILTER (list_contains(heads, head) OR list_contains(tails, tail))
+           >= 9 * greatest(size, hub_size)
+), reached(page, root) AS (
+    SELECT page, page FROM keyed
+    UNION
+    SELECT hub, root
+    FROM reached JOIN (FROM copies UNION SELECT hub, page FROM copies) USING (page)
+    WHERE root < hub
+), roots AS (
+    SELECT page, min(root) AS root FROM reached GROUP BY page
+), counts AS (
+    SELECT host, bare, count(DISTINCT root) AS n_pages
+    FROM outlines JOIN roots USING (page) GROUP BY ALL
+), totals AS (
+    SELECT host, count(DISTINCT root) AS host_pages FROM keyed JOIN roots USING (page) GROUP BY ALL
 ), judged AS (
-    SELECT *, bare <> '' AND count(DISTINCT doc_id) OVER alike >= 3
-              AND 10 * count(DISTINCT doc_id) OVER alike > host_pages AS dropped
-    FROM (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM numbered)
-    WINDOW alike AS (PARTITION BY host, bare)
+    SELECT *, coalesce(n_pages >= 3 AND 200 * n_pages > host_pages, false) AS dropped
+    FROM numbered JOIN totals USING (host) LEFT JOIN counts USING (host, bare)
 )
 SELECT doc_id, source,
        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text,
