@@ -48,6 +48,21 @@ def test_made_up_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_a_long_paragraph_does_not_crowd_out_shorter_sections(spark):
+    long, short = ("Long text. " * 273).strip(), ("Short one. " * 55).strip()
+    first, second = (f"<section><p>{text}</p></section>" for text in (long, short))
+    cases = {
+        f"<main><div>Title</div>{first}{second}</main><div><p>{A}</div>": f"Title {long} {short}",
+        f"<main>{first}<section><p>End.</section><p><a href=a>Back</a> | <a href=b>Next</a>": (
+            f"{long} End."
+        ),
+        f"<article>{first}</article><article>{second}</article>": f"{long} {short}",
+        f"{first}{second}<div><p>Buy now</div>{first}<div><p>{A}</div>": f"{long} {short} {long}",
+    }
+    pages = frame(spark, [(page,) for page in cases], "html string")
+    assert [row["text"] for row in records(extract_main_text(pages))] == list(cases.values())
+
+
 def article_of(page: str) -> str:
     inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
     return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())

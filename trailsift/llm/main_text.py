@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trailsift.frames import with_computed
 from trailsift.llm.batches import Columns, per_text
 from trailsift.llm.corpus import field, packed, text_of, unpacked
-from trailsift.llm.markup import GAP_LINES, text_lines
+from trailsift.llm.markup import CERTAIN, GAP_LINES, MARKED, text_lines
 
 
 def extract_main_text(
@@ -27,13 +27,17 @@ def extract_main_text(
     """Add ``text``: the blocks of each page's main text, in order and joined by one space.
 
     A window surges if it has ``surge_chars`` characters and ``surge_share`` of those in the page's
-    fullest window; the fullest always does, so short articles are found too. Character references
-    are decoded and white space is reduced to single spaces. Broken markup is read as far as it
-    goes, and a page without main text gives an empty string. Each row is judged alone.
+    fullest window; the fullest always does, so short articles are found too. In a main part or an
+    article, and between two surges, ``surge_chars`` is enough, so that a long paragraph does not
+    crowd out the others. A main part without articles also keeps its title and short sections.
+
+    Character references are decoded and white space is reduced to single spaces. Broken markup is
+    read as far as it goes, and a page without main text gives an empty string. Each row is judged
+    alone.
     """
     if window_lines < 1:
         raise ValueError(f"a window needs at least one line, not {window_lines}")
-    schema = "lines array<string>, weights array<double>"
+    schema = "lines array<string>, weights array<double>, marks array<int>"
     rows = with_computed(packed(pages), page=per_text(schema, _strip, text_of(field(html_col))))
     rows = with_computed(rows, lines=F.col("page.lines"), weights=F.col("page.weights"))
 
@@ -48,16 +52,29 @@ def extract_main_text(
         surge=F.least(peak, F.greatest(F.lit(surge_chars), peak * surge_share)),
         stretches=_stretches(window_lines),
     )
-    surging = F.filter(
-        "stretches", lambda lines: F.array_max(_part("sums", lines)) >= F.col("surge")
-    )
-    blocks = F.flatten(F.transform(surging, lambda lines: _part("lines", lines)))
+
+    def reaches(lines: Column, values: str, bar: Column | int) -> Column:
+        return F.array_max(_part(values, lines)) >= bar
+
+    def surges(lines: Column) -> Column:
+        is_marked = reaches(lines, "page.marks", MARKED) & reaches(lines, "sums", surge_chars)
+        is_certain = reaches(lines, "page.marks", CERTAIN)
+        return reaches(lines, "sums", F.col("surge")) | is_marked | is_certain
+
+    def is_main(lines: Column) -> Column:
+        is_between = lines["first"].between(F.col("first_surge"), F.col("last_surge"))
+        return surges(lines) | (is_between & reaches(lines, "sums", surge_chars))
+
+    starts = F.filter("stretches", surges)["first"]
+    rows = with_computed(rows, first_surge=F.array_min(starts), last_surge=F.array_max(starts))
+    main = F.filter("stretches", is_main)
+    blocks = F.flatten(F.transform(main, lambda lines: _part("lines", lines)))
     return unpacked(rows, text=F.array_join(F.array_remove(blocks, ""), " "))
 
 
 def _strip(pages: pa.Array) -> Columns:
-    lines, weights = zip(*map(text_lines, pages.to_pylist()))
-    return {"lines": lines, "weights": weights}
+    lines, weights, marks = zip(*map(text_lines, pages.to_pylist()))
+    return {"lines": lines, "weights": weights, "marks": marks}
 
 
 def _stretches(window_lines: int) -> Column:

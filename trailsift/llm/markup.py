@@ -12,6 +12,9 @@ GAP_LINES = 3
 _OUTSIDE_WEIGHT = 0.2
 _PAGE, _MAIN, _ARTICLE = range(3)
 
+# How strongly the markup says that a line is main text.
+UNMARKED, MARKED, CERTAIN = range(3)
+
 # HTML elements, by what they do to the text in them.
 _BOXES = frozenset("article aside body center div footer form header main nav section".split())
 _BLOCKS = _BOXES | frozenset(
@@ -137,11 +140,12 @@ class _Reader:
         return child
 
 
-def text_lines(page: str) -> tuple[list[str], list[float]]:
-    """The lines of a page without markup, scripts and marked furniture, and their weights.
+def text_lines(page: str) -> tuple[list[str], list[float], list[int]]:
+    """The lines of a page without markup, scripts and marked furniture, their weights and marks.
 
     A line weighs as many as it has characters outside of links, or less if the page marks a main
-    part or articles and the line is not in them.
+    part or articles and the line is not in them. Lines in them are ``MARKED``. A main part without
+    articles is the text itself, so its lines are ``CERTAIN`` unless they are mostly links.
     """
     reader, done = _Reader(), 0
     for tag in _TAG.finditer(page):
@@ -156,7 +160,13 @@ def text_lines(page: str) -> tuple[list[str], list[float]]:
 
     highest = max((standing for _, size, standing in reader.lines if size), default=_PAGE)
     weights = [size * _OUTSIDE_WEIGHT ** (highest - standing) for _, size, standing in reader.lines]
-    return [text for text, _, _ in reader.lines], weights
+    marks = [
+        CERTAIN if standing == highest == _MAIN and 2 * size > len(text)
+        else MARKED if standing != _PAGE
+        else UNMARKED
+        for text, size, standing in reader.lines
+    ]
+    return [text for text, _, _ in reader.lines], weights, marks
 
 
 def _hints(attributes: str) -> tuple[bool, str, set[str]]:
