@@ -94,6 +94,21 @@ def test_notices_are_recognised(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_every_wording_of_a_grant_is_examined(spark):
+    verbs = "Licensed Released Distributed Published Available Provided Shared".split()
+    grants = [f"{verb} under" for verb in (*verbs, "To you", "Modify it", "Modify this document")]
+    grants += ["Governed by", "This file is covered by", "Covered\n * by", "Subject to terms of"]
+    grants += ["The contents of this file are subject to", "SPDX-License-Identifier:", "License:"]
+    cases = {f"{grant} the GNU GPL v3.": ["GPL-3.0-only"] for grant in grants} | {
+        "Subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+        "This file is not covered by the GNU GPL v3.": [],
+        "The subject was covered by a talk.": [],
+        MIT_GRANT + "A new subject. " + MIT_NOTICE: ["MIT"],
+    }
+    found = records(scan_licenses(documents(spark, list(enumerate(cases)))))
+    assert {row["text"]: row["licenses"] for row in found} == cases
+
+
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, larger_dir):
     found = scan_licenses(spark.read.parquet(f"{larger_dir}/documents.parquet"))
     mistaken = found.where("(size(licenses) > 0) != (text RLIKE 'Licen|rights reserved')")

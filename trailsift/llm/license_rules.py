@@ -1,7 +1,7 @@
 """What the licence scan knows. Each table lists results with their Java patterns, in order."""
 
-# A sentence is examined if its lower-case form contains one of these.
-LEGAL_WORDS = (
+# A sentence with one of these takes a place in the sequence even if its wording is unknown.
+NOTICE_WORDS = (
     "licen",
     "copyright",
     "©",
@@ -15,6 +15,10 @@ LEGAL_WORDS = (
     "under",
 )
 
+# A sentence is examined if its lower-case form contains one of these. Every wording of a grant must
+# have one. They are single words, because a line break may fall anywhere in a phrase.
+LEGAL_WORDS = (*NOTICE_WORDS, "covered", "governed", "subject")
+
 # How a sentence is normalised: punctuation and articles go, names are shortened, and every version
 # is written like "2.0".
 EQUIVALENTS = (
@@ -49,6 +53,7 @@ _GRANT = (
     r"|governed by|covered by|subject to terms of|file are subject to"
     r"|spdx license identifier|^license)"
 )
+GRANTING = rf"{_GRANT} "
 
 
 def _granted(name: str) -> str:

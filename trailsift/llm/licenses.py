@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import with_computed
 from trailsift.llm.corpus import field, packed, text_of, unpacked
-from trailsift.llm.license_rules import CATEGORIES, EQUIVALENTS, LEGAL_WORDS, RULES, SENTENCES
+from trailsift.llm.license_rules import (
+    CATEGORIES,
+    EQUIVALENTS,
+    GRANTING,
+    LEGAL_WORDS,
+    NOTICE_WORDS,
+    RULES,
+    SENTENCES,
+)
 
 # A single line break ends no sentence, because licence texts are wrapped; nor does "v.".
 _SENTENCE_BREAK = r"(?<!\bv)[.!?]\s|\n[^\w\n]*+\n"
@@ -41,8 +49,11 @@ def scan_licenses(
     """
 
     def identifiers(sentence: Column) -> Column:
-        names = _marks(_normalised(sentence), sentences)
-        return F.coalesce(F.nullif(F.array_join(names, ","), F.lit("")), F.lit("other"))
+        normalised = _normalised(sentence)
+        names = F.nullif(F.array_join(_marks(normalised, sentences), ","), F.lit(""))
+        # A word like "subject" in plain prose must not break up the notice around it.
+        is_legal = _has_any(sentence, NOTICE_WORDS) | normalised.rlike(GRANTING)
+        return F.when(is_legal, F.coalesce(names, F.lit("other")))
 
     rows = with_computed(packed(docs), lowered=F.lower(text_of(field(text_col))))
     legal = F.filter(F.split("lowered", _SENTENCE_BREAK), _has_legal_word)
@@ -61,7 +72,11 @@ def scan_licenses(
 
 
 def _has_legal_word(text: Column) -> Column:
-    return reduce(operator.or_, map(text.contains, LEGAL_WORDS))
+    return _has_any(text, LEGAL_WORDS)
+
+
+def _has_any(text: Column, words: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(text.contains, words))
 
 
 def _normalised(sentence: Column) -> Column:
