@@ -133,6 +133,23 @@ def test_nearest_neighbours_and_clusters(spark, limits):
     )
 
 
+def test_users_who_share_a_page_and_little_else_are_not_measured(spark, monkeypatch):
+    def counting(family, pairs, keep=None, measure=SetFamily.measure):
+        measured.append(pairs.count())
+        return measure(family, pairs, keep)
+
+    draw, measured = random.Random(2), []
+    pages = {str(user): draw.sample(range(60), 6) for user in range(300)}
+    sets = {user: {4 * page + n for page in pages[user] for n in range(4)} for user in pages}
+    common = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
+    monkeypatch.setattr(SetFamily, "measure", counting)
+    users = users_of(spark, sets)
+    found = similarity.user_pairs(users, representative_pairs(users, Fraction(1, 2), envoys=6))
+    wanted = [(*pair, n) for pair, n in common.items() if n >= 16]
+    assert rows(found, "user_a", "user_b", "n_common") == wanted != []
+    assert sum(measured) < sum(n > 0 for n in common.values()) / 50
+
+
 def test_a_crowd_of_near_copies_is_not_paired_out(spark, configure):
     """Its 2,000 different sets are all alike: two million pairs that tie."""
     configure({PAIRING_ROWS.key: 100})
