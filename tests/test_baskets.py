@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, final_plan, rows
 from trailsift.operators import covisits, itemsets
 from trailsift.operators.communities import item_communities
 from trailsift.operators.cooccurrence import collect_baskets, frequent_pairs, top_partners
@@ -77,6 +77,18 @@ def test_frequent_sets_of_any_size(spark, monkeypatch, listed_tail):
     )
 
 
+def test_growing_sets_never_pass_through_a_broadcast(spark, monkeypatch):
+    def explaining(branches, store=itemsets.materialize):
+        plans.append(final_plan(branches))
+        return store(branches)
+
+    plans = []
+    monkeypatch.setattr(itemsets, "_MAX_LISTED_TAIL", 2)
+    monkeypatch.setattr(itemsets, "materialize", explaining)
+    assert itemsets.frequent_itemsets(stored(spark, ["abcde"] * 2), 2).count() == 26
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans[1:])
+
+
 def test_rules_beat_every_subset(spark):
     together = {
         tuple(item for item in items if item != "d"): n

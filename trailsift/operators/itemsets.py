@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trailsift.frames import suffixed, union_all
 from trailsift.operators.cooccurrence import Baskets, collect_baskets, frequent_pairs
-from trailsift.operators.skew import join_skewed
+from trailsift.operators.skew import join_large, join_skewed
 from trailsift.storage.scratch import materialize
 
 # All remaining levels are counted at once when no tail is longer than this, and listing the
@@ -92,7 +92,7 @@ def _grow(contents: DataFrame, pairs: DataFrame, min_count: int) -> DataFrame:
             .groupBy("items")
             .agg(F.collect_list("item").alias("viable"))
         )
-        pruned = join_skewed(steps, viable, ["items"]).withColumn(
+        pruned = join_large(steps, viable, ["items"]).withColumn(
             "tail", F.array_intersect("tail", "viable")
         )
         branches = materialize(_weighed(pruned.where(F.size("tail") > 0), "items", "tail"))
@@ -108,8 +108,8 @@ def _first_branches(contents: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     present = contents.select("basket", F.col("item").alias("partner"))
     tails = (
-        join_skewed(contents, partners, ["item"])
-        .join(present, ["basket", "partner"], "semi")
+        join_large(contents, partners, ["item"])
+        .join(present.hint("merge"), ["basket", "partner"], "semi")
         .groupBy("basket", "item", "supports")
         .agg(F.sort_array(F.collect_list(F.struct("rarity", "partner")))["partner"].alias("tail"))
         .withColumns({"n": F.lit(1), "support": F.col("supports").cast("int")})
@@ -141,7 +141,7 @@ def _with_subsets(rows: DataFrame, array: str) -> DataFrame:
 def _unbeaten(rules: DataFrame, subsets: DataFrame, frequent: DataFrame) -> DataFrame:
     """The rules that beat each of their proper ``subsets``."""
     rivals = suffixed(frequent, "_rival").withColumnRenamed("items_rival", "subset")
-    contests = join_skewed(subsets.where(F.size("subset") < F.size("items")), rivals, ["subset"])
+    contests = join_large(subsets.where(F.size("subset") < F.size("items")), rivals, ["subset"])
     lost = contests.where(~_beats(F.col("support_rival"), F.col("n_rival")))
     return rules.join(lost.select("items").distinct(), "items", "anti")
 
