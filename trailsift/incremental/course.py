@@ -10,7 +10,7 @@ from trailsift.frames import finest_first, suffixed
 from trailsift.operators import attempts, exams
 from trailsift.operators.attempts import ASSIGNMENT, HISTORY, RANK_FEATURES
 from trailsift.operators.profiles import CLASS
-from trailsift.operators.skew import join_skewed
+from trailsift.operators.skew import join_large, join_skewed
 from trailsift.storage.scratch import materialize
 from trailsift.storage.store import BY_COHORT, Batch, Table
 
@@ -131,9 +131,11 @@ def add_to_ranks(batch: Batch, submissions: DataFrame, assignments: DataFrame) -
 def update_leaderboards(batch: Batch, best_grades: DataFrame, questions: DataFrame, k: int) -> None:
     """Store best grades that have changed, and rebuild the leaderboards that depend on them."""
     changed = batch.append(EXAM_GRADES, best_grades).select(HISTORY)
-    classes = join_skewed(questions, changed, HISTORY, "semi").select(CLASS).distinct()
+    classes = materialize(join_large(questions, changed, HISTORY, "semi").select(CLASS).distinct())
     affected = join_skewed(questions, classes, CLASS, "semi")
-    graded = exams.graded_questions(affected, batch.read(EXAM_GRADES, affected.select(HISTORY)))
+    grades = batch.read(EXAM_GRADES, affected.select(ASSIGNMENT))
+    # Both sides have a row per student and question, however small their files are.
+    graded = exams.graded_questions(affected, grades.hint("merge"))
     # A leaderboard never gets shorter, so replacing its positions is enough.
     batch.append(LEADERBOARDS, exams.class_leaders(exams.total_scores(graded), k))
 
