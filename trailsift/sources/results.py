@@ -30,7 +30,8 @@ def read_result_lines(spark: SparkSession, path: str, cohort: int | None = None)
     if years:
         lines = spark.read.schema("value string, cohort int").text(path, lineSep="\n")
     else:
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        with files.listing_per_core(spark):
+            lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         lines = lines.withColumn("cohort", F.lit(cohort).cast("int"))
     return lines.select("cohort", F.col("value").alias("line"))
 
