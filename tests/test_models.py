@@ -19,7 +19,7 @@ from trailsift.operators.products import top_products
 from trailsift.operators.profiles import ENROLMENT
 from trailsift.plans import course, learning
 from trailsift.plans.inputs import SiteData
-from trailsift.settings import PAIRING_ROWS
+from trailsift.settings import GROUP_ROWS, PAIRING_ROWS
 
 
 def matrix(table):
@@ -199,6 +199,28 @@ def test_items_that_are_long_where_no_query_looks_are_not_scored(spark, configur
     assert rows(top_products(queries, items.limit(0), nothing, 1)) == []
 
 
+@pytest.mark.parametrize("decay, n_visited", [(1.0, 2), (0.9, 1)])
+def test_a_query_travels_once_per_large_shelf_in_its_reach(
+    spark, configure, monkeypatch, decay, n_visited
+):
+    def counting(visits, *arguments, search=products._best_on_shelves):
+        n_visits.append(visits.count())
+        return search(visits, *arguments)
+
+    n_visits = []
+    configure({PAIRING_ROWS.key: 10, GROUP_ROWS.key: 100})
+    monkeypatch.setattr(products, "_best_on_shelves", counting)
+    circle = np.column_stack((np.cos(np.arange(200)), np.sin(np.arange(200))))
+    spiral = circle * decay ** np.arange(200)[:, None]
+    queries = frame(spark, enumerate(circle[:30].tolist()), "query int, vector array<double>")
+    items = frame(spark, enumerate(spiral.tolist()), "item int, vector array<double>")
+    own = frame(spark, zip(range(30), range(30)), "query int, item int")
+    scores = (circle[:30] @ spiral.T).round(6) - 9 * np.eye(30, 200)
+    found = rows(top_products(queries, items, own, 1), "query", "item")
+    assert found == list(enumerate(scores.argmax(axis=1)))
+    assert sum(n_visits) == 30 * n_visited
+
+
 def test_the_recommender_serves_every_user_from_its_saved_model(spark, sample_dir, tmp_path):
     offered = learning.learned_url_recommender(spark, sample_dir, str(tmp_path))
     seen = {row["client"]: row["url_ids"] for row in expected(sample_dir, "user_url_sets")}

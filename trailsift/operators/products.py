@@ -2,7 +2,9 @@
 
 A dot product is at most the product of the two lengths. Items are put on shelves by falling
 length. The first shelf gives each query a score to beat, and the query then visits only the shelves
-whose items are long enough to beat it. It does so in growing waves, and each raises that score.
+whose items are long enough to beat it. A shelf holds as many items as a task may gather, so that
+vectors travel seldom. The task goes along it a few items at a time, and drops each query as soon as
+the rest are too short for it.
 
 Stretching all queries in some direction and shrinking all items by as much changes no product.
 Lengths are measured after the stretch that makes them smallest, which tightens the bound.
@@ -12,6 +14,7 @@ SIGMOD 2015.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trailsift.operators.ordering import top_per_group, with_row_numbers
 from trailsift.operators.skew import join_skewed
-from trailsift.settings import PAIRING_ROWS
+from trailsift.settings import GROUP_ROWS, PAIRING_ROWS
 from trailsift.storage.scratch import materialize
 
 # Scores are compared to this many decimals, so that the order of a sum cannot break a tie.
@@ -29,8 +32,8 @@ _DECIMALS = 6
 # Lengths are compared on a scale with this many steps per doubling.
 _STEPS = 16
 
-# Each wave ends so many times further down the shelves than the one before.
-_WAVE_GROWTH = 4
+# A product of two lengths counts as this much greater, to make up for their rounding.
+_LENGTH_SLACK = 1 + 1e-9
 
 # Every direction counts as having this share of the total spread, which bounds the stretch.
 _LEAST_SPREAD = 1e-5
@@ -42,7 +45,7 @@ def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
     ``queries`` has ``query`` and ``vector``, ``items`` has ``item`` and ``vector``, and
     ``excluded`` has the ``query`` and ``item`` pairs to pass over. Ties go to the smaller item.
     """
-    shelf_size = PAIRING_ROWS.get(items.sparkSession)
+    shelf_size = GROUP_ROWS.get(items.sparkSession)
     queries, items = _with_lengths(queries, items)
     placed = with_row_numbers(items, [F.desc("length"), "item"], "place")
     shelved = materialize(placed.withColumn("shelf", F.expr(f"place DIV {shelf_size}")))
@@ -59,21 +62,18 @@ def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
         visits = bars.where(last_shelf >= start).select(
             "query",
             "vector",
+            "length",
             F.coalesce("bar", F.lit(-np.inf)).alias("bar"),
             F.explode(F.sequence(F.lit(start), F.least(last_shelf, F.lit(stop - 1)))).name("shelf"),
         )
         return _best_on_shelves(visits.join(passed_over, ["query", "shelf"], "left"), shelved, k)
 
-    def ranked(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["query"], [F.desc("score"), "item"], k)
-
-    best = ranked(wave(queries.withColumn("bar", F.lit(None).cast("double")), 0, 1))
-    start, n_items = 1, shelved.count()
-    while start * shelf_size < n_items:
-        so_far, stop = materialize(best.drop("position")), start * _WAVE_GROWTH
-        bars = queries.join(so_far.groupBy("query").agg(to_beat), "query", "left")
-        best, start = ranked(so_far.unionByName(wave(bars, start, stop))), stop
-    return best
+    found = wave(queries.withColumn("bar", F.lit(None).cast("double")), 0, 1)
+    if (n_shelves := ceil(shelved.count() / shelf_size)) > 1:
+        found = materialize(found)
+        bars = queries.join(found.groupBy("query").agg(to_beat), "query", "left")
+        found = found.unionByName(wave(materialize(bars.where(last_shelf > 0)), 1, n_shelves))
+    return top_per_group(found, ["query"], [F.desc("score"), "item"], k)
 
 
 def _with_lengths(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,44 +134,80 @@ def _last_shelf(shelved: DataFrame, min_length: Column) -> Column:
 
 
 def _best_on_shelves(visits: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best items for each query on each visited shelf where any reaches its ``bar``.
+    """The ``k`` best items that reach its ``bar``, for each query on each visited shelf.
 
-    A shelf's visitors are dealt to tiles of bounded size, and a tile is one matrix product.
+    A shelf's visitors are dealt to tiles of bounded size, and each tile gets a copy of the shelf.
     """
-    tile_size = PAIRING_ROWS.get(visits.sparkSession)
-    tiles = visits.groupBy("shelf").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    visitors = join_skewed(visits, tiles, ["shelf"]).withColumn(
-        "tile", F.pmod(F.xxhash64("query"), F.col("n_tiles"))
+    spark = visits.sparkSession
+    step, counts = PAIRING_ROWS.get(spark), dict(visits.groupBy("shelf").count().collect())
+    per_core = ceil(sum(counts.values()) / spark.sparkContext.defaultParallelism)
+    tile_size = min(GROUP_ROWS.get(spark), max(step, per_core))
+    tiles = [ceil(counts.get(shelf, 0) / tile_size) for shelf in range(max(counts, default=0) + 1)]
+    n_tiles, stop = (
+        F.get(F.lit(np.array(numbers, np.int32)), F.col("shelf").cast("int"))
+        for numbers in (tiles, np.cumsum(tiles))
     )
-    stock = join_skewed(shelved, tiles, ["shelf"]).selectExpr(
-        "shelf AS on_shelf", "explode(sequence(0L, n_tiles - 1)) AS for_tile", "item", "vector"
+    visitors = visits.withColumn("tile", stop - 1 - F.pmod(F.hash("query"), n_tiles))
+    stock = shelved.where(n_tiles > 0).select(
+        F.explode(F.sequence(stop - n_tiles, stop - 1)).name("for_tile"), "item", "vector", "length"
     )
 
-    def multiply(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("item")
-        names = offered["item"].to_numpy()
-        left, right = (np.stack(side["vector"]).astype(float) for side in (asking, offered))
-        scores = left @ right.T
-        hopeful = scores.max(axis=1) >= asking["bar"].to_numpy()
-        asking, scores = asking[hopeful], scores[hopeful].round(_DECIMALS)
-        for row, unwanted in enumerate(asking["excluded"]):
-            if unwanted is not None:
-                scores[row, np.searchsorted(names, unwanted)] = -np.inf
-
-        places = min(k, len(names))
-        worst_kept = np.partition(scores, -places)[:, [-places]]
-        tied = scores == worst_kept
-        best = (scores > worst_kept) | (tied & (tied.cumsum(axis=1) <= places))
-        rows, columns = np.nonzero(best & (scores > -np.inf))
-        pairs = {"query": asking["query"].to_numpy()[rows], "item": names[columns]}
-        return pd.DataFrame({**pairs, "score": scores[rows, columns]})
+    def search(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if asking.empty or offered.empty else _walk(asking, offered, k, step)
 
     types = dict(visitors.dtypes + stock.dtypes)
-    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The tasks are fixed, because the work of a tile is far greater than its bytes suggest.
-    by_tile = visitors.repartition(tasks, "shelf", "tile").groupBy("shelf", "tile")
-    return by_tile.cogroup(stock.groupBy("on_shelf", "for_tile")).applyInPandas(
-        multiply, f"query {types['query']}, item {types['item']}, score double"
+    # One task per tile, because the work of a tile is far greater than its bytes suggest.
+    by_tile, for_tile = (
+        rows.repartitionById(max(1, sum(tiles)), key).groupBy(key)
+        for rows, key in ((visitors, "tile"), (stock, "for_tile"))
+    )
+    return by_tile.cogroup(for_tile).applyInPandas(
+        search, f"query {types['query']}, item {types['item']}, score double"
     )
+
+
+def _walk(asking: pd.DataFrame, offered: pd.DataFrame, k: int, step: int) -> pd.DataFrame:
+    """Search one shelf from its longest items on, ``step`` items and queries at a time."""
+    offered = offered.sort_values("item")
+    names, lengths = offered["item"].to_numpy(), offered["length"].to_numpy()
+    left, right = (np.stack(side["vector"]) for side in (asking, offered))
+    reach, bars = asking["length"].to_numpy(), asking["bar"].to_numpy(copy=True)
+    by_length = np.argsort(-lengths, kind="stable")
+    unwanted = asking["excluded"].reset_index(drop=True).dropna().explode()
+    unwanted_rows = unwanted.index.to_numpy()
+    unwanted_places = by_length.argsort()[names.searchsorted(unwanted.to_numpy(names.dtype))]
+
+    best, chosen = np.full((len(left), k), -np.inf), np.zeros((len(left), k), int)
+    for first in range(0, len(names), step):
+        columns = by_length[first : first + step]
+        active = np.flatnonzero(reach * lengths[columns[0]] * _LENGTH_SLACK >= bars)
+        if not len(active):
+            break
+        vectors, here = right[columns].astype(float).T, unwanted_places // step == first // step
+        barred_rows, barred_columns = unwanted_rows[here], unwanted_places[here] - first
+        for rows in np.split(active, range(step, len(active), step)):
+            scores = left[rows].astype(float) @ vectors
+            barred = np.isin(barred_rows, rows)
+            scores[rows.searchsorted(barred_rows[barred]), barred_columns[barred]] = -np.inf
+            hopeful = scores.max(axis=1) >= bars[rows]
+            rows, scores = rows[hopeful], scores[hopeful].round(_DECIMALS)
+            best[rows], chosen[rows] = _improved(best[rows], chosen[rows], scores, columns)
+            bars[rows] = np.maximum(bars[rows], best[rows, -1] - 10**-_DECIMALS)
+
+    found = best > -np.inf
+    pairs = {"query": asking["query"].to_numpy()[found.nonzero()[0]], "item": names[chosen[found]]}
+    return pd.DataFrame({**pairs, "score": best[found]})
+
+
+def _improved(
+    best: np.ndarray, chosen: np.ndarray, scores: np.ndarray, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``best`` scores and ``chosen`` items, once it has ``scores`` for further items."""
+    n_rows, k = best.shape
+    places = min(k, len(items))
+    rows, columns = np.nonzero(scores >= np.partition(scores, -places)[:, [-places]])
+    values = np.append(best, scores[rows, columns])
+    names, rows = np.append(chosen, items[columns]), np.append(np.arange(n_rows).repeat(k), rows)
+    order = np.lexsort((names, -values, rows))
+    kept = order[rows[order].searchsorted(np.arange(n_rows))[:, None] + np.arange(k)]
+    return values[kept], names[kept]
