@@ -131,3 +131,11 @@ def test_planted_topics_are_found_despite_images_that_everybody_fetches(spark):
     assert [len({community[image] for image in topic}) for topic in topics] == [1] * 8
     assert len({community[topic[0]] for topic in topics}) == 8
     assert ("stray", "stray", 1) in found and len(found) == 8 * 12 + 3
+
+
+def test_many_small_communities_join_a_large_one_in_few_steps(spark):
+    topic, rare = ["t1", "t2", "t3"], [f"rare{number}" for number in range(30)]
+    baskets = [topic] * 20 + [["x", "y"]] * 500
+    baskets += [basket for image in rare for basket in ([image], [image, *topic])]
+    found = item_communities(stored(spark, baskets), max_steps=6)
+    assert Counter(rows(found, "community", "community_size")) == {("t1", 33): 33, ("x", 2): 2}

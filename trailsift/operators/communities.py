@@ -1,22 +1,31 @@
 """Communities of items that the same baskets hold, by modularity-guided label propagation.
 
-Labels pass from items to baskets and back over all memberships, so a step costs time in proportion
-to their number and not to that of the item pairs. Each side in turn takes the labels that raise
-bipartite modularity most, and then tightly knit pairs of communities merge. As modularity never
-falls and ties go to the smaller label, the labels must settle.
+Labels pass from items to baskets and back over all memberships. Each side in turn takes the labels
+that raise bipartite modularity most, and then tightly knit pairs of communities merge. As
+modularity never falls and ties go to the smaller label, the labels must settle.
+
+Items and baskets are numbered *nodes*. A node's *pulls* count its neighbours by label. They are
+kept from step to step, so only the memberships of nodes whose label has changed are shuffled.
+
+A large site has ever more tiny communities that wait to join the same large one. Pair by pair, each
+would take a step of its own, so once the labels have all but settled they join together.
 
 See Barber, "Modularity and community detection in bipartite networks", Physical Review E 76, 2007,
 and Liu and Murata, "An efficient algorithm for optimizing bipartite modularity", 2010.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailsift.frames import suffixed
+from trailsift.frames import empty_frame, suffixed
 from trailsift.operators.cooccurrence import Baskets
-from trailsift.operators.skew import join_skewed
+from trailsift.operators.ordering import with_row_numbers
+from trailsift.operators.skew import join_large, join_skewed
 from trailsift.storage.scratch import materialize
 
+# The labels have all but settled when at most one in so many items takes another by itself.
+_ITEMS_PER_MOVE = 1_000
+
 
 def item_communities(baskets: Baskets, max_steps: int = 200) -> DataFrame:
     """Every ``item`` with its ``community``, named after its most popular item, and that
@@ -24,73 +33,137 @@ def item_communities(baskets: Baskets, max_steps: int = 200) -> DataFrame:
 
     Raises if some label still changes after ``max_steps``.
     """
-    links, n_links = baskets.contents, baskets.contents.count()
-    items = baskets.catalog.selectExpr("item", "item AS label", "n AS degree")
+    contents, n_links = baskets.contents, baskets.contents.count()
+    names = materialize(with_row_numbers(baskets.catalog.select("item", "n"), ["item"], "item_no"))
+    widths = contents.groupBy("basket").count()
+    numbered = materialize(widths.withColumn("basket_no", F.monotonically_increasing_id()))
+    links = join_skewed(join_skewed(contents, names, ["item"]), numbered, ["basket"])
+    links = materialize(links.drop("item", "basket"))
+    to_baskets = links.selectExpr("item_no AS source", "basket_no AS node", "count AS degree")
+    to_items = links.selectExpr("basket_no AS source", "item_no AS node", "n AS degree")
+
+    items = names.selectExpr(
+        "item_no AS node", "n AS degree", "item_no AS label", "bigint(NULL) AS earlier"
+    )
+    holders, few_moves = items.limit(0), names.count() // _ITEMS_PER_MOVE
+    on_baskets = on_items = empty_frame(
+        contents.sparkSession, "node bigint, degree bigint, label bigint, count bigint"
+    )
     for _ in range(max_steps):
-        holders = materialize(_best_labels(links, n_links, "basket", items))
-        moved = materialize(_best_labels(links, n_links, "item", holders))
-        earlier, items = items, materialize(_merged(links, n_links, holders, moved))
-        if items.join(earlier, ["item", "label"], "anti").count() == 0:
+        on_baskets = materialize(_updated_pulls(on_baskets, to_baskets, items))
+        holders = materialize(_best_labels(on_baskets, n_links, holders, items))
+        on_items = materialize(_updated_pulls(on_items, to_items, holders))
+        moved = materialize(_best_labels(on_items, n_links, items, holders))
+        wishes = materialize(_best_partners(on_items, n_links, holders, moved))
+        items = materialize(_merged(moved, wishes, n_links, _changed(moved).count() <= few_moves))
+        if _changed(items).count() == 0:
             break
     else:
         raise RuntimeError(f"the communities have not settled after {max_steps} steps")
 
-    communities = items.groupBy("label").agg(
+    named = items.join(names.selectExpr("item_no AS node", "item"), "node")
+    communities = named.groupBy("label").agg(
         F.min(F.struct(-F.col("degree"), "item"))["item"].alias("community"),
         F.count("*").alias("community_size"),
     )
-    return join_skewed(items, communities, ["label"]).drop("label", "degree")
+    return join_skewed(named, communities, ["label"]).select("item", "community", "community_size")
+
+
+def _changed(nodes: DataFrame) -> DataFrame:
+    return nodes.where("label IS DISTINCT FROM earlier")
+
+
+def _updated_pulls(pulls: DataFrame, links: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``count`` of each node's neighbours per ``label``, after the ``others`` have moved."""
+    moves = _changed(others).selectExpr("node AS source", "label", "earlier")
+    changes = join_skewed(links, moves, ["source"]).selectExpr(
+        "node", "degree", "stack(2, label, 1L, earlier, -1L) AS (label, count)"
+    )
+    return (
+        pulls.unionByName(changes.where("label IS NOT NULL"))
+        .groupBy("node", "degree", "label")
+        .agg(F.sum("count").alias("count"))
+        .where("count > 0")
+    )
 
 
-def _best_labels(links: DataFrame, n_links: int, side: str, others: DataFrame) -> DataFrame:
-    """``label`` and ``degree`` of one ``side``, given those of the ``others``."""
-    other = "item" if side == "basket" else "basket"
-    offers = join_skewed(others, _volumes(others, "volume"), ["label"]).drop("degree")
-    pulls = join_skewed(links, offers, [other]).groupBy(side, "label", "volume").count()
-    degrees = links.groupBy(side).agg(F.count("*").alias("degree"))
-    loss = _exact("degree") * F.col("volume") - _exact("count") * n_links
-    best = F.min(F.struct(loss, "label"))["label"].alias("label")
-    return join_skewed(pulls, degrees, [side]).groupBy(side, "degree").agg(best)
+def _best_labels(pulls: DataFrame, n_links: int, nodes: DataFrame, others: DataFrame) -> DataFrame:
+    """Each node's best ``label`` given those of the ``others``, its ``earlier`` one, its
+    ``degree``, and ``inner``, its number of neighbours with the same label."""
+    loss = _product("degree", "volume", n_links) - _product("count", F.lit(n_links), n_links)
+    best = F.min(F.struct(loss, "label", "degree", F.col("count").alias("inner")))
+    return (
+        join_skewed(pulls, _volumes(others, "volume"), ["label"])
+        .groupBy("node")
+        .agg(best.alias("best"))
+        .join(nodes.selectExpr("node", "label AS earlier").hint("merge"), "node", "left")
+        .select("node", "best.degree", "best.label", "best.inner", "earlier")
+    )
 
 
-def _merged(links: DataFrame, n_links: int, holders: DataFrame, items: DataFrame) -> DataFrame:
-    """The items, after communities that gain most from each other have joined.
+def _best_partners(
+    pulls: DataFrame, n_links: int, holders: DataFrame, items: DataFrame
+) -> DataFrame:
+    """The ``partner`` that each community gains most from, and whether that is ``mutual``.
 
     They must share at least half as many links as the smaller has within itself. Modularity alone
     would lump ever more topics together as the site grows.
     """
-    ends = join_skewed(links, holders.selectExpr("basket", "label AS label_a"), ["basket"])
-    ends = join_skewed(ends, items.selectExpr("item", "label AS label_b"), ["item"])
-    shared = materialize(
-        ends.selectExpr("stack(2, label_a, label_b, label_b, label_a) AS (label_a, label_b)")
-        .groupBy("label_a", "label_b")
-        .count()
+    ends = ("label", "own")
+    pairs = (
+        join_large(pulls, items.selectExpr("node", "label AS own"), ["node"])
+        .where("label != own")
+        .groupBy(F.least(*ends).alias("label_a"), F.greatest(*ends).alias("label_b"))
+        .agg(F.sum("count").alias("count"))
     )
-    inner = shared.where("label_a = label_b").selectExpr("label_a AS label", "count DIV 2 AS inner")
-    volumes = _volumes(holders, "baskets").join(_volumes(items, "items"), "label")
-    sizes = volumes.join(inner, "label")
-    pairs = shared.where("label_a != label_b")
+    sizes = items.groupBy("label").sum("degree", "inner").toDF("label", "items", "inner")
+    sizes = materialize(sizes.join(_volumes(holders, "baskets"), "label"))
     for side in ("_a", "_b"):
         pairs = join_skewed(pairs, suffixed(sizes, side), ["label" + side])
-    by_chance = _exact("baskets_a") * F.col("items_b") + _exact("baskets_b") * F.col("items_a")
-    loss = by_chance - _exact("count") * n_links
-    mergers = (
-        pairs.where((loss < 0) & F.expr("2 * count >= least(inner_a, inner_b)"))
-        .groupBy("label_a")
-        .agg(F.min(F.struct(loss, "label_b"))["label_b"].alias("label_b"))
-        .selectExpr("greatest(label_a, label_b) AS label", "least(label_a, label_b) AS joined")
-        .groupBy("label", "joined")
-        .count()
-        .where("count = 2")
+    views = "label_a, label_b, baskets_a, items_a, inner_a, "
+    views += "label_b, label_a, baskets_b, items_b, inner_b"
+    return (
+        pairs.withColumn("loss", _merging_loss("_a", "_b", n_links))
+        .where("loss < 0 AND 2 * count >= least(inner_a, inner_b)")
+        .selectExpr("*", f"stack(2, {views}) AS (label, partner, baskets, items, inner)")
+        .groupBy("label")
+        .agg(F.min(F.struct("loss", "partner", "count", "baskets", "items", "inner")).alias("best"))
+        .selectExpr("label", "best.*", "least(label, best.partner) AS pair")
+        .selectExpr("*", "count(*) OVER (PARTITION BY pair, label + partner) = 2 AS mutual")
     )
+
+
+def _merged(items: DataFrame, wishes: DataFrame, n_links: int, with_guests: bool) -> DataFrame:
+    """The items, after mutual partners have joined.
+
+    A *guest* is tightly knit to one of such a pair. It joins as well if its links to that partner
+    outweigh what chance would give it with the pair and all other guests, so modularity rises.
+    """
+    mergers = wishes.where("mutual").selectExpr("label", "pair AS joined")
+    if with_guests:
+        willing = wishes.where("mutual OR 2 * count >= inner")
+        party, whole = Window.partitionBy("joined"), ("baskets", "items")
+        mergers = (
+            join_skewed(willing, mergers.toDF("partner", "joined"), ["partner"])
+            .withColumns({f"{name}_rest": F.sum(name).over(party) - F.col(name) for name in whole})
+            .where(F.col("mutual") | (_merging_loss("", "_rest", n_links) < 0))
+            .select("label", F.min("label").over(party).alias("joined"))
+        )
     relabelled = join_skewed(items, mergers, ["label"], "left")
-    return relabelled.select("item", "degree", F.coalesce("joined", "label").alias("label"))
+    return relabelled.selectExpr("node", "degree", "coalesce(joined, label) AS label", "earlier")
+
+
+def _merging_loss(a: str, b: str, n_links: int) -> Column:
+    """What modularity loses, up to a factor, if the communities with these suffixes merge."""
+    first, second = (_product(f"baskets{x}", f"items{y}", n_links) for x, y in ((a, b), (b, a)))
+    return first + second - _product("count", F.lit(n_links), n_links)
 
 
 def _volumes(labelled: DataFrame, name: str) -> DataFrame:
     return labelled.groupBy("label").agg(F.sum("degree").alias(name))
 
 
-def _exact(count: str) -> Column:
-    """A count that can be multiplied by another without overflow or rounding."""
-    return F.col(count).cast("decimal(17, 0)")
+def _product(count: str, other: Column | str, n_links: int) -> Column:
+    """Two counts of links multiplied, without overflow or rounding."""
+    exact = "bigint" if n_links < 2**31 else "decimal(17, 0)"
+    return F.col(count).cast(exact) * (F.col(other) if isinstance(other, str) else other)
