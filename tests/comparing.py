@@ -8,7 +8,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trailsift.plans import sql
 
@@ -55,6 +55,13 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
     """Both have the same rows equally often; doubles may differ in their last digits."""
     actual, wanted = _in_order(actual), _in_order(wanted)

@@ -7,7 +7,7 @@ from functools import partial
 from itertools import combinations
 
 from tests.building import frame
-from tests.comparing import rows
+from tests.comparing import rows, shuffled_bytes
 from trailsift.incremental import similarity
 from trailsift.operators import setjoin
 
@@ -57,3 +57,17 @@ def test_a_refresh_handles_only_changed_sets_and_their_neighbours(spark, monkeyp
     assert refresh(store, {"b": [21], "u1": [100]}) == [("a", "b", 20, 22)]
     assert handled == [["b"], ["a", "b"]]
     assert set(rows(store.read(similarity.PREFIXES), "size")) == {(12,), (20,), (22,)}
+
+
+def test_known_visits_are_shuffled_compactly(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    store = similarity.open_store(spark, None)
+    history, latest = (
+        spark.range(*span).selectExpr("sha1(string(id % 2000)) AS client", "id DIV 2000 AS url_id")
+        for span in ((0, 100_000), (100_000, 102_000))
+    )
+    store.apply("history", partial(similarity._add_visits, visits=history))
+    before = shuffled_bytes(spark)
+    store.apply("latest", partial(similarity._add_visits, visits=latest))
+    assert 0 < shuffled_bytes(spark) - before < 25 * 100_000
+    assert store.read(similarity.VISITS).count() == 102_000
