@@ -1,14 +1,15 @@
 """Checks on the inputs and the training data, to be run before trusting any result."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsift.frames import union_all
 from trailsift.functions.text import strip
 from trailsift.operators.profiles import roster_lines
-from trailsift.operators.skew import join_skewed
+from trailsift.operators.skew import join_skewed, tasks_for
 from trailsift.sources.parsed import Parsed
 
 # Values closer than this differ only by the order in which their terms were added.
@@ -103,14 +104,35 @@ def feature_statistics(rows: DataFrame, features: Sequence[str], label: str) ->
 
 
 def _quality_of(name: str, parsed: Parsed) -> DataFrame:
-    text = "line" if "line" in parsed.raw_columns else "body"
-    texts = parsed.records.groupBy(text, F.col("reason").isNotNull().alias("rejected")).count()
-    return texts.selectExpr(
+    totals = _text_counts(parsed).selectExpr(
         "coalesce(sum(count), 0) AS n_rows",
-        f"coalesce(sum(count) FILTER (WHERE {text} IS NULL), 0) AS n_null",
+        "coalesce(sum(count) FILTER (WHERE text IS NULL), 0) AS n_null",
         "coalesce(sum(count) FILTER (WHERE rejected), 0) AS n_rejected",
-        f"count({text}) AS n_distinct",
-    ).select(F.lit(name).alias("source"), "*")
+        "count(text) AS n_distinct",
+    )
+    return totals.select(F.lit(name).alias("source"), "*")
+
+
+def _text_counts(parsed: Parsed) -> DataFrame:
+    """Each different ``text``, whether it is ``rejected``, and its ``count``.
+
+    Nearly all texts differ, so a plain aggregation would hold a scan task's whole input. Copies
+    are combined only batch by batch, which still keeps a common text from flooding one task.
+    """
+    keys, text = ["text", "rejected"], "line" if "line" in parsed.raw_columns else "body"
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(keys, use_threads=False)
+            yield from counts.aggregate([([], "count_all")]).to_batches()
+
+    return (
+        parsed.records.selectExpr(f"binary({text}) AS text", "reason IS NOT NULL AS rejected")
+        .mapInArrow(combined, "text binary, rejected boolean, count_all bigint")
+        .repartition(tasks_for(parsed.raw.sparkSession, parsed.raw.count()), "text")
+        .groupBy(keys)
+        .agg(F.sum("count_all").alias("count"))
+    )
 
 
 def _dangling(
