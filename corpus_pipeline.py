@@ -3,12 +3,13 @@
 Every stage takes a session, the documents that the stage before it kept and the data folder. All
 but the last return the columns that they were given, further ones included. Null and repeated IDs
 are allowed: each row is judged by its own text, and a null text like an empty one. An empty table
-stays empty.
+stays empty. The stages that run Python code lower the session's Arrow batch size if it is unset.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailsift.llm.batches import limit_batches
 from trailsift.llm.boilerplate import drop_boilerplate
 from trailsift.llm.corpus import packed, read_table, read_texts, text_of, unpacked
 from trailsift.llm.decontamination import drop_contaminated
@@ -21,6 +22,7 @@ from trailsift.storage.scratch import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from the folder's labelled documents finds toxic."""
+    limit_batches(spark)
     examples, labels = read_texts(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     scored = fit_toxicity(examples, labels).score(packed(docs, text=F.col("text")))
     return unpacked(scored.where(F.col("score") < THRESHOLD))
@@ -44,11 +46,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more quotes the folder's benchmark."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's tokens with their byte offsets, and whether they decode to the same text."""
+    limit_batches(spark)
     rows = packed(docs, text=F.col("text"))
     return unpacked(
         encode_pieces(rows, default_piece_model(), with_decoded=True),
