@@ -7,12 +7,11 @@ stops at short vectors, looks at an ever smaller share of the site as the site g
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsift.frames import union_all
-from trailsift.operators.ordering import with_row_numbers
+from trailsift.models.factorization import ImplicitALS
 from trailsift.operators.products import top_products
 from trailsift.operators.sets import SetFamily
 from trailsift.operators.similarity import user_sets
@@ -27,8 +26,6 @@ _PENALTY = 0.1
 # How often both kinds of vectors are refitted. :func:`holdout_accuracy` tells if more would help.
 SWEEPS = 5
 
-_RATINGS_PER_BLOCK = 2_000_000
-
 
 @dataclass(frozen=True)
 class TasteModel:
@@ -49,42 +46,17 @@ class TasteModel:
                 visits.select("set_id", no_vector.alias("taste")),
                 visits.select("item", no_vector.alias("trait")),
             )
-        # MLlib needs 32-bit IDs.
-        user_ids, url_ids = (
-            materialize(with_row_numbers(visits.select(key).distinct(), [key], f"{key}_no"))
-            for key in ("set_id", "item")
-        )
-        ratings = join_skewed(join_skewed(visits, user_ids, ["set_id"]), url_ids, ["item"])
-        ratings = materialize(ratings.select("set_id_no", "item_no", F.lit(1.0).alias("rating")))
-        cores = visits.sparkSession.sparkContext.defaultParallelism
-        blocks = max(cores, ratings.count() // _RATINGS_PER_BLOCK)
-        fitted = ALS(
-            rank=dimensions,
-            maxIter=sweeps,
-            regParam=_PENALTY,
-            implicitPrefs=True,
-            alpha=_VISIT_WEIGHT,
-            userCol="set_id_no",
-            itemCol="item_no",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=seed,
-        ).fit(ratings)
-
-        def keyed(factors: DataFrame, ids: DataFrame, key: str, name: str) -> DataFrame:
-            return ids.join(factors.toDF(f"{key}_no", name), f"{key}_no").select(key, name)
-
-        return cls(
-            keyed(fitted.userFactors, user_ids, "set_id", "taste"),
-            keyed(fitted.itemFactors, url_ids, "item", "trait"),
-        )
+        tastes, traits = ImplicitALS(dimensions, sweeps, _VISIT_WEIGHT, _PENALTY, seed).fit(users)
+        return cls(tastes.toDF("set_id", "taste"), traits.toDF("item", "trait"))
 
     @classmethod
     def by_popularity(cls, users: SetFamily) -> "TasteModel":
         """The model to beat: every user likes a URL as much as it has users."""
-        fetched = join_skewed(users.items, users.copies, ["set_id"]).groupBy("item")
+        copies = materialize(users.copies)
+        counted = join_skewed(users.blocks, copies, ["set_id"])
+        fetched = counted.select(F.explode("items").alias("item"), "copies").groupBy("item")
         return cls(
-            users.copies.select("set_id", F.array(F.lit(1.0)).alias("taste")),
+            copies.select("set_id", F.array(F.lit(1.0)).alias("taste")),
             materialize(fetched.agg(F.array(F.sum("copies").cast("double")).alias("trait"))),
         )
 
@@ -117,10 +89,11 @@ def holdout_accuracy(
     """Hide ``one_in`` so many of the distinct visits, recommend from the others, and count how
     many hidden visits each ``method``, taste vectors or popularity, brings back."""
     is_hidden = F.pmod(F.xxhash64("client", "url_id"), F.lit(one_in)) == 0
-    distinct = materialize(visits.select("client", "url_id").distinct())
-    users = user_sets(distinct.where(~is_hidden))
+    visits = materialize(visits.select("client", "url_id"))
+    users = user_sets(visits.where(~is_hidden), stored=True)
     clients = users.members.select(F.col("owner").alias("client"))
-    hidden = join_skewed(distinct.where(is_hidden), clients, ["client"], "semi")
+    hidden = visits.where(is_hidden).distinct()
+    hidden = materialize(join_skewed(hidden, clients, ["client"], "semi"))
 
     def scored(method: str, model: TasteModel) -> DataFrame:
         truth = hidden.withColumn("was_hidden", F.lit(True))

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsift.operators.ordering import top_per_group, with_row_numbers
-from trailsift.operators.skew import join_skewed
-from trailsift.settings import GROUP_ROWS, PAIRING_ROWS
+from trailsift.operators.skew import find_hot_groups, join_skewed
+from trailsift.settings import BLOCK_ITEMS, GROUP_ROWS, PAIRING_ROWS
 from trailsift.storage.scratch import materialize
 
 # Scores are compared to this many decimals, so that the order of a sum cannot break a tie.
@@ -44,38 +44,52 @@ def top_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
 
     ``queries`` has ``query`` and ``vector``, ``items`` has ``item`` and ``vector``, and
     ``excluded`` has the ``query`` and ``item`` pairs to pass over. Ties go to the smaller item.
+    All three are read several times, so they should be stored.
     """
     shelf_size = GROUP_ROWS.get(items.sparkSession)
     queries, items = _with_lengths(queries, items)
     placed = with_row_numbers(items, [F.desc("length"), "item"], "place")
     shelved = materialize(placed.withColumn("shelf", F.expr(f"place DIV {shelf_size}")))
-    passed_over = materialize(
-        join_skewed(excluded, shelved.select("item", "shelf"), ["item"])
-        .groupBy("query", "shelf")
-        .agg(F.collect_set("item").alias("excluded"))
-    )
+    passed_over = materialize(_lists_to_pass_over(excluded, shelved))
 
     last_shelf = _last_shelf(shelved, F.try_divide("bar", "length"))
     to_beat = F.when(F.count("*") >= k, F.min("score") - 10**-_DECIMALS).alias("bar")
 
-    def wave(bars: DataFrame, start: int, stop: int) -> DataFrame:
-        visits = bars.where(last_shelf >= start).select(
-            "query",
-            "vector",
-            "length",
-            F.coalesce("bar", F.lit(-np.inf)).alias("bar"),
-            F.explode(F.sequence(F.lit(start), F.least(last_shelf, F.lit(stop - 1)))).name("shelf"),
-        )
-        return _best_on_shelves(visits.join(passed_over, ["query", "shelf"], "left"), shelved, k)
-
-    found = wave(queries.withColumn("bar", F.lit(None).cast("double")), 0, 1)
-    if (n_shelves := ceil(shelved.count() / shelf_size)) > 1:
+    def wave(bars: DataFrame, lists: DataFrame, shelves: Column) -> DataFrame:
+        bar = F.coalesce("bar", F.lit(-np.inf)).alias("bar")
+        visits = bars.select("query", "vector", "length", bar, F.explode(shelves).name("shelf"))
+        own_shelf = F.array_intersect(F.array("shelf"), shelves)
+        needed_on = F.when(F.col("shelf").isNull(), shelves).otherwise(own_shelf)
+        lists = lists.select("query", "excluded", F.explode(needed_on).name("shelf"))
+        return _best_on_shelves(visits, lists, shelved, k)
+
+    unbarred = queries.withColumn("bar", F.lit(None).cast("double"))
+    found = wave(unbarred, passed_over, F.array(F.lit(0).cast("bigint")))
+    if shelved.count() > shelf_size:
         found = materialize(found)
         bars = queries.join(found.groupBy("query").agg(to_beat), "query", "left")
-        found = found.unionByName(wave(materialize(bars.where(last_shelf > 0)), 1, n_shelves))
+        bars = materialize(bars.withColumn("last_shelf", last_shelf).where("last_shelf > 0"))
+        lists = passed_over.join(bars.select("query", "last_shelf"), "query")
+        found = found.unionByName(wave(bars, lists, F.sequence(F.lit(1), "last_shelf")))
     return top_per_group(found, ["query"], [F.desc("score"), "item"], k)
 
 
+def _lists_to_pass_over(excluded: DataFrame, shelved: DataFrame) -> DataFrame:
+    """The items ``excluded`` for each ``query``, in one list that serves on any ``shelf`` (null).
+
+    Only lists that are too long for that are divided by shelf, which takes a join of their items.
+    """
+    excluded, listed = excluded.dropna(subset=["query"]), F.collect_set("item").alias("excluded")
+    anywhere = F.lit(None).cast("bigint")
+    if long_lists := find_hot_groups(excluded, ["query"], BLOCK_ITEMS):
+        short, long = long_lists.split(excluded)
+        located = join_skewed(long, shelved.select("item", "shelf"), ["item"])
+        located = located.unionByName(short.withColumn("shelf", anywhere))
+    else:
+        located = excluded.withColumn("shelf", anywhere)
+    return located.groupBy("query", "shelf").agg(listed)
+
+
 def _with_lengths(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables with a ``length``, measured where both sides have the same second moments."""
     asked, offered = _second_moments(queries), _second_moments(items)
@@ -113,7 +127,7 @@ def _measured(vectors: DataFrame, stretch: np.ndarray) -> DataFrame:
         stack = np.reshape(batch.to_list(), (-1, len(stretch)))
         return pd.Series(np.linalg.norm(stack @ stretch, axis=1))
 
-    return materialize(vectors.withColumn("length", length("vector")))
+    return vectors.withColumn("length", length("vector"))
 
 
 def _last_shelf(shelved: DataFrame, min_length: Column) -> Column:
@@ -133,10 +147,11 @@ def _last_shelf(shelved: DataFrame, min_length: Column) -> Column:
     return F.coalesce(reached, F.lit(very_last)).cast("bigint")
 
 
-def _best_on_shelves(visits: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
+def _best_on_shelves(visits: DataFrame, lists: DataFrame, shelved: DataFrame, k: int) -> DataFrame:
     """The ``k`` best items that reach its ``bar``, for each query on each visited shelf.
 
     A shelf's visitors are dealt to tiles of bounded size, and each tile gets a copy of the shelf.
+    The ``lists`` of items to pass over meet their queries there, so vectors are shuffled only once.
     """
     spark = visits.sparkSession
     step, counts = PAIRING_ROWS.get(spark), dict(visits.groupBy("shelf").count().collect())
@@ -147,12 +162,16 @@ def _best_on_shelves(visits: DataFrame, shelved: DataFrame, k: int) -> DataFrame
         F.get(F.lit(np.array(numbers, np.int32)), F.col("shelf").cast("int"))
         for numbers in (tiles, np.cumsum(tiles))
     )
-    visitors = visits.withColumn("tile", stop - 1 - F.pmod(F.hash("query"), n_tiles))
+    visitors = visits.unionByName(lists.where(n_tiles > 0), allowMissingColumns=True)
+    visitors = visitors.withColumn("tile", stop - 1 - F.pmod(F.hash("query"), n_tiles))
     stock = shelved.where(n_tiles > 0).select(
         F.explode(F.sequence(stop - n_tiles, stop - 1)).name("for_tile"), "item", "vector", "length"
     )
 
-    def search(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+    def search(arrived: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        is_list = arrived["excluded"].notna()
+        asking = arrived[~is_list].drop(columns="excluded")
+        asking = asking.merge(arrived.loc[is_list, ["query", "excluded"]], "left", "query")
         return pd.DataFrame() if asking.empty or offered.empty else _walk(asking, offered, k, step)
 
     types = dict(visitors.dtypes + stock.dtypes)
@@ -173,9 +192,12 @@ def _walk(asking: pd.DataFrame, offered: pd.DataFrame, k: int, step: int) -> pd.
     left, right = (np.stack(side["vector"]) for side in (asking, offered))
     reach, bars = asking["length"].to_numpy(), asking["bar"].to_numpy(copy=True)
     by_length = np.argsort(-lengths, kind="stable")
-    unwanted = asking["excluded"].reset_index(drop=True).dropna().explode()
-    unwanted_rows = unwanted.index.to_numpy()
-    unwanted_places = by_length.argsort()[names.searchsorted(unwanted.to_numpy(names.dtype))]
+    lists = asking["excluded"].reset_index(drop=True).dropna()
+    unwanted = np.concatenate([names[:0], *lists])
+    nearest = names.searchsorted(unwanted).clip(max=len(names) - 1)
+    on_shelf = names[nearest] == unwanted
+    unwanted_rows = lists.index.to_numpy().repeat([len(items) for items in lists])[on_shelf]
+    unwanted_places = by_length.argsort()[nearest[on_shelf]]
 
     best, chosen = np.full((len(left), k), -np.inf), np.zeros((len(left), k), int)
     for first in range(0, len(names), step):
